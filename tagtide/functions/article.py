@@ -64,6 +64,11 @@ def tags_text(doc: Column) -> Column:
     return F.coalesce(jsontext.scalar_text(value), F.array_join(jsontext.as_strings(value), ", "))
 
 
+def store_columns(doc: Column) -> dict[str, Column]:
+    """The columns that the store keeps beside a document, so that most scans need not parse it."""
+    return {"tags": tags_text(doc), "tag_list": tag_list(doc), "published_at": published_text(doc)}
+
+
 def tags_pieces(doc: Column) -> Column:
     """`tags` as a stream reads it: a scalar split at commas, or an array's unsplit strings."""
     value = field(doc, "tags")

@@ -66,9 +66,7 @@ def board(state: DataFrame, *first_seen: str, k: int = LEADERBOARD_SIZE) -> Data
     )
 
 
-def payload(
-    ranked: DataFrame, refreshed_at: Column, entries_per_row: int = ENTRIES_PER_ROW
-) -> DataFrame:
+def payload(ranked: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFrame:
     """Shape a `board` for a chart: parallel lists in first-seen order, top tags, totals and time.
 
     This is one row, even for an empty board, unless the lists outgrow `entries_per_row`. They
@@ -101,7 +99,7 @@ def payload(
             top_tags.scalar().alias("top_tags"),
             "total_tags",
             F.col("total").alias("total_occurrences"),
-            refreshed_at.cast("double").alias("timestamp"),
+            F.current_timestamp().cast("double").alias("timestamp"),
         )
     )
 

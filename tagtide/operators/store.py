@@ -44,25 +44,20 @@ def merge_updates(stored: DataFrame, updates: DataFrame, source: str) -> DataFra
         by_name("value").alias("fields"), by_name("stamp").alias("field_stamps")
     )
     doc = F.col(DOC)
-    return merged.withColumn(DOC, jsontext.once(F.to_variant_object("fields"))).select(
-        "id",
-        article.tags_text(doc).alias("tags"),
-        article.tag_list(doc).alias("tag_list"),
-        article.published_text(doc).alias("published_at"),
-        F.to_json(doc).alias("doc"),
-        "field_stamps",
+    return (
+        merged.withColumn(DOC, jsontext.once(F.to_variant_object("fields")))
+        .withColumns({**article.store_columns(doc), "doc": F.to_json(doc)})
+        .drop("fields", DOC)
     )
 
 
 def with_summary(articles: DataFrame) -> DataFrame:
-    """Add flat columns that describe each stored document, all read from `doc` itself."""
+    """Add flat columns that describe each stored document."""
     doc = F.col(DOC)
     return parse(articles).withColumns(
         {
             "n_fields": article.field_count(doc),
-            "tags": article.tags_text(doc),
-            "tag_list_text": F.array_join(article.tag_list(doc), "|"),
-            "published_at": article.published_text(doc),
+            "tag_list_text": F.array_join("tag_list", "|"),
             "user_id": article.author_id(doc),
             "body_chars": F.length(article.body_text(doc)).cast("bigint"),
         }

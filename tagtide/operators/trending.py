@@ -67,6 +67,12 @@ def invalid_counts(count_messages: DataFrame) -> DataFrame:
     return decode_counts(count_messages).where(~F.col("is_valid")).select(*count_messages.columns)
 
 
+def standing_messages(ranked_messages: DataFrame) -> DataFrame:
+    """The newest message for each `batch_id` and `rank`, leaving out those that were corrected."""
+    newest = F.max_by(F.struct(*ranked_messages.columns), "msg_offset").alias("newest")
+    return ranked_messages.groupBy("batch_id", "rank").agg(newest).select("newest.*")
+
+
 def staleness(counts: DataFrame, k: int = TRENDING_SIZE) -> DataFrame:
     """For each tag ever published: how old its shown count is, and how much use went unpublished."""
     counts = pin(counts.select("batch_id", "tag", "count"))

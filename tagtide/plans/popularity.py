@@ -50,9 +50,8 @@ def analyse_popularity(
     table.upsert(snapshots.nest(ranking, as_of, snapshot_id=snapshot_id))
 
     leading = ranking.where(F.col("rank") <= popularity.REPORT_SIZE).select("rank", "tag", "count")
-    report = PopularityReport(n_articles, snapshot_id, sorted(leading.collect()))
-    logger.info("analysed %d articles; top tags: %s", n_articles, report.top_tags)
-    return report
+    logger.info("stored snapshot %d over %d articles", snapshot_id, n_articles)
+    return PopularityReport(n_articles, snapshot_id, sorted(leading.collect()))
 
 
 def read_dashboard(

@@ -4,3 +4,39 @@ The folder holds the input tables as `<name>.parquet`. A report that runs a job
 output folder under `spark.checkpoint.dir`, so inputs are never changed, and a report on a stream
 job drains the stream first. A constant `<REPORT>_SQL` states the same result in DuckDB SQL.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagtide.queries import (
+    activity,
+    catalog,
+    estimates,
+    hygiene,
+    ingest,
+    learning,
+    live,
+    messages,
+    network,
+    popularity,
+    snapshots,
+    store,
+    timeline,
+    trending,
+)
+
+_MODULES = (
+    *(ingest, store, popularity, snapshots, timeline),
+    *(messages, trending, live, activity),
+    *(catalog, hygiene, network, estimates, learning),
+)
+
+# Every report by name: the public functions of the modules above.
+REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in _MODULES
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -133,6 +133,9 @@ def tag_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_ranking(spark, store, new_folder(spark, "ranking-csv"))
 
 
+TAG_COUNTS_CSV_SQL = TAG_COUNTS_SQL
+
+
 def ranking_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load saved CSV rankings into a typed table, and tell of each line whether it was valid."""
     lines, output = Inputs(spark, data_dir).path("ranking_csv_lines"), new_folder(spark, "import")

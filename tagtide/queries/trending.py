@@ -69,7 +69,7 @@ def trending_tags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, output = Inputs(spark, data_dir).path("article_messages"), new_folder(spark, "trending")
     job = TrendingJob(spark, topic, f"{output}/count_topic", output)
     drain(job, output)
-    published = trending.decode_counts(job.count_topic.read())
+    published = trending.decode_counts(trending.standing_messages(job.count_topic.read()))
     return published.select("batch_id", "rank", "msg_key", "count", "msg_value")
 
 

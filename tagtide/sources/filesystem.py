@@ -10,7 +10,8 @@ class Location:
     """A file or folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,7 +29,13 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self._fs.isDirectory(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+        # One printed array, "{parent/a,parent/b}", leaves the JVM faster than a call per entry.
+        entries = self._fs.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        if not paths:
+            return []
+        printed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{printed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
@@ -39,3 +46,7 @@ class Location:
         destination = self._path_type(target)
         if self._fs.exists(destination) or not self._fs.rename(self._path, destination):
             raise OSError(f"cannot rename {self._path.toString()} to {target}")
+
+    def remove(self) -> None:
+        """Delete this folder with its content."""
+        self._fs.delete(self._path, True)

@@ -4,20 +4,32 @@ A path may be a Parquet file, a folder of Parquet files or a table written by th
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagtide.functions import article, jsontext
 from tagtide.sources import schemas
 from tagtide.sources.filesystem import Location
 from tagtide.sources.tables import KeyedTable, Table, list_commits
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LONGEST_STORE_SCAN = timedelta(days=1)
 
 
 def article_store(spark: SparkSession, path: str, seed: str | None = None) -> KeyedTable:
-    """The writable article store at `path`, which starts out as the articles at `seed`."""
-    articles = read_articles(spark, seed) if seed else None
-    return KeyedTable(spark, path, schemas.ARTICLES, ["id"], articles)
+    """The writable article store at `path`, which starts out as the articles at `seed`.
+
+    Only the seed's ids and documents are trusted; the other columns are derived from those.
+    """
+    articles = None
+    if seed:
+        derived = article.store_columns(jsontext.parse(F.col("doc")))
+        articles = read_documents(spark, seed).withColumns(derived)
+    store = KeyedTable(spark, path, schemas.ARTICLES, ["id"], articles)
+    store.grace = _LONGEST_STORE_SCAN
+    return store
 
 
 def snapshot_table(spark: SparkSession, path: str, seed: str | None = None) -> KeyedTable:

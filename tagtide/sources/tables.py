@@ -2,7 +2,7 @@
 
 Plain Parquet has no `MERGE`, and overwriting a folder destroys it before the new data is there.
 So every write goes to a hidden folder and is then published by one rename, as the next *commit*
-of the table. A failed job leaves the table as it was, and nothing is ever overwritten or deleted.
+of the table. A failed job leaves the table as it was, and nothing is ever overwritten.
 
 A write may carry a *token*, such as the identity of a micro-batch. A write whose token is that of
 the newest commit is skipped, and `before=token` reads the table as it was without that commit. A
@@ -12,8 +12,10 @@ A table has one writer at a time and, like a stream checkpoint, needs atomic fol
 """
 
 import re
+import time
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,19 +63,23 @@ def live_commits(history: Sequence[Commit]) -> list[Commit]:
     return live[::-1]
 
 
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that neither a new reader nor a restarted writer needs, for a retention job."""
-    history = list_commits(spark, path)
+def superseded_commits(history: Sequence[Commit]) -> list[Commit]:
+    """The commits that neither a new reader nor a restarted writer needs."""
     needed = {*live_commits(history), *live_commits(history[:-1])}
-    return [commit.path for commit in history if commit not in needed]
+    return [commit for commit in history if commit not in needed]
 
 
 class Table:
     """A table that is replaced as a whole.
 
     Until its first commit it reads as `seed`, an existing dataset that is never modified.
+
+    A writer discards its own superseded commits once readers have had `grace` to finish with them.
+    It never touches commits of earlier runs; `superseded_commits` lists those for a retention job.
     """
 
+    grace = timedelta(hours=1)
+
     def __init__(self, spark: SparkSession, path: str, schema: str, seed: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -81,6 +87,8 @@ class Table:
         self._fields = StructType.fromDDL(schema).fields
         self.columns = [field.name for field in self._fields]
         self._seed = seed
+        self._written: set[Commit] = set()
+        self._discard_at: dict[Commit, float] = {}
 
     def last_token(self) -> str | None:
         """The token of the newest commit; None if nothing was ever written."""
@@ -162,14 +170,28 @@ class Table:
         """Commit `rows` on top of `commits`, superseding the writes from number `first` on."""
         number = commits[-1].number + 1 if commits else 0
         first = number if first is None else first
-        name = f"commit-{number:09d}-from-{first:09d}-{token or uuid.uuid4().hex}"
+        token = token or uuid.uuid4().hex
+        name = f"commit-{number:09d}-from-{first:09d}-{token}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a token may only hold letters, digits, _ and -, not {token!r}")
         hidden = f"{self.path}/_pending/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(hidden)
-        if self._live()[-1:] != list(commits[-1:]):
+        history = list_commits(self.spark, self.path)
+        if history[-1:] != list(commits[-1:]):
             raise RuntimeError(f"another writer changed {self.path}")
-        Location(self.spark, hidden).rename_to(f"{self.path}/{name}")
+        commit = Commit(number, first, token, f"{self.path}/{name}")
+        Location(self.spark, hidden).rename_to(commit.path)
+        self._written.add(commit)
+        self._discard_own(superseded_commits([*history, commit]))
+
+    def _discard_own(self, superseded: Sequence[Commit]) -> None:
+        """Remove the folders that this very object wrote and whose grace period is over."""
+        now = time.monotonic()
+        for commit in self._written.intersection(superseded):
+            if self._discard_at.setdefault(commit, now + self.grace.total_seconds()) <= now:
+                Location(self.spark, commit.path).remove()
+                self._written.remove(commit)
+                del self._discard_at[commit]
 
 
 class AppendTable(Table):

@@ -67,12 +67,16 @@ def split_kafka_address(address: str) -> tuple[str, str]:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages. Offsets keep their order within each partition."""
+    """Turn Kafka records into messages. Offsets keep their order within each partition.
+
+    A message's batch is the trigger that takes it in. In a stream `current_timestamp` is the
+    trigger's recorded time, so a repeated micro-batch gets the same `batch_id`.
+    """
     return records.select(
         (F.col("offset") * KAFKA_LANES + F.col("partition")).alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        utc.slot(F.col("timestamp"), BATCH_INTERVAL).alias("batch_id"),
+        utc.slot(F.current_timestamp(), BATCH_INTERVAL).alias("batch_id"),
         F.col("timestamp").alias("sent_at"),
     )
 

@@ -6,10 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions import utc
 from tagtide.operators import trending
-from tagtide.sources import readers, schemas, topics
-from tagtide.sources.filesystem import Location
-from tagtide.sources.tables import Table
-from tagtide.streaming.job import Schedule, StreamJob
+from tagtide.sources import schemas
+from tagtide.streaming.job import Schedule, StreamJob, follow
 
 DECODED_COUNTS = "msg_offset bigint, tag string, count bigint, sent_at timestamp"
 
@@ -17,41 +15,22 @@ DECODED_COUNTS = "msg_offset bigint, tag string, count bigint, sent_at timestamp
 class ArticleArchiveJob(StreamJob):
     """Archives every raw article message in a folder for the UTC day on which it was sent."""
 
-    def __init__(self, spark: SparkSession, topic: str, output: str, from_latest: bool = False):
-        """With `from_latest`, the very first start skips what the topic already holds."""
+    def __init__(self, spark: SparkSession, topic: str, output: str):
         self.spark = spark
         self.topic = topic
         self.output = output
-        self.from_latest = from_latest
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
-        stream = topics.subscribe(
-            self.spark,
-            self.topic,
-            schemas.ARTICLE_MESSAGES,
-            schedule.files_per_trigger,
-            kafka_start="latest" if self.from_latest else "earliest",
-        )
-        if (skipped := self._last_skipped_offset(schedule)) is not None:
-            stream = stream.where(F.col("msg_offset") > skipped)
+        stream = follow(self.spark, self.topic, schemas.ARTICLE_MESSAGES, schedule)
         dated = stream.withColumn("sent_date", utc.date_of(F.col("sent_at")))
         writer = dated.writeStream.format("parquet").partitionBy("sent_date")
-        return [self.launch(writer.option("path", self.output), schedule.within("archive"))]
+        return [self.launch(writer.option("path", self.output), schedule)]
 
     def read(self) -> DataFrame:
         """The archived messages, with their `sent_date`."""
         schema = f"{schemas.ARTICLE_MESSAGES}, sent_date date"
         return self.spark.read.schema(schema).parquet(self.output)
 
-    def _last_skipped_offset(self, schedule: Schedule) -> int | None:
-        """Where a folder topic ended at the first start; recorded, so a restart skips no more."""
-        start = Table(self.spark, schedule.within("start").progress, "msg_offset bigint")
-        is_first_start = not Location(self.spark, schedule.within("archive").progress).exists()
-        if is_first_start and self.from_latest and not topics.is_kafka(self.topic):
-            log = readers.read_messages(self.spark, self.topic)
-            start.replace(log.agg(F.max("msg_offset").alias("msg_offset")), token="first-start")
-        return start.read().first().msg_offset if start.last_token() else None
-
 
 class CountArchiveJob(StreamJob):
     """Decodes the count topic into a typed table, and sets broken messages aside in another."""
@@ -62,17 +41,13 @@ class CountArchiveJob(StreamJob):
         self.output = output
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
-        stream = topics.subscribe(
-            self.spark, self.topic, schemas.COUNT_MESSAGES, schedule.files_per_trigger
-        )
-        sinks = {"counts": trending.valid_counts(stream), "invalid": trending.invalid_counts(stream)}
-        return [
-            self.launch(
-                rows.writeStream.format("parquet").option("path", f"{self.output}/{name}"),
-                schedule.within(name),
-            )
-            for name, rows in sinks.items()
-        ]
+        queries = []
+        for name, pick in (("counts", trending.valid_counts), ("invalid", trending.invalid_counts)):
+            own = schedule.within(name)
+            rows = pick(follow(self.spark, self.topic, schemas.COUNT_MESSAGES, own))
+            writer = rows.writeStream.format("parquet").option("path", f"{self.output}/{name}")
+            queries.append(self.launch(writer, own))
+        return queries
 
     def read(self) -> DataFrame:
         """The decoded messages."""

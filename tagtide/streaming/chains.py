@@ -1,5 +1,7 @@
 """Stream jobs connected through their topics."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,11 +37,13 @@ class MessagesToLeaderboard(StreamJob):
                 job.run(schedule.within(name))
             else:
                 queries += job.start(schedule.within(name))
+            # The inner topics only hold what this chain published, and none of that is skipped.
+            schedule = replace(schedule, from_latest=False)
         return queries
 
 
 class FeedToLeaderboard(MessagesToLeaderboard):
-    """The same, with a first stage that puts landing feed pages on the article topic."""
+    """Landing feed pages, to article topic, to count topic, to live leaderboard."""
 
     def __init__(
         self,

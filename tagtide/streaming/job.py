@@ -1,7 +1,7 @@
 """What all stream jobs have in common: when they run, and how a restart is made harmless."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.sources import schemas, topics
-from tagtide.sources.tables import KeyedTable
+from tagtide.sources.filesystem import Location
+from tagtide.sources.tables import KeyedTable, Table
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -20,13 +21,14 @@ class Schedule:
 
     With `drain` the job works off what has landed and stops. Otherwise it looks for input every
     `interval`, by default the job's own. `files_per_trigger` limits how many files of a folder
-    make up one arrival.
+    make up one arrival. With `from_latest`, the very first start skips what a topic already holds.
     """
 
     progress: str
     drain: bool = False
     interval: str | None = None
     files_per_trigger: int | None = None
+    from_latest: bool = False
 
     def within(self, name: str) -> "Schedule":
         """The same schedule for one part of a job, with a progress folder of its own."""
@@ -73,7 +75,7 @@ class TopicJob(StreamJob):
 
     def subscribe(self, schedule: Schedule) -> DataFrame:
         """The topic's raw messages as a stream."""
-        return topics.subscribe(self.spark, self.topic, self.schema, schedule.files_per_trigger)
+        return follow(self.spark, self.topic, self.schema, schedule)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""
@@ -88,7 +90,25 @@ class TopicJob(StreamJob):
         return [self.launch(writer.outputMode(self.output_mode), schedule)]
 
 
-def for_each_arrival(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def follow(spark: SparkSession, topic: str, schema: str, schedule: Schedule) -> DataFrame:
+    """Subscribe to a topic from where the schedule says that the job begins."""
+    kafka_start = "latest" if schedule.from_latest else "earliest"
+    stream = topics.subscribe(spark, topic, schema, schedule.files_per_trigger, kafka_start)
+    if topics.is_kafka(topic):
+        return stream
+
+    # Where a folder ended at the first start is recorded, so that a restart skips nothing more.
+    start = Table(spark, f"{schedule.progress}/start", "msg_offset bigint")
+    if schedule.from_latest and not Location(spark, f"{schedule.progress}/offsets").exists():
+        log = spark.read.schema(schema).parquet(topic, recursiveFileLookup=True)
+        start.replace(log.agg(F.max("msg_offset").alias("msg_offset")), token="first-start")
+    skipped = start.read().first().msg_offset if start.last_token() else None
+    return stream if skipped is None else stream.where(F.col("msg_offset") > skipped)
+
+
+def for_each_arrival(
+    stream: DataFrame, apply: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
     """Hand each micro-batch to `apply` with a token that is the same if it is ever repeated.
 
     The token includes the query's id. A query with a new progress folder counts its micro-batches

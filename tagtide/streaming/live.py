@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators import leaderboard, trending
@@ -34,20 +33,21 @@ class _LiveView(TopicJob):
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
         self.board = Table(spark, f"{output}/board", f"{self.state_schema}, {_STANDING}")
-        blank = leaderboard.payload(self.board.read().limit(0), F.current_timestamp())
+        blank = leaderboard.payload(self.board.read().limit(0))
         self.payload = Table(spark, f"{output}/payload", PAYLOAD, seed=blank)
         self.invalid = AppendTable(spark, f"{output}/invalid", schemas.COUNT_MESSAGES)
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
-        invalid = trending.invalid_counts(self.subscribe(schedule))
+        aside = schedule.within("invalid")
+        invalid = trending.invalid_counts(self.subscribe(aside))
         return [
             *super().start(schedule.within("board")),
-            self.launch(for_each_arrival(invalid, self.invalid.append), schedule.within("invalid")),
+            self.launch(for_each_arrival(invalid, self.invalid.append), aside),
         ]
 
     def _show(self, board: DataFrame, token: str) -> None:
         self.board.replace(board, token)
-        self.payload.replace(leaderboard.payload(self.board.read(), F.current_timestamp()), token)
+        self.payload.replace(leaderboard.payload(self.board.read()), token)
 
 
 class LeaderboardJob(_LiveView):
@@ -84,10 +84,8 @@ class BatchLeaderboardJob(_LiveView):
         return trending.valid_counts(stream).select(*self.slots.columns)
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        key = self.slots.key
-        both = arrival.unionByName(self.slots.lookup(arrival.select(*key), before=token))
-        newest = both.groupBy(*key).agg(F.max(F.struct("msg_offset", "tag", "count")).alias("last"))
-        self.slots.upsert(newest.select(*key, "last.*"), token)
+        stored = self.slots.lookup(arrival.select(*self.slots.key), before=token)
+        self.slots.upsert(trending.standing_messages(arrival.unionByName(stored)), token)
         state = leaderboard.last_publications(self.slots.read())
         self._show(leaderboard.board(state, "first_batch_id", "first_rank"), token)
 

@@ -47,7 +47,7 @@ class BatchCountsJob(TopicJob):
 
 
 class BatchMonitorJob(BatchCountsJob):
-    """Also keeps one row per batch in `summaries`, and the unusable messages in `rejected`."""
+    """Keeps counts, one row per batch in `summaries`, and the unusable messages in `rejected`."""
 
     def __init__(self, spark: SparkSession, topic: str, output: str, dedupe: bool = False):
         super().__init__(spark, topic, output, dedupe)
@@ -85,7 +85,7 @@ class BatchMonitorJob(BatchCountsJob):
 
 
 class TrendingJob(BatchMonitorJob):
-    """Also publishes each batch's top tags on the count topic and keeps them in `published`.
+    """Monitors batches, publishes their top tags on the count topic and keeps them in `published`.
 
     If more of a batch comes after it was published, the ranks that changed are published again.
     Such a message supersedes the earlier one with the same `batch_id` and `rank` headers.
