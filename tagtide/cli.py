@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tagtide.operators import feed, snapshots, trending
 from tagtide.plans.exchange import export_ranking
@@ -13,6 +13,7 @@ from tagtide.plans.ingest import FeedIngest
 from tagtide.plans.popularity import analyse_popularity, read_dashboard
 from tagtide.queries import REPORTS
 from tagtide.session import build_session
+from tagtide.sources.readers import article_store
 from tagtide.sources.tables import list_commits, superseded_commits
 from tagtide.streaming import archive, chains, firsts, live, relay, totals, windows
 from tagtide.streaming.ingest import FeedIngestJob
@@ -55,7 +56,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Merge landed feed pages into the store and publish their records."""
-    FeedIngest(spark, args.store, args.topic, args.quarantine, args.seed).run(args.pages, args.limit)
+    ingest = FeedIngest(spark, args.store, args.topic, args.quarantine, args.seed)
+    ingest.run(args.pages, args.limit)
 
 
 def _ingest_stream(spark: SparkSession, args: Arguments) -> None:
@@ -68,8 +70,7 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Rank all tags of the store, save the snapshot and print the top 100."""
     report = analyse_popularity(spark, args.store, args.snapshots, args.as_of, args.seed)
     print(f"{report.n_articles} articles")
-    for rank, tag, count in report.top_tags:
-        print(f"{rank:>4}. {tag!r}: {count}")
+    _print_ranking(report.top_tags)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -89,6 +90,13 @@ def _trending(spark: SparkSession, args: Arguments) -> None:
     job.run(_schedule(args))
 
 
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Print the top ten and the totals that a leaderboard job last stored."""
+    shown = live.payload_table(spark, args.view).read().where("first_position = 1").first()
+    print(f"{shown.total_tags} tags, {shown.total_occurrences} occurrences")
+    _print_ranking(shown.top_tags)
+
+
 def _stream_job(spark: SparkSession, args: Arguments) -> None:
     job_type, sources = STREAM_JOBS[args.name]
     job_type(spark, *[getattr(args, name) for name in sources], args.output).run(_schedule(args))
@@ -103,12 +111,22 @@ def _report(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the article store as one commit; the ingest must be stopped."""
+    article_store(spark, args.store).compact()
+
+
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders of a table that a retention job may remove."""
     for commit in superseded_commits(list_commits(spark, args.table)):
         print(commit.path)
 
 
+def _print_ranking(entries: Sequence[Row]) -> None:
+    for rank, entry in enumerate(entries, 1):
+        print(f"{rank:>4}. {entry['tag']!r}: {entry['count']}")
+
+
 def _schedule(args: Arguments) -> Schedule:
     return Schedule(args.progress, args.drain, args.interval, args.max_files, args.from_latest)
 
@@ -159,10 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job_type, sources) in STREAM_JOBS.items():
         add(name, _stream_job, *sources, "output", "progress", about=job_type.__doc__)
 
+    add("live", _live, "view")
+
     command = add("report", _report, "data")
     command.add_argument("report", choices=sorted(REPORTS), metavar="REPORT", help="%(choices)s")
     command.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
+    add("compact", _compact, "store")
     add("superseded", _superseded, "table")
     return parser

@@ -87,13 +87,17 @@ def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_strings(value: Column) -> Column:
-    """An array that holds nothing but strings, possibly empty; null for anything else."""
-    strings = value.try_cast("array<string>")
+def is_strings(value: Column) -> Column:
+    """Whether the value is an array that holds nothing but strings, possibly none."""
     # JSON nulls leave no trace in an array's type. They sort first, so one look finds them.
-    without_nulls = (F.size(strings) == 0) | F.get(F.sort_array(strings), 0).isNotNull()
+    lowest = F.slice(F.sort_array(value.try_cast("array<string>")), 1, 1)
     typed = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(typed & without_nulls, strings)
+    return typed & (lowest != F.array(F.lit(None)))
+
+
+def as_strings(value: Column) -> Column:
+    """An array of strings; null for anything else."""
+    return F.when(is_strings(value), value.try_cast("array<string>"))
 
 
 def number_text(value: Column) -> Column:

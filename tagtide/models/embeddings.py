@@ -20,6 +20,8 @@ from tagtide.workspace import pin
 
 # Two tags are rarely used together if under this share of the first one's articles have both.
 RARELY = 0.05
+# The company that a tag keeps on fewer articles than this is too accidental to name a synonym.
+MIN_EVIDENCE = 5
 
 _SCHEMA = "tag string, n_articles bigint, vector array<double>, synonym string, similarity double"
 # Flattening the leading tags' frequencies keeps the rarest of them from dominating.
@@ -46,12 +48,12 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500)
     )
     # At most `n_leading` rows of as many numbers, whatever the size of the corpus.
     anchors = rows.dropna(subset="column").toArrow().to_pandas().sort_values("column")
-    totals = rows.select(F.inline(F.arrays_zip("context", "weight"))).groupBy("context").sum("weight")
-    frequencies = np.zeros(n_leading)
-    for column, total in totals.collect():
-        frequencies[column] = total**_CONTEXT_SMOOTHING
     if anchors.empty:
         return empty_frame(articles.sparkSession, _SCHEMA)
+    entries = rows.select(F.inline(F.arrays_zip("context", "weight")))
+    frequencies = np.zeros(n_leading)
+    for column, total in entries.groupBy("context").sum("weight").collect():
+        frequencies[column] = total**_CONTEXT_SMOOTHING
     chance = np.maximum(frequencies / frequencies.sum(), np.finfo(float).tiny)
 
     def co_use(batch: pd.DataFrame) -> np.ndarray:
@@ -79,6 +81,7 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500)
             counts, own_sizes = co_use(batch), batch[["n_articles"]].to_numpy()
             vectors = unit(association(counts) @ basis)
             eligible = (anchor_sizes > own_sizes) & (counts[:, anchor_columns] < RARELY * own_sizes)
+            eligible &= own_sizes >= MIN_EVIDENCE
             cosines = np.where(eligible, vectors @ anchor_vectors.T, 0.0)
             best = pd.Series(np.minimum(cosines.max(axis=1), 1.0))
             yield batch[["tag", "n_articles"]].assign(

@@ -29,8 +29,9 @@ class ReactionModel:
     def train(
         cls, training: DataFrame, n_features: int = 1 << 16, shrinkage: float = 10.0
     ) -> "ReactionModel":
-        """Fit the labelled rows. A feature on `shrinkage` articles gets half its observed effect."""
-        examples = pin(_examples(training).dropna(subset="label"))
+        """Fit the labelled rows. A feature on `shrinkage` articles keeps half its effect."""
+        # Examples are far smaller than documents, so their many passes need far fewer tasks.
+        examples = pin(_examples(training).dropna(subset="label").hint("rebalance"))
         n_examples, mean = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
         stages = [_constant(BASELINE, mean)]
         if n_examples < 2:
@@ -59,7 +60,8 @@ class ReactionModel:
 
     def score(self, targets: DataFrame) -> DataFrame:
         """Each article's prediction, beside the baseline and its true `label` if it has one."""
-        return self.pipeline.transform(_examples(targets)).select("id", PREDICTION, BASELINE, "label")
+        scored = self.pipeline.transform(_examples(targets))
+        return scored.select("id", PREDICTION, BASELINE, "label")
 
 
 def errors(scored: DataFrame) -> DataFrame:

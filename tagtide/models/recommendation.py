@@ -1,73 +1,81 @@
 """Recommend specialist tags to authors, by item-to-item collaborative filtering.
 
 Two tags are close if the same authors use them. An author is offered the unused candidates that
-are closest to the tags they do use. Profiles span only the `last_rank` leading tags, which
-bounds both an author's row and the model, however prolific the author or large the corpus.
+are closest to the tags they do use. Profiles span only the leading tags, which bounds both an
+author's row and the model, however prolific the author or large the corpus.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.ordering import most_first, top_k
+from tagtide.operators.ordering import most_first
+from tagtide.sources.tables import empty_frame
 from tagtide.workspace import pin
 
-# Every author is taken to have used this non-tag a little. It leads to each candidate in
-# proportion to its popularity, which breaks ties and serves authors who only use rare tags.
-_ANYTHING = ""
-_ANYTHING_WEIGHT = 0.01
+_SCHEMA = "user_id bigint, rank bigint, tag string, score double"
+# A little of plain popularity in every score breaks ties and serves authors with only rare tags.
+_POPULARITY_WEIGHT = 0.01
 
 
 def recommend_tags(
     training: DataFrame, k: int = 5, first_rank: int = 11, last_rank: int = 200
 ) -> DataFrame:
-    """From `user_id, tags` rows, each author's `k` best unused tags among those of the given ranks."""
-    uses = pin(training.select("user_id", F.explode("tags").alias("tag")).groupBy("user_id", "tag").count())
+    """From `user_id, tags` rows, each author's `k` best unused tags of the given ranks."""
+    uses = training.select("user_id", F.explode("tags").alias("tag"))
+    uses = pin(uses.groupBy("user_id", "tag").count())
     sizes = uses.groupBy("tag").agg(F.sum("count").alias("size"))
-    leading = pin(top_k(sizes, last_rank, most_first("size")))
-    candidates = leading.where(F.col("rank") >= first_rank).select(
-        F.col("tag").alias("candidate"), "size"
-    )
+    leading = dict(sizes.orderBy(*most_first("size")).limit(last_rank).collect())
+    if len(leading) < first_rank:
+        return empty_frame(training.sparkSession, _SCHEMA)
+    names, width = np.array(list(leading), dtype=object), len(leading)
+    profiles = pin(_profiles(uses, list(leading)))
 
-    entry = F.when(F.col("rank").isNotNull(), F.struct("tag", F.col("count").cast("double").alias("uses")))
-    profiles = pin(
-        uses.dropna(subset="user_id")
-        .join(F.broadcast(leading), "tag", "left")
-        .groupBy("user_id")
-        .agg(F.collect_list(entry).alias("profile"))
-    )
-    popular = candidates.select(
-        F.lit(_ANYTHING).alias("tag"),
-        "candidate",
-        (F.col("size") / leading.agg(F.sum("size")).scalar()).alias("closeness"),
-    )
-    model = _closeness(profiles).join(candidates, "candidate", "left_semi").unionByName(popular)
+    def dense(batch: pd.DataFrame) -> np.ndarray:
+        counts = np.zeros((len(batch), width))
+        rows = np.repeat(np.arange(len(batch)), batch["column"].map(len))
+        counts[rows, np.concatenate([*batch["column"]])] = np.concatenate([*batch["uses"]])
+        return counts
 
-    anything = F.struct(F.lit(_ANYTHING).alias("tag"), F.lit(_ANYTHING_WEIGHT).alias("uses"))
-    scores = (
-        profiles.repartition(training.sparkSession.sparkContext.defaultParallelism, "user_id")
-        .select("user_id", "profile", F.inline(F.array_append("profile", anything)))
-        .join(F.broadcast(model), "tag")
-        .where(~F.array_contains("profile.tag", F.col("candidate")))
-        .groupBy("user_id", F.col("candidate").alias("tag"))
-        .agg(F.sum(F.col("uses") * F.col("closeness")).alias("score"))
-    )
-    best = top_k(scores, k, most_first("score"), ["user_id"])
-    return best.select("user_id", "rank", "tag", "score")
+    def partial_co_use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for counts in map(dense, batches):
+            # Scaled to length 1, an author who writes about everything decides little.
+            unit = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+            total += unit.T @ unit
+        np.fill_diagonal(total, 0)
+        yield pd.DataFrame({"cell": np.flatnonzero(total), "co_use": total[total != 0]})
+
+    co_use = np.zeros((width, width))
+    partials = profiles.mapInPandas(partial_co_use, "cell bigint, co_use double")
+    for cell, total in partials.groupBy("cell").sum("co_use").collect():
+        co_use.flat[cell] = total
+    closeness = co_use / np.maximum(co_use.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    popularity = _POPULARITY_WEIGHT * np.array(list(leading.values())) / sum(leading.values())
+
+    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = dense(batch)
+            is_open = (counts == 0) & (np.arange(width) >= first_rank - 1)
+            scores = np.where(is_open, counts @ closeness + popularity, -np.inf)
+            for rank, columns in enumerate(np.argsort(-scores, kind="stable")[:, :k].T, 1):
+                score = scores[np.arange(len(batch)), columns]
+                ranked = batch[["user_id"]].assign(rank=rank, tag=names[columns], score=score)
+                yield ranked[np.isfinite(score)]
 
+    return profiles.mapInPandas(recommend, _SCHEMA)
 
-def _closeness(profiles: DataFrame) -> DataFrame:
-    """The share of a tag's co-use that goes to each other tag.
 
-    Profiles are scaled to length 1, so an author who writes about everything decides little.
-    """
-    squared_length = F.aggregate("profile.uses", F.lit(0.0), lambda total, uses: total + uses * uses)
-    together = (
-        profiles.withColumn("squared_length", squared_length)
-        .withColumn("one", F.explode("profile"))
-        .withColumn("other", F.explode("profile"))
-        .where(F.col("one.tag") != F.col("other.tag"))
-        .groupBy(F.col("one.tag").alias("tag"), F.col("other.tag").alias("candidate"))
-        .agg(F.sum(F.col("one.uses") * F.col("other.uses") / F.col("squared_length")).alias("co_use"))
+def _profiles(uses: DataFrame, leading: list[str]) -> DataFrame:
+    """One row per author: the `column` of each leading tag that they used, and their `uses`."""
+    column = (F.array_position(F.lit(leading), F.col("tag")) - 1).alias("column")
+    entry = F.when(column >= 0, F.struct(column, F.col("count").alias("uses")))
+    return (
+        uses.dropna(subset="user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(entry).alias("profile"))
+        .select("user_id", "profile.column", "profile.uses")
     )
-    share = F.col("co_use") / F.sum("co_use").over(Window.partitionBy("tag"))
-    return together.select("tag", "candidate", share.alias("closeness"))

@@ -16,6 +16,7 @@ from tagtide.sources.tables import Table, empty_frame
 # Every title contains the empty word. Its row holds the prior log odds and names the candidates.
 _BIAS = ""
 _SCHEMA = "word string, log_odds array<double>, candidates array<string>"
+_SUGGESTIONS = "id bigint, rank bigint, tag string, score double"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class TagSuggester:
     def train(
         cls, training: DataFrame, n_candidates: int = 50, smoothing: float = 30.0
     ) -> "TagSuggester":
-        """Learn from `title, tags` rows. A word counts fully once seen well over `smoothing` times."""
+        """Learn from `title, tags` rows. A word seen `smoothing` times is half trusted."""
         tagged = training.where(F.size("tags") > 0)
         sizes = leading_tags(tagged, n_candidates)
         if not sizes:
@@ -76,7 +77,7 @@ class TagSuggester:
         """The `k` likeliest tags for each `id, title` row, with their log odds as `score`."""
         bias = self.weights.where(F.col("word") == _BIAS).select("candidates").first()
         if bias is None:
-            return empty_frame(targets.sparkSession, "id bigint, rank bigint, tag string, score double")
+            return empty_frame(targets.sparkSession, _SUGGESTIONS)
         scored = [
             F.struct((-F.sum(F.col("log_odds")[index])).alias("cost"), F.lit(tag).alias("tag"))
             for index, tag in enumerate(bias.candidates)

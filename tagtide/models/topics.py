@@ -42,8 +42,8 @@ def discover_topics(
     """
     texts = pin(_texts(responses, articles))
     n_texts = texts.count()
-    spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max_share * n_texts))
+    words = texts.select(F.explode(F.array_distinct("words")).alias("word"))
+    telling = words.groupBy("word").count().where(F.col("count").between(2, max_share * n_texts))
     chosen = telling.orderBy(*most_first(tag="word")).limit(vocabulary_size)
     vocabulary = [row.word for row in chosen.collect()]
     if not vocabulary:
@@ -51,7 +51,7 @@ def discover_topics(
 
     # Counting each word once per text keeps a few book-length texts from deciding the topics.
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    bags = pin(counter.transform(texts).select("tags", "features"))
+    bags = pin(counter.transform(texts).select("tags", "features").hint("rebalance"))
     draw = min(1.0, max(0.05, _TEXTS_PER_STEP / n_texts))
     lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=1)
     model = lda.fit(bags)

@@ -43,7 +43,7 @@ def batch_clocks(latest_times: DataFrame) -> DataFrame:
     )
 
 
-def mark_late(rows: DataFrame, clocks: DataFrame, allowed: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def mark_late(rows: DataFrame, clocks: DataFrame, allowed: timedelta) -> DataFrame:
     """Add `is_late`: whether a message was sent more than `allowed` before its batch's clock."""
     is_late = F.coalesce(F.col("sent_at") < utc.shift(F.col("clock"), -allowed), F.lit(False))
     with_clock = rows.join(clocks.select("batch_id", "clock"), "batch_id")

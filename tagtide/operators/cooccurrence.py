@@ -93,13 +93,14 @@ def links(articles: DataFrame, min_both: int = 1, min_percent: int = 0) -> DataF
         pairs = pair_overlaps(articles, min_both).where(is_strong)
     else:
         pairs = pair_counts(articles, min_both)
-    return both_ways(pairs, "tag", "target").select("tag", "target", F.col("n_both").alias("weight"))
+    weighted = pairs.select("tag_a", "tag_b", F.col("n_both").alias("weight"))
+    return both_ways(weighted, "tag", "target")
 
 
 def frequent_sets(
     articles: DataFrame, max_size: int = 4, min_articles: int = 3, one_in: int = 1000
 ) -> DataFrame:
-    """The sets of 2 to `max_size` tags on at least `min_articles` and 1 in `one_in` tagged articles.
+    """Sets of 2 to `max_size` tags on at least `min_articles` and 1 in `one_in` tagged articles.
 
     Sets grow one tag at a time and only frequent ones grow further. FP-growth has no size limit,
     so a few articles sharing dozens of tags would make it list every subset of those.

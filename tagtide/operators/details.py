@@ -55,9 +55,10 @@ def match_next(messages: DataFrame, responses: DataFrame, within: timedelta) ->
         responses.select("id", "fetched_at", "request_id").distinct(), allowMissingColumns=True
     )
     is_response = F.col("request_id").isNotNull()
+    time = F.coalesce("sent_at", "fetched_at")
     scanned = with_running(
         timeline,
-        order_by=[F.coalesce("sent_at", "fetched_at"), F.asc_nulls_first("request_id"), "msg_offset"],
+        order_by=[time, F.asc_nulls_first("request_id"), "msg_offset"],
         group_by=["id"],
         ahead=Running(F.min, F.when(is_response, F.struct("fetched_at", "request_id")), Rows.AFTER),
     )

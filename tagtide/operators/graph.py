@@ -4,6 +4,7 @@ Every pass writes its result to the shared folder. That keeps plans short, lets
 cost one pass at most, and gives the optimizer true sizes for choosing and splitting joins.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import count, islice
 
@@ -14,8 +15,9 @@ from tagtide.workspace import stage
 
 # A hub's links are dealt out to lanes of about this many, so that no task has to hold them all.
 LINKS_PER_LANE = 200_000
-_STEPS_PER_PASS = 10
+_STEPS_PER_PASS = 6
 _HOPS_PER_PASS = 4
+_NEARLY_BEST = 0.8
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _groups(nodes, merges)
 
 
-def communities(links: DataFrame, min_improvement: float = 0.02) -> DataFrame:
+def communities(links: DataFrame, min_improvement: float = 0.05) -> DataFrame:
     """Each linked `tag` with its `group` in a division of high modularity, and `group_size`.
 
     All groups merge at once into the stronger neighbour that suits them best, provided that this
@@ -103,7 +105,8 @@ def pagerank(
         .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
         .withColumn("lanes", F.ceil(F.col("n_neighbours") / links_per_lane))
     )
-    uniform = 1 / max(nodes.count(), 1)
+    n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    restart = (1 - damping) / max(n_nodes, 1)
 
     # A route without a share leads from a tag to itself and carries its own values along. Each
     # step then reads the one before it only once, so several steps fit into one linear plan.
@@ -120,11 +123,13 @@ def pagerank(
         return F.max(F.when(F.col("share").isNull(), F.col(column)))
 
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    walked = (1 - damping) * uniform + F.sum(F.col("score") * F.col("share"))
+    walked = restart + F.sum(F.col("score") * F.col("share"))
     carried = [own("score").alias("previous"), own("lanes").alias("lanes")]
     is_moving = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
 
-    scores = nodes.withColumns({"score": F.lit(uniform), "previous": F.lit(uniform)})
+    # Without restarts a walk would visit each tag in proportion to its strength.
+    guess = restart + damping * F.col("strength") / total_strength
+    scores = nodes.withColumns({"score": guess, "previous": guess})
     weights = _chebyshev_weights(damping)
     while True:
         for weight in islice(weights, _STEPS_PER_PASS):
@@ -145,28 +150,28 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
     weight = 2.0
     while True:
         weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+        # Two decimals are enough, and equal weights let later passes reuse the generated code.
+        yield math.ceil(weight * 100) / 100
 
 
 def _best_merges(links: DataFrame, total_weight: int, salt: int) -> DataFrame:
-    """Each group's best partner, if merging gains modularity and the partner is the stronger."""
+    """Each group's best stronger partner, unless a weaker one would suit it clearly better."""
     strengths = stage(links.groupBy("tag").agg(F.sum("weight").cast("double").alias("strength")))
     own, other = F.col("strength"), F.col("target_strength")
-    gain = F.col("weight") - own * other / total_weight
     own_lot, other_lot = F.xxhash64("tag", F.lit(salt)), F.xxhash64("target", F.lit(salt))
     is_weaker = (own < other) | ((own == other) & (own_lot < other_lot))
-    # Relative to the strengths, so that hubs do not attract everything. Both ends of a link give
-    # it the same merit, so the best link of all is always the wish of its weaker end.
-    merit = F.struct(gain / F.sqrt(own * other), own_lot.bitwiseXOR(other_lot))
-    choice = F.struct("target", gain.alias("gain"), is_weaker.alias("is_weaker"))
+    gain = F.col("weight") - own * other / total_weight
+    # Gain is measured against the strengths, so that hubs do not attract everything.
+    merit = gain / F.sqrt(own * other)
+    choice = F.struct(merit.alias("merit"), other_lot.alias("lot"), "target", gain.alias("gain"))
     return (
         links.where(F.col("tag") != F.col("target"))
         .join(strengths, "tag")
         .join(strengths.toDF("target", "target_strength"), "target")
         .where(gain > 0)
         .groupBy("tag")
-        .agg(F.max_by(choice, merit).alias("best"))
-        .where("best.is_weaker")
+        .agg(F.max(F.when(is_weaker, choice)).alias("best"), F.max(merit).alias("top_merit"))
+        .where(F.col("best.merit") >= _NEARLY_BEST * F.col("top_merit"))
         .select("tag", "best.target", "best.gain")
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import utc
 from tagtide.operators.ordering import Rows, Running, most_first, top_k, with_rank, with_running
 from tagtide.operators.snapshots import ENTRIES_PER_ROW
+from tagtide.workspace import pin
 
 # How many tags the live view highlights.
 LEADERBOARD_SIZE = 10
@@ -107,7 +108,7 @@ def payload(ranked: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFr
 def totals_history(counts: DataFrame) -> DataFrame:
     """The totals that the live view showed after each count message."""
     overwriting = with_running(
-        counts.select("msg_offset", "tag", "count"),
+        pin(counts.select("msg_offset", "tag", "count")),
         order_by=["msg_offset"],
         group_by=["tag"],
         previous=Running(F.max, F.struct("msg_offset", "count"), Rows.BEFORE),

@@ -45,7 +45,7 @@ def screen(messages: DataFrame) -> DataFrame:
     is_json = jsontext.is_well_formed(F.col("msg_value"), doc)
     reason = (
         F.when(~jsontext.is_object(doc), F.when(is_json, "not_object").otherwise("invalid_json"))
-        .when(listed.isNull() | article.tag_list(doc).isNotNull(), None)
+        .when(listed.isNull() | jsontext.is_strings(listed), None)
         .when(jsontext.array_length(listed).isNull(), "tag_list_not_array")
         .otherwise("tag_list_element")
     )

@@ -4,6 +4,8 @@ A plain window sends each group to a single task, which fails when one tag or ar
 third of the rows, or when the whole table is the group. Here the rows are range-partitioned on
 group *and* order, so a large group is cut into consecutive slices. Each slice is scanned on its
 own and then corrected by a summary of the slices around it.
+
+Finding the ranges takes an extra pass, so callers pin input that is costly to compute.
 """
 
 from collections.abc import Callable, Sequence
@@ -98,7 +100,8 @@ def with_running(
         return scanned.select(*kept, *columns)
 
     own, other = scanned.alias("own"), _other_slices(sliced, group_by, columns).alias("other")
-    same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in (_SLICE, *group_by)]
+    keys = [_SLICE, *group_by]
+    same_key = [F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     corrected = [
         _JOIN_PARTS[spec.aggregate](F.col(f"own.{name}"), F.col(f"other.{name}")).alias(name)
         for name, spec in columns.items()

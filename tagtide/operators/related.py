@@ -24,7 +24,7 @@ _SALTS = 16
 
 
 def related_articles(articles: DataFrame, k: int = 3, short_list: int = SHORT_LIST) -> DataFrame:
-    """For each article, the `k` others that share most tags, at least two; ties to the higher id."""
+    """Each article's `k` partners with most shared tags, at least two; ties to the higher id."""
     # An article may find itself among the best, so one spare is kept throughout.
     keep = k + 1
     sets = tag_sets(articles)
@@ -129,9 +129,8 @@ def _among_long(long: DataFrame, keep: int) -> DataFrame:
     distinct = pin(_newest(tails.withColumn("id", F.explode("ids")), "tail", keep))
     head = F.col("tail")[0].alias("head")
     probes = distinct.select("tail", head, F.pmod(F.hash("tail"), F.lit(_SALTS)).alias("salt"))
-    offers = distinct.select(
-        F.col("tail").alias("offer"), "ids", head, F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-    )
+    every_salt = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+    offers = distinct.select(F.col("tail").alias("offer"), "ids", head, every_salt)
     compared = (
         probes.join(offers, ["head", "salt"])
         .withColumn("n_shared", F.size(F.array_intersect("tail", "offer")))

@@ -166,7 +166,7 @@ def rank_changes(snapshots: DataFrame) -> DataFrame:
         {"snapshot_id": "previous_id", "rank": "previous_rank", "count": "previous_count"}
     )
     key = ["snapshot_id", "previous_id", "tag"]
-    both = ranked.join(links, "snapshot_id").join(as_previous.join(links, "previous_id"), key, "full")
+    now, before = ranked.join(links, "snapshot_id"), as_previous.join(links, "previous_id")
 
     rank, previous_rank = F.col("rank"), F.col("previous_rank")
     movement = (
@@ -176,7 +176,7 @@ def rank_changes(snapshots: DataFrame) -> DataFrame:
         .when(rank > previous_rank, "down")
         .otherwise("same")
     )
-    return both.select(
+    return now.join(before, key, "full").select(
         *key, rank, "count", previous_rank, "previous_count", movement.alias("movement")
     )
 

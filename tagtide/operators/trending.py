@@ -74,7 +74,7 @@ def standing_messages(ranked_messages: DataFrame) -> DataFrame:
 
 
 def staleness(counts: DataFrame, k: int = TRENDING_SIZE) -> DataFrame:
-    """For each tag ever published: how old its shown count is, and how much use went unpublished."""
+    """Per tag ever published: how old its shown count is, and how much use went unpublished."""
     counts = pin(counts.select("batch_id", "tag", "count"))
     behind = _numbered_batches(counts).select(
         F.col("batch_id").alias("last_batch_id"),

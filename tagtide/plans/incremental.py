@@ -58,15 +58,17 @@ class IncrementalTagCounts:
             "id", F.struct("msg_offset", "new_tags").alias("applied")
         )
         is_first = F.col("applied").isNull()
+        old_tags = F.when(is_first, F.col("tags")).otherwise(F.col("applied.new_tags"))
         return (
             latest.join(applied, "id", "left")
             .where(is_first | (F.col("msg_offset") > F.col("applied.msg_offset")))
             .join(self.articles.select("id", "tags").join(latest, "id", "left_semi"), "id", "left")
-            .withColumn("old_tags", F.when(is_first, F.col("tags")).otherwise(F.col("applied.new_tags")))
+            .withColumn("old_tags", old_tags)
         )
 
     def _move_counts(self, refresh: str) -> DataFrame:
-        changes = pin(popularity.count_changes(self.edits.read().where(F.col("refresh") == refresh)))
+        edits = self.edits.read().where(F.col("refresh") == refresh)
+        changes = pin(popularity.count_changes(edits))
         moved = changes.where(F.col("added") != F.col("removed"))
         count = F.zeroifnull("count") + F.col("added") - F.col("removed")
         updated = moved.join(self.counts.lookup(moved.select("tag")), "tag", "left")

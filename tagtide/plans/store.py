@@ -56,13 +56,14 @@ def enrich_with_details(
     """
     articles = readers.article_store(spark, store, seed)
     stored_ids = articles.read().select("id")
-    fetched = details.as_updates(readers.read_details(spark, responses).dropDuplicates(["request_id"]))
-    updates = pin(fetched.join(stored_ids, "id", "left_semi"))
+    fetched = readers.read_details(spark, responses).dropDuplicates(["request_id"])
+    updates = pin(details.as_updates(fetched).join(stored_ids, "id", "left_semi"))
     applied = updates.groupBy("id").agg(F.count("*").alias("n_details"))
+    unserved = stored_ids.join(applied, "id", "left_anti")
     together(
         spark,
         lambda: apply_updates(articles, updates, "details"),
-        lambda: Table(spark, missing, "id bigint").replace(stored_ids.join(applied, "id", "left_anti")),
+        lambda: Table(spark, missing, "id bigint").replace(unserved),
     )
     return applied
 
@@ -97,7 +98,8 @@ def build_tag_index(spark: SparkSession, store: str, index: str) -> DataFrame:
     """
     entries = catalog.tag_index(readers.read_articles(spark, store))
     table = Table(spark, index, TAG_INDEX)
-    table.replace(entries.sortWithinPartitions("bucket", "tag", "position"), partition_by=["bucket"])
+    clustered = entries.sortWithinPartitions("bucket", "tag", "position")
+    table.replace(clustered, partition_by=["bucket"])
     return table.read().drop("bucket")
 
 

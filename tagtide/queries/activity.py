@@ -1,8 +1,5 @@
 """Reports from the stream jobs that keep state across batches of the article topic."""
 
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +7,8 @@ from tagtide.functions import tags
 from tagtide.operators import messages
 from tagtide.operators.ordering import most_first, with_rank
 from tagtide.queries import sql
-from tagtide.queries.inputs import Inputs, drain
+from tagtide.queries.inputs import Inputs
 from tagtide.streaming.firsts import FirstSeenJob, NewTagAlertsJob
-from tagtide.streaming.job import TopicJob
 from tagtide.streaming.matching import DetailMatchJob
 from tagtide.streaming.totals import CurrentCountsJob, DecayedScoresJob, RunningTotalsJob
 from tagtide.streaming.windows import (
@@ -21,14 +17,12 @@ from tagtide.streaming.windows import (
     SessionsJob,
     SlidingTrendingJob,
 )
-from tagtide.workspace import new_folder
-
-_Job = TypeVar("_Job", bound=TopicJob)
 
 
 def running_tag_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """True totals per tag over all batches, which the published top tens cannot give."""
-    return _drained(RunningTotalsJob, spark, data_dir).totals.read()
+    job = Inputs(spark, data_dir).drained(RunningTotalsJob, "article_messages")
+    return job.totals.read()
 
 
 RUNNING_TAG_TOTALS_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS}
@@ -39,7 +33,8 @@ FROM uses GROUP BY tag"""
 
 def current_tag_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many articles have each tag right now, with edits taking tags back."""
-    counts = _drained(CurrentCountsJob, spark, data_dir).counts.read()
+    job = Inputs(spark, data_dir).drained(CurrentCountsJob, "article_messages")
+    counts = job.counts.read()
     return with_rank(counts, most_first("n_articles")).select("rank", "tag", "n_articles")
 
 
@@ -57,12 +52,14 @@ GROUP BY tag"""
 
 def decayed_tag_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trending score per tag in which every use fades with a half-life of six hours."""
-    return _drained(DecayedScoresJob, spark, data_dir).read()
+    job = Inputs(spark, data_dir).drained(DecayedScoresJob, "article_messages")
+    return job.read()
 
 
 def first_seen_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one message of each article that is passed on, with its distinct tags."""
-    passed = messages.with_tags(_drained(FirstSeenJob, spark, data_dir).passed.read())
+    job = Inputs(spark, data_dir).drained(FirstSeenJob, "article_messages")
+    passed = messages.with_tags(job.passed.read())
     distinct_tags = tags.joined(F.col("tags")).alias("tags")
     return passed.select("id", "msg_offset", "batch_id", "sent_at", distinct_tags)
 
@@ -77,7 +74,8 @@ QUALIFY msg_offset = min(msg_offset) OVER (PARTITION BY id)"""
 
 def new_tag_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each tag in the stream that the store has never seen."""
-    return _drained(NewTagAlertsJob, spark, data_dir, "articles").alerts.read()
+    job = Inputs(spark, data_dir).drained(NewTagAlertsJob, "article_messages", "articles")
+    return job.alerts.read()
 
 
 NEW_TAG_ALERTS_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS},
@@ -90,7 +88,8 @@ QUALIFY msg_offset = min(msg_offset) OVER (PARTITION BY tag)"""
 
 def hourly_tag_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts per hour of sending, with messages that are over an hour late counted apart."""
-    return _drained(HourlyCountsJob, spark, data_dir).counts.read()
+    job = Inputs(spark, data_dir).drained(HourlyCountsJob, "article_messages")
+    return job.counts.read()
 
 
 HOURLY_TAG_COUNTS_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS},
@@ -106,7 +105,8 @@ FROM uses JOIN clocks USING (batch_id) GROUP BY 1, 2"""
 
 def sliding_trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten trending tags of a six-hour window that starts every hour."""
-    return _drained(SlidingTrendingJob, spark, data_dir).leaders.read()
+    job = Inputs(spark, data_dir).drained(SlidingTrendingJob, "article_messages")
+    return job.leaders.read()
 
 
 SLIDING_TRENDING_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS}
@@ -119,7 +119,8 @@ GROUP BY window_start, tag QUALIFY rank <= 10"""
 
 def tag_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a tag is used at over five times its level of the day before."""
-    return _drained(BurstAlertsJob, spark, data_dir).alerts.read()
+    job = Inputs(spark, data_dir).drained(BurstAlertsJob, "article_messages")
+    return job.alerts.read()
 
 
 TAG_BURST_ALERTS_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS}
@@ -133,7 +134,8 @@ QUALIFY n_messages >= 3 AND n_messages * 24 > previous_messages * 5"""
 
 def tag_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's waves of activity, which end after two quiet hours."""
-    return _drained(SessionsJob, spark, data_dir).sessions.read()
+    job = Inputs(spark, data_dir).drained(SessionsJob, "article_messages")
+    return job.sessions.read()
 
 
 TAG_SESSIONS_STREAM_SQL = f"""WITH {sql.MESSAGE_TAGS},
@@ -150,7 +152,8 @@ GROUP BY tag, wave"""
 
 def message_detail_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article message with the first full document fetched within the following hour."""
-    matches = _drained(DetailMatchJob, spark, data_dir, "article_details").matches.read()
+    job = Inputs(spark, data_dir).drained(DetailMatchJob, "article_messages", "article_details")
+    matches = job.matches.read()
     return matches.select("msg_offset", "id", "request_id", "fetched_at")
 
 
@@ -160,13 +163,3 @@ FROM screened LEFT JOIN responses
     ON responses.id = screened.id AND fetched_at BETWEEN sent_at AND sent_at + INTERVAL 1 HOUR
 WHERE screened.id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY msg_offset ORDER BY fetched_at, request_id) = 1"""
-
-
-def _drained(
-    job_type: Callable[..., _Job], spark: SparkSession, data_dir: str, *other_tables: str
-) -> _Job:
-    """Run a job over the article topic and any other tables that it takes, and return it."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "stream")
-    job = job_type(spark, *map(inputs.path, ("article_messages", *other_tables)), output)
-    drain(job, output)
-    return job

@@ -29,7 +29,8 @@ def approx_tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag of the store occurred in the stream, from one stored count-min sketch."""
     inputs, stored = Inputs(spark, data_dir), new_folder(spark, "count-min")
     summaries.summarize_frequencies(spark, inputs.path("article_messages"), stored)
-    return summaries.estimate_frequencies(stored, catalog.article_tags(inputs.articles()).distinct())
+    wanted = catalog.article_tags(inputs.articles()).distinct()
+    return summaries.estimate_frequencies(stored, wanted)
 
 
 def approx_publish_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Where the reports find their input tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.sources import readers
 from tagtide.streaming.job import Schedule, StreamJob
+from tagtide.workspace import new_folder
+
+_Job = TypeVar("_Job", bound=StreamJob)
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,13 @@ class Inputs:
         """Stored rankings."""
         return readers.read_snapshots(self.spark, self.path("tag_snapshots"))
 
+    def drained(self, job_type: Callable[..., _Job], *tables: str) -> _Job:
+        """Run a stream job from the given tables into a fresh folder, and return the job."""
+        output = new_folder(self.spark, job_type.__name__)
+        job = job_type(self.spark, *map(self.path, tables), f"{output}/tables")
+        drain(job, output)
+        return job
+
 
 def drain(job: StreamJob, output: str) -> None:
     """Run a stream job over all input that has landed, keeping its progress under `output`."""

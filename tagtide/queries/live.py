@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tagtide.functions import utc
 from tagtide.operators import leaderboard, trending
 from tagtide.queries import sql
-from tagtide.queries.inputs import Inputs, drain
+from tagtide.queries.inputs import Inputs
 from tagtide.sources.topics import BATCH_INTERVAL
 from tagtide.streaming.chains import FeedToLeaderboard, MessagesToLeaderboard
 from tagtide.streaming.live import ExpiringLeaderboardJob, LeaderboardJob
-from tagtide.workspace import new_folder
 
 
 def live_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +77,7 @@ WINDOW so_far AS (ORDER BY msg_offset)"""
 
 def expiring_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live leaderboard that drops the tags which were not published for a day."""
-    topic, output = Inputs(spark, data_dir).path("tag_count_messages"), new_folder(spark, "expiring")
-    job = ExpiringLeaderboardJob(spark, topic, output)
-    drain(job, output)
+    job = Inputs(spark, data_dir).drained(ExpiringLeaderboardJob, "tag_count_messages")
     return job.board.read()
 
 
@@ -93,9 +90,7 @@ WHERE msg_offset IN (SELECT last_offset FROM state)
 
 def messages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the trending job and the live view through the count topic, and list the result."""
-    topic, output = Inputs(spark, data_dir).path("article_messages"), new_folder(spark, "chain")
-    chain = MessagesToLeaderboard(spark, topic, output)
-    drain(chain, output)
+    chain = Inputs(spark, data_dir).drained(MessagesToLeaderboard, "article_messages")
     return chain.leaderboard.board.read()
 
 
@@ -112,9 +107,7 @@ FROM state WINDOW best AS (ORDER BY count DESC, position)"""
 
 def feed_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time path from end to end: feed pages in, the live top ten out."""
-    pages, output = Inputs(spark, data_dir).path("feed_pages"), new_folder(spark, "chain")
-    chain = FeedToLeaderboard(spark, pages, output)
-    drain(chain, output)
+    chain = Inputs(spark, data_dir).drained(FeedToLeaderboard, "feed_pages")
     leading = chain.leaderboard.board.read().dropna(subset="top_rank")
     return leading.select(
         F.col("top_rank").alias("rank"),
@@ -131,7 +124,4 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _live_view(spark: SparkSession, data_dir: str) -> LeaderboardJob:
-    topic, output = Inputs(spark, data_dir).path("tag_count_messages"), new_folder(spark, "live")
-    job = LeaderboardJob(spark, topic, output)
-    drain(job, output)
-    return job
+    return Inputs(spark, data_dir).drained(LeaderboardJob, "tag_count_messages")

@@ -7,7 +7,7 @@ from tagtide.functions import tags
 from tagtide.operators import messages
 from tagtide.plans.store import screen_message_log
 from tagtide.queries import sql
-from tagtide.queries.inputs import Inputs, drain
+from tagtide.queries.inputs import Inputs
 from tagtide.streaming.archive import ArticleArchiveJob, CountArchiveJob
 from tagtide.workspace import new_folder
 
@@ -107,9 +107,7 @@ SELECT msg_offset, {_POSITION} AS pos, source, tag FROM uses"""
 
 def article_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the article topic by day, and sum up each day of the archive."""
-    topic, output = Inputs(spark, data_dir).path("article_messages"), new_folder(spark, "archive")
-    job = ArticleArchiveJob(spark, topic, f"{output}/archive")
-    drain(job, output)
+    job = Inputs(spark, data_dir).drained(ArticleArchiveJob, "article_messages")
     days = job.read().groupBy("sent_date")
     return days.agg(
         F.count("*").alias("n_messages"),
@@ -130,9 +128,7 @@ FROM article_messages GROUP BY 1"""
 
 def tag_count_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the count topic into a typed table, and list that table."""
-    topic, output = Inputs(spark, data_dir).path("tag_count_messages"), new_folder(spark, "counts")
-    job = CountArchiveJob(spark, topic, output)
-    drain(job, output)
+    job = Inputs(spark, data_dir).drained(CountArchiveJob, "tag_count_messages")
     return job.read()
 
 

@@ -80,7 +80,9 @@ SELECT count, count(*) AS n_tags, max(rank) AS cumulative_tags,
 FROM popularity GROUP BY count"""
 
 
-def tag_popularity_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def tag_popularity_snapshot(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The full ranking nested in a snapshot record, with its list shown as JSON."""
     snapshot = snapshots.nest(popularity.ranking(tag_counts(spark, data_dir)), as_of)
     listed = F.to_json("tag_counts").alias("tag_counts")
@@ -124,7 +126,8 @@ FROM popularity WHERE EXISTS (SELECT 1 FROM fields WHERE has_tags)"""
 def feed_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The batch path from end to end: ingest the feed, analyse the store, show the top 20."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "dashboard")
-    return refresh_dashboard(spark, inputs.path("feed_pages"), output, as_of, inputs.path("articles"))
+    pages, seed = inputs.path("feed_pages"), inputs.path("articles")
+    return refresh_dashboard(spark, pages, output, as_of, seed)
 
 
 def tag_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +154,7 @@ WITH lines AS (
 fields AS (
     SELECT export_id, line_no,
            [CASE WHEN starts_with(part, '"') THEN replace(part[2:-2], '""', '"') ELSE part END
-            FOR part IN [regexp_extract(line, '^([^,"]*|"(?:[^"]|"")*"),([^,"]*|"(?:[^"]|"")*")$', 1),
+            FOR part IN [regexp_extract(line, '^([^,"]*|"(?:[^"]|"")*"),([^,"]*|"[^,"]*")$', 1),
                          regexp_extract(line, ',([^,"]*|"[^,"]*")$', 1)]] AS parts
     FROM lines WHERE line <> '' AND NOT (line_no = 1 AND line = 'Tag,Count'))
 SELECT export_id, line_no,

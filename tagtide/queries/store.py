@@ -103,7 +103,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, request_id
 def article_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each article's tags that the upserts would overwrite."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "tag-history")
-    return build_tag_history(spark, inputs.path("articles"), inputs.path("article_messages"), output)
+    articles, log = inputs.path("articles"), inputs.path("article_messages")
+    return build_tag_history(spark, articles, log, output)
 
 
 ARTICLE_TAG_HISTORY_SQL = f"""WITH {sql.MESSAGE_TAGS},

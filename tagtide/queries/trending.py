@@ -14,9 +14,7 @@ from tagtide.workspace import new_folder
 
 def microbatch_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's occurrences and messages in every batch of the stream."""
-    topic, output = Inputs(spark, data_dir).path("article_messages"), new_folder(spark, "batches")
-    job = BatchCountsJob(spark, topic, output)
-    drain(job, output)
+    job = Inputs(spark, data_dir).drained(BatchCountsJob, "article_messages")
     return job.counts.read()
 
 
@@ -26,9 +24,7 @@ SELECT batch_id, tag, count, n_messages FROM batch_counts"""
 
 def microbatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages received and rejected, and the tags found, in every batch of the stream."""
-    topic, output = Inputs(spark, data_dir).path("article_messages"), new_folder(spark, "batches")
-    job = BatchMonitorJob(spark, topic, output)
-    drain(job, output)
+    job = Inputs(spark, data_dir).drained(BatchMonitorJob, "article_messages")
     return job.summaries.read()
 
 

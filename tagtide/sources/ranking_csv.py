@@ -7,12 +7,13 @@ from tagtide.operators.ordering import most_first
 
 HEADER = ("Tag", "Count")
 
-# Quotes are doubled and backslashes are ordinary. No padding is trimmed, and the line separator
-# is fixed so that a carriage return inside a tag is not taken for one.
+# Quotes are doubled; backslashes and NUL are ordinary. No padding is trimmed, and the line
+# separator is fixed so that a carriage return inside a tag is not taken for one.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -171,15 +171,18 @@ class Table:
         number = commits[-1].number + 1 if commits else 0
         first = number if first is None else first
         token = token or uuid.uuid4().hex
-        name = f"commit-{number:09d}-from-{first:09d}-{token}"
-        if not _COMMIT_NAME.fullmatch(name):
+        folder = f"commit-{number:09d}-from-{first:09d}-{token}"
+        if not _COMMIT_NAME.fullmatch(folder):
             raise ValueError(f"a token may only hold letters, digits, _ and -, not {token!r}")
+        present = [] if commits else Location(self.spark, self.path).children()
+        if not all(name.startswith(("_", ".")) for name in present):
+            raise FileExistsError(f"{self.path} holds other data; give that as a seed instead")
         hidden = f"{self.path}/_pending/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(hidden)
         history = list_commits(self.spark, self.path)
         if history[-1:] != list(commits[-1:]):
             raise RuntimeError(f"another writer changed {self.path}")
-        commit = Commit(number, first, token, f"{self.path}/{name}")
+        commit = Commit(number, first, token, f"{self.path}/{folder}")
         Location(self.spark, hidden).rename_to(commit.path)
         self._written.add(commit)
         self._discard_own(superseded_commits([*history, commit]))

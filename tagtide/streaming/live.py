@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.operators import leaderboard, trending
 from tagtide.sources import schemas
-from tagtide.sources.tables import AppendTable, KeyedTable, Table
+from tagtide.sources.tables import AppendTable, KeyedTable, Table, empty_frame
 from tagtide.streaming.job import Schedule, TopicJob, for_each_arrival
 from tagtide.streaming.trending import BATCH_LEADERS
 from tagtide.workspace import pin
@@ -20,11 +20,16 @@ PAYLOAD = (
 _STANDING = "position bigint, top_rank bigint, total_tags bigint, total_occurrences bigint"
 
 
+def payload_table(spark: SparkSession, view: str) -> Table:
+    """What a live view's chart shows. Before the first arrival that is empty lists and zeros."""
+    no_tags = empty_frame(spark, f"tag string, count bigint, {_STANDING}")
+    return Table(spark, f"{view}/payload", PAYLOAD, seed=leaderboard.payload(no_tags))
+
+
 class _LiveView(TopicJob):
     """Keeps a leaderboard as one row per tag in `board`, and shaped for a chart in `payload`.
 
-    Messages that do not decode go to `invalid`. Until the first arrival, `payload` reads as empty
-    lists and zero totals.
+    Messages that do not decode go to `invalid`.
     """
 
     default_interval = "2 seconds"
@@ -33,8 +38,7 @@ class _LiveView(TopicJob):
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
         self.board = Table(spark, f"{output}/board", f"{self.state_schema}, {_STANDING}")
-        blank = leaderboard.payload(self.board.read().limit(0))
-        self.payload = Table(spark, f"{output}/payload", PAYLOAD, seed=blank)
+        self.payload = payload_table(spark, output)
         self.invalid = AppendTable(spark, f"{output}/invalid", schemas.COUNT_MESSAGES)
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
@@ -91,7 +95,7 @@ class BatchLeaderboardJob(_LiveView):
 
 
 class ExpiringLeaderboardJob(TopicJob):
-    """Keeps in `board` only the tags that were published within `lifetime` of the latest message."""
+    """Keeps in `board` only the tags published within `lifetime` of the latest message."""
 
     default_interval = "2 seconds"
     schema = schemas.COUNT_MESSAGES

@@ -42,7 +42,8 @@ class DetailMatchJob(TopicJob):
     def subscribe(self, schedule: Schedule) -> DataFrame:
         """Both inputs as one stream of narrow rows; only responses have a `request_id`."""
         article_id = article.article_id(F.col(messages.DOC)).alias("id")
-        sent = messages.parse(super().subscribe(schedule)).select("msg_offset", "sent_at", article_id)
+        parsed = messages.parse(super().subscribe(schedule))
+        sent = parsed.select("msg_offset", "sent_at", article_id)
         landed = readers.stream_files(
             self.spark, self.response_source, schemas.ARTICLE_DETAILS, schedule.files_per_trigger
         )
@@ -56,10 +57,10 @@ class DetailMatchJob(TopicJob):
         fetched = arrival.dropna(subset="request_id").select(*self.responses.columns).distinct()
 
         reopened = self.matches.lookup(_neighbourhood(fetched, -1), before=token)
-        candidates = (
-            fetched.unionByName(self.responses.lookup(_neighbourhood(sent, 1), before=token))
-            .unionByName(reopened.dropna(subset="request_id").select(*self.responses.columns))
-        )
+        # New messages need the stored responses; reopened ones only have to defend their match.
+        stored = self.responses.lookup(_neighbourhood(sent, 1), before=token)
+        standing = reopened.dropna(subset="request_id").select(*self.responses.columns)
+        candidates = fetched.unionByName(stored).unionByName(standing)
         matched = details.match_next(sent.unionByName(reopened), candidates, self.within)
         slot = utc.slot(F.col("sent_at"), self.within)
         together(

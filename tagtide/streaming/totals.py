@@ -14,6 +14,8 @@ from tagtide.workspace import pin, together
 RUNNING_TOTALS = (
     "tag string, count bigint, n_messages bigint, first_batch_id bigint, last_batch_id bigint"
 )
+CURRENT_COUNTS = "tag string, n_articles bigint"
+VERSIONS = "id bigint, msg_offset bigint, tags array<string>"
 SCORES = "tag string, score double, count bigint, last_sent_at timestamp"
 
 
@@ -51,10 +53,8 @@ class CurrentCountsJob(TopicJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
-        self.counts = KeyedTable(spark, f"{output}/counts", "tag string, n_articles bigint", ["tag"])
-        self.versions = KeyedTable(
-            spark, f"{output}/versions", "id bigint, msg_offset bigint, tags array<string>", ["id"]
-        )
+        self.counts = KeyedTable(spark, f"{output}/counts", CURRENT_COUNTS, ["tag"])
+        self.versions = KeyedTable(spark, f"{output}/versions", VERSIONS, ["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         doc = F.col(messages.DOC)
@@ -68,7 +68,8 @@ class CurrentCountsJob(TopicJob):
     def apply(self, arrival: DataFrame, token: str) -> None:
         latest = pin(
             arrival.groupBy("id").agg(
-                F.max("msg_offset").alias("msg_offset"), F.max_by("tags", "msg_offset").alias("tags")
+                F.max("msg_offset").alias("msg_offset"),
+                F.max_by("tags", "msg_offset").alias("tags"),
             )
         )
         known = self.versions.lookup(latest.select("id"), before=token)
@@ -102,7 +103,11 @@ class DecayedScoresJob(TopicJob):
     """
 
     def __init__(
-        self, spark: SparkSession, topic: str, output: str, half_life: timedelta = activity.HALF_LIFE
+        self,
+        spark: SparkSession,
+        topic: str,
+        output: str,
+        half_life: timedelta = activity.HALF_LIFE,
     ):
         super().__init__(spark, topic)
         self.half_life = half_life
@@ -111,7 +116,8 @@ class DecayedScoresJob(TopicJob):
     def apply(self, arrival: DataFrame, token: str) -> None:
         arrived = pin(activity.partial_scores(messages.with_tags(arrival), self.half_life))
         stored = self.scores.lookup(arrived.select("tag").distinct(), before=token)
-        self.scores.upsert(activity.merge_scores(arrived.unionByName(stored), self.half_life), token)
+        merged = activity.merge_scores(arrived.unionByName(stored), self.half_life)
+        self.scores.upsert(merged, token)
 
     def read(self) -> DataFrame:
         """All scores as of the latest use of any tag."""

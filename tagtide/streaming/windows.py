@@ -103,10 +103,10 @@ class SlidingTrendingJob(_HourlyUseJob):
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         reach = self.window_hours - 1
-        touched = self._record(arrival, token).select("hour_start").distinct()
-        windows = touched.select(activity.hours_from("hour_start", -reach, 0).alias("window_start"))
-        needed = touched.select(activity.hours_from("hour_start", -reach, reach).alias("hour_start"))
-        counts = activity.window_counts(self.hours.lookup(needed.distinct()), self.window_hours)
+        touched = self._record(arrival, token)
+        windows = _hours_near(touched, -reach, 0).toDF("window_start")
+        hours = self.hours.lookup(_hours_near(touched, -reach, reach))
+        counts = activity.window_counts(hours, self.window_hours)
         changed = counts.join(windows, "window_start", "left_semi")
         self.leaders.upsert(activity.window_leaders(changed, self.top), token)
 
@@ -124,18 +124,10 @@ class BurstAlertsJob(_HourlyUseJob):
     def apply(self, arrival: DataFrame, token: str) -> None:
         reach = activity.BURST_BASELINE_HOURS
         touched = self._record(arrival, token)
-        hours = touched.select("hour_start").distinct()
-
-        def around(first: int) -> DataFrame:
-            near = activity.hours_from("hour_start", first, reach).alias("hour_start")
-            return hours.select(near).distinct()
-
-        def of_touched_tags(rows: DataFrame) -> DataFrame:
-            return rows.join(touched.select("tag").distinct(), "tag", "left_semi")
-
-        affected = around(0)
-        found = activity.bursts(of_touched_tags(self.hours.lookup(around(-reach))))
-        standing = of_touched_tags(self.alerts.lookup(affected, before=token))
+        tags, affected = touched.select("tag").distinct(), _hours_near(touched, 0, reach)
+        hours = self.hours.lookup(_hours_near(touched, -reach, reach))
+        found = activity.bursts(hours.join(tags, "tag", "left_semi"))
+        standing = self.alerts.lookup(affected, before=token).join(tags, "tag", "left_semi")
         self.alerts.upsert(found.join(affected, "hour_start", "left_semi"), token, clear=standing)
 
 
@@ -160,3 +152,9 @@ class SessionsJob(TopicJob):
         )
         merged = activity.merge_sessions(spans.unionByName(reachable), self.gap)
         self.sessions.upsert(merged, token, clear=reachable)
+
+
+def _hours_near(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Every `hour_start` that lies `first` to `last` hours after that of some row."""
+    near = activity.hours_from("hour_start", first, last).alias("hour_start")
+    return rows.select("hour_start").distinct().select(near).distinct()

@@ -234,7 +234,8 @@ def _details(rng: random.Random) -> list[Detail]:
         doc = _document(rng, article_id) | {"tags": [_tag(rng)], "body_text": "🧭 text"}
         text = rng.choice(ODD_JSON) if rng.random() < 0.2 else json.dumps(doc)
         time = START + timedelta(minutes=30 * rng.randrange(100))
-        details.append(Detail(request_id, article_id, rng.choice([200] * 6 + [404, None]), time, text))
+        status = rng.choice([200] * 6 + [404, None])
+        details.append(Detail(request_id, article_id, status, time, text))
     return details + details[:10]
 
 
@@ -257,8 +258,8 @@ def _count_messages(rng: random.Random) -> list[CountMessage]:
     values = [json.dumps({"tag": _tag(rng), "count": rng.randrange(-1, 5)}) for _ in range(120)]
     values = rng.sample(values + broken, len(values + broken))
     return [
-        CountMessage(2 * index, "key", value, START + timedelta(hours=index - rng.choice([0, 0, 24])))
-        for index, value in enumerate(values)
+        CountMessage(2 * n, "key", value, START + timedelta(hours=n - rng.choice([0, 0, 24])))
+        for n, value in enumerate(values)
     ]
 
 
@@ -284,10 +285,10 @@ def _snapshots(rng: random.Random) -> list[Snapshot]:
 
 def _csv_lines() -> list[CsvLine]:
     texts = [
-        *["\ufeffTag,Count\r", "a,1", "a,2\r", "a,3\r\r", "a,4\n", "Tag,Count", "\ufeffb,5", None, ""],
+        *["\ufeffTag,Count\r", "a,1", "a,2\r", "a,3\r\r", "a,4\n", "Tag,Count", "\ufeffb,5"],
         *['"a,b",6', '"say ""hi""","7"', '"",1', ",1", '"open,1', 'a"b,1', '"a"b,1', 'a,"1', "\r"],
         *["a", "a,1,2", "a,-1", "a, 1", "a,1.0", "a,٣", "a," + "9" * 18, "a," + "9" * 19, " ,007"],
-        *["back\\,8", '"back\\",9', '"""",1', "two\nlines,3"],
+        *["back\\,8", '"back\\",9', '"""",1', "two\nlines,3", None, ""],
     ]
     lines = [CsvLine(1, number, text) for number, text in enumerate(texts, 1)]
     return [*lines, *lines[:3], CsvLine(2, 1, "\ufeffno header,1"), CsvLine(3, 1, "tag,count")]

@@ -91,7 +91,7 @@ def tag_pagerank(corpus):
     strengths = weights.sum(axis=0)
     system = np.eye(len(index)) - 0.85 * weights / strengths
     scores = np.linalg.solve(system, np.full(len(index), 0.15) / len(index))
-    return [(t, np.count_nonzero(weights[i]), int(strengths[i]), scores[i]) for t, i in index.items()]
+    return zip(index, np.count_nonzero(weights, axis=1), strengths.astype(int), scores)
 
 
 def tag_components(corpus):

@@ -68,7 +68,7 @@ def decode_articles(corpus):
 def article_field_profile(corpus):
     values = {m.msg_offset: rules.parse(m.msg_value) for m in corpus.article_messages}
     docs = {offset: doc for offset, doc in values.items() if isinstance(doc, dict)}
-    seen = [(k, _JSON_TYPES[type(v)], offset) for offset, doc in docs.items() for k, v in doc.items()]
+    seen = [(k, _JSON_TYPES[type(v)], at) for at, doc in docs.items() for k, v in doc.items()]
     for key, offsets in rules.grouped(seen, lambda row: row[:2], lambda row: row[2]).items():
         yield *key, len(offsets), min(offsets), max(offsets), len(offsets) / len(docs)
 

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tagtide.operators import popularity, snapshots
@@ -27,7 +27,8 @@ from tests.support import frame
 
 
 def tagged(article_id, tags, published_at=None):
-    return Article(article_id, tags, None, published_at, json.dumps({"id": article_id, "tags": tags}))
+    doc = json.dumps({"id": article_id, "tags": tags})
+    return Article(article_id, tags, None, published_at, doc)
 
 
 def page(run_id, number, *records):
@@ -109,8 +110,9 @@ def test_analysis_replaces_only_its_own_snapshots(spark, land, out, monkeypatch)
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr("tagtide.sources.filesystem.Location.rename_to", fail)
         analyse_popularity(spark, articles, out("snapshots"), START + timedelta(days=1))
-    stored = readers.read_snapshots(spark, out("snapshots")).select("analysis_type", "analysis_date")
-    assert_same_rows(stored, [("tag_popularity", START), ("Tag_Popularity", START)])
+    stored = readers.read_snapshots(spark, out("snapshots"))
+    expected = [("tag_popularity", START), ("Tag_Popularity", START)]
+    assert_same_rows(stored.select("analysis_type", "analysis_date"), expected)
 
 
 def test_analysis_is_skipped_without_a_tags_field(spark, land, out, caplog):
@@ -162,7 +164,7 @@ def test_incremental_counts_survive_a_stop_and_a_repeated_log(spark, land, out,
 
 
 def test_one_page_of_the_index_is_read_from_one_folder(spark, land, out, capsys):
-    articles = [tagged(key, f"Spark, only{key}", f"2024-01-0{key}T00:00:00Z") for key in range(1, 8)]
+    articles = [tagged(key, f"Spark, x{key}", f"2024-01-0{key}T00:00:00Z") for key in range(1, 8)]
     store.build_tag_index(spark, land("articles", *articles), out("index"))
     second = store.read_tag_page(spark, out("index"), " SPARK", page=2, per_page=3)
     assert_same_rows(second.select("position", "id"), [(4, 4), (5, 3), (6, 2)])
@@ -174,7 +176,7 @@ def test_one_page_of_the_index_is_read_from_one_folder(spark, land, out, capsys)
 _AWKWARD_TEXT = st.text(st.sampled_from(' ,"\\\r\n\t#\x00﻿a1é🧭'), min_size=1, max_size=5)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(counts=st.dictionaries(_AWKWARD_TEXT, st.integers(1, 9), min_size=60))
 def test_csv_export_is_ordered_and_loses_nothing(spark, tmp_path_factory, counts):
     folder = str(tmp_path_factory.mktemp("csv") / "ranking")

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tagtide import cli
-from tagtide.streaming.live import LeaderboardJob
+from tagtide.sources.ranking_csv import read_ranking
 from tests.compare import assert_same_rows
 from tests.corpus import START, Page
 
@@ -27,13 +27,19 @@ def test_pages_reach_the_dashboard_and_the_leaderboard(spark, land, out, run):
     pages = land("feed_pages", Page(1, 1, 200, START, json.dumps(records)))
     run("ingest", "--pages", pages, store="store", topic="articles", quarantine="rejected")
 
-    assert "'spark': 2" in run("analyse", "--as-of=2025-07-08", store="store", snapshots="snapshots")
+    printed = run("analyse", "--as-of=2025-07-08", store="store", snapshots="snapshots")
+    assert "'spark': 2" in printed
     assert "2025-07-08 00:00:00 UTC" in run("dashboard", snapshots="snapshots")
 
     run("trending", "--drain", topic="articles", count_topic="counts", output="a", progress="pa")
     run("leaderboard", "--drain", topic="counts", output="live", progress="pb")
-    board = LeaderboardJob(spark, out("counts"), out("live")).board.read()
-    assert_same_rows(board.select("top_rank", "tag", "count"), [(1, "spark", 2), (2, "sql", 1)])
+    shown = run("live", view="live").splitlines()
+    assert shown == ["2 tags, 3 occurrences", "   1. 'spark': 2", "   2. 'sql': 1"]
+
+    run("compact", store="store")
+    assert "commit-000000000" in run("superseded", table="store")
+    run("export-csv", store="store", output="csv")
+    assert_same_rows(read_ranking(spark, out("csv")), [("spark", 2), ("sql", 1)])
 
 
 def test_a_report_is_printed_or_saved(spark, corpus, corpus_dir, out, run):

@@ -82,7 +82,8 @@ def test_publish_lag_quantiles(awkward_spark, data):
             lag = message.sent_at.replace(microsecond=0) - published
             lags.setdefault(message.sent_at.date(), []).append(lag.total_seconds())
     rows = rows_of(estimates.approx_publish_lag_quantiles(awkward_spark, data.folder))
-    assert [r[:3] for r in rows] == [(d, p, len(lags[d])) for d in sorted(lags) for p in (50, 90, 99)]
+    expected = [(day, percent, len(lags[day])) for day in sorted(lags) for percent in (50, 90, 99)]
+    assert [row[:3] for row in rows] == expected
     for day, percent, total, estimate in rows:
         in_order = sorted(lags[day])
         assert bisect_right(in_order, estimate) >= (percent - 0.5) / 100 * total

@@ -59,7 +59,8 @@ def test_a_long_document_is_parsed_whole(spark):
 def test_only_real_exactly_written_times_are_instants(awkward_spark):
     cases = {"2024-02-29T23:59:59Z": datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC)}
     cases |= dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01", ""])
-    cases |= dict.fromkeys([" 2024-01-01T00:00:00Z", "2024-01-01t00:00:00z", "0000-01-01T00:00:00Z"])
+    cases |= dict.fromkeys([" 2024-01-01T00:00:00Z", "2024-01-01t00:00:00z"])
+    cases["0000-01-01T00:00:00Z"] = None
     assert_maps(awkward_spark, utc.parse_instant, cases)
 
 
@@ -70,7 +71,10 @@ def test_calendar_rules_ignore_the_session_time_zone(awkward_spark):
         "1969-12-31T23:59:59Z": "1969-12-31 23:59:59 UTC",
     }
     assert_maps(awkward_spark, lambda text: utc.display(utc.parse_instant(text)), shown)
-    mondays = {"2024-10-06T23:00:00Z": date(2024, 9, 30), "1969-12-31T23:59:59Z": date(1969, 12, 29)}
+    mondays = {
+        "2024-10-06T23:00:00Z": date(2024, 9, 30),
+        "1969-12-31T23:59:59Z": date(1969, 12, 29),
+    }
     assert_maps(awkward_spark, lambda t: utc.week_start(utc.date_of(utc.parse_instant(t))), mondays)
 
 

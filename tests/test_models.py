@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide.models import embeddings, topics
 from tagtide.models.reactions import PREDICTION, ReactionModel
@@ -30,7 +31,10 @@ def full(data_root):
 
 
 def split(articles):
-    parts = rules.grouped(articles, lambda a: (rules.instant(a.published_at) or START) < TRAINING_CUTOFF)
+    def is_older(article):
+        return (rules.instant(article.published_at) or START) < TRAINING_CUTOFF
+
+    parts = rules.grouped(articles, is_older)
     return parts[True], parts[False]
 
 
@@ -110,7 +114,8 @@ def test_recommendations_beat_the_commonest_unused_tags(spark, full):
     recommended, unused = checked_recommendations(spark, *full)
     later = tags_by_author(split(full[1])[1])
     hits = sum(len(later.get(user, set()) & tags) for user, tags in recommended.items())
-    assert hits >= 1.25 * sum(len(later.get(u, set()) & set(tags[:5])) for u, tags in unused.items())
+    baseline = sum(len(later.get(user, set()) & set(tags[:5])) for user, tags in unused.items())
+    assert hits >= 1.25 * baseline
 
 
 def test_reaction_predictions_beat_the_mean(spark, full):
@@ -124,9 +129,9 @@ def test_reaction_predictions_beat_the_mean(spark, full):
 
 def test_forecast_beats_the_yearly_mean(spark, full):
     rows, counts = checked_forecast(spark, *full)
-    last_year = Counter(t for t, day in counts.elements() if 0 < (FORECAST_ORIGIN - day).days <= 364)
+    year = Counter(t for t, day in counts.elements() if 0 < (FORECAST_ORIGIN - day).days <= 364)
     error = sum((forecast - counts[tag, day]) ** 2 for tag, day, forecast in rows)
-    assert error <= 0.85 * sum((last_year[tag] / 364 - counts[tag, day]) ** 2 for tag, day, _ in rows)
+    assert error <= 0.85 * sum((year[tag] / 364 - counts[tag, day]) ** 2 for tag, day, _ in rows)
 
 
 def test_a_saved_reaction_model_scores_alike_and_reports_its_error(spark, corpus, corpus_dir, out):
@@ -135,8 +140,8 @@ def test_a_saved_reaction_model_scores_alike_and_reports_its_error(spark, corpus
     predicted = training.predict_reactions(spark, *paths, TRAINING_CUTOFF)
     assert all(math.isfinite(value) for _, value in rows_of(predicted))
 
-    unlabelled = catalog.features(inputs.articles()).fillna(0, "reactions").replace(0, 9, "reactions")
-    again = ReactionModel.load(out("model")).score(unlabelled.join(predicted, "id", "left_semi"))
+    relabelled = catalog.features(inputs.articles()).withColumn("reactions", F.lit(9))
+    again = ReactionModel.load(out("model")).score(relabelled.join(predicted, "id", "left_semi"))
     assert_same_rows(again.select("id", PREDICTION), rows_of(predicted))
 
     older, targets = (np.array(list(labels(part).values())) for part in split(corpus.articles))

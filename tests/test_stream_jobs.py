@@ -113,7 +113,8 @@ def test_only_the_first_start_skips_to_the_latest_offset(spark, land, out):
 
 def test_count_archive_sets_broken_messages_aside(spark, land, out, drain):
     broken = CountMessage(2, 'a"b', '{"tag":"a"b","count":1}', START)
-    job = CountArchiveJob(spark, land("tag_count_messages", count_message(1, "", 0), broken), out("a"))
+    topic = land("tag_count_messages", count_message(1, "", 0), broken)
+    job = CountArchiveJob(spark, topic, out("archive"))
     job.run(drain)
     job.run(drain)
     assert_same_rows(job.read(), [(1, "", 0, START)])
@@ -123,7 +124,8 @@ def test_count_archive_sets_broken_messages_aside(spark, land, out, drain):
 def test_late_messages_reach_the_side_table(spark, land, out, drain):
     same_batch, on_the_limit = message(2, "a", 1, hours=0), message(3, "a", 2, hours=4)
     late = message(4, "a", 2, hours=3.99)
-    job = HourlyCountsJob(spark, land("article_messages", message(1, "a", 1, hours=5)), out("hours"))
+    topic = land("article_messages", message(1, "a", 1, hours=5))
+    job = HourlyCountsJob(spark, topic, out("hours"))
     job.run(drain)
     land("article_messages", same_batch, on_the_limit, late)
     job.run(drain)

@@ -41,6 +41,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, path, rows):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_a_folder_of_plain_parquet_is_not_taken_over(spark, path, rows):
+    rows(("precious", 1)).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        Table(spark, path, SCHEMA).replace(rows(("a", 1)))
+
+
 def test_a_repeated_token_is_written_once_and_can_be_looked_behind(spark, path, rows):
     table = AppendTable(spark, path, SCHEMA)
     table.append(rows(("a", 1)), "first")
@@ -108,7 +114,11 @@ def test_kafka_records_become_messages_and_back(spark):
     records = frame(
         spark,
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-        [(b"k", b"second", 1, 8, time), (b"k", b"first", 1, 7, time), (None, "é".encode(), 0, 7, time)],
+        [
+            (b"k", b"second", 1, 8, time),
+            (b"k", b"first", 1, 7, time),
+            (None, "é".encode(), 0, 7, time),
+        ],
     )
     received = topics.from_kafka(records)
     assert received.select("msg_offset").distinct().count() == 3
