@@ -7,15 +7,18 @@ that without giving up exactness:
 * A best partner that shares the tags S is among the newest few articles that have all of S. So
   it is enough to keep those few per subset, and short tag lists have few subsets.
 * A long list has too many subsets, but what it shares with a short list is a subset of that one.
-  Only two long lists are compared directly, starting from their rarest common tag.
+  Only two long lists are compared directly, and only if they share a tag rare enough to matter.
+
+A *candidate* row says that the articles `ids` share at least `n_shared` tags with a `group` of
+articles with equal tags. Every best partner turns up in one with its true number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import after, tag_sets
 from tagtide.operators.ordering import top_k, with_rank
-from tagtide.workspace import pin
+from tagtide.workspace import pin, together
 
 MIN_SHARED = 2
 # The longest tag list whose subsets are enumerated. It affects the cost, never the result.
@@ -27,48 +30,62 @@ def related_articles(articles: DataFrame, k: int = 3, short_list: int = SHORT_LI
     """Each article's `k` partners with most shared tags, at least two; ties to the higher id."""
     # An article may find itself among the best, so one spare is kept throughout.
     keep = k + 1
-    sets = tag_sets(articles)
+    sets = tag_sets(articles).withColumn("tags", F.array_join("tags", ","))
     groups = pin(_newest(sets, "tags", keep).withColumn("group", F.array_max("ids")))
     coded = pin(_encode(groups))
     short = coded.where(F.size("codes") <= short_list)
     long = coded.where(F.size("codes") > short_list)
 
-    candidates = (
-        _through_subsets(short, long, keep)
-        .unionByName(_among_long(long, keep))
-        .groupBy("group", "related_id")
-        .agg(F.max("n_shared").alias("n_shared"))
+    with_short, among_long = together(
+        articles.sparkSession,
+        lambda: _through_subsets(short, long, keep),
+        lambda: _among_long(long, keep),
     )
-    lists = pin(_best(candidates, "group", keep).join(groups, "group").select("tags", "best"))
-    others = F.filter("best", lambda partner: partner["related_id"] != F.col("id"))
+    best = _best(with_short.unionByName(among_long), keep)
+    lists = pin(best.join(groups, "group").select("tags", "best"))
+    others = F.filter("best", lambda partner: partner["id"] != F.col("id"))
     return (
         sets.join(lists, "tags")
         .select("id", F.posexplode(F.slice(others, 1, k)).alias("index", "partner"))
         .select(
             "id",
             (F.col("index") + 1).cast("bigint").alias("rank"),
-            "partner.related_id",
+            F.col("partner.id").alias("related_id"),
             F.col("partner.n_shared").cast("bigint").alias("n_shared"),
         )
     )
 
 
+def _top(rows: DataFrame, key: str, keep: int, *order_by: Column) -> DataFrame:
+    """The first `keep` rows per key. Sorting on a hash first spares most comparisons of keys."""
+    return top_k(rows.withColumn("hash", F.xxhash64(key)), keep, order_by, ["hash", key])
+
+
 def _newest(rows: DataFrame, key: str, keep: int) -> DataFrame:
     """The `keep` highest values of `id` per key, as `ids`."""
-    newest = top_k(rows.select(key, "id"), keep, [F.desc("id")], [key])
-    return newest.groupBy(key).agg(F.collect_list("id").alias("ids"))
+    newest = _top(rows.select(key, "id"), key, keep, F.desc("id"))
+    return newest.groupBy("hash", key).agg(F.collect_list("id").alias("ids")).drop("hash")
+
 
+def _each_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("id", F.explode("ids")).drop("ids")
 
-def _best(candidates: DataFrame, key: str, keep: int) -> DataFrame:
-    """The `keep` best `n_shared, related_id` candidates per key, best first, as `best`."""
-    best = top_k(candidates, keep, [F.desc("n_shared"), F.desc("related_id")], [key])
-    listed = F.sort_array(F.collect_list(F.struct("n_shared", "related_id")), asc=False)
-    return best.groupBy(key).agg(listed.alias("best"))
+
+def _best(candidates: DataFrame, keep: int) -> DataFrame:
+    """Each group's `keep` best partners, best first, as the `n_shared, id` entries of `best`."""
+    partners = (
+        _each_id(candidates.repartition("group"))
+        .groupBy("group", "id")
+        .agg(F.max("n_shared").alias("n_shared"))
+    )
+    best = top_k(partners, keep, [F.desc("n_shared"), F.desc("id")], ["group"])
+    listed = F.sort_array(F.collect_list(F.struct("n_shared", "id")), asc=False)
+    return best.groupBy("group").agg(listed.alias("best"))
 
 
 def _encode(groups: DataFrame) -> DataFrame:
     """Replace each group's tags by `codes`, rarest first, without tags that nobody else has."""
-    uses = groups.select("group", "ids", F.explode("tags").alias("tag"))
+    uses = groups.select("group", "ids", F.explode(F.split("tags", ",")).alias("tag"))
     holders = uses.groupBy("tag").agg(F.sum(F.size("ids")).alias("n_holders"))
     codes = with_rank(holders.where(F.col("n_holders") > 1), ["n_holders", "tag"], name="code")
     return (
@@ -80,7 +97,7 @@ def _encode(groups: DataFrame) -> DataFrame:
 
 
 def _through_subsets(short: DataFrame, long: DataFrame, keep: int) -> DataFrame:
-    """Candidates for every pair in which at least one list is short."""
+    """Candidates for all partners of which at least one has a short list."""
     mask = F.col("mask")
     last_mask = F.call_function("shiftleft", F.lit(1), F.size("codes")) - 1
     subset = F.filter("codes", lambda _, index: F.bit_get(mask, index) == 1)
@@ -91,53 +108,57 @@ def _through_subsets(short: DataFrame, long: DataFrame, keep: int) -> DataFrame:
     )
 
     # A long list looks those subsets up by their two rarest tags.
-    long_pairs = (
-        long.select("group", "codes", F.posexplode("codes").alias("index", "first"))
-        .select("group", "first", F.explode(after("codes", F.col("index"))).alias("second"))
-        .select("group", F.array("first", "second").alias("pair"))
+    lookups = long.select("*", F.posexplode("codes").alias("index", "first")).select(
+        "group", "first", F.explode(after("codes", F.col("index"))).alias("second")
     )
     of_long = (
         of_short.select("subset")
         .distinct()
-        .withColumn("pair", F.slice("subset", 1, 2))
-        .join(long_pairs, "pair")
+        .withColumns({"first": F.col("subset")[0], "second": F.col("subset")[1]})
+        .join(lookups, ["first", "second"])
         .join(long, "group")
         .where(F.forall("subset", lambda code: F.array_contains("codes", code)))
         .select("group", "ids", "subset")
     )
 
     holders = pin(of_short.unionByName(of_long))
-    newest = _newest(holders.withColumn("id", F.explode("ids")), "subset", keep)
+    newest = _newest(_each_id(holders), "subset", keep)
     return (
         holders.drop("ids")
         .join(pin(newest.where(F.size("ids") > 1)), "subset")
-        .select("group", F.explode("ids").alias("related_id"), F.size("subset").alias("n_shared"))
+        .select("group", "ids", F.size("subset").alias("n_shared"))
     )
 
 
 def _among_long(long: DataFrame, keep: int) -> DataFrame:
-    """Candidates for pairs of long lists.
+    """Candidates for partners that both have long lists.
 
-    All that two lists share lies in their tails from the rarest common tag on. Equal tails are
-    compared once, and the more popular a tag, the fewer different tails can start with it.
+    All that two lists share lies in their tails from the rarest common tag on. A first look at a
+    few lists per tag shows how much a group's last partner shares at least. Shorter tails cannot
+    beat that, which rules out those that start with the popular tags; the rest are tried in full.
     """
     tails = (
         long.select("*", F.posexplode("codes").alias("index", "code"))
         .select("group", "ids", after("codes", F.col("index") - 1).alias("tail"))
         .where(F.size("tail") >= MIN_SHARED)
     )
-    distinct = pin(_newest(tails.withColumn("id", F.explode("ids")), "tail", keep))
-    head = F.col("tail")[0].alias("head")
-    probes = distinct.select("tail", head, F.pmod(F.hash("tail"), F.lit(_SALTS)).alias("salt"))
+    offers = pin(_newest(_each_id(tails), "tail", keep).withColumn("head", F.col("tail")[0]))
+    longest = top_k(offers, keep, [F.size("tail").desc(), "tail"], ["head"])
+    first_look = _best(_compare(tails, longest, keep), keep)
+    floors = first_look.select("group", F.get("best.n_shared", keep - 1).alias("floor"))
+    promising = tails.join(floors, "group", "left").where(F.size("tail") >= F.zeroifnull("floor"))
+    return _compare(pin(promising), offers, keep)
+
+
+def _compare(tails: DataFrame, offers: DataFrame, keep: int) -> DataFrame:
+    """Candidates from offered tails that start with the same tag; equal tails share the work."""
+    salt = F.pmod(F.hash("tail"), F.lit(_SALTS))
+    probes = tails.select("tail").distinct().withColumns({"head": F.col("tail")[0], "salt": salt})
     every_salt = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-    offers = distinct.select(F.col("tail").alias("offer"), "ids", head, every_salt)
-    compared = (
-        probes.join(offers, ["head", "salt"])
-        .withColumn("n_shared", F.size(F.array_intersect("tail", "offer")))
-        .select("tail", F.explode("ids").alias("related_id"), "n_shared")
-    )
-    return (
-        tails.join(pin(_best(compared, "tail", keep)), "tail")
-        .select("group", F.inline("best"))
-        .where(F.col("n_shared") >= MIN_SHARED)
+    salted = offers.select(F.col("tail").alias("offer"), "ids", "head", every_salt)
+    compared = probes.join(salted, ["head", "salt"]).select(
+        "tail", "ids", F.size(F.array_intersect("tail", "offer")).alias("n_shared")
     )
+    best = _top(_each_id(compared), "tail", keep, F.desc("n_shared"), F.desc("id"))
+    found = pin(best.where(F.col("n_shared") >= MIN_SHARED))
+    return tails.join(found, "tail").select("group", F.array("id").alias("ids"), "n_shared")

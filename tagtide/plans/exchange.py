@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import popularity
 from tagtide.sources import ranking_csv, readers, schemas
-from tagtide.sources.tables import Table
+from tagtide.sources.tables import AppendTable
 from tagtide.workspace import pin, together
 
 IMPORTED_RANKINGS = "export_id bigint, line_no bigint, tag string, count bigint"
@@ -20,12 +20,12 @@ def export_ranking(spark: SparkSession, store: str, export: str) -> DataFrame:
 def import_rankings(spark: SparkSession, lines: str, table: str, quarantine: str) -> DataFrame:
     """Load saved CSV lines into `table`, set bad ones aside, and return the verdict on each."""
     parsed = pin(ranking_csv.parse_lines(readers.read_csv_lines(spark, lines)))
-    good = Table(spark, table, IMPORTED_RANKINGS)
-    bad = Table(spark, quarantine, schemas.RANKING_CSV_LINES)
+    good = AppendTable(spark, table, IMPORTED_RANKINGS)
+    bad = AppendTable(spark, quarantine, schemas.RANKING_CSV_LINES)
     together(
         spark,
-        lambda: good.replace(parsed.where("is_valid")),
-        lambda: bad.replace(parsed.where(~F.col("is_valid"))),
+        lambda: good.append_new(parsed.where("is_valid"), ranking_csv.LINE_KEY),
+        lambda: bad.append_new(parsed.where(~F.col("is_valid")), ranking_csv.LINE_KEY),
     )
     written = good.read().unionByName(bad.read(), allowMissingColumns=True)
     is_valid = F.col("tag").isNotNull().alias("is_valid")

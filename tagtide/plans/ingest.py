@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.operators import feed
 from tagtide.plans.store import apply_updates
 from tagtide.sources import readers, schemas
-from tagtide.sources.tables import AppendTable, Table
+from tagtide.sources.tables import AppendTable
 from tagtide.sources.topics import Topic
 from tagtide.workspace import pin, together
 
@@ -49,7 +49,7 @@ class FeedIngest:
     def _accept(self, records: DataFrame) -> None:
         # The topic is written last. After a stop in between, the records still count as missing
         # and are merged again, which changes nothing.
-        fresh = _missing_from(self.topic, records.dropna(subset="id"))
+        fresh = self.topic.lacks(records.dropna(subset="id"), feed.RECORD_KEY)
         if self.store is not None:
             apply_updates(self.store, feed.as_updates(fresh), "feed")
         self.topic.publish(feed.as_messages(fresh), feed.RECORD_KEY)
@@ -57,9 +57,4 @@ class FeedIngest:
     def _reject(self, records: DataFrame) -> None:
         reason = F.when(F.col("is_object"), "no_integer_id").otherwise("not_object")
         rejected = records.where(F.col("id").isNull()).withColumn("reject_reason", reason)
-        self.quarantine.append(_missing_from(self.quarantine, rejected))
-
-
-def _missing_from(table: Table, records: DataFrame) -> DataFrame:
-    known = table.lookup(records.select(*feed.PAGE_KEY).distinct())
-    return records.join(known, feed.RECORD_KEY, "left_anti")
+        self.quarantine.append_new(rejected, feed.RECORD_KEY)

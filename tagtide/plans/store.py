@@ -7,7 +7,7 @@ from tagtide.functions import article, tags
 from tagtide.operators import catalog, details, hygiene, messages
 from tagtide.operators.store import merge_updates, tag_history
 from tagtide.sources import readers, schemas
-from tagtide.sources.tables import KeyedTable, Table
+from tagtide.sources.tables import AppendTable, KeyedTable, Table
 from tagtide.workspace import pin, together
 
 TAG_HISTORY = (
@@ -30,7 +30,7 @@ def merge_message_log(
 ) -> DataFrame:
     """Merge a whole message log into the store and return each article's `n_updates`.
 
-    Messages that are not objects with an integer id replace the content of `quarantine`.
+    Messages that are not objects with an integer id are kept in `quarantine`.
     """
     raw = readers.read_messages(spark, log)
     article_id = article.article_id(F.col(messages.DOC)).alias("id")
@@ -39,10 +39,11 @@ def merge_message_log(
         "id", F.col("msg_value").alias("doc"), F.array("msg_offset").alias("position")
     )
     rejected = identified.where(F.col("id").isNull())
+    set_aside = AppendTable(spark, quarantine, schemas.ARTICLE_MESSAGES)
     together(
         spark,
         lambda: apply_updates(readers.article_store(spark, store, seed), updates, "log"),
-        lambda: Table(spark, quarantine, schemas.ARTICLE_MESSAGES).replace(rejected),
+        lambda: set_aside.append_new(rejected, ["msg_offset"]),
     )
     return updates.groupBy("id").agg(F.count("*").alias("n_updates"))
 
@@ -72,12 +73,12 @@ def screen_message_log(spark: SparkSession, log: str, accepted: str, rejected: s
     """Write every message of a log to exactly one of two tables, and return the rejected ones."""
     screened = pin(messages.screen(readers.read_messages(spark, log)).drop(messages.DOC, "id"))
     is_usable = F.col("reject_reason").isNull()
-    good = Table(spark, accepted, schemas.ARTICLE_MESSAGES)
-    bad = Table(spark, rejected, REJECTED_MESSAGES)
+    good = AppendTable(spark, accepted, schemas.ARTICLE_MESSAGES)
+    bad = AppendTable(spark, rejected, REJECTED_MESSAGES)
     together(
         spark,
-        lambda: good.replace(screened.where(is_usable)),
-        lambda: bad.replace(screened.where(~is_usable)),
+        lambda: good.append_new(screened.where(is_usable), ["msg_offset"]),
+        lambda: bad.append_new(screened.where(~is_usable), ["msg_offset"]),
     )
     return bad.read()
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.ordering import most_first
 
 HEADER = ("Tag", "Count")
+LINE_KEY = ["export_id", "line_no"]
 
 # Quotes are doubled; backslashes and NUL are ordinary. No padding is trimmed, and the line
 # separator is fixed so that a carriage return inside a tag is not taken for one.
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     bare, quoted, digits = (F.regexp_extract(line, _TAG_AND_COUNT, group) for group in (1, 2, 4))
     is_valid = digits != ""
-    records = lines.dropDuplicates(["export_id", "line_no"]).where((line != "") & ~is_header)
+    records = lines.dropDuplicates(LINE_KEY).where((line != "") & ~is_header)
     return records.withColumns(
         {
             "is_valid": is_valid,

@@ -45,7 +45,7 @@ def read_articles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The article store, for a job that goes on to parse every document."""
-    return _spread(read_articles(spark, path), path, ["id"])
+    return _spread(read_articles(spark, path), path, "id")
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -55,17 +55,17 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed pages."""
-    return _spread(_read(Table(spark, path, schemas.FEED_PAGES)), path, ["run_id", "page"])
+    return _spread(_read(Table(spark, path, schemas.FEED_PAGES)), path)
 
 
 def read_details(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses with full articles."""
-    return _spread(_read(Table(spark, path, schemas.ARTICLE_DETAILS)), path, ["request_id"])
+    return _spread(_read(Table(spark, path, schemas.ARTICLE_DETAILS)), path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The article topic as one static log."""
-    return _spread(_read(Table(spark, path, schemas.ARTICLE_MESSAGES)), path, ["msg_offset"])
+    return _spread(_read(Table(spark, path, schemas.ARTICLE_MESSAGES)), path, "msg_offset")
 
 
 def read_count_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_files(
     path: str,
     schema: str,
     files_per_trigger: int | None = None,
-    spread_by: Sequence[str] = (),
+    unique_key: Sequence[str] = (),
 ) -> DataFrame:
     """Stream the Parquet files at or below `path`, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -93,7 +93,7 @@ def stream_files(
         return reader.parquet(path)
     # The file source takes folders and patterns only, so name a lone file by a pattern.
     folder, slash, name = path.rpartition("/")
-    return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), path, spread_by)
+    return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), path, *unique_key)
 
 
 def _read(table: Table) -> DataFrame:
@@ -102,13 +102,14 @@ def _read(table: Table) -> DataFrame:
     return table.spark.read.schema(table.schema).parquet(table.path).select(*table.columns)
 
 
-def _spread(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+def _spread(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
     """Share out a lone file with too few row groups to keep all cores parsing JSON.
 
-    Folders and large files already split well and are never shuffled for this.
+    Folders and large files already split well and are never shuffled for this. Rows are dealt out
+    in turn unless they have a unique key, whose hash does the same without a sort.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = Location(rows.sparkSession, path).file_size()
-    if key and size is not None and size < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *key)
+    if size is not None and size < cores * _ROW_GROUP_BYTES:
+        return rows.repartition(cores, *unique_key)
     return rows

@@ -121,6 +121,10 @@ class Table:
             ]
         )
 
+    def lacks(self, rows: DataFrame, key: Sequence[str], before: str | None = None) -> DataFrame:
+        """Those of `rows` whose `key` is not in the table."""
+        return rows.join(self.lookup(rows.select(*key), before), list(key), "left_anti")
+
     def replace(
         self, rows: DataFrame, token: str | None = None, partition_by: Sequence[str] = ()
     ) -> None:
@@ -213,6 +217,10 @@ class AppendTable(Table):
         else:
             self._publish(rows, commits, None, token)
 
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose `key` is not there yet, so that input may overlap or come again."""
+        self.append(self.lacks(rows, key))
+
 
 class KeyedTable(Table):
     """A table in which a write replaces all rows of the keys that it names, and only those.

@@ -72,4 +72,4 @@ def _first_appearances(arrival: DataFrame, key: str, seen: Table, token: str) ->
     """The lowest-offset row of each key that `seen` did not have before this arrival."""
     first = F.min_by(F.struct(*arrival.columns), "msg_offset").alias("first")
     firsts = pin(arrival.groupBy(key).agg(first).select("first.*"))
-    return firsts.join(seen.lookup(firsts.select(key), before=token), key, "left_anti")
+    return seen.lacks(firsts, [key], before=token)

@@ -20,11 +20,7 @@ class FeedIngestJob(StreamJob):
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
         self.ingest.topic.create()
         pages = readers.stream_files(
-            self.ingest.spark,
-            self.pages,
-            schemas.FEED_PAGES,
-            schedule.files_per_trigger,
-            feed.PAGE_KEY,
+            self.ingest.spark, self.pages, schemas.FEED_PAGES, schedule.files_per_trigger
         )
         return [self.launch(for_each_arrival(pages, self._apply), schedule)]
 

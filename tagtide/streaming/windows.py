@@ -139,16 +139,18 @@ class SessionsJob(TopicJob):
     ):
         super().__init__(spark, topic)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["tag", "first_sent_at"])
+        self.sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["last_sent_at", "tag"])
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         spans = pin(activity.activity_spans(messages.with_tags(arrival), self.gap))
-        starts = spans.groupBy("tag").agg(F.min("first_sent_at").alias("earliest"))
+        # Only a session that ended after the horizon can go on. The overall horizon skips files.
+        horizon = utc.shift(F.min("first_sent_at"), -self.gap).alias("horizon")
         reachable = (
-            self.sessions.lookup(starts.select("tag"), before=token)
-            .join(starts, "tag")
-            .where(utc.shift(F.col("last_sent_at"), self.gap) >= F.col("earliest"))
-            .drop("earliest")
+            self.sessions.read(before=token)
+            .where(F.col("last_sent_at") >= spans.agg(horizon).scalar())
+            .join(spans.groupBy("tag").agg(horizon), "tag")
+            .where(F.col("last_sent_at") >= F.col("horizon"))
+            .drop("horizon")
         )
         merged = activity.merge_sessions(spans.unionByName(reachable), self.gap)
         self.sessions.upsert(merged, token, clear=reachable)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from tagtide.session import build_session
 from tests.corpus import Corpus, odd_corpus, write_rows
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +29,26 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def awkward_spark(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session in a far-off time zone, and with small data kept in several partitions."""
-    awkward = {
-        "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, awkward):
-        yield spark
+@pytest.fixture(scope="session")
+def awkward_spark(spark: SparkSession) -> SparkSession:
+    """A session in a far-off time zone, which keeps even small data in several partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Start some work for the `name` of every selected test of a module, a few at a time.
+
+    On small data a report spends most of its time planning, on a single core.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

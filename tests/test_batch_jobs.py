@@ -94,7 +94,9 @@ def test_enrichment_lists_what_is_still_missing(spark, land, out):
 
 
 def test_screening_puts_every_message_in_exactly_one_table(spark, corpus, corpus_dir, out):
-    store.screen_message_log(spark, f"{corpus_dir}/article_messages.parquet", out("ok"), out("bad"))
+    log = f"{corpus_dir}/article_messages.parquet"
+    for _ in range(2):
+        store.screen_message_log(spark, log, out("ok"), out("bad"))
     both = readers.read_messages(spark, out("ok")).union(readers.read_messages(spark, out("bad")))
     assert_same_rows(both, corpus.article_messages)
 

@@ -36,6 +36,9 @@ def test_pages_reach_the_dashboard_and_the_leaderboard(spark, land, out, run):
     shown = run("live", view="live").splitlines()
     assert shown == ["2 tags, 3 occurrences", "   1. 'spark': 2", "   2. 'sql': 1"]
 
+    # The state just before the newest commit is kept for a writer that has to repeat a step.
+    run("compact", store="store")
+    assert run("superseded", table="store") == ""
     run("compact", store="store")
     assert "commit-000000000" in run("superseded", table="store")
     run("export-csv", store="store", output="csv")

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tagtide.queries import REPORTS
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.corpus import TABLES
 
 STATEMENTS = {
@@ -29,8 +29,17 @@ def database(folder):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, run_ahead):
+    def columns_and_rows(name):
+        result = REPORTS[name](spark, str(folder))
+        return result.columns, rows_of(result)
+
+    return run_ahead(columns_and_rows)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_sql(spark, folder, database, name):
-    result, expected = REPORTS[name](spark, str(folder)), database.sql(STATEMENTS[name])
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+def test_report_matches_sql(results, database, name):
+    (columns, rows), expected = results[name].result(), database.sql(STATEMENTS[name])
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

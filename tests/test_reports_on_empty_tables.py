@@ -3,17 +3,18 @@
 import pytest
 
 from tagtide.queries import REPORTS
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.corpus import Corpus
 from tests.model import MODELS
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return Corpus().write(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, run_ahead):
+    folder = Corpus().write(tmp_path_factory.mktemp("empty"))
+    return run_ahead(lambda name: rows_of(REPORTS[name](spark, folder)))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_empty_tables(spark, empty_dir, name):
+def test_report_on_empty_tables(results, name):
     expected = MODELS[name](Corpus()) if name in MODELS else []
-    assert_same_rows(REPORTS[name](spark, empty_dir), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -21,8 +21,13 @@ def report_rows(spark, name, folder):
     ]
 
 
+@pytest.fixture(scope="module")
+def results(awkward_spark, corpus_dir, run_ahead):
+    return run_ahead(lambda name: report_rows(awkward_spark, name, corpus_dir))
+
+
 @pytest.mark.parametrize("name", MODELS)
-def test_report_matches_brute_force(awkward_spark, corpus, corpus_dir, name):
+def test_report_matches_brute_force(results, corpus, name):
     expected = list(MODELS[name](corpus))
     assert expected, "the dataset should give every report something to show"
-    assert_same_rows(report_rows(awkward_spark, name, corpus_dir), expected)
+    assert_same_rows(results[name].result(), expected)
