@@ -30,14 +30,20 @@ def last_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def last_publications(leaders: DataFrame) -> DataFrame:
-    """Each tag's count in the last batch that published it, and when it was first published."""
-    first = F.min(F.struct("batch_id", "rank"))
-    return leaders.groupBy("tag").agg(
-        F.max_by("count", "batch_id").alias("count"),
-        first["batch_id"].alias("first_batch_id"),
-        first["rank"].alias("first_rank"),
-        F.max("batch_id").alias("last_batch_id"),
+def last_publications(published: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each tag's count in the last batch that published it, and where it was first published.
+
+    `published` has `batch_id, rank, tag, count` rows, and `earlier` is a result to build on.
+    """
+    entries = published.withColumnsRenamed({"batch_id": "first_batch_id", "rank": "first_rank"})
+    entries = entries.withColumn("last_batch_id", F.col("first_batch_id"))
+    if earlier is not None:
+        entries = entries.unionByName(earlier, allowMissingColumns=True)
+    return entries.groupBy("tag").agg(
+        F.max_by("count", "last_batch_id").alias("count"),
+        F.min("first_batch_id").alias("first_batch_id"),
+        F.min_by("first_rank", "first_batch_id").alias("first_rank"),
+        F.max("last_batch_id").alias("last_batch_id"),
     )
 
 

@@ -91,7 +91,7 @@ WHERE msg_offset IN (SELECT last_offset FROM state)
 def messages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the trending job and the live view through the count topic, and list the result."""
     chain = Inputs(spark, data_dir).drained(MessagesToLeaderboard, "article_messages")
-    return chain.leaderboard.board.read()
+    return chain.leaderboard.board.read().drop("first_rank")
 
 
 MESSAGES_TO_LEADERBOARD_SQL = f"""WITH {sql.MESSAGE_TAGS},

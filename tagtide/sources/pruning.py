@@ -1,0 +1,36 @@
+"""Turning a set of wanted keys into a filter with which a Parquet scan can skip row groups."""
+
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_RANGES = 64
+_CELLS = 4096
+
+
+def covering_ranges(keys: DataFrame, column: str) -> list[tuple]:
+    """At most `MAX_RANGES` closed ranges that hold every value of a column.
+
+    Integers are cut at their widest gaps. An update of recent articles and of one very old one
+    then does not have to read everything in between.
+    """
+    bounds = [F.min(column).alias("low"), F.max(column).alias("high")]
+    low, high = keys.agg(*bounds).toArrow().to_pylist()[0].values()
+    if not isinstance(low, int) or high - low < _CELLS:
+        return [] if low is None else [(low, high)]
+
+    cell = F.call_function("div", F.col(column), F.lit((high - low) // _CELLS + 1)).alias("cell")
+    cells = sorted(keys.groupBy(cell).agg(*bounds).collect())
+    gaps = [(left.high, right.low) for left, right in pairwise(cells) if right.cell > left.cell + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    edges = [low, *(edge for gap in sorted(widest) for edge in gap), high]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def covering_filter(keys: DataFrame, column: str) -> Column:
+    """A condition on `column` that all of `keys` meet and that Spark pushes into the scan."""
+    ranges = [F.col(column).between(low, high) for low, high in covering_ranges(keys, column)]
+    return reduce(or_, ranges, F.lit(False))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.sources.filesystem import Location
+from tagtide.sources.pruning import covering_filter
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. Readers
 # open a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
@@ -86,6 +87,7 @@ class Table:
         self.schema = schema
         self._fields = StructType.fromDDL(schema).fields
         self.columns = [field.name for field in self._fields]
+        self.key = self.columns[:1]
         self._seed = seed
         self._written: set[Commit] = set()
         self._discard_at: dict[Commit, float] = {}
@@ -106,20 +108,15 @@ class Table:
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that agree with some row of `keys` on all columns of `keys`.
 
-        The range of the first column is pushed into the scan. If that is a time or a batch
-        number, the cost follows the recent part of the table and not its whole history.
+        The ranges of the first column are pushed into the scan. If that is a time, a batch number
+        or a rising id, the cost follows the touched part of the table and not its whole size.
         """
         commits = self._live(before)
         if not commits and self._seed is None:
             return empty_frame(self.spark, self.schema)
-        leading = F.col(keys.columns[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
-        return self._current(
-            *[
-                rows.where(leading.between(lowest, highest)).join(keys, keys.columns, "left_semi")
-                for rows in self._scan(commits)
-            ]
-        )
+        in_range = covering_filter(keys, keys.columns[0])
+        parts = [rows.where(in_range) for rows in self._scan(commits)]
+        return self._current(*[rows.join(keys, keys.columns, "left_semi") for rows in parts])
 
     def lacks(self, rows: DataFrame, key: Sequence[str], before: str | None = None) -> DataFrame:
         """Those of `rows` whose `key` is not in the table."""
@@ -134,7 +131,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as a single commit. Only do so while its writer is fully stopped."""
-        self.replace(self.read())
+        self.replace(self._clustered(self.read()))
 
     def _live(self, before: str | None = None) -> list[Commit]:
         history = list_commits(self.spark, self.path)
@@ -156,6 +153,10 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns).to(StructType(self._fields))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Pack rows that are being rewritten into well-filled files with narrow key ranges."""
+        return rows.orderBy(*self.key)
+
     def _foldable(self, commits: Sequence[Commit]) -> list[Commit]:
         """The commits that the next one absorbs. The oldest, often by far the largest, stays."""
         number, span = commits[-1].number + 1, 1
@@ -213,7 +214,7 @@ class AppendTable(Table):
             self._publish(self.read().unionByName(rows), commits, 0, token)
         elif folded := self._foldable(commits):
             rows = self._files(folded).select(*self.columns).unionByName(rows)
-            self._publish(rows.hint("rebalance"), commits, folded[0].first, token)
+            self._publish(self._clustered(rows), commits, folded[0].first, token)
         else:
             self._publish(rows, commits, None, token)
 
@@ -257,17 +258,20 @@ class KeyedTable(Table):
             marks = clear.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         if not commits:
-            untouched = self.read().join(changes, self.key, "left_anti")
+            untouched = self._untouched(self.read(), changes)
             self._publish(rows.unionByName(untouched), commits, 0, token)
             return
 
         changes = changes.withColumn(_VERSION, F.lit(commits[-1].number + 1).cast("bigint"))
         if folded := self._foldable(commits):
             changes = self._newest(self._files(folded).unionByName(changes))
-            self._publish(changes.hint("rebalance"), commits, folded[0].first, token)
+            self._publish(self._clustered(changes), commits, folded[0].first, token)
         else:
             self._publish(changes, commits, None, token)
 
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         versions = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
         return changes.join(versions, [*self.key, _VERSION], "left_semi")
@@ -275,5 +279,5 @@ class KeyedTable(Table):
     def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         if changes is None:
             return super()._current(base)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return super()._current(untouched, self._newest(changes).where(~F.col(_DELETED)))
+        standing = self._newest(changes).where(~F.col(_DELETED))
+        return super()._current(self._untouched(base, changes), standing)

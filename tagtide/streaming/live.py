@@ -72,11 +72,13 @@ class BatchLeaderboardJob(_LiveView):
     """The last count of each tag by batch, for the folder topic that `TrendingJob` writes.
 
     It uses the `batch_id` and `rank` headers, so a corrected rank withdraws the tag that held it.
-    `slots` has the current message for each; it grows by the batch, not by the message volume.
+    `slots` has the standing message of every rank, and is only read in full after a correction.
     """
 
     schema = schemas.RANKED_COUNT_MESSAGES
-    state_schema = "tag string, count bigint, first_batch_id bigint, last_batch_id bigint"
+    state_schema = (
+        "tag string, count bigint, first_batch_id bigint, first_rank bigint, last_batch_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic, output)
@@ -88,9 +90,13 @@ class BatchLeaderboardJob(_LiveView):
         return trending.valid_counts(stream).select(*self.slots.columns)
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        stored = self.slots.lookup(arrival.select(*self.slots.key), before=token)
-        self.slots.upsert(trending.standing_messages(arrival.unionByName(stored)), token)
-        state = leaderboard.last_publications(self.slots.read())
+        corrected = self.slots.lookup(arrival.select(*self.slots.key), before=token)
+        standing = pin(trending.standing_messages(arrival.unionByName(corrected)))
+        self.slots.upsert(standing, token)
+        if corrected.isEmpty():
+            state = leaderboard.last_publications(standing, self.board.read(before=token))
+        else:
+            state = leaderboard.last_publications(self.slots.read())
         self._show(leaderboard.board(state, "first_batch_id", "first_rank"), token)
 
 

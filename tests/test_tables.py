@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.sources import tables, topics
+from tagtide.sources import pruning, tables, topics
 from tagtide.sources.tables import AppendTable, KeyedTable, Table, list_commits, live_commits
 from tagtide.sources.topics import Topic
 from tests.compare import assert_same_rows
@@ -101,6 +101,27 @@ def test_a_writer_discards_only_its_own_superseded_commits(spark, path, rows):
     assert_same_rows(table.read(before="step4"), [("a", 3)])
 
 
+def test_key_ranges_are_few_and_leave_out_the_widest_gaps(spark):
+    def ranges(keys):
+        return pruning.covering_ranges(frame(spark, "id bigint", zip(keys)), "id")
+
+    assert ranges([]) == []
+    assert ranges([-5, *range(10**9, 10**9 + 50)]) == [(-5, -5), (10**9, 10**9 + 49)]
+    scattered = [-(2**63), 2**63 - 1, *(n**3 * 10**11 for n in range(-300, 300))]
+    found = ranges(scattered)
+    assert len(found) == pruning.MAX_RANGES
+    assert all(any(low <= key <= high for low, high in found) for key in scattered)
+
+
+def test_a_lookup_pushes_its_key_ranges_into_the_scan(spark, path, capsys):
+    table = KeyedTable(spark, path, "id bigint", ["id"])
+    table.upsert(spark.range(100_000))
+    found = table.lookup(frame(spark, "id bigint", [(7,), (99_990,), (99_992,)]))
+    assert_same_rows(found, [(7,), (99_990,), (99_992,)])
+    found.explain("formatted")
+    assert "LessThanOrEqual(id,7)),And(GreaterThanOrEqual(id,99990)" in capsys.readouterr().out
+
+
 def test_topic_offsets_go_on_without_gaps_and_files_never_move(spark, path, rows, early_folding):
     topic = Topic(spark, path, f"msg_offset bigint, {SCHEMA}")
     for arrival in ([], [("b", 2), ("a", 1)], [], [("c", 0)], [("d", 0)]):
