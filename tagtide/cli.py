@@ -8,9 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Row, SparkSession
 
 from tagtide.operators import feed, snapshots, trending
-from tagtide.plans.exchange import export_ranking
+from tagtide.plans import exchange, store
 from tagtide.plans.ingest import FeedIngest
-from tagtide.plans.popularity import analyse_popularity, read_dashboard
+from tagtide.plans.popularity import analyse_popularity, backfill_history, read_dashboard
 from tagtide.queries import REPORTS
 from tagtide.session import build_session
 from tagtide.sources.readers import article_store
@@ -21,6 +21,20 @@ from tagtide.streaming.job import Schedule
 from tagtide.streaming.matching import DetailMatchJob
 from tagtide.streaming.trending import BatchMonitorJob, TrendingJob
 
+# The batch jobs that take nothing but paths, in this order.
+BATCH_JOBS = {
+    "import-json": (store.import_documents, ["export", "store", "quarantine"]),
+    "merge-log": (store.merge_message_log, ["log", "store", "quarantine"]),
+    "enrich": (store.enrich_with_details, ["responses", "store", "missing"]),
+    "screen": (store.screen_message_log, ["log", "accepted", "rejected"]),
+    "tag-history": (store.build_tag_history, ["store", "log", "output"]),
+    "tag-index": (store.build_tag_index, ["store", "output"]),
+    "fold-typos": (store.fold_typos, ["store", "output"]),
+    "backfill": (backfill_history, ["store", "output"]),
+    "export-csv": (exchange.export_ranking, ["store", "output"]),
+    "import-csv": (exchange.import_rankings, ["lines", "output", "quarantine"]),
+}
+
 # The stream jobs that are set up by their sources, in this order, and one output.
 STREAM_JOBS = {
     "feed-to-leaderboard": (chains.FeedToLeaderboard, ["pages"]),
@@ -79,9 +93,9 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     top.orderBy("rank").show(snapshots.DASHBOARD_SIZE, truncate=False)
 
 
-def _export_csv(spark: SparkSession, args: Arguments) -> None:
-    """Write the store's full ranking to a new CSV folder."""
-    export_ranking(spark, args.store, args.output)
+def _batch_job(spark: SparkSession, args: Arguments) -> None:
+    job, paths = BATCH_JOBS[args.name]
+    job(spark, *[getattr(args, name) for name in paths])
 
 
 def _trending(spark: SparkSession, args: Arguments) -> None:
@@ -168,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("dashboard", _dashboard, "snapshots")
     command.add_argument("--type", default=snapshots.POPULARITY, help="the analysis type")
 
-    add("export-csv", _export_csv, "store", "output")
+    for name, (job, paths) in BATCH_JOBS.items():
+        add(name, _batch_job, *paths, about=job.__doc__)
 
     command = add("trending", _trending, "topic", "count-topic", "output", "progress")
     command.add_argument("--top", type=int, default=trending.TRENDING_SIZE, help="tags per batch")

@@ -1,9 +1,12 @@
-"""Tag vectors learned from co-use, and the synonyms that they reveal.
+"""Tag vectors learned from co-use, and the synonyms that they suggest.
 
-A tag is described by how much more often than chance it appears with each of the leading tags
-(positive pointwise mutual information). Those descriptions are projected onto their main
-directions, as in Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization"
-(2014). Synonyms keep the same company but, since an author picks one of them, rarely each other's.
+A tag is described by how much more often than chance it appears with other tags (positive
+pointwise mutual information). Those descriptions are projected onto their main directions, as in
+Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization" (2014). Synonyms keep
+the same company but, since an author picks one of them, rarely each other's.
+
+Each leading tag has a column of its own in a description, and all other tags share as many more
+by hash. So every co-use counts, while no row or matrix grows with the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -24,43 +27,27 @@ RARELY = 0.05
 MIN_EVIDENCE = 5
 
 _SCHEMA = "tag string, n_articles bigint, vector array<double>, synonym string, similarity double"
-# Flattening the leading tags' frequencies keeps the rarest of them from dominating.
+# Flattening the columns' frequencies keeps the rarest of them from dominating.
 _CONTEXT_SMOOTHING = 0.75
 
 
 def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500) -> DataFrame:
-    """A unit vector for every tag that is used with one of the `n_leading` most used tags.
+    """A unit vector for every tag that is ever used with another.
 
-    `synonym` is the most similar of those leading tags that is more popular than the tag and
-    rarely used with it, and `similarity` their cosine; both are null if there is none.
+    `synonym` is the most similar of the `n_leading` most used tags that is more popular than the
+    tag and rarely used with it, and `similarity` their cosine; both are null if there is none.
     """
-    sizes = pin(catalog.tag_sizes(articles))
-    leading = pin(top_k(sizes, n_leading, most_first("n_articles")))
-    columns = leading.select("tag", (F.col("rank") - 1).alias("column"))
-    rows = pin(
-        cooccurrence.links(articles)
-        .join(F.broadcast(columns.toDF("target", "context")), "target")
-        .groupBy("tag")
-        .agg(F.collect_list(F.struct("context", "weight")).alias("company"))
-        .join(sizes, "tag")
-        .join(F.broadcast(columns), "tag", "left")
-        .select("tag", "n_articles", "column", "company.context", "company.weight")
-    )
-    # At most `n_leading` rows of as many numbers, whatever the size of the corpus.
+    rows, width = pin(_company(articles, n_leading)), 2 * n_leading
     anchors = rows.dropna(subset="column").toArrow().to_pandas().sort_values("column")
     if anchors.empty:
         return empty_frame(articles.sparkSession, _SCHEMA)
-    entries = rows.select(F.inline(F.arrays_zip("context", "weight")))
-    frequencies = np.zeros(n_leading)
-    for column, total in entries.groupBy("context").sum("weight").collect():
-        frequencies[column] = total**_CONTEXT_SMOOTHING
-    chance = np.maximum(frequencies / frequencies.sum(), np.finfo(float).tiny)
+    chance = _column_shares(rows, width)
 
+    # These helpers are nested so that tasks get them by value and need not import the package.
     def co_use(batch: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((len(batch), n_leading))
-        row_numbers = np.repeat(np.arange(len(batch)), batch["context"].map(len))
-        contexts = np.concatenate(batch["context"].to_list())
-        counts[row_numbers, contexts] = np.concatenate(batch["weight"].to_list())
+        counts = np.zeros((len(batch), width))
+        lines = np.repeat(np.arange(len(batch)), batch["context"].map(len))
+        counts[lines, np.concatenate([*batch["context"]])] = np.concatenate([*batch["weight"]])
         return counts
 
     def association(counts: np.ndarray) -> np.ndarray:
@@ -71,6 +58,8 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500)
 
     described = association(co_use(anchors))
     basis = np.linalg.svd(described)[2][:dimensions].T
+    # A faint fixed jitter gives a direction even to tags whose company no leading tag shares.
+    basis = basis + np.random.default_rng(0).normal(scale=1e-4, size=basis.shape)
     anchor_vectors = unit(described @ basis)
     anchor_tags, anchor_sizes, anchor_columns = (
         anchors[name].to_numpy() for name in ("tag", "n_articles", "column")
@@ -91,3 +80,31 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500)
             )
 
     return rows.mapInPandas(project, _SCHEMA)
+
+
+def _company(articles: DataFrame, n_leading: int) -> DataFrame:
+    """Per tag, its co-use `weight` by `context` column, and its own `column` if it is leading."""
+    sizes = pin(catalog.tag_sizes(articles))
+    leading = top_k(sizes, n_leading, most_first("n_articles"))
+    columns = pin(leading.select("tag", (F.col("rank") - 1).alias("column")))
+    shared_column = n_leading + F.pmod(F.xxhash64("target"), F.lit(n_leading))
+    return (
+        cooccurrence.links(articles)
+        .join(F.broadcast(columns.toDF("target", "column")), "target", "left")
+        .groupBy("tag", F.coalesce("column", shared_column).alias("context"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("tag")
+        .agg(F.collect_list(F.struct("context", "weight")).alias("company"))
+        .join(sizes, "tag")
+        .join(F.broadcast(columns), "tag", "left")
+        .select("tag", "n_articles", "column", "company.context", "company.weight")
+    )
+
+
+def _column_shares(rows: DataFrame, width: int) -> np.ndarray:
+    """How likely each column is to be a tag's company by chance."""
+    entries = rows.select(F.inline(F.arrays_zip("context", "weight")))
+    frequencies = np.zeros(width)
+    for column, total in entries.groupBy("context").sum("weight").collect():
+        frequencies[column] = total**_CONTEXT_SMOOTHING
+    return np.maximum(frequencies / frequencies.sum(), np.finfo(float).tiny)

@@ -29,7 +29,7 @@ _TEXTS_PER_STEP = 1000
 def discover_topics(
     responses: DataFrame,
     articles: DataFrame,
-    n_topics: int = 10,
+    n_topics: int = 30,
     vocabulary_size: int = 20_000,
     max_share: float = 0.4,
     steps: int = 20,
@@ -39,6 +39,7 @@ def discover_topics(
     Topics are learned by latent Dirichlet allocation from the newest whole text of every fetched
     article, leaving out words that occur in a single text or in over `max_share` of them. Each
     article belongs to its strongest topic and has its stored tags, or else those of its response.
+    `n_topics` is an upper bound: a topic that is no article's strongest gives no row.
     """
     texts = pin(_texts(responses, articles))
     n_texts = texts.count()

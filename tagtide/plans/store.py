@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions import article, tags
+from tagtide.functions import article, jsontext, tags
 from tagtide.operators import catalog, details, hygiene, messages
 from tagtide.operators.store import merge_updates, tag_history
 from tagtide.sources import readers, schemas
@@ -48,6 +48,23 @@ def merge_message_log(
     return updates.groupBy("id").agg(F.count("*").alias("n_updates"))
 
 
+def import_documents(spark: SparkSession, export: str, store: str, quarantine: str) -> None:
+    """Merge a document database's export, one JSON article per line, into the store.
+
+    Where files disagree the newest wins. Lines without an integer id are kept in `quarantine`.
+    """
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    lines = spark.read.text(export).select(
+        F.col("value").alias("doc"),
+        article.article_id(jsontext.parse(F.col("value"))).alias("id"),
+        F.array(written_at, F.xxhash64("value")).alias("position"),
+    )
+    lines = pin(lines.where(F.col("doc") != ""))
+    apply_updates(readers.article_store(spark, store), lines.dropna(subset="id"), "export")
+    rejected = lines.where(F.col("id").isNull())
+    AppendTable(spark, quarantine, "doc string").append_new(rejected, ["doc"])
+
+
 def enrich_with_details(
     spark: SparkSession, responses: str, store: str, missing: str, seed: str | None = None
 ) -> DataFrame:

@@ -76,6 +76,17 @@ def test_a_replayed_older_log_changes_no_document(spark, land, out):
     assert_same_rows(readers.read_messages(spark, out("rejected")).select("msg_offset"), [(2,)])
 
 
+def test_an_export_of_json_lines_can_be_imported_twice(spark, tmp_path, out):
+    exported = {"_id": {"$oid": "00ff"}, "id": 1, "tags": ["a", "b"]}
+    export = tmp_path / "articles.jsonl"
+    export.write_text(f'{json.dumps(exported)}\n\n{{"id": "2"}}\n')
+    for _ in range(2):
+        store.import_documents(spark, str(export), out("store"), out("rejected"))
+    assert documents(spark, out("store")) == {1: exported}
+    assert_same_rows(readers.read_articles(spark, out("store")).select("tags"), [("a, b",)])
+    assert_same_rows(Table(spark, out("rejected"), "doc string").read(), [('{"id": "2"}',)])
+
+
 def test_enrichment_lists_what_is_still_missing(spark, land, out):
     seed = land("articles", tagged(1, "a"), tagged(2, "b"))
     responses = land(

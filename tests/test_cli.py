@@ -1,6 +1,7 @@
 """The command line, from landed pages to both views."""
 
 import json
+from inspect import signature
 
 import pytest
 
@@ -51,7 +52,14 @@ def test_a_report_is_printed_or_saved(spark, corpus, corpus_dir, out, run):
     assert spark.read.parquet(out("scan")).count() == len(corpus.articles)
 
 
-def test_help_lists_every_stream_job(capsys):
+def test_every_listed_job_takes_its_listed_paths():
+    for job, paths in cli.BATCH_JOBS.values():
+        signature(job).bind("spark", *paths)
+    for job, sources in cli.STREAM_JOBS.values():
+        signature(job).bind("spark", *sources, "output")
+
+
+def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    assert set(cli.STREAM_JOBS) <= set(capsys.readouterr().out.split())
+    assert {*cli.BATCH_JOBS, *cli.STREAM_JOBS} <= set(capsys.readouterr().out.split())

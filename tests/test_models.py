@@ -167,15 +167,17 @@ def test_tags_of_newer_articles_have_no_influence(spark, corpus, corpus_dir, tmp
 def test_embeddings_find_tags_that_stand_in_for_each_other(spark):
     rng = random.Random(2)
     names = {"js": "javascript", "py": "python", "k8s": "kubernetes"}
-    tag_lists = [None, "", "alone"]
+    tag_lists = [None, "", "alone", "island, islet"]
     for _ in range(900):
         short = rng.choice(list(names))
         company = [f"{short}-tool{number}" for number in rng.sample(range(4), 2)]
         tag_lists.append(", ".join([short if rng.random() < 0.2 else names[short], *company]))
     articles = frame(spark, "id bigint, tags string", enumerate(tag_lists))
-    rows = {row.tag: row for row in embeddings.embed_tags(articles, dimensions=8).collect()}
+    embedded = embeddings.embed_tags(articles, dimensions=8, n_leading=18)
+    rows = {row.tag: row for row in embedded.collect()}
     assert {short: rows[short].synonym for short in names} == names
     assert all(rows[short].similarity > 0.9 for short in names) and "alone" not in rows
+    assert math.hypot(*rows["island"].vector) == pytest.approx(1)
 
 
 def test_embeddings_of_odd_rows_are_unit_vectors(spark, corpus, corpus_dir):

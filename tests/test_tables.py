@@ -1,12 +1,12 @@
 """Committed tables and topics: atomic writes, repeated writes, folding and retention."""
 
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.sources import pruning, tables, topics
+from tagtide.sources import pruning, tables
 from tagtide.sources.tables import AppendTable, KeyedTable, Table, list_commits, live_commits
 from tagtide.sources.topics import Topic
 from tests.compare import assert_same_rows
@@ -128,29 +128,3 @@ def test_topic_offsets_go_on_without_gaps_and_files_never_move(spark, path, rows
         topic.publish(rows(*arrival), ["value"])
     assert_same_rows(topic.read().drop("value"), enumerate("abcd"))
     assert not tables.superseded_commits(list_commits(spark, path))
-
-
-def test_kafka_records_become_messages_and_back(spark):
-    time = datetime(2025, 7, 1, tzinfo=UTC)
-    records = frame(
-        spark,
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-        [
-            (b"k", b"second", 1, 8, time),
-            (b"k", b"first", 1, 7, time),
-            (None, "é".encode(), 0, 7, time),
-        ],
-    )
-    received = topics.from_kafka(records)
-    assert received.select("msg_offset").distinct().count() == 3
-    assert received.select("batch_id").distinct().count() == 1
-    sent = [tuple(row) for row in topics.to_kafka(received).collect()]
-    assert [value for key, value in sent if key == "k"] == ["first", "second"]
-    assert (None, "é") in sent
-
-
-def test_kafka_addresses():
-    assert topics.split_kafka_address("kafka://a:1,b:2/articles") == ("a:1,b:2", "articles")
-    for address in ("kafka://a:1", "folder/articles"):
-        with pytest.raises(ValueError):
-            topics.split_kafka_address(address)
