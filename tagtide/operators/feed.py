@@ -26,16 +26,21 @@ def page_records(pages: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, "is_object", "id", "doc")
 
 
-def page_quotas(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
-    """One narrow row per page that says what its run does with it.
+def page_sizes(pages: DataFrame) -> DataFrame:
+    """One narrow row per page with its `n_records`, which is null if the page failed."""
+    length = jsontext.array_length(jsontext.parse(F.col("body")))
+    n_records = F.when(F.col("status") == HTTP_OK, length).alias("n_records")
+    return pages.select(*PAGE_KEY, n_records).distinct()
+
 
-    `n_records` is null for a failed page, `is_reached` marks the pages before the run's first
-    failed or empty one, and `n_taken` is the part of such a page that fits under `limit`.
+def page_quotas(sizes: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
+    """Add to `page_sizes` what each run does with each of its pages.
+
+    `is_reached` marks the pages before the run's first failed or empty one, and `n_taken` is the
+    part of such a page that fits under `limit`.
     """
-    length = jsontext.array_length(jsontext.parse(F.col("body")))
-    sizes = pages.select(*PAGE_KEY, F.when(F.col("status") == HTTP_OK, length).alias("n_records"))
     progress = with_running(
-        sizes.distinct(),
+        sizes,
         order_by=["page"],
         group_by=["run_id"],
         stops=Running(F.sum, (F.zeroifnull("n_records") == 0).cast("int")),
@@ -53,13 +58,20 @@ def page_quotas(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
 
 def reached_pages(pages: DataFrame) -> DataFrame:
     """The pages of each run that come before its first failed or empty one."""
-    reached = page_quotas(pages).where("is_reached")
+    reached = page_quotas(page_sizes(pages)).where("is_reached")
     return pages.dropDuplicates(PAGE_KEY).join(reached, PAGE_KEY, "left_semi")
 
 
+def take(pages: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The records within each page's quota. Those with a null `id` cannot be stored or sent."""
+    wanted = pages.dropDuplicates(PAGE_KEY).join(quotas.where(F.col("n_taken") > 0), PAGE_KEY)
+    records = _unpack(wanted).where(F.col("pos") < F.col("n_taken"))
+    return records.select(*RECORD_KEY, "fetched_at", "is_object", "id", "doc")
+
+
 def taken_records(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
-    """The records that the runs take. Those with a null `id` cannot be stored or published."""
-    return _take(pages, page_quotas(pages, limit))
+    """The records that the runs take, given all of their pages."""
+    return take(pages, page_quotas(page_sizes(pages), limit))
 
 
 def as_updates(records: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def run_report(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
     """Where and why each run stopped, and what became of the records that it took."""
-    quotas = page_quotas(pages, limit)
+    quotas = page_quotas(page_sizes(pages), limit)
     stop_page = F.when(F.zeroifnull("n_records") == 0, F.col("page"))
     stop_kind = F.when(F.col("n_records") == 0, "empty").otherwise("failed")
     runs = quotas.groupBy("run_id").agg(
@@ -91,7 +103,7 @@ def run_report(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
         F.sum("n_taken").alias("n_taken"),
     )
     published = (
-        _take(pages, quotas)
+        take(pages, quotas)
         .groupBy("run_id")
         .agg(F.count("id").alias("n_published"), F.count_distinct("id").alias("n_ids"))
     )
@@ -137,12 +149,6 @@ def run_overlap(pages: DataFrame, articles: DataFrame, limit: int = RECORD_LIMIT
     )
 
 
-def _take(pages: DataFrame, quotas: DataFrame) -> DataFrame:
-    wanted = pages.dropDuplicates(PAGE_KEY).join(quotas.where(F.col("n_taken") > 0), PAGE_KEY)
-    records = _unpack(wanted).where(F.col("pos") < F.col("n_taken"))
-    return records.select(*RECORD_KEY, "fetched_at", "is_object", "id", "doc")
-
-
 def _unpack(pages: DataFrame) -> DataFrame:
     elements = jsontext.elements(jsontext.parse(F.col("body")))
     element = F.col("element")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import article, jsontext, tags
 from tagtide.operators.ordering import Rows, Running, with_running
+from tagtide.workspace import stage
 
 # The parsed `doc`, which `parse` adds.
 DOC = "parsed"
@@ -107,7 +108,9 @@ def tag_history(articles: DataFrame, edits: DataFrame) -> DataFrame:
 
     The stored value comes first and has no offset. `edits` are `id, msg_offset, tags` rows.
     """
-    values = articles.select("id", "tags").unionByName(edits, allowMissingColumns=True)
+    stored, edited = articles.select("id", "tags"), stage(edits.select("id").distinct())
+    unedited = stored.join(edited, "id", "left_anti").withColumn("version", F.lit(1))
+    values = stored.join(edited, "id", "left_semi").unionByName(edits, allowMissingColumns=True)
     in_order = {"order_by": [F.asc_nulls_first("msg_offset")], "group_by": ["id"]}
     compared = with_running(
         values, **in_order, previous=Running(F.max, F.struct("msg_offset", "tags"), Rows.BEFORE)
@@ -119,7 +122,7 @@ def tag_history(articles: DataFrame, edits: DataFrame) -> DataFrame:
         version=Running(F.sum, F.lit(1)),
         to_offset=Running(F.min, F.col("msg_offset"), Rows.AFTER),
     )
-    return versions.select(
+    return versions.unionByName(unedited, allowMissingColumns=True).select(
         "id",
         "version",
         "tags",

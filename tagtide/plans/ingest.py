@@ -11,6 +11,7 @@ from tagtide.sources.topics import Topic
 from tagtide.workspace import pin, together
 
 REJECTED_RECORDS = "run_id bigint, page bigint, pos bigint, reject_reason string, doc string"
+PAGE_SIZES = "run_id bigint, page bigint, n_records int"
 
 
 class FeedIngest:
@@ -36,15 +37,25 @@ class FeedIngest:
         self.store = readers.article_store(spark, store, seed) if store else None
         self.topic = Topic(spark, topic, schemas.FEED_MESSAGES)
         self.quarantine = AppendTable(spark, quarantine, REJECTED_RECORDS)
+        # What earlier ingests saw of each run, so that its stop and its limit hold across them.
+        self._pages = AppendTable(spark, f"{self.topic.path}/_pages", PAGE_SIZES)
 
     def run(self, pages: str, limit: int = feed.RECORD_LIMIT) -> None:
         """Ingest the pages landed at a path, taking at most `limit` records per run."""
         self.ingest(readers.read_pages(self.spark, pages), limit)
 
     def ingest(self, pages: DataFrame, limit: int = feed.RECORD_LIMIT) -> None:
-        """Ingest pages that make up whole runs."""
-        records = pin(feed.taken_records(pages, limit))
-        together(self.spark, lambda: self._accept(records), lambda: self._reject(records))
+        """Ingest pages. Runs may come in any order and in parts, but each one's parts in order."""
+        sizes = pin(feed.page_sizes(pages))
+        known = self._pages.lookup(sizes.select("run_id").distinct())
+        unknown = sizes.join(known, feed.PAGE_KEY, "left_anti")
+        records = pin(feed.take(pages, feed.page_quotas(unknown.unionByName(known), limit)))
+        together(
+            self.spark,
+            lambda: self._accept(records),
+            lambda: self._reject(records),
+            lambda: self._pages.append(unknown),
+        )
 
     def _accept(self, records: DataFrame) -> None:
         # The topic is written last. After a stop in between, the records still count as missing

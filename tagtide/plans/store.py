@@ -8,7 +8,7 @@ from tagtide.operators import catalog, details, hygiene, messages
 from tagtide.operators.store import merge_updates, tag_history
 from tagtide.sources import readers, schemas
 from tagtide.sources.tables import AppendTable, KeyedTable, Table
-from tagtide.workspace import pin, together
+from tagtide.workspace import pin, stage, together
 
 TAG_HISTORY = (
     "id bigint, version bigint, tags string, from_offset bigint, to_offset bigint, "
@@ -21,8 +21,8 @@ REJECTED_MESSAGES = f"{schemas.ARTICLE_MESSAGES}, reject_reason string"
 
 def apply_updates(articles: KeyedTable, updates: DataFrame, source: str) -> None:
     """Merge `id, doc, position` updates into the store; only touched articles are parsed."""
-    touched = articles.lookup(updates.select("id").distinct())
-    articles.upsert(pin(merge_updates(touched, updates, source)))
+    touched = articles.lookup(stage(updates.select("id").distinct()))
+    articles.upsert(merge_updates(touched, updates, source))
 
 
 def merge_message_log(

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.sources.filesystem import Location
 from tagtide.sources.pruning import covering_filter
+from tagtide.workspace import pin, stage
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. Readers
 # open a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
@@ -249,28 +250,31 @@ class KeyedTable(Table):
         if self.has_written(token):
             return
         rows, commits = self._conform(rows), self._live()
-        if not commits and self._seed is None:
-            self._publish(rows, commits, 0, token)
-            return
-
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if clear is not None:
-            marks = clear.select(*self.key, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
         if not commits:
-            untouched = self._untouched(self.read(), changes)
-            self._publish(rows.unionByName(untouched), commits, 0, token)
+            self._publish(self._over_seed(rows, clear), commits, 0, token)
             return
-
-        changes = changes.withColumn(_VERSION, F.lit(commits[-1].number + 1).cast("bigint"))
+        version = F.lit(commits[-1].number + 1).cast("bigint")
+        changes = self._as_changes(rows, clear).withColumn(_VERSION, version)
         if folded := self._foldable(commits):
             changes = self._newest(self._files(folded).unionByName(changes))
             self._publish(self._clustered(changes), commits, folded[0].first, token)
         else:
             self._publish(changes, commits, None, token)
 
-    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+    def _as_changes(self, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if clear is None:
+            return changes
+        marks = clear.select(*self.key, F.lit(True).alias(_DELETED))
+        return changes.unionByName(marks, allowMissingColumns=True)
+
+    def _over_seed(self, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
+        """The first commit: `rows` and what they leave of the seed, so the table stands alone."""
+        if self._seed is None:
+            return rows
+        rows = pin(rows)
+        changed = stage(self._as_changes(rows, clear).select(*self.key).distinct())
+        return rows.unionByName(self.read().join(changed, self.key, "left_anti"))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         versions = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
@@ -279,5 +283,5 @@ class KeyedTable(Table):
     def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
         if changes is None:
             return super()._current(base)
-        standing = self._newest(changes).where(~F.col(_DELETED))
-        return super()._current(self._untouched(base, changes), standing)
+        untouched = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        return super()._current(untouched, self._newest(changes).where(~F.col(_DELETED)))

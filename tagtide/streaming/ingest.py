@@ -10,7 +10,7 @@ from tagtide.streaming.job import Schedule, StreamJob, for_each_arrival
 
 
 class FeedIngestJob(StreamJob):
-    """Runs an ingest on every arrival of pages. Runs may land in any order, but each as a whole."""
+    """Runs an ingest on every arrival of pages. A repeated arrival changes nothing."""
 
     def __init__(self, ingest: FeedIngest, pages: str, limit: int = feed.RECORD_LIMIT):
         self.ingest = ingest
@@ -18,6 +18,8 @@ class FeedIngestJob(StreamJob):
         self.limit = limit
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
+        if schedule.from_latest:
+            raise ValueError("feed pages have no offsets, so there is no latest one to start from")
         self.ingest.topic.create()
         pages = readers.stream_files(
             self.ingest.spark, self.pages, schemas.FEED_PAGES, schedule.files_per_trigger

@@ -66,6 +66,15 @@ def test_ingest_completes_after_a_stop_and_ignores_a_rerun(spark, land, out, mon
     assert_same_rows(ingest.quarantine.read(), [(1, 1, 1, "not_object", '"stray"')])
 
 
+def test_a_runs_stop_and_limit_hold_across_ingests(spark, land, out):
+    pages = land("feed_pages", page(1, 1), page(2, 1, {"id": 1}, {"id": 2}))
+    land("feed_pages", page(1, 2, {"id": 9}), page(2, 2, {"id": 3}, {"id": 4}))
+    ingest = FeedIngest(spark, None, out("topic"), out("rejected"))
+    for part in range(2):
+        ingest.run(f"{pages}/{part}.parquet", limit=3)
+    assert_same_rows(ingest.topic.read().select("msg_offset", "id"), enumerate([1, 2, 3]))
+
+
 def test_a_replayed_older_log_changes_no_document(spark, land, out):
     seed = land("articles", Article(1, None, doc='{"id":1,"unknown":[1,null]}'))
     log = land("article_messages", message(1, id=1, tags="old"), message(2, tags="no id"))
