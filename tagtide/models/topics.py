@@ -52,7 +52,10 @@ def discover_topics(
 
     # Counting each word once per text keeps a few book-length texts from deciding the topics.
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    bags = pin(counter.transform(texts).select("tags", "features").hint("rebalance"))
+    # Inference is slow per row, so even few texts go to all cores. Sorting makes it repeatable.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    bags = counter.transform(texts).select("id", "tags", "features")
+    bags = pin(bags.repartition(tasks, "id").sortWithinPartitions("id"))
     draw = min(1.0, max(0.05, _TEXTS_PER_STEP / n_texts))
     lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=1)
     model = lda.fit(bags)
@@ -102,5 +105,5 @@ def _texts(responses: DataFrame, articles: DataFrame) -> DataFrame:
     return (
         fetched.where(F.size("words") > 0)
         .join(articles.select("id", "tags"), "id", "left")
-        .select("words", F.coalesce("tags", "fetched_tags").alias("tags"))
+        .select("id", "words", F.coalesce("tags", "fetched_tags").alias("tags"))
     )

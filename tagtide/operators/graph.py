@@ -104,21 +104,12 @@ def pagerank(
         links.groupBy("tag")
         .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
         .withColumn("lanes", F.ceil(F.col("n_neighbours") / links_per_lane))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    routes = stage(_routes(links, nodes, damping))
     n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     restart = (1 - damping) / max(n_nodes, 1)
 
-    # A route without a share leads from a tag to itself and carries its own values along. Each
-    # step then reads the one before it only once, so several steps fit into one linear plan.
-    outward = links.join(nodes, "tag").select(
-        "tag",
-        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-        "target",
-        (damping * F.col("weight") / F.col("strength")).alias("share"),
-    )
-    inward = nodes.select("tag", F.lit(0).alias("lane"), F.col("tag").alias("target"))
-    routes = stage(outward.unionByName(inward, allowMissingColumns=True))
-
     def own(column: str) -> Column:
         return F.max(F.when(F.col("share").isNull(), F.col(column)))
 
@@ -136,13 +127,34 @@ def pagerank(
             score = weight * walked + (1 - weight) * own("previous")
             scores = (
                 scores.withColumn("lane", lane)
-                .join(routes, ["tag", "lane"])
-                .groupBy(F.col("target").alias("tag"))
+                .join(routes, ["node", "lane"])
+                .groupBy(F.col("destination").alias("node"))
                 .agg(score.alias("score"), *carried)
             )
         scores = stage(scores)
         if scores.where(is_moving).isEmpty():
-            return nodes.join(scores, "tag").select("tag", "n_neighbours", "strength", "score")
+            return nodes.join(scores, "node").select("tag", "n_neighbours", "strength", "score")
+
+
+def _routes(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `node`'s score that goes to each `destination`, by `lane`.
+
+    A route without a share leads from a node to itself and carries its own values along. Each
+    step then reads the one before it only once, so several steps fit into one linear plan.
+    """
+    destinations = nodes.select("tag", "node").toDF("target", "destination")
+    outward = (
+        links.join(nodes, "tag")
+        .join(destinations, "target")
+        .select(
+            "node",
+            F.pmod(F.xxhash64("destination"), "lanes").alias("lane"),
+            "destination",
+            (damping * F.col("weight") / F.col("strength")).alias("share"),
+        )
+    )
+    inward = nodes.select("node", F.lit(0).alias("lane"), F.col("node").alias("destination"))
+    return outward.unionByName(inward, allowMissingColumns=True)
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:

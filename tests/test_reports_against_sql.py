@@ -1,19 +1,12 @@
 """Every report that has a DuckDB statement returns the same columns and rows as that statement."""
 
-from inspect import getmodule
-
 import duckdb
 import pytest
 
 from tagtide.queries import REPORTS
 from tests.compare import assert_same_rows, rows_of
 from tests.corpus import TABLES
-
-STATEMENTS = {
-    name: statement
-    for name, report in REPORTS.items()
-    if (statement := getattr(getmodule(report), f"{name.upper()}_SQL", None))
-}
+from tests.reports import STATEMENTS
 
 
 @pytest.fixture(scope="module")

@@ -1,24 +1,10 @@
 """Every exact report agrees with its brute-force version on a dataset full of odd rows."""
 
-import json
-
 import pytest
 
-from tagtide.queries import REPORTS
-from tests.compare import assert_same_rows, rows_of
-from tests.model import MODELS, rules
-
-# Columns that hold JSON whose spacing and field order are open.
-JSON_COLUMNS = {"article_page_scan": "doc", "ingest_cap": "doc", "article_publish": "msg_value"}
-
-
-def report_rows(spark, name, folder):
-    result = REPORTS[name](spark, folder)
-    is_json = [column == JSON_COLUMNS.get(name) for column in result.columns]
-    return [
-        [rules.canonical(json.loads(value)) if flag else value for value, flag in zip(row, is_json)]
-        for row in rows_of(result)
-    ]
+from tests.compare import assert_same_rows
+from tests.model import MODELS
+from tests.reports import report_rows
 
 
 @pytest.fixture(scope="module")
