@@ -17,6 +17,7 @@ from tagtide.operators.ordering import Order, with_rank
 from tagtide.sources.filesystem import Location
 from tagtide.sources.readers import stream_files
 from tagtide.sources.tables import AppendTable, Commit
+from tagtide.workspace import together
 
 # Messages that come in during one such interval are counted as one batch.
 BATCH_INTERVAL = timedelta(seconds=5)
@@ -37,18 +38,25 @@ class Topic(AppendTable):
         """Append `messages` under the next free offsets, without gaps and in the given order."""
         if self.has_written(token):
             return
-        numbered = with_rank(messages, order_by, name="msg_offset")
-        commits = self._live()
-        if commits and numbered.isEmpty():
-            return
-        highest = self._files(commits[-1:]).agg(F.max("msg_offset")).first()[0] if commits else None
-        offset = F.col("msg_offset") + (-1 if highest is None else highest)
-        self.append(numbered.withColumn("msg_offset", offset), token)
+        self.create()
+        numbered, last = together(
+            self.spark, lambda: with_rank(messages, order_by, name="msg_offset"), self._last_offset
+        )
+        if not numbered.isEmpty():
+            self.append(numbered.withColumn("msg_offset", F.col("msg_offset") + last), token)
 
     def compact(self) -> None:
         """Refuse, because consumers would take rewritten files for new messages."""
         raise TypeError("a topic cannot be compacted")
 
+    def _last_offset(self) -> int:
+        """The highest offset so far, which is in the newest commit that has rows; else -1."""
+        for commit in reversed(self._live()):
+            highest = self._files([commit]).agg(F.max("msg_offset")).first()[0]
+            if highest is not None:
+                return highest
+        return -1
+
     def _foldable(self, commits: Sequence[Commit]) -> list[Commit]:
         return []
 

@@ -1,7 +1,7 @@
 """What all stream jobs have in common: when they run, and how a restart is made harmless."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.sources import schemas, topics
 from tagtide.sources.filesystem import Location
-from tagtide.sources.tables import KeyedTable, Table
+from tagtide.sources.tables import KeyedTable, Table, empty_frame
+from tagtide.workspace import pin
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -122,13 +123,23 @@ def for_each_arrival(
     return stream.writeStream.foreachBatch(handle)
 
 
-def add_up(table: KeyedTable, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Sum stored and newly arrived rows of a table of counters, key by key."""
-    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    return stored.unionByName(arrived.select(*table.columns)).groupBy(*table.key).agg(*sums)
+def pin_state(spark: SparkSession, arrival: DataFrame) -> DataFrame:
+    """Compute a stateful query's output exactly once, and carry it over into the session `spark`.
+
+    The state store only commits if the output is computed, even when the write is then skipped.
+    The query's own session has adaptive execution turned off, which later steps should not inherit.
+    """
+    pinned = pin(arrival.coalesce(spark.sparkContext.defaultParallelism))
+    return empty_frame(spark, arrival.schema.toNullable().toDDL()).unionByName(pinned)
+
+
+def add_up(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the stored values of the newly arrived counters to them, key by key."""
+    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in key]
+    return arrived.unionByName(stored.select(*arrived.columns)).groupBy(*key).agg(*sums)
 
 
 def accumulate(table: KeyedTable, arrived: DataFrame, token: str) -> None:
     """Add an arrival's counters to a table, exactly once."""
     stored = table.lookup(arrived.select(*table.key), before=token)
-    table.upsert(add_up(table, stored, arrived), token)
+    table.upsert(add_up(stored, arrived, table.key), token)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.operators import leaderboard, trending
 from tagtide.sources import schemas
 from tagtide.sources.tables import AppendTable, KeyedTable, Table, empty_frame
-from tagtide.streaming.job import Schedule, TopicJob, for_each_arrival
+from tagtide.streaming.job import Schedule, TopicJob, for_each_arrival, pin_state
 from tagtide.streaming.trending import BATCH_LEADERS
-from tagtide.workspace import pin
+from tagtide.workspace import pin, together
 
 PAYLOAD = (
     "first_position bigint, labels array<string>, values array<bigint>, "
@@ -65,7 +65,7 @@ class LeaderboardJob(_LiveView):
         return leaderboard.last_counts(trending.valid_counts(stream))
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        self._show(leaderboard.board(pin(arrival), "first_offset"), token)
+        self._show(leaderboard.board(pin_state(self.spark, arrival), "first_offset"), token)
 
 
 class BatchLeaderboardJob(_LiveView):
@@ -92,12 +92,16 @@ class BatchLeaderboardJob(_LiveView):
     def apply(self, arrival: DataFrame, token: str) -> None:
         corrected = self.slots.lookup(arrival.select(*self.slots.key), before=token)
         standing = pin(trending.standing_messages(arrival.unionByName(corrected)))
-        self.slots.upsert(standing, token)
         if corrected.isEmpty():
             state = leaderboard.last_publications(standing, self.board.read(before=token))
         else:
-            state = leaderboard.last_publications(self.slots.read())
-        self._show(leaderboard.board(state, "first_batch_id", "first_rank"), token)
+            others = self.slots.read(before=token).join(standing, self.slots.key, "left_anti")
+            state = leaderboard.last_publications(standing.unionByName(others))
+        together(
+            self.spark,
+            lambda: self.slots.upsert(standing, token),
+            lambda: self._show(leaderboard.board(state, "first_batch_id", "first_rank"), token),
+        )
 
 
 class ExpiringLeaderboardJob(TopicJob):
@@ -120,4 +124,5 @@ class ExpiringLeaderboardJob(TopicJob):
         return leaderboard.last_sightings(trending.valid_counts(stream))
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        self.board.replace(leaderboard.unexpired(pin(arrival), self.lifetime), token)
+        sightings = pin_state(self.spark, arrival)
+        self.board.replace(leaderboard.unexpired(sightings, self.lifetime), token)

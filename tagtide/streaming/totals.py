@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import jsontext
 from tagtide.operators import activity, messages
 from tagtide.sources.tables import KeyedTable
-from tagtide.streaming.job import TopicJob, add_up
+from tagtide.streaming.job import TopicJob, add_up, pin_state
 from tagtide.workspace import pin, together
 
 RUNNING_TOTALS = (
@@ -41,8 +41,7 @@ class RunningTotalsJob(TopicJob):
         )
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        # The state store only commits if the arrival is computed, even when the write is skipped.
-        self.totals.upsert(pin(arrival), token)
+        self.totals.upsert(pin_state(self.spark, arrival), token)
 
 
 class CurrentCountsJob(TopicJob):
@@ -92,7 +91,7 @@ class CurrentCountsJob(TopicJob):
             .where(F.col("n_articles") != 0)
         )
         stored = self.counts.lookup(changes.select("tag"), before=token)
-        counts = add_up(self.counts, stored, changes)
+        counts = add_up(stored, changes, self.counts.key)
         self.counts.upsert(counts.where(F.col("n_articles") > 0), token, clear=changes)
 
 

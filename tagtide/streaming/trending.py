@@ -57,18 +57,16 @@ class BatchMonitorJob(BatchCountsJob):
     def apply(self, arrival: DataFrame, token: str) -> None:
         arrival = pin(arrival)
         intake = trending.batch_intake(arrival)
-        counts = messages.count_tags(arrival, "batch_id")
-
+        counts, continued = together(
+            self.spark,
+            lambda: pin(messages.count_tags(arrival, "batch_id")),
+            lambda: self._earlier_summaries(arrival, token),
+        )
         # Most arrivals hold only new batches, and then nothing else has to be read back.
-        earlier = self.summaries.lookup(intake.select("batch_id"), before=token)
-        continued = None if earlier.isEmpty() else pin(earlier)
         if continued is not None:
             stored = self.counts.lookup(continued.select("batch_id"), before=token)
-            counts = add_up(self.counts, stored, counts)
-            intake = intake.unionByName(continued.select(*intake.columns))
-            intake = intake.groupBy("batch_id").sum(*intake.columns[1:]).toDF(*intake.columns)
-
-        counts = pin(counts)
+            counts = pin(add_up(stored, counts, self.counts.key))
+            intake = add_up(continued, intake, self.summaries.key)
         together(
             self.spark,
             lambda: self.counts.upsert(counts, token),
@@ -77,6 +75,11 @@ class BatchMonitorJob(BatchCountsJob):
             *self._further_writes(counts, continued, token),
         )
 
+    def _earlier_summaries(self, arrival: DataFrame, token: str) -> DataFrame | None:
+        """The summaries of those of an arrival's batches that began before it; None if none did."""
+        earlier = self.summaries.lookup(arrival.select("batch_id").distinct(), before=token)
+        return None if earlier.isEmpty() else pin(earlier)
+
     def _further_writes(
         self, counts: DataFrame, continued: DataFrame | None, token: str
     ) -> list[Callable[[], None]]:
