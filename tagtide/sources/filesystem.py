@@ -29,13 +29,15 @@ class Location:
         """The names in this folder; none if it does not exist."""
         if not self._fs.isDirectory(self._path):
             return []
-        # One printed array, "{parent/a,parent/b}", leaves the JVM faster than a call per entry.
-        entries = self._fs.listStatus(self._path)
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        if not paths:
-            return []
-        printed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return f",{printed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
+    def write(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""

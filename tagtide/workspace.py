@@ -1,16 +1,28 @@
 """Intermediate results that outlive an executor, kept under `spark.checkpoint.dir`."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+import zipfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point `checkpoint()` at it.
@@ -20,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="tagtide-")
     if context.getCheckpointDir() is None:
@@ -45,15 +57,62 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike `pin`, this tells the optimizer their true size. It then broadcasts them only if
     they are small, and otherwise plans a plain shuffle join whose hot keys it can split.
+    Within a `scratch_scope` the table lasts as long as the scope.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the tables staged inside this block a folder of their own, and free it at the end."""
+    folder = new_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        Location(spark, folder).remove()
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free every table that it staged on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(compute(), path)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all and raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, even where it is not installed on the executors."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came from `--py-files`, which the executors get as well.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{new_folder(spark, 'library')}.zip"
+        Location(spark, path).write(content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
