@@ -1,0 +1,63 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.workspace import stage
+
+# The largest table that is broadcast, in bytes of its uncompressed rows.
+BROADCAST_BYTES = 16 << 20
+# A key that is not among this many commonest ones has at most a ten-thousandth of the rows.
+HOT_KEYS = 10_000
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a staged table of flat columns may be broadcast."""
+    width = F.lit(8 * (1 + len(table.columns)))
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(name))
+    return (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if it is small, and leave it to be shuffled otherwise."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a staged `table` that has one row per key.
+
+    A small table is broadcast. Otherwise only the entries of the commonest keys are, so the rows
+    of those keys stay where they are, and the other rows meet their entries in a shuffle.
+    """
+    on = list(on)
+    if is_small(table):
+        return rows.join(F.broadcast(table), on, how)
+    uses = rows.groupBy(on).agg(F.count("*").alias("uses"))
+    commonest = uses.where("uses > 1").orderBy(F.desc("uses")).limit(HOT_KEYS)
+    hot = broadcast_if_small(stage(commonest.select(on)))
+    hot_entries = broadcast_if_small(stage(table.join(hot, on, "semi")))
+    in_place = rows.join(hot, on, "semi").join(hot_entries, on, how)
+    return in_place.unionByName(rows.join(hot, on, "anti").join(table, on, how))
+
+
+def keep_rows(rows: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """The `rows`, with all their columns, that `decisions` (`record_key`, `kept`) keep.
+
+    Where rows with one key are partly kept and partly dropped, exactly one of them stays.
+    """
+    verdicts = decisions.groupBy("record_key").agg(
+        F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept")
+    )
+    thinned = stage(verdicts.where("NOT all_kept").select("record_key", "one_kept"))
+    keyed = rows.select(F.struct("*").alias("record"), key.alias("record_key"))
+    kept = lookup(keyed, thinned, ["record_key"], "anti")
+    repeated = thinned.where("one_kept")
+    if not repeated.isEmpty():
+        twins = lookup(keyed, repeated, ["record_key"], "semi")
+        one = F.min_by("record", F.xxhash64(F.col("record").cast("string")))
+        kept = kept.unionByName(twins.groupBy("record_key").agg(one.alias("record")))
+    return kept.select("record.*")
