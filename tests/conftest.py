@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tagtide.operators import joins
 from tagtide.session import build_session
 from tests.corpus import Corpus, odd_corpus, write_rows
 
@@ -38,6 +39,13 @@ def awkward_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def no_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every table with rows too large to broadcast, as on a large corpus."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+
+
 @pytest.fixture(scope="module")
 def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     """Start some work for the `name` of every selected test of a module, a few at a time.
@@ -54,6 +62,8 @@ def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], d
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
