@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import ascii_lower, document_key, or_empty, quotient
-from tagtide.llm.joins import keep_rows, lookup
+from tagtide.llm.selection import keep_rows
+from tagtide.operators.joins import lookup
 from tagtide.workspace import stage, stage_result
 
 # The sort runs in independent lanes. A name is its lane followed by a 32-bit rank in that lane.

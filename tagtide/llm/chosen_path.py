@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from tagtide.llm import batches, shingles
 from tagtide.llm.columns import document_key, or_empty, quotient
 from tagtide.llm.components import connected_components
-from tagtide.llm.joins import broadcast_if_small, keep_rows, lookup
-from tagtide.llm.node_comparison import Selection, across_components, candidate_pairs, spanning_forest
+from tagtide.llm.node_comparison import (
+    Selection,
+    across_components,
+    candidate_pairs,
+    spanning_forest,
+)
+from tagtide.llm.selection import keep_rows
+from tagtide.operators.joins import broadcast_if_small, lookup
 from tagtide.workspace import stage, stage_result
 
 # A set counts once more for every so many shingles, which bounds the bytes of a small node.

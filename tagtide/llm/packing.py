@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.bpe import ID_TYPE, token_count
 from tagtide.llm.columns import quotient
-from tagtide.llm.joins import lookup
+from tagtide.operators.joins import lookup
 from tagtide.operators.ordering import Rows, Running, with_running
 from tagtide.workspace import stage
 

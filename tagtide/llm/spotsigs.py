@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import let, or_empty
-from tagtide.llm.joins import lookup
+from tagtide.operators.joins import lookup
 from tagtide.workspace import stage, stage_result
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.

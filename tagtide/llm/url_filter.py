@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.columns import ascii_lower, or_empty
-from tagtide.llm.joins import lookup
+from tagtide.operators.joins import lookup
 from tagtide.workspace import stage, stage_result
 
 ALLOW, BLOCK = "allow", "block"

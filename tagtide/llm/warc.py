@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagtide.llm import batches, warc_format
 from tagtide.llm.columns import or_empty, record_key
-from tagtide.llm.joins import keep_rows, lookup
+from tagtide.llm.selection import keep_rows
+from tagtide.operators.joins import lookup
 from tagtide.sources.filesystem import Location
 from tagtide.workspace import scratch_scope, stage
 
