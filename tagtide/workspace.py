@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,13 @@ from tagtide.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    cached: list[DataFrame]
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -62,16 +68,31 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, _scratch_path(rows.sparkSession))
 
 
+def hold(rows: DataFrame) -> DataFrame:
+    """Cache `rows` until the current `scratch_scope` ends, or stage them if there is none.
+
+    This spares the files of `stage`, but what an executor loses is computed again. So the rows
+    must follow from staged tables in a few steps, and come out the same every time.
+    """
+    scope = _scope.get()
+    if scope is None:
+        return stage(rows)
+    scope.cached.append(rows.persist())
+    return rows
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the tables staged inside this block a folder of their own, and free it at the end."""
-    folder = new_folder(spark, "scope")
-    token = _scope_folder.set(folder)
+    """Free whatever is staged or held inside this block when it ends."""
+    scope = _Scope(new_folder(spark, "scope"), [])
+    token = _scope.set(scope)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        Location(spark, folder).remove()
+        _scope.reset(token)
+        for rows in reversed(scope.cached):
+            rows.unpersist()
+        Location(spark, scope.folder).remove()
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -109,8 +130,8 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _scratch_path(spark: SparkSession) -> str:
-    scope = _scope_folder.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
+    scope = _scope.get()
+    return f"{scope.folder}/{uuid.uuid4().hex}" if scope else new_folder(spark, "stage")
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
