@@ -4,17 +4,19 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import Row, SparkSession
 
-from tagtide.operators import feed, snapshots, trending
+from tagtide.operators import feed, leaderboard, snapshots, trending
 from tagtide.plans import exchange, store
 from tagtide.plans.ingest import FeedIngest
+from tagtide.plans.migration import migrate_store
 from tagtide.plans.popularity import analyse_popularity, backfill_history, read_dashboard
 from tagtide.queries import REPORTS
 from tagtide.session import build_session
-from tagtide.sources.readers import article_store
-from tagtide.sources.tables import list_commits, superseded_commits
+from tagtide.sources.readers import ExternalStore
+from tagtide.sources.tables import superseded_folders
 from tagtide.streaming import archive, chains, firsts, live, relay, totals, windows
 from tagtide.streaming.ingest import FeedIngestJob
 from tagtide.streaming.job import Schedule
@@ -39,7 +41,6 @@ BATCH_JOBS = {
 STREAM_JOBS = {
     "feed-to-leaderboard": (chains.FeedToLeaderboard, ["pages"]),
     "messages-to-leaderboard": (chains.MessagesToLeaderboard, ["topic"]),
-    "leaderboard": (live.LeaderboardJob, ["topic"]),
     "expiring-leaderboard": (live.ExpiringLeaderboardJob, ["topic"]),
     "monitor": (BatchMonitorJob, ["topic"]),
     "running-totals": (totals.RunningTotalsJob, ["topic"]),
@@ -82,7 +83,9 @@ def _ingest_stream(spark: SparkSession, args: Arguments) -> None:
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Rank all tags of the store, save the snapshot and print the top 100."""
-    report = analyse_popularity(spark, args.store, args.snapshots, args.as_of, args.seed)
+    report = analyse_popularity(
+        spark, _store(args, "store"), args.snapshots, args.as_of, args.seed, args.entries_per_row
+    )
     print(f"{report.n_articles} articles")
     _print_ranking(report.top_tags)
 
@@ -104,9 +107,14 @@ def _trending(spark: SparkSession, args: Arguments) -> None:
     job.run(_schedule(args))
 
 
+def _leaderboard(spark: SparkSession, args: Arguments) -> None:
+    """Keep the last published count of every tag, and the payload of the live chart."""
+    live.LeaderboardJob(spark, args.topic, args.output, args.entries_per_row).run(_schedule(args))
+
+
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Print the top ten and the totals that a leaderboard job last stored."""
-    shown = live.payload_table(spark, args.view).read().where("first_position = 1").first()
+    shown = live.read_payload(spark, args.view).where("first_position = 1").first()
     print(f"{shown.total_tags} tags, {shown.total_occurrences} occurrences")
     _print_ranking(shown.top_tags)
 
@@ -125,15 +133,15 @@ def _report(spark: SparkSession, args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the article store as one commit; the ingest must be stopped."""
-    article_store(spark, args.store).compact()
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Copy the article store into another format, and check the analysis on the copy."""
+    migrate_store(spark, _store(args, "store"), _store(args, "target"))
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the folders of a table that a retention job may remove."""
-    for commit in superseded_commits(list_commits(spark, args.table)):
-        print(commit.path)
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
 
 
 def _print_ranking(entries: Sequence[Row]) -> None:
@@ -142,7 +150,23 @@ def _print_ranking(entries: Sequence[Row]) -> None:
 
 
 def _schedule(args: Arguments) -> Schedule:
-    return Schedule(args.progress, args.drain, args.interval, args.max_files, args.from_latest)
+    timing = args.drain, args.interval, args.max_files, args.from_latest
+    return Schedule(args.progress, *timing, args.kafka_options)
+
+
+def _store(args: Arguments, name: str) -> str | ExternalStore:
+    """A store of this library, or another one if the options of `name` give its format."""
+    path, kind, options, has_arrays = (
+        getattr(args, name + suffix) for suffix in ("", "_format", "_options", "_tag_arrays")
+    )
+    is_external = kind or options or has_arrays
+    return ExternalStore(path, kind or "parquet", options, has_arrays) if is_external else path
+
+
+def _options_file(path: str) -> dict[str, str]:
+    """The `name=value` lines of a file, which keeps credentials off the command line."""
+    lines = [line.partition("=") for line in map(str.strip, Path(path).read_text().splitlines())]
+    return {name.strip(): value.strip() for name, _, value in lines if name and name[0] != "#"}
 
 
 def _utc_time(text: str) -> datetime:
@@ -165,8 +189,24 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--interval", help='how often to look for input, as "5 seconds"')
             command.add_argument("--max-files", type=int, help="the most files per trigger")
             command.add_argument("--from-latest", action="store_true", help="skip old messages")
+            add_options(command, "kafka", "the Kafka connector")
         return command
 
+    def add_options(command: argparse.ArgumentParser, name: str, taker: str) -> None:
+        about = f"a file of name=value lines for {taker}"
+        command.add_argument(
+            f"--{name}-options", type=_options_file, default={}, metavar="FILE", help=about
+        )
+
+    def add_format(command: argparse.ArgumentParser, name: str, default: str | None = None) -> None:
+        command.add_argument(f"--{name}-format", default=default, help="json, orc and so on")
+        command.add_argument(f"--{name}-tag-arrays", action="store_true", help="tags is an array")
+        add_options(command, name, "that format")
+
+    def add_row_size(command: argparse.ArgumentParser, default: int) -> None:
+        about = "the most tags that one stored row holds"
+        command.add_argument("--entries-per-row", type=int, default=default, help=about)
+
     sinks = ("store", "topic", "quarantine")
     for command in (
         add("ingest", _ingest, "pages", *sinks),
@@ -178,6 +218,12 @@ def _parser() -> argparse.ArgumentParser:
     command = add("analyse", _analyse, "store", "snapshots")
     command.add_argument("--seed", metavar="PATH", help="snapshots that a new table starts with")
     command.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC), help="ISO time")
+    add_format(command, "store")
+    add_row_size(command, snapshots.ENTRIES_PER_ROW)
+
+    command = add("migrate", _migrate, "store", "target")
+    add_format(command, "store")
+    add_format(command, "target", "parquet")
 
     command = add("dashboard", _dashboard, "snapshots")
     command.add_argument("--type", default=snapshots.POPULARITY, help="the analysis type")
@@ -192,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job_type, sources) in STREAM_JOBS.items():
         add(name, _stream_job, *sources, "output", "progress", about=job_type.__doc__)
 
+    command = add("leaderboard", _leaderboard, "topic", "output", "progress")
+    add_row_size(command, leaderboard.ENTRIES_PER_ROW)
     add("live", _live, "view")
 
     command = add("report", _report, "data")
@@ -199,6 +247,5 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
     command.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    add("compact", _compact, "store")
     add("superseded", _superseded, "table")
     return parser

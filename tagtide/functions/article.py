@@ -70,7 +70,10 @@ def store_columns(doc: Column) -> dict[str, Column]:
 
 
 def tags_pieces(doc: Column) -> Column:
-    """`tags` as a stream reads it: a scalar split at commas, or an array's unsplit strings."""
+    """`tags` as a stream reads it: a scalar split at commas, or an array's unsplit strings.
+
+    White space on both sides of a comma goes with it, and empty text has no pieces.
+    """
     value = field(doc, "tags")
-    split_scalar = F.split(jsontext.scalar_text(value), ",")
+    split_scalar = F.split(F.nullif(jsontext.scalar_text(value), F.lit("")), tags.STREAM_SEPARATOR)
     return tags.or_empty(F.coalesce(split_scalar, jsontext.as_strings(value)))

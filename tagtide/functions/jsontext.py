@@ -13,6 +13,15 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_WHOLE_DECIMAL = rf'\G((?:[^".]++|{_STRING}|\.(?!0++(?![\deE])))*+\.0++)'
 _CONTAINER_OR_LONE_SCALAR = rf"\A{_SPACE}(?:[\[{{]|(?:{_STRING}|[\w.+-]++){_SPACE}\z)"
 
+# A private-use character that marks what `parse_verbatim` hides from the parser.
+_MARK = "\ue000"
+_SAFE_ESCAPE = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]|u[eE]000)."
+_UP_TO_FRAGILE_ESCAPE = rf"\G((?:[^\\]++|{_SAFE_ESCAPE})*+)\\u(\p{{XDigit}}{{4}})"
+_UP_TO_MARK = rf"\G((?:[^\\{_MARK}]++|\\.)*+){_MARK}"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_SAFE_INTEGER = r"-?+\d{1,38}+(?![\d.eE])"
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SAFE_INTEGER})*+)({_NUMBER})(?!{_SPACE}:)'
+
 
 def once(value: Column) -> Column:
     """Wrap an expensive column so that it is computed a single time per row.
@@ -34,6 +43,25 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(F.when(text.contains(".0"), as_doubles).otherwise(text))
 
 
+def parse_verbatim(text: Column) -> Column:
+    """Parse like `parse`, but for taking apart and writing again with `verbatim_text`.
+
+    A variant rounds numbers and has no room for half a surrogate pair. So every number that is not
+    a plain integer, and every such escape, is carried along as marked text. Only integers and the
+    structure of the result may be read as they are.
+    """
+    without_marks = F.regexp_replace(text, _UP_TO_MARK, r"$1\\ue000")
+    text = F.when(text.contains(_MARK), without_marks).otherwise(text)
+    text = F.regexp_replace(text, _UP_TO_FRAGILE_ESCAPE, f"$1{_MARK}u$2")
+    return F.try_parse_json(F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}n$2"'))
+
+
+def verbatim_text(value: Column) -> Column:
+    """JSON text for a value from `parse_verbatim`, with numbers and escapes as they were written."""
+    numbers_back = F.regexp_replace(F.to_json(value), f'"{_MARK}n([^"]*+)"', "$1")
+    return F.replace(numbers_back, F.lit(f"{_MARK}u"), F.lit("\\u"))
+
+
 def is_well_formed(text: Column, value: Column) -> Column:
     """Whether `text`, parsed as `value`, is JSON. Only an object or array may have a tail."""
     return value.isNotNull() & text.rlike(_CONTAINER_OR_LONE_SCALAR)

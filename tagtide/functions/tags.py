@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 # What separates tags in stored text: a comma and the ASCII white space after it.
 SEPARATOR = r",\s*"
+# A stream also takes the white space before the comma. A match starts only where a run of white
+# space does, so that a long run without a comma is passed over once.
+STREAM_SEPARATOR = r"(?:(?<!\s)\s++)?,\s*"
 # What normalisation strips from both ends: U+0000 to U+0020. No-break spaces stay.
 PADDING = "".join(map(chr, range(0x21)))
 _UNPADDED_PIECE = r"[^,\x00-\x20](?:[^,]*[^,\x00-\x20])?"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide.functions import article, jsontext, utc
 from tagtide.operators.ordering import Rows, Running, with_running
 from tagtide.sources.topics import BATCH_INTERVAL
-from tagtide.workspace import pin
+from tagtide.workspace import pin, stage
 
 # The most records that one fetch run takes.
 RECORD_LIMIT = 5000
@@ -22,8 +22,33 @@ RECORD_KEY = ["run_id", "page", "pos"]
 
 def page_records(pages: DataFrame) -> DataFrame:
     """Every element of every readable page, whether or not a run would reach it."""
-    records = _unpack(pages.where(F.col("status") == HTTP_OK).dropDuplicates(PAGE_KEY))
-    return records.select(*RECORD_KEY, "is_object", "id", "doc")
+    records = unpack(pages.where(F.col("status") == HTTP_OK).dropDuplicates(PAGE_KEY))
+    return records.dropna(subset="pos").select(*RECORD_KEY, "is_object", "id", "doc")
+
+
+def unpack(pages: DataFrame) -> DataFrame:
+    """Parse each landed page once: a row per record, or one with a null `pos` if it has none.
+
+    `landing` tells the copies of a page apart, and holds once the result is pinned.
+    """
+    elements = jsontext.elements(jsontext.parse_verbatim(F.col("body")))
+    readable = jsontext.once(F.when(F.col("status") == HTTP_OK, elements)).alias("elements")
+    landed = pages.withColumn("landing", F.monotonically_increasing_id()).select("*", readable)
+    sized = landed.withColumn("n_records", F.array_size("elements"))
+    element = F.col("element")
+    return sized.select("*", F.posexplode_outer("elements").alias("pos", "element")).select(
+        *(*PAGE_KEY, "fetched_at", "landing", "n_records"),
+        F.col("pos").cast("bigint"),
+        jsontext.is_object(element).alias("is_object"),
+        article.article_id(element).alias("id"),
+        jsontext.verbatim_text(element).alias("doc"),
+    )
+
+
+def unpacked_sizes(records: DataFrame) -> DataFrame:
+    """The `page_sizes` of pinned rows from `unpack`, with the `landing` that stands for a page."""
+    firsts = records.where(F.zeroifnull("pos") == 0)
+    return firsts.groupBy(*PAGE_KEY, "n_records").agg(F.min("landing").alias("landing"))
 
 
 def page_sizes(pages: DataFrame) -> DataFrame:
@@ -49,8 +74,7 @@ def page_quotas(sizes: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
     is_reached = F.col("stops") == 0
     room = F.greatest(limit - F.zeroifnull("earlier"), F.lit(0))
     return progress.select(
-        *PAGE_KEY,
-        "n_records",
+        *sizes.columns,
         is_reached.alias("is_reached"),
         F.when(is_reached, F.least("n_records", room)).otherwise(0).alias("n_taken"),
     )
@@ -62,16 +86,17 @@ def reached_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(PAGE_KEY).join(reached, PAGE_KEY, "left_semi")
 
 
-def take(pages: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The records within each page's quota. Those with a null `id` cannot be stored or sent."""
-    wanted = pages.dropDuplicates(PAGE_KEY).join(quotas.where(F.col("n_taken") > 0), PAGE_KEY)
-    records = _unpack(wanted).where(F.col("pos") < F.col("n_taken"))
-    return records.select(*RECORD_KEY, "fetched_at", "is_object", "id", "doc")
+def take(records: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The unpacked records within each page's quota. Those with a null `id` cannot be stored."""
+    wanted = stage(quotas.where(F.col("n_taken") > 0).select("landing", "n_taken"))
+    taken = records.join(wanted, "landing").where(F.col("pos") < F.col("n_taken"))
+    return taken.drop("landing", "n_records", "n_taken")
 
 
 def taken_records(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
     """The records that the runs take, given all of their pages."""
-    return take(pages, page_quotas(page_sizes(pages), limit))
+    records = pin(unpack(pages))
+    return take(records, page_quotas(unpacked_sizes(records), limit))
 
 
 def as_updates(records: DataFrame) -> DataFrame:
@@ -93,7 +118,8 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def run_report(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
     """Where and why each run stopped, and what became of the records that it took."""
-    quotas = page_quotas(page_sizes(pages), limit)
+    records = pin(unpack(pages).drop("doc"))
+    quotas = page_quotas(unpacked_sizes(records), limit)
     stop_page = F.when(F.zeroifnull("n_records") == 0, F.col("page"))
     stop_kind = F.when(F.col("n_records") == 0, "empty").otherwise("failed")
     runs = quotas.groupBy("run_id").agg(
@@ -103,7 +129,7 @@ def run_report(pages: DataFrame, limit: int = RECORD_LIMIT) -> DataFrame:
         F.sum("n_taken").alias("n_taken"),
     )
     published = (
-        take(pages, quotas)
+        take(records, quotas)
         .groupBy("run_id")
         .agg(F.count("id").alias("n_published"), F.count_distinct("id").alias("n_ids"))
     )
@@ -147,16 +173,3 @@ def run_overlap(pages: DataFrame, articles: DataFrame, limit: int = RECORD_LIMIT
     return counted.select(
         "run_id", "n_ids", "n_stored", refetched.alias("n_refetched"), "n_new", "n_in_previous"
     )
-
-
-def _unpack(pages: DataFrame) -> DataFrame:
-    elements = jsontext.elements(jsontext.parse(F.col("body")))
-    element = F.col("element")
-    return pages.select("*", F.posexplode(elements).alias("pos", "element")).withColumns(
-        {
-            "pos": F.col("pos").cast("bigint"),
-            "is_object": jsontext.is_object(element),
-            "id": article.article_id(element),
-            "doc": F.to_json(element),
-        }
-    )

@@ -4,20 +4,20 @@ Counts overwrite each other and never add up, so a tag that has left the trendin
 count it had when it was last on it.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions import utc
-from tagtide.operators.ordering import Rows, Running, most_first, top_k, with_rank, with_running
-from tagtide.operators.snapshots import ENTRIES_PER_ROW
+from tagtide.operators.ordering import Rows, Running, top_k, with_running
 from tagtide.workspace import pin
 
 # How many tags the live view highlights.
 LEADERBOARD_SIZE = 10
+# The chart's lists are stored in stretches of this many tags; a change rewrites only its own.
+ENTRIES_PER_ROW = 10_000
 
-# Counts come from outside and may be huge; sums that leave 64 bits become null, not an error.
+# Counts come from outside and may be huge, so they are added up as decimals.
 _WIDE = "decimal(28, 0)"
 
 
@@ -30,28 +30,18 @@ def last_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def last_publications(published: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Each tag's count in the last batch that published it, and where it was first published.
-
-    `published` has `batch_id, rank, tag, count` rows, and `earlier` is a result to build on.
-    """
-    entries = published.withColumnsRenamed({"batch_id": "first_batch_id", "rank": "first_rank"})
-    entries = entries.withColumn("last_batch_id", F.col("first_batch_id"))
-    if earlier is not None:
-        entries = entries.unionByName(earlier, allowMissingColumns=True)
-    return entries.groupBy("tag").agg(
-        F.max_by("count", "last_batch_id").alias("count"),
-        F.min("first_batch_id").alias("first_batch_id"),
-        F.min_by("first_rank", "first_batch_id").alias("first_rank"),
-        F.max("last_batch_id").alias("last_batch_id"),
-    )
+def merge_entries(entries: DataFrame, first_seen: Sequence[str], last_seen: str) -> DataFrame:
+    """One row per tag with its last `count`, and the `position` and origin of its first entry."""
+    first = F.min_by(F.struct(*first_seen, "position"), F.struct(*first_seen)).alias("first")
+    last = F.max_by("count", last_seen).alias("count"), F.max(last_seen).alias(last_seen)
+    return entries.groupBy("tag").agg(first, *last).select("tag", "count", "first.*", last_seen)
 
 
 def totals(state: DataFrame) -> DataFrame:
     """One row with the number of tags and the sum of their counts; zeros for an empty state."""
     return state.agg(
         F.count("*").alias("total_tags"),
-        F.zeroifnull(F.sum(_wide("count"))).try_cast("bigint").alias("total_occurrences"),
+        _narrow(F.zeroifnull(F.sum(_wide("count")))).alias("total_occurrences"),
     )
 
 
@@ -60,54 +50,59 @@ def leaders(state: DataFrame, *first_seen: str, k: int = LEADERBOARD_SIZE) -> Da
     return top_k(state, k, [F.desc("count"), *first_seen])
 
 
-def board(state: DataFrame, *first_seen: str, k: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Add each tag's `position` by the columns `first_seen`, its `top_rank` and the totals."""
-    placed = with_rank(state, first_seen, name="position", total="total_tags")
-    top = leaders(placed, "position", k=k).select("position", F.col("rank").alias("top_rank"))
-    return placed.join(F.broadcast(top), "position", "left").select(
-        *state.columns,
-        "position",
-        "top_rank",
-        "total_tags",
-        totals(placed).select("total_occurrences").scalar().alias("total_occurrences"),
+def payload(entries: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFrame:
+    """Shape `tag, count, position` rows for a chart: lists in order, top tags, totals and time.
+
+    There is one row for each stretch of `entries_per_row` positions, and it describes that stretch
+    alone. For a board of no more tags than that, the one row is the whole payload.
+    """
+    position, count = F.col("position"), F.col("count")
+    in_order = F.sort_array(F.collect_list(F.struct(position, "tag", count)))
+    by_count = F.sort_array(F.collect_list(F.struct(F.bitwise_not(count), position, "tag", count)))
+    top = F.slice(by_count, 1, LEADERBOARD_SIZE)
+    first_position = (position - (position - 1) % entries_per_row).alias("first_position")
+    return entries.groupBy(first_position).agg(
+        in_order["tag"].alias("labels"),
+        in_order["count"].alias("values"),
+        F.transform(top, _tag_and_count).alias("top_tags"),
+        F.count("*").alias("total_tags"),
+        F.sum(_wide("count")).alias("total_occurrences"),
+        F.current_timestamp().cast("double").alias("timestamp"),
     )
 
 
-def payload(ranked: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> DataFrame:
-    """Shape a `board` for a chart: parallel lists in first-seen order, top tags, totals and time.
+def headline(stretches: DataFrame) -> DataFrame:
+    """One row with the top tags, totals and time of a whole board, from its `payload` rows."""
+    offered = stretches.select("first_position", F.posexplode("top_tags")).select("*", "col.*")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "tag", "count")))
+    top = leaders(offered, "first_position", "pos").agg(F.transform(in_order, _tag_and_count))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("total_tags", "total_occurrences")]
+    summed = stretches.agg(*sums, F.max("timestamp").alias("timestamp"))
+    return summed.select(top.scalar().alias("top_tags"), "*")
 
-    This is one row, even for an empty board, unless the lists outgrow `entries_per_row`. They
-    then go on in further rows, and `first_position` tells where each row's lists start.
-    """
-    position = F.col("position")
-    parts = ranked.select(
-        (position - (position - 1) % entries_per_row).alias("first_position"),
-        F.struct("position", "tag", "count").alias("entry"),
+
+def whole_payload(stretches: DataFrame) -> DataFrame:
+    """The lists of every `payload` row beside the `headline`; an empty board gives empty lists."""
+    lists = stretches.select("first_position", "labels", "values")
+    blank = stretches.groupBy().count().where("count = 0").select(F.lit(1), F.array(), F.array())
+    return _with_headline(lists.union(blank), stretches)
+
+
+def board(entries: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Add each entry's `top_rank`, null unless it leads, and the totals of its `payload` rows."""
+    return _with_headline(entries, stretches).select(
+        *entries.columns,
+        F.nullifzero(F.array_position("top_tags.tag", F.col("tag"))).alias("top_rank"),
         "total_tags",
-        "total_occurrences",
-    )
-    first_part = ranked.sparkSession.range(1, 2).toDF("first_position")
-    top_entries = F.sort_array(F.collect_list(F.struct("top_rank", "tag", "count")))
-    top_tags = ranked.dropna(subset="top_rank").agg(
-        F.transform(top_entries, lambda entry: entry.dropFields("top_rank"))
+        _narrow(F.col("total_occurrences")).alias("total_occurrences"),
     )
-    return (
-        parts.unionByName(first_part, allowMissingColumns=True)
-        .groupBy("first_position")
-        .agg(
-            F.sort_array(F.collect_list("entry")).alias("entries"),
-            F.zeroifnull(F.max("total_tags")).alias("total_tags"),
-            F.when(F.count("entry") > 0, F.max("total_occurrences")).otherwise(0).alias("total"),
-        )
-        .select(
-            "first_position",
-            F.col("entries.tag").alias("labels"),
-            F.col("entries.count").alias("values"),
-            top_tags.scalar().alias("top_tags"),
-            "total_tags",
-            F.col("total").alias("total_occurrences"),
-            F.current_timestamp().cast("double").alias("timestamp"),
-        )
+
+
+def payload_entries(stretches: DataFrame) -> DataFrame:
+    """The lists of `payload` rows as one `position, tag, count` row per entry."""
+    listed = stretches.select("first_position", F.posexplode(F.arrays_zip("labels", "values")))
+    return listed.selectExpr(
+        "first_position + pos AS position", "col.labels AS tag", "col.values AS count"
     )
 
 
@@ -125,23 +120,32 @@ def totals_history(counts: DataFrame) -> DataFrame:
         total_tags=Running(F.sum, F.col("previous_count").isNull().cast("int")),
         total_occurrences=Running(F.sum, _wide("count") - F.zeroifnull(_wide("previous_count"))),
     )
-    return history.withColumn("total_occurrences", F.col("total_occurrences").try_cast("bigint"))
+    return history.withColumn("total_occurrences", _narrow(F.col("total_occurrences")))
 
 
 def last_sightings(counts: DataFrame) -> DataFrame:
-    """Each tag's count and time at its highest offset, and its greatest time. Works on streams."""
+    """Each tag's count and time at its highest offset, and its greatest time as `clock`."""
     return counts.groupBy("tag").agg(
         F.max_by("count", "msg_offset").alias("count"),
         F.max_by("sent_at", "msg_offset").alias("sent_at"),
+        F.max("msg_offset").alias("msg_offset"),
         F.max("sent_at").alias("clock"),
     )
 
 
-def unexpired(sightings: DataFrame, lifetime: timedelta) -> DataFrame:
-    """Rank the tags whose last sighting is at most `lifetime` behind the latest of all."""
-    cutoff = utc.shift(sightings.agg(F.max("clock")).scalar(), -lifetime)
-    alive = sightings.where(F.col("sent_at") >= cutoff)
-    return with_rank(alive, most_first()).select("rank", "tag", "count", "sent_at")
+def _with_headline(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+    summary = headline(stretches).select(F.struct("*")).scalar()
+    return rows.withColumn("headline", summary).select(*rows.columns, "headline.*")
+
+
+def _tag_and_count(entry: Column) -> Column:
+    return F.struct(entry["tag"].alias("tag"), entry["count"].alias("count"))
+
+
+def _narrow(total: Column) -> Column:
+    """A total as a 64-bit integer. One that does not fit fails the report, and says so."""
+    complaint = F.concat(F.lit("the sum of the counts does not fit into 64 bits: "), total)
+    return F.coalesce(total.try_cast("bigint"), F.raise_error(complaint))
 
 
 def _wide(name: str) -> Column:

@@ -1,6 +1,6 @@
 """All-time tag popularity over the article store, counting tags as written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions import tags
@@ -10,9 +10,24 @@ from tagtide.operators.ordering import Rows, Running, most_first, top_k, with_ra
 REPORT_SIZE = 100
 
 
+def written_tags(articles: DataFrame) -> Column:
+    """An article's non-empty tags: `tags` split at commas, or unsplit if it is an array already."""
+    if _has_tag_arrays(articles):
+        return F.filter(tags.or_empty(F.col("tags")), lambda tag: tag != "")
+    return tags.as_written(F.col("tags"))
+
+
+def tags_as(articles: DataFrame, array: bool) -> Column:
+    """The column `tags` as an array or else as text, whichever it is now; null stays null."""
+    if array == _has_tag_arrays(articles):
+        return F.col("tags")
+    written = F.when(F.col("tags").isNotNull(), written_tags(articles))
+    return written if array else F.array_join(written, ", ")
+
+
 def tag_occurrences(articles: DataFrame) -> DataFrame:
     """One row per tag as written, with its place among the article's tags."""
-    uses = articles.select("id", F.posexplode(tags.as_written(F.col("tags"))).alias("pos", "tag"))
+    uses = articles.select("id", F.posexplode(written_tags(articles)).alias("pos", "tag"))
     return uses.withColumn("pos", F.col("pos").cast("bigint"))
 
 
@@ -60,3 +75,7 @@ def count_changes(edits: DataFrame) -> DataFrame:
             F.sum(F.greatest(-F.col("net"), F.lit(0))).alias("removed"),
         )
     )
+
+
+def _has_tag_arrays(articles: DataFrame) -> bool:
+    return dict(articles.dtypes)["tags"].startswith("array")

@@ -71,6 +71,14 @@ def newest_per_type(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(chosen.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
+def newer_than(snapshots: DataFrame, others: DataFrame) -> DataFrame:
+    """Those `snapshots` that are newer than all `others` of their type."""
+    age = F.struct("analysis_date", "snapshot_id")
+    bars = others.groupBy("analysis_type").agg(F.max(age).alias("bar"))
+    compared = snapshots.join(bars, "analysis_type", "left")
+    return compared.where(F.col("bar").isNull() | (age > F.col("bar"))).drop("bar")
+
+
 def newest(snapshots: DataFrame, analysis_type: str = POPULARITY) -> DataFrame:
     """The newest snapshot of one type, if any. Only that snapshot's ranking is unpacked."""
     of_type = snapshots.where(F.col("analysis_type") == analysis_type)

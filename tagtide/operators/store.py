@@ -16,40 +16,61 @@ def parse(rows: DataFrame) -> DataFrame:
     return rows.withColumn(DOC, jsontext.once(jsontext.parse(F.col("doc"))))
 
 
-def merge_updates(stored: DataFrame, updates: DataFrame, source: str) -> DataFrame:
-    """Apply `id, doc, position` updates to the `stored` articles that they touch.
+def latest_fields(updates: DataFrame, *carried: str) -> DataFrame:
+    """Reduce updates to the last `value` of each field `name` of each article.
+
+    Updates have an `id`, a `position` and, as `DOC`, their result of `parse_verbatim`. The result
+    also has that `position`, and `n_updates` with the field. The aggregate combines before the
+    shuffle, so an article with a million updates is not a hot spot.
+    """
+    fields = _fields(updates).groupBy("id", "name", *carried)
+    return fields.agg(
+        F.max_by("value", "position").alias("value"),
+        F.max("position").alias("position"),
+        F.count("*").alias("n_updates"),
+    )
+
+
+def parse_verbatim(rows: DataFrame, text: str = "doc") -> DataFrame:
+    """Add the column `DOC` for rows whose documents will be written again."""
+    return rows.withColumn(DOC, jsontext.once(jsontext.parse_verbatim(F.col(text))))
+
+
+def merge_updates(stored: DataFrame, latest: DataFrame, source: str) -> DataFrame:
+    """Apply the result of `latest_fields` to the `stored` articles that it touches.
 
     The merge is shallow: a field that an update has overwrites, even with null, an absent field
-    stays, and a nested value is replaced whole. Each field is decided on its own by an aggregate
-    that combines before the shuffle, so an article with a million updates is not a hot spot.
+    stays, and a nested value is replaced whole.
 
-    Every field remembers the `source` and `position` that wrote it. Within one source an update
-    only beats a lower position, so updates may come again, late or in any grouping.
+    Every field remembers the last position that each source applied to it, and only a higher one
+    overwrites. So updates may come again, late or in any grouping, and a replayed source does not
+    undo what another one wrote since.
     """
-    stamp = F.struct(F.lit(source).alias("source"), F.col("position"))
-    old = _fields(stored).withColumn("stamp", F.try_element_at("field_stamps", "name"))
-    new = _fields(updates).withColumn("stamp", stamp)
-    candidates = old.unionByName(new, allowMissingColumns=True)
-
-    from_source = F.when(F.col("stamp.source") == source, F.col("stamp.position"))
-    precedence = F.coalesce(from_source, F.array().cast("array<bigint>"))
+    stamps, own = F.col("stamps"), F.lit(source)
+    old = _fields(parse_verbatim(stored)).select(
+        "id", "name", "value", F.try_element_at("field_stamps", "name").alias("stamps")
+    )
+    candidates = old.unionByName(latest, allowMissingColumns=True).repartition("id")
+    position, applied = F.col("position"), F.try_element_at(stamps, own)
+    precedence = F.struct(F.coalesce(position, applied), position.isNull())
     winners = candidates.groupBy("id", "name").agg(
-        F.max_by(F.struct("value", "stamp"), precedence).alias("winner")
+        F.max_by(F.struct("value", position), precedence).alias("winner"),
+        F.first(stamps, ignorenulls=True).alias("stamps"),
     )
 
-    def by_name(part: str) -> Column:
-        entry = F.when(F.col("name").isNotNull(), F.struct("name", f"winner.{part}"))
-        return F.map_from_entries(F.collect_list(entry))
+    def by_name(value: Column) -> Column:
+        is_entry = F.col("name").isNotNull() & value.isNotNull()
+        return F.map_from_entries(F.collect_list(F.when(is_entry, F.struct("name", value))))
 
+    stamp = F.create_map(own, "winner.position")
+    stamped = F.coalesce(F.map_concat(F.map_filter(stamps, lambda by, _: by != own), stamp), stamp)
     merged = winners.groupBy("id").agg(
-        by_name("value").alias("fields"), by_name("stamp").alias("field_stamps")
-    )
-    doc = F.col(DOC)
-    return (
-        merged.withColumn(DOC, jsontext.once(F.to_variant_object("fields")))
-        .withColumns({**article.store_columns(doc), "doc": F.to_json(doc)})
-        .drop("fields", DOC)
+        by_name(F.col("winner.value")).alias("fields"),
+        by_name(F.nvl2("winner.position", stamped, stamps)).alias("field_stamps"),
     )
+    doc = jsontext.verbatim_text(F.to_variant_object("fields")).alias("doc")
+    parsed = parse(merged.select("id", doc, "field_stamps"))
+    return parsed.withColumns(article.store_columns(F.col(DOC))).drop(DOC)
 
 
 def with_summary(articles: DataFrame) -> DataFrame:
@@ -134,5 +155,5 @@ def tag_history(articles: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _fields(rows: DataFrame) -> DataFrame:
     """One row per top-level field; a document without any keeps one row with a null name."""
-    members = jsontext.members(jsontext.parse(F.col("doc")))
+    members = jsontext.members(F.col(DOC))
     return rows.select("*", F.explode_outer(members).alias("name", "value"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import messages, popularity
 from tagtide.sources import readers
-from tagtide.sources.tables import KeyedTable
+from tagtide.sources.tables import KeyedTable, by_hash, by_id
 from tagtide.workspace import pin
 
+_COUNTS = "tag string, count bigint"
 _EDITS = "id bigint, msg_offset bigint, old_tags string, new_tags string, refresh string"
 
 
@@ -25,8 +26,8 @@ class IncrementalTagCounts:
         """`store` holds the articles as they were before the log, and must stay that way."""
         self.spark = spark
         self.articles = readers.read_articles(spark, store)
-        self.counts = KeyedTable(spark, f"{output}/counts", "tag string, count bigint", ["tag"])
-        self.edits = KeyedTable(spark, f"{output}/edits", _EDITS, ["id"])
+        self.counts = KeyedTable(spark, f"{output}/counts", _COUNTS, ["tag"], by_hash("tag"))
+        self.edits = KeyedTable(spark, f"{output}/edits", _EDITS, ["id"], by_id())
 
     def initialize(self) -> None:
         """Count the store, unless that has been done."""

@@ -46,10 +46,13 @@ class FeedIngest:
 
     def ingest(self, pages: DataFrame, limit: int = feed.RECORD_LIMIT) -> None:
         """Ingest pages. Runs may come in any order and in parts, but each one's parts in order."""
-        sizes = pin(feed.page_sizes(pages))
+        landed = pin(feed.unpack(pages))
+        sizes = pin(feed.unpacked_sizes(landed))
         known = self._pages.lookup(sizes.select("run_id").distinct())
         unknown = sizes.join(known, feed.PAGE_KEY, "left_anti")
-        records = pin(feed.take(pages, feed.page_quotas(unknown.unionByName(known), limit)))
+        earlier = known.join(sizes, feed.PAGE_KEY, "left_anti")
+        quotas = feed.page_quotas(sizes.unionByName(earlier, allowMissingColumns=True), limit)
+        records = feed.take(landed, quotas)
         together(
             self.spark,
             lambda: self._accept(records),
@@ -60,7 +63,7 @@ class FeedIngest:
     def _accept(self, records: DataFrame) -> None:
         # The topic is written last. After a stop in between, the records still count as missing
         # and are merged again, which changes nothing.
-        fresh = self.topic.lacks(records.dropna(subset="id"), feed.RECORD_KEY)
+        fresh = pin(self.topic.lacks(records.dropna(subset="id"), feed.RECORD_KEY))
         if self.store is not None:
             apply_updates(self.store, feed.as_updates(fresh), "feed")
         self.topic.publish(feed.as_messages(fresh), feed.RECORD_KEY)

@@ -13,9 +13,10 @@ from tagtide.operators.store import has_tags_field
 from tagtide.plans.ingest import FeedIngest
 from tagtide.sources import readers, schemas
 from tagtide.sources.filesystem import Location
-from tagtide.sources.tables import KeyedTable, empty_frame
+from tagtide.sources.tables import KeyedTable, Partitioning, empty_frame
 
 MONTHLY_RANKINGS = "month_start date, rank bigint, tag string, count bigint, total_tags bigint"
+_BY_MONTH = Partitioning("month_start", "unix_date(month_start)")
 
 logger = logging.getLogger(__name__)
 
@@ -30,12 +31,18 @@ class PopularityReport:
 
 
 def analyse_popularity(
-    spark: SparkSession, store: str, snapshot_table: str, as_of: datetime, seed: str | None = None
+    spark: SparkSession,
+    store: str | readers.ExternalStore,
+    snapshot_table: str,
+    as_of: datetime,
+    seed: str | None = None,
+    entries_per_row: int = snapshots.ENTRIES_PER_ROW,
 ) -> PopularityReport:
     """Make the store's full ranking the only popularity snapshot; other types stay.
 
     If the store is empty or no document has a `tags` field, the old snapshots are left alone.
-    `seed` holds the snapshots that a new snapshot table starts with.
+    `seed` holds the snapshots that a new snapshot table starts with. A stored row holds at most
+    `entries_per_row` entries, which changes nothing that is read back through this library.
     """
     articles = readers.read_articles(spark, store)
     n_articles = articles.count()
@@ -47,7 +54,7 @@ def analyse_popularity(
     table = readers.snapshot_table(spark, snapshot_table, seed)
     snapshot_id = table.read().agg(F.zeroifnull(F.max("snapshot_id"))).first()[0] + 1
     ranking = popularity.ranking(popularity.tag_counts(articles))
-    table.upsert(snapshots.nest(ranking, as_of, snapshot_id=snapshot_id))
+    table.upsert(snapshots.nest(ranking, as_of, snapshots.POPULARITY, snapshot_id, entries_per_row))
 
     leading = ranking.where(F.col("rank") <= popularity.REPORT_SIZE).select("rank", "tag", "count")
     logger.info("stored snapshot %d over %d articles", snapshot_id, n_articles)
@@ -74,6 +81,7 @@ def refresh_dashboard(
     as_of: datetime,
     seed: str | None = None,
     limit: int = feed.RECORD_LIMIT,
+    entries_per_row: int = snapshots.ENTRIES_PER_ROW,
 ) -> DataFrame:
     """Ingest, analyse and read the dashboard, keeping all tables in folders under `output`.
 
@@ -82,16 +90,19 @@ def refresh_dashboard(
     store, snapshot_table = f"{output}/store", f"{output}/snapshots"
     ingest = FeedIngest(spark, store, f"{output}/article_topic", f"{output}/rejected_records", seed)
     ingest.run(pages, limit)
-    report = analyse_popularity(spark, store, snapshot_table, as_of)
+    report = analyse_popularity(spark, store, snapshot_table, as_of, None, entries_per_row)
     n_articles = F.lit(report.n_articles).cast("bigint")
     return read_dashboard(spark, snapshot_table).withColumn("n_articles", n_articles)
 
 
 def keep_newest_snapshots(spark: SparkSession, source: str, snapshot_table: str) -> DataFrame:
-    """Store the newest snapshot of each type found in `source`, and summarise what was stored."""
+    """Store the newest snapshot of each type found in `source`, and summarise those types.
+
+    A stored snapshot gives way only to a newer one.
+    """
     candidates = readers.read_snapshots(spark, source)
     table = readers.snapshot_table(spark, snapshot_table)
-    table.upsert(snapshots.newest_per_type(candidates))
+    table.upsert(snapshots.newer_than(snapshots.newest_per_type(candidates), table.read()))
     replaced = (F.count("*") - 1).alias("n_replaced")
     per_type = snapshots.headers(candidates).groupBy("analysis_type").agg(replaced)
     return snapshots.summary(table.read()).join(per_type, "analysis_type")
@@ -105,7 +116,7 @@ def backfill_history(
     Given `months`, as their first days, only those are replaced.
     """
     rankings = timeline.cumulative_rankings(readers.read_articles(spark, store))
-    table = KeyedTable(spark, history, MONTHLY_RANKINGS, ["month_start"])
+    table = KeyedTable(spark, history, MONTHLY_RANKINGS, ["month_start"], _BY_MONTH)
     if months:
         wanted = spark.range(1).select(F.explode(F.lit(list(months))).alias("month_start"))
         table.upsert(rankings.where(F.col("month_start").isin(*months)), clear=wanted)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import article, jsontext, tags
 from tagtide.operators import catalog, details, hygiene, messages
-from tagtide.operators.store import merge_updates, tag_history
+from tagtide.operators.store import DOC, latest_fields, merge_updates, parse_verbatim, tag_history
 from tagtide.sources import readers, schemas
 from tagtide.sources.tables import AppendTable, KeyedTable, Table
 from tagtide.workspace import pin, stage, together
@@ -21,8 +21,7 @@ REJECTED_MESSAGES = f"{schemas.ARTICLE_MESSAGES}, reject_reason string"
 
 def apply_updates(articles: KeyedTable, updates: DataFrame, source: str) -> None:
     """Merge `id, doc, position` updates into the store; only touched articles are parsed."""
-    touched = articles.lookup(stage(updates.select("id").distinct()))
-    articles.upsert(merge_updates(touched, updates, source))
+    _apply_fields(articles, pin(latest_fields(parse_verbatim(updates))), source)
 
 
 def merge_message_log(
@@ -33,31 +32,38 @@ def merge_message_log(
     Messages that are not objects with an integer id are kept in `quarantine`.
     """
     raw = readers.read_messages(spark, log)
-    article_id = article.article_id(F.col(messages.DOC)).alias("id")
-    identified = pin(messages.parse(raw).select(*raw.columns, article_id))
-    updates = identified.dropna(subset="id").select(
-        "id", F.col("msg_value").alias("doc"), F.array("msg_offset").alias("position")
+    updates = parse_verbatim(raw, "msg_value").withColumn("id", article.article_id(F.col(DOC)))
+    is_update = F.col("id").isNotNull()
+    # One pass reduces the log to its last values, and lets the rejected messages through whole.
+    marked = updates.select(
+        "id",
+        F.when(is_update, F.col(DOC)).alias(DOC),
+        F.array("msg_offset").alias("position"),
+        F.when(~is_update, F.struct(*raw.columns)).alias("rejected"),
     )
-    rejected = identified.where(F.col("id").isNull())
+    reduced = pin(latest_fields(marked, "rejected"))
+    latest, rejected = reduced.where(is_update), reduced.where(~is_update).select("rejected.*")
     set_aside = AppendTable(spark, quarantine, schemas.ARTICLE_MESSAGES)
     together(
         spark,
-        lambda: apply_updates(readers.article_store(spark, store, seed), updates, "log"),
+        lambda: _apply_fields(readers.article_store(spark, store, seed), latest, "log"),
         lambda: set_aside.append_new(rejected, ["msg_offset"]),
     )
-    return updates.groupBy("id").agg(F.count("*").alias("n_updates"))
+    return latest.where(F.col("name") == "id").select("id", "n_updates")
 
 
 def import_documents(spark: SparkSession, export: str, store: str, quarantine: str) -> None:
     """Merge a document database's export, one JSON article per line, into the store.
 
-    Where files disagree the newest wins. Lines without an integer id are kept in `quarantine`.
+    Where files disagree the newest wins, and within a file the later line. Lines without an
+    integer id are kept in `quarantine`.
     """
-    written_at = F.unix_micros("_metadata.file_modification_time")
+    file = F.unix_micros("_metadata.file_modification_time"), F.xxhash64("_metadata.file_path")
+    line = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     lines = spark.read.text(export).select(
         F.col("value").alias("doc"),
         article.article_id(jsontext.parse(F.col("value"))).alias("id"),
-        F.array(written_at, F.xxhash64("value")).alias("position"),
+        F.array(*file, *line).alias("position"),
     )
     lines = pin(lines.where(F.col("doc") != ""))
     apply_updates(readers.article_store(spark, store), lines.dropna(subset="id"), "export")
@@ -141,3 +147,8 @@ def fold_typos(spark: SparkSession, store: str, mapping: str) -> DataFrame:
     table = Table(spark, mapping, CANONICAL_TAGS)
     table.replace(hygiene.canonical_map(articles))
     return hygiene.canonical_counts(articles, table.read())
+
+
+def _apply_fields(articles: KeyedTable, latest: DataFrame, source: str) -> None:
+    touched = articles.lookup(stage(latest.select("id").distinct()))
+    articles.upsert(merge_updates(touched, latest, source))

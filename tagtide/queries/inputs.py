@@ -54,7 +54,7 @@ class Inputs:
 
     def drained(self, job_type: Callable[..., _Job], *tables: str) -> _Job:
         """Run a stream job from the given tables into a fresh folder, and return the job."""
-        output = new_folder(self.spark, job_type.__name__)
+        output = new_folder(self.spark, "stream")
         job = job_type(self.spark, *map(self.path, tables), f"{output}/tables")
         drain(job, output)
         return job

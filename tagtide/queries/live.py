@@ -1,5 +1,7 @@
 """Reports on the live leaderboard and on the stream paths that lead to it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tagtide.streaming.live import ExpiringLeaderboardJob, LeaderboardJob
 
 def live_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live view over the count topic, and list its final leaderboard."""
-    return _live_view(spark, data_dir).board.read()
+    return _live_view(spark, data_dir).board()
 
 
 _TOTALS = "count(*) OVER () AS total_tags, (sum(count) OVER ())::BIGINT AS total_occurrences"
@@ -28,17 +30,22 @@ FROM state WINDOW best AS (ORDER BY count DESC, first_offset)"""
 
 def live_tag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state behind the live view: each tag's last count, with its first and last offset."""
-    board = _live_view(spark, data_dir).board.read()
-    return board.select("tag", "count", "first_offset", "last_offset")
+    return _live_view(spark, data_dir).entries.read().drop("position")
 
 
 LIVE_TAG_STATE_SQL = f"WITH {sql.LIVE_STATE} SELECT * FROM state"
 
 
-def live_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the live view last stored for its chart, with the lists as JSON and no clock value."""
-    payload = _live_view(spark, data_dir).payload.read().drop("timestamp")
-    return payload.withColumns({name: F.to_json(name) for name in ("labels", "values", "top_tags")})
+def live_payload(
+    spark: SparkSession, data_dir: str, entries_per_row: int = leaderboard.ENTRIES_PER_ROW
+) -> DataFrame:
+    """What the live view last stored for its chart, as one row per label."""
+    stored = _live_view(spark, data_dir, entries_per_row).payload.read()
+    return leaderboard.board(leaderboard.payload_entries(stored), stored)
+
+
+LIVE_PAYLOAD_SQL = f"""SELECT position, tag, count, top_rank, total_tags, total_occurrences
+FROM ({LIVE_LEADERBOARD_STREAM_SQL})"""
 
 
 def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,7 @@ WINDOW so_far AS (ORDER BY msg_offset)"""
 def expiring_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live leaderboard that drops the tags which were not published for a day."""
     job = Inputs(spark, data_dir).drained(ExpiringLeaderboardJob, "tag_count_messages")
-    return job.board.read()
+    return job.board()
 
 
 EXPIRING_LEADERBOARD_STREAM_SQL = f"""WITH {sql.LIVE_STATE}
@@ -91,7 +98,7 @@ WHERE msg_offset IN (SELECT last_offset FROM state)
 def messages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the trending job and the live view through the count topic, and list the result."""
     chain = Inputs(spark, data_dir).drained(MessagesToLeaderboard, "article_messages")
-    return chain.leaderboard.board.read().drop("first_rank")
+    return chain.leaderboard.board().drop("first_rank")
 
 
 MESSAGES_TO_LEADERBOARD_SQL = f"""WITH {sql.MESSAGE_TAGS},
@@ -108,7 +115,7 @@ FROM state WINDOW best AS (ORDER BY count DESC, position)"""
 def feed_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-time path from end to end: feed pages in, the live top ten out."""
     chain = Inputs(spark, data_dir).drained(FeedToLeaderboard, "feed_pages")
-    leading = chain.leaderboard.board.read().dropna(subset="top_rank")
+    leading = chain.leaderboard.board().dropna(subset="top_rank")
     return leading.select(
         F.col("top_rank").alias("rank"),
         "tag",
@@ -123,5 +130,8 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.valid_counts(Inputs(spark, data_dir).count_messages())
 
 
-def _live_view(spark: SparkSession, data_dir: str) -> LeaderboardJob:
-    return Inputs(spark, data_dir).drained(LeaderboardJob, "tag_count_messages")
+def _live_view(
+    spark: SparkSession, data_dir: str, entries_per_row: int = leaderboard.ENTRIES_PER_ROW
+) -> LeaderboardJob:
+    job_type = partial(LeaderboardJob, entries_per_row=entries_per_row)
+    return Inputs(spark, data_dir).drained(job_type, "tag_count_messages")

@@ -81,12 +81,15 @@ FROM popularity GROUP BY count"""
 
 
 def tag_popularity_snapshot(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    entries_per_row: int = snapshots.ENTRIES_PER_ROW,
 ) -> DataFrame:
-    """The full ranking nested in a snapshot record, with its list shown as JSON."""
-    snapshot = snapshots.nest(popularity.ranking(tag_counts(spark, data_dir)), as_of)
-    listed = F.to_json("tag_counts").alias("tag_counts")
-    return snapshot.select("analysis_type", "analysis_date", "total_tags", "first_rank", listed)
+    """The snapshot record of the full ranking, as one row per entry."""
+    ranking = popularity.ranking(tag_counts(spark, data_dir))
+    snapshot = snapshots.nest(ranking, as_of, entries_per_row=entries_per_row)
+    return snapshots.unnest(snapshot).drop("snapshot_id")
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -97,11 +100,16 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return snapshots.summary(readers.snapshot_table(spark, output, seed).read())
 
 
-def tag_popularity_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def tag_popularity_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    entries_per_row: int = snapshots.ENTRIES_PER_ROW,
+) -> DataFrame:
     """Run the analysis, and list the entries of the snapshot that it stored."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "snapshots")
-    seed = inputs.path("tag_snapshots")
-    report = analyse_popularity(spark, inputs.path("articles"), output, as_of, seed)
+    store, seed = inputs.path("articles"), inputs.path("tag_snapshots")
+    report = analyse_popularity(spark, store, output, as_of, seed, entries_per_row)
     stored = readers.snapshot_table(spark, output, seed).read()
     written = stored.where(F.col("snapshot_id") == F.lit(report.snapshot_id))
     return snapshots.unnest(written).select(
@@ -111,7 +119,7 @@ def tag_popularity_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_
         "analysis_date",
         "total_tags",
         F.lit(report.n_articles).cast("bigint").alias("n_articles"),
-        snapshots.headers(stored).agg(F.count("*")).scalar().alias("n_snapshots"),
+        stored.agg(F.count("*")).scalar().alias("n_snapshots"),
     )
 
 

@@ -122,7 +122,8 @@ raw_tags AS (
            generate_subscripts(parts, 1) - 1 AS place, unnest(parts) AS raw
     FROM (SELECT *, 'tag_list' AS source, {strings(field("tag_list"))} AS parts FROM screened
           UNION ALL
-          SELECT *, 'tags', coalesce(string_split({scalar_text(field("tags"))}, ','),
+          SELECT *, 'tags', coalesce(regexp_split_to_array(nullif({scalar_text(field("tags"))}, ''),
+                                                           '[[:space:]]*,[[:space:]]*'),
                                      {strings(field("tags"))}) FROM screened)
     WHERE reject_reason IS NULL),
 uses AS (SELECT *, {normalized("raw")} AS tag FROM raw_tags WHERE tag <> ''),

@@ -1,13 +1,17 @@
 """Reports on the article store and its updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.operators import details, store
+from tagtide.operators import details, popularity, store
+from tagtide.plans.migration import migrate_store
 from tagtide.plans.store import build_tag_history, enrich_with_details, merge_message_log
 from tagtide.queries import sql
 from tagtide.queries.inputs import Inputs
 from tagtide.sources import readers
-from tagtide.workspace import new_folder
+from tagtide.workspace import new_folder, together
 
 
 def article_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +22,40 @@ def article_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 ARTICLE_STORE_SCAN_SQL = "SELECT id, tags, published_at FROM articles"
 
 
+def article_store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the store to JSON lines and, with tags as arrays, to ORC; list both checked copies."""
+
+    def copy(kind: str, as_array: bool) -> DataFrame:
+        target = readers.ExternalStore(new_folder(spark, kind), kind, tags_as_array=as_array)
+        copied = migrate_store(spark, Inputs(spark, data_dir).path("articles"), target)
+        return copied.select(
+            F.lit(kind).alias("format"),
+            "id",
+            F.array_join("tags", ",").alias("tags") if as_array else "tags",
+            F.size(popularity.written_tags(copied)).cast("bigint").alias("n_tags"),
+            F.array_join("tag_list", "|").alias("tag_list_text"),
+            "published_at",
+            "doc",
+        )
+
+    as_json, as_orc = together(spark, partial(copy, "json", False), partial(copy, "orc", True))
+    return as_json.unionByName(as_orc)
+
+
+ARTICLE_STORE_MIGRATION_SQL = """
+WITH cut AS (
+    SELECT *, [piece FOR piece IN regexp_split_to_array(tags, ',[[:space:]]*') IF piece <> ''] AS kept
+    FROM articles)
+SELECT format, id,
+       CASE WHEN format = 'json' OR tags IS NULL THEN tags
+            ELSE coalesce(array_to_string(kept, ','), '') END AS tags,
+       coalesce(len(kept), 0) AS n_tags,
+       CASE WHEN tag_list IS NOT NULL THEN coalesce(array_to_string(tag_list, '|'), '') END
+           AS tag_list_text,
+       published_at, doc
+FROM (SELECT *, unnest(['json', 'orc']) AS format FROM cut)"""
+
+
 def analysis_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any stored document has a `tags` field, without which an analysis is skipped."""
     return store.input_guard(Inputs(spark, data_dir).documents())

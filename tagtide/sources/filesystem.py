@@ -10,8 +10,7 @@ class Location:
     """A file or folder on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,11 +18,14 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes if this is a single file, else None."""
-        if not self._fs.isFile(self._path):
-            return None
-        return self._fs.getFileStatus(self._path).getLen()
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        return self._fs.isFile(self._path)
+
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below this place, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
@@ -31,6 +33,18 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def read(self) -> bytes:
+        """The whole content of this file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def date(self, milliseconds: int) -> None:
+        """Set the time at which this file was last modified."""
+        self._fs.setTimes(self._path, milliseconds, -1)
+
     def write(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         stream = self._fs.create(self._path, False)

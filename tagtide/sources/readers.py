@@ -3,8 +3,8 @@
 A path may be a Parquet file, a folder of Parquet files or a table written by this library.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,24 @@ from pyspark.sql import functions as F
 from tagtide.functions import article, jsontext
 from tagtide.sources import schemas
 from tagtide.sources.filesystem import Location
-from tagtide.sources.tables import KeyedTable, Table, list_commits
+from tagtide.sources.tables import KeyedTable, Table, by_hash, by_id, list_commits
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
-_LONGEST_STORE_SCAN = timedelta(days=1)
+# By default Spark ignores a file that is dated a week before the newest one, as in a backfill.
+_ANY_FILE_AGE = "3650000d"
+
+
+@dataclass(frozen=True)
+class ExternalStore:
+    """Articles in any `format` that Spark has a source for, with that source's `options`.
+
+    With `tags_as_array`, the column `tags` is an array of tags instead of comma-separated text.
+    """
+
+    path: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    tags_as_array: bool = False
 
 
 def article_store(spark: SparkSession, path: str, seed: str | None = None) -> KeyedTable:
@@ -27,45 +41,46 @@ def article_store(spark: SparkSession, path: str, seed: str | None = None) -> Ke
     if seed:
         derived = article.store_columns(jsontext.parse(F.col("doc")))
         articles = read_documents(spark, seed).withColumns(derived)
-    store = KeyedTable(spark, path, schemas.ARTICLES, ["id"], articles)
-    store.grace = _LONGEST_STORE_SCAN
-    return store
+    return KeyedTable(spark, path, schemas.ARTICLES, ["id"], by_id(), articles)
 
 
 def snapshot_table(spark: SparkSession, path: str, seed: str | None = None) -> KeyedTable:
     """The writable snapshot table at `path`, in which a write replaces a whole analysis type."""
-    snapshots = read_snapshots(spark, seed) if seed else None
-    return KeyedTable(spark, path, schemas.SNAPSHOTS, ["analysis_type"], snapshots)
+    snapshots, key = read_snapshots(spark, seed) if seed else None, "analysis_type"
+    return KeyedTable(spark, path, schemas.SNAPSHOTS, [key], by_hash(key), snapshots)
 
 
-def read_articles(spark: SparkSession, path: str) -> DataFrame:
+def read_articles(spark: SparkSession, store: str | ExternalStore) -> DataFrame:
     """The article store."""
-    return _read(article_store(spark, path))
+    if isinstance(store, str):
+        return _read(Table(spark, store, schemas.ARTICLES))
+    schema = schemas.ARTICLES_WITH_TAG_ARRAYS if store.tags_as_array else schemas.ARTICLES
+    return spark.read.load(store.path, store.format, schema, **store.options)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The article store, for a job that goes on to parse every document."""
-    return _spread(read_articles(spark, path), path, "id")
+    return spread(read_articles(spark, path), path, "id")
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Stored rankings."""
-    return _read(snapshot_table(spark, path))
+    return _read(Table(spark, path, schemas.SNAPSHOTS))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed pages."""
-    return _spread(_read(Table(spark, path, schemas.FEED_PAGES)), path)
+    return spread(_read(Table(spark, path, schemas.FEED_PAGES)), path)
 
 
 def read_details(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses with full articles."""
-    return _spread(_read(Table(spark, path, schemas.ARTICLE_DETAILS)), path)
+    return spread(_read(Table(spark, path, schemas.ARTICLE_DETAILS)), path)
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The article topic as one static log."""
-    return _spread(_read(Table(spark, path, schemas.ARTICLE_MESSAGES)), path, "msg_offset")
+    return spread(_read(Table(spark, path, schemas.ARTICLE_MESSAGES)), path, "msg_offset")
 
 
 def read_count_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -79,37 +94,34 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    files_per_trigger: int | None = None,
-    unique_key: Sequence[str] = (),
+    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at or below `path`, oldest first."""
+    """Stream every Parquet file at or below `path`, oldest first and however old."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if Location(spark, path).file_size() is None:
+    if not Location(spark, path).is_file():
         return reader.parquet(path)
     # The file source takes folders and patterns only, so name a lone file by a pattern.
     folder, slash, name = path.rpartition("/")
-    return _spread(reader.parquet(f"{folder}{slash}{{{name}}}"), path, *unique_key)
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
+
+
+def spread(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
+    """Share out the rows of a file or folder with too few row groups to keep all cores parsing.
+
+    Rows are dealt out in turn unless they have a unique key, whose hash does so without a sort.
+    """
+    source = Location(rows.sparkSession, path)
+    if not source.exists():
+        return rows
+    cores, (n_files, n_bytes) = rows.sparkSession.sparkContext.defaultParallelism, source.extent()
+    splits_well = max(n_files, n_bytes // _ROW_GROUP_BYTES) >= cores
+    return rows if splits_well else rows.repartition(cores, *unique_key)
 
 
 def _read(table: Table) -> DataFrame:
     if list_commits(table.spark, table.path):
         return table.read()
     return table.spark.read.schema(table.schema).parquet(table.path).select(*table.columns)
-
-
-def _spread(rows: DataFrame, path: str, *unique_key: str) -> DataFrame:
-    """Share out a lone file with too few row groups to keep all cores parsing JSON.
-
-    Folders and large files already split well and are never shuffled for this. Rows are dealt out
-    in turn unless they have a unique key, whose hash does the same without a sort.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Location(rows.sparkSession, path).file_size()
-    if size is not None and size < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *unique_key)
-    return rows

@@ -7,11 +7,13 @@ FEED_PAGES = "run_id bigint, page bigint, status int, fetched_at timestamp, body
 ARTICLE_DETAILS = "request_id bigint, id bigint, status int, fetched_at timestamp, doc string"
 
 # The article store: the whole document, with the fields that scans need as columns beside it.
-# field_stamps tells which update wrote each field; it is null until an article is updated.
+# field_stamps has, per field and source, the position of the last update that was applied; it is
+# null until an article is updated.
 ARTICLES = (
     "id bigint, tags string, tag_list array<string>, published_at string, doc string, "
-    "field_stamps map<string, struct<source: string, position: array<bigint>>>"
+    "field_stamps map<string, map<string, array<bigint>>>"
 )
+ARTICLES_WITH_TAG_ARRAYS = ARTICLES.replace("tags string", "tags array<string>")
 
 # The article topic. batch_id numbers the five-second interval in which a message came in.
 ARTICLE_MESSAGES = (

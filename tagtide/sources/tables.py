@@ -1,20 +1,21 @@
-"""Parquet tables that change atomically and absorb a repeated write.
+"""Parquet outputs that change by one rename and absorb a repeated write.
 
-Plain Parquet has no `MERGE`, and overwriting a folder destroys it before the new data is there.
-So every write goes to a hidden folder and is then published by one rename, as the next *commit*
-of the table. A failed job leaves the table as it was, and nothing is ever overwritten.
+Overwriting a Parquet folder destroys it before the new data is there. So every write goes to a
+hidden folder and is then published by one rename, as the next *commit* of its table. A failed job
+leaves the table as it was, and reading a table is a plain scan of some of its folders.
 
 A write may carry a *token*, such as the identity of a micro-batch. A write whose token is that of
 the newest commit is skipped, and `before=token` reads the table as it was without that commit. A
 step that stopped between two tables can therefore simply be run again.
 
 A table has one writer at a time and, like a stream checkpoint, needs atomic folder renames.
+Nothing is ever deleted; `superseded_folders` lists what a retention job may remove.
 """
 
-import re
-import time
+import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -22,26 +23,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtide.operators import joins
 from tagtide.sources.filesystem import Location
-from tagtide.sources.pruning import covering_filter
-from tagtide.workspace import pin, stage
+from tagtide.workspace import pin
 
-# Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. Readers
-# open a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
-FOLD_EVERY = 16
+_COMMIT = "commit-"
+# Each commit has a note with its token and, unless it only adds rows, the folders now in force.
+_NOTE = "_commit.json"
+_PART = "_part"
+_ROWS_PER_FILE = 1_000_000
 
-_COMMIT_NAME = re.compile(r"commit-(\d+)-from-(\d+)-([\w-]+)")
-_VERSION = "_version"
-_DELETED = "_deleted"
 
+class Partitioning(NamedTuple):
+    """A SQL `expression` that turns a row's value in `column` into the number of its partition."""
 
-class Commit(NamedTuple):
-    """A published folder that holds the effect of the writes `first` to `number`."""
+    column: str
+    expression: str
 
-    number: int
-    first: int
-    token: str
-    path: str
+
+def by_range(column: str, width: int, first: int = 0) -> Partitioning:
+    """One partition for every `width` consecutive integers."""
+    return Partitioning(column, f"({column} - {first}) div {width}")
+
+
+def by_time(column: str, span: timedelta) -> Partitioning:
+    """One partition for every `span` of time."""
+    return Partitioning(column, f"unix_seconds({column}) div {int(span.total_seconds())}")
+
+
+def by_hash(column: str, buckets: int = 16) -> Partitioning:
+    """A fixed number of partitions, for keys without a useful order."""
+    return Partitioning(column, f"pmod(xxhash64({column}), {buckets})")
+
+
+def by_id(width: int = 1 << 20, limit: int = 1024) -> Partitioning:
+    """Ranges of article ids, so that updates to recent articles leave the older ones alone.
+
+    The ranges wrap around after `limit` partitions, which keeps even scattered ids in few files.
+    """
+    return Partitioning("id", f"pmod(id div {width}, {limit})")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -50,53 +70,44 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(row).select("row.*").limit(0)
 
 
-def list_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """Every commit under `path`, oldest first, including superseded ones."""
-    matches = filter(None, map(_COMMIT_NAME.fullmatch, Location(spark, path).children()))
-    return sorted(Commit(int(m[1]), int(m[2]), m[3], f"{path}/{m[0]}") for m in matches)
+def list_commits(spark: SparkSession, path: str) -> list[str]:
+    """The names of the commits under `path`, oldest first."""
+    return sorted(name for name in Location(spark, path).children() if name.startswith(_COMMIT))
 
 
-def live_commits(history: Sequence[Commit]) -> list[Commit]:
-    """The commits that together make up the state after the last of `history`, oldest first."""
-    live: list[Commit] = []
-    for commit in reversed(history):
-        if not live or commit.number < live[-1].first:
-            live.append(commit)
-    return live[::-1]
-
-
-def superseded_commits(history: Sequence[Commit]) -> list[Commit]:
-    """The commits that neither a new reader nor a restarted writer needs."""
-    needed = {*live_commits(history), *live_commits(history[:-1])}
-    return [commit for commit in history if commit not in needed]
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that neither a new reader nor a restarted writer needs."""
+    commits = list_commits(spark, path)
+    notes = [_read_note(spark, path, commit) for commit in commits[-2:]]
+    if not all("folders" in note for note in notes):
+        return []
+    needed = {folder for note in notes for folder in note["folders"]}
+    in_use = {folder.partition("/")[0] for folder in needed}
+    unused = []
+    for commit in commits[:-2]:
+        parts = [f"{commit}/{name}" for name in _partition_names(spark, f"{path}/{commit}")]
+        unused += sorted(set(parts) - needed) if commit in in_use else [commit]
+    return [f"{path}/{folder}" for folder in unused]
 
 
 class Table:
     """A table that is replaced as a whole.
 
     Until its first commit it reads as `seed`, an existing dataset that is never modified.
-
-    A writer discards its own superseded commits once readers have had `grace` to finish with them.
-    It never touches commits of earlier runs; `superseded_commits` lists those for a retention job.
     """
 
-    grace = timedelta(hours=1)
-
     def __init__(self, spark: SparkSession, path: str, schema: str, seed: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._fields = StructType.fromDDL(schema).fields
-        self.columns = [field.name for field in self._fields]
-        self.key = self.columns[:1]
+        self._struct = StructType.fromDDL(schema)
+        self.columns = self._struct.names
         self._seed = seed
-        self._written: set[Commit] = set()
-        self._discard_at: dict[Commit, float] = {}
+        self._own_commits: list[str] = []
 
     def last_token(self) -> str | None:
         """The token of the newest commit; None if nothing was ever written."""
-        history = list_commits(self.spark, self.path)
-        return history[-1].token if history else None
+        return self._note(self._commits()).get("token")
 
     def has_written(self, token: str | None) -> bool:
         """Whether the newest commit was made under `token`."""
@@ -104,20 +115,20 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, leaving out the newest commit if its token is `before`."""
-        return self._current(*self._scan(self._live(before)))
+        commits = self._commits(before)
+        if not commits and self._seed is not None:
+            return self._seed.select(*self.columns)
+        return self._scan(self._note(commits).get("folders", commits))
 
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that agree with some row of `keys` on all columns of `keys`.
 
-        The ranges of the first column are pushed into the scan. If that is a time, a batch number
-        or a rising id, the cost follows the touched part of the table and not its whole size.
+        The bounds of the first column reach the scan, which skips the row groups outside them.
         """
-        commits = self._live(before)
-        if not commits and self._seed is None:
-            return empty_frame(self.spark, self.schema)
-        in_range = covering_filter(keys, keys.columns[0])
-        parts = [rows.where(in_range) for rows in self._scan(commits)]
-        return self._current(*[rows.join(keys, keys.columns, "left_semi") for rows in parts])
+        first = keys.columns[0]
+        bounds = keys.agg(F.min(first)).scalar(), keys.agg(F.max(first)).scalar()
+        nearby = self.read(before).where(F.col(first).between(*bounds))
+        return nearby.join(keys, keys.columns, "left_semi").select(*self.columns)
 
     def lacks(self, rows: DataFrame, key: Sequence[str], before: str | None = None) -> DataFrame:
         """Those of `rows` whose `key` is not in the table."""
@@ -128,108 +139,75 @@ class Table:
     ) -> None:
         """Make `rows` the whole table."""
         if not self.has_written(token):
-            self._publish(self._conform(rows), self._live(), 0, token, partition_by)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single commit. Only do so while its writer is fully stopped."""
-        self.replace(self._clustered(self.read()))
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        history = list_commits(self.spark, self.path)
-        return live_commits(history[:-1] if history and history[-1].token == before else history)
-
-    def _files(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, {_VERSION} bigint, {_DELETED} boolean"
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
-
-    def _scan(self, commits: Sequence[Commit]) -> list[DataFrame]:
-        """The rows of the oldest commit, followed by those of all later ones if there are any."""
-        if commits:
-            return [self._files(part) for part in (commits[:1], commits[1:]) if part]
-        return [empty_frame(self.spark, self.schema) if self._seed is None else self._seed]
-
-    def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        return (base if changes is None else base.unionByName(changes)).select(*self.columns)
+            commits = self._commits()
+            written = self._write(self._conform(rows), *partition_by)
+            self._publish(written, commits, token, folders=[_next_commit(commits)])
+
+    def _commits(self, before: str | None = None) -> list[str]:
+        # A writer need not list a long history again as long as nobody has written after it.
+        commits = self._own_commits
+        if not commits or Location(self.spark, f"{self.path}/{_next_commit(commits)}").exists():
+            commits = list_commits(self.spark, self.path)
+        return commits[:-1] if before and self._note(commits).get("token") == before else commits
+
+    def _note(self, commits: Sequence[str]) -> dict:
+        return _read_note(self.spark, self.path, commits[-1]) if commits else {}
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self._struct).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).to(StructType(self._fields))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Pack rows that are being rewritten into well-filled files with narrow key ranges."""
-        return rows.orderBy(*self.key)
+        return rows.select(*self.columns).to(self._struct)
 
-    def _foldable(self, commits: Sequence[Commit]) -> list[Commit]:
-        """The commits that the next one absorbs. The oldest, often by far the largest, stays."""
-        number, span = commits[-1].number + 1, 1
-        while number % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        return [commit for commit in commits[1:] if commit.number > number - span]
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        commits: Sequence[Commit],
-        first: int | None,
-        token: str | None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Commit `rows` on top of `commits`, superseding the writes from number `first` on."""
-        number = commits[-1].number + 1 if commits else 0
-        first = number if first is None else first
-        token = token or uuid.uuid4().hex
-        folder = f"commit-{number:09d}-from-{first:09d}-{token}"
-        if not _COMMIT_NAME.fullmatch(folder):
-            raise ValueError(f"a token may only hold letters, digits, _ and -, not {token!r}")
-        present = [] if commits else Location(self.spark, self.path).children()
-        if not all(name.startswith(("_", ".")) for name in present):
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        present = [] if self._own_commits else Location(self.spark, self.path).children()
+        if not all(name.startswith((_COMMIT, "_", ".")) for name in present):
             raise FileExistsError(f"{self.path} holds other data; give that as a seed instead")
         hidden = f"{self.path}/_pending/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(hidden)
-        history = list_commits(self.spark, self.path)
-        if history[-1:] != list(commits[-1:]):
-            raise RuntimeError(f"another writer changed {self.path}")
-        commit = Commit(number, first, token, f"{self.path}/{folder}")
-        Location(self.spark, hidden).rename_to(commit.path)
-        self._written.add(commit)
-        self._discard_own(superseded_commits([*history, commit]))
-
-    def _discard_own(self, superseded: Sequence[Commit]) -> None:
-        """Remove the folders that this very object wrote and whose grace period is over."""
-        now = time.monotonic()
-        for commit in self._written.intersection(superseded):
-            if self._discard_at.setdefault(commit, now + self.grace.total_seconds()) <= now:
-                Location(self.spark, commit.path).remove()
-                self._written.remove(commit)
-                del self._discard_at[commit]
+        return hidden
+
+    def _publish(self, written: str, commits: list[str], token: str | None, **note: object) -> None:
+        """Put a written folder on top of `commits`; this fails if another writer was faster."""
+        note["token"] = token or uuid.uuid4().hex
+        Location(self.spark, f"{written}/{_NOTE}").write(json.dumps(note).encode())
+        Location(self.spark, written).rename_to(f"{self.path}/{_next_commit(commits)}")
+        self._own_commits = [*commits, _next_commit(commits)]
 
 
 class AppendTable(Table):
     """A table that only gains rows, such as a quarantine or a list of alerts."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add `rows`."""
-        if self.has_written(token):
-            return
-        rows, commits = self._conform(rows), self._live()
-        if not commits:
-            self._publish(self.read().unionByName(rows), commits, 0, token)
-        elif folded := self._foldable(commits):
-            rows = self._files(folded).select(*self.columns).unionByName(rows)
-            self._publish(self._clustered(rows), commits, folded[0].first, token)
-        else:
-            self._publish(rows, commits, None, token)
+        """Add `rows`. They are looked at twice, so that no rows make no commit."""
+        if not self.has_written(token) and not rows.isEmpty():
+            self._add(self._conform(rows), token)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` is not there yet, so that input may overlap or come again."""
-        self.append(self.lacks(rows, key))
+        self.append(pin(self.lacks(rows, key)) if self._commits() else rows)
+
+    def replace(
+        self, rows: DataFrame, token: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Refuse, because readers rely on every commit staying in force."""
+        raise TypeError(f"{self.path} can only be appended to")
+
+    def _add(self, rows: DataFrame, token: str | None) -> None:
+        commits = self._commits()
+        self._publish(self._write(rows), commits, token)
 
 
 class KeyedTable(Table):
-    """A table in which a write replaces all rows of the keys that it names, and only those.
+    """A partitioned table in which a write replaces all rows of the keys that it names.
 
-    A write stores just the change. Readers subtract the changed keys from the oldest commit,
-    which is neither rewritten nor, while the changes are small enough to broadcast, shuffled.
-    Key columns are never null, and `lookup` may only be given key columns.
+    A write copies only the partitions that it touches, and its commit refers to the folders of the
+    others. Neither the key nor the partition column is ever null.
     """
 
     def __init__(
@@ -238,50 +216,111 @@ class KeyedTable(Table):
         path: str,
         schema: str,
         key: Sequence[str],
+        partitioning: Partitioning,
         seed: DataFrame | None = None,
     ):
         super().__init__(spark, path, schema, seed)
         self.key = list(key)
+        self.partitioning = partitioning
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys` on all columns of `keys`.
+
+        If those include the partition column, only the partitions concerned are opened.
+        """
+        if not self._commits(before):
+            return super().lookup(keys, before)
+        sizes, wanted = self._measure(keys, keys.columns)
+        stored = self.read(before) if None in sizes else self.read_partitions(sizes, before)
+        return stored.join(wanted, keys.columns, "left_semi").select(*self.columns)
+
+    def read_partitions(self, partitions: Collection[int], before: str | None = None) -> DataFrame:
+        """All rows of some partitions."""
+        folders = self._folders(self._commits(before))
+        return self._scan([folders[part] for part in partitions if part in folders])
 
     def upsert(
         self, rows: DataFrame, token: str | None = None, clear: DataFrame | None = None
     ) -> None:
-        """Replace the keys of `rows`, and delete those keys of `clear` that `rows` lacks."""
+        """Replace the keys of `rows`, and delete those keys of `clear` that `rows` lacks.
+
+        A key is looked for in the partitions that `rows` and `clear` name, so a row that moves to
+        another partition must be in `clear` with its old value.
+        """
         if self.has_written(token):
             return
-        rows, commits = self._conform(rows), self._live()
-        if not commits:
-            self._publish(self._over_seed(rows, clear), commits, 0, token)
+        locating = list(dict.fromkeys([*self.key, self.partitioning.column]))
+        changes = self._conform(rows).withColumn("_stays", F.lit(True))
+        if clear is not None:
+            changes = changes.unionByName(clear.select(locating), allowMissingColumns=True)
+        changes = pin(changes)
+        sizes, keys = self._measure(changes.select(locating), self.key)
+        is_seeded = self._seed is not None and not self._commits()
+        if not sizes and not is_seeded:
             return
-        version = F.lit(commits[-1].number + 1).cast("bigint")
-        changes = self._as_changes(rows, clear).withColumn(_VERSION, version)
-        if folded := self._foldable(commits):
-            changes = self._newest(self._files(folded).unionByName(changes))
-            self._publish(self._clustered(changes), commits, folded[0].first, token)
-        else:
-            self._publish(changes, commits, None, token)
-
-    def _as_changes(self, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if clear is None:
-            return changes
-        marks = clear.select(*self.key, F.lit(True).alias(_DELETED))
-        return changes.unionByName(marks, allowMissingColumns=True)
-
-    def _over_seed(self, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
-        """The first commit: `rows` and what they leave of the seed, so the table stands alone."""
-        if self._seed is None:
-            return rows
-        rows = pin(rows)
-        changed = stage(self._as_changes(rows, clear).select(*self.key).distinct())
-        return rows.unionByName(self.read().join(changed, self.key, "left_anti"))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        versions = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        return changes.join(versions, [*self.key, _VERSION], "left_semi")
-
-    def _current(self, base: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        if changes is None:
-            return super()._current(base)
-        untouched = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
-        return super()._current(untouched, self._newest(changes).where(~F.col(_DELETED)))
+        old = self.read() if is_seeded else self.read_partitions(sizes)
+        kept = self._with_partition(old.join(keys, self.key, "left_anti"))
+        new = self._in_files(self._with_partition(changes.where("_stays")), sizes)
+        both = new.unionByName(kept.hint("rebalance", _PART) if is_seeded else kept)
+        self._switch(both, sizes, token)
+
+    def overwrite(
+        self, rows: DataFrame, partitions: Collection[int], token: str | None = None
+    ) -> None:
+        """Make `rows` the whole content of `partitions`, in which they must all lie."""
+        if not self.has_written(token):
+            self._switch(self._with_partition(rows).hint("rebalance", _PART), partitions, token)
+
+    def replace(
+        self, rows: DataFrame, token: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make `rows` the whole table; this is also how a table changes its partitioning."""
+        if not self.has_written(token):
+            self._switch(self._with_partition(rows).hint("rebalance", _PART), None, token)
+
+    def _folders(self, commits: Sequence[str]) -> dict[int, str]:
+        note = self._note(commits)
+        if commits and note.get("partitioning") != self.partitioning.expression:
+            raise ValueError(f"{self.path} is partitioned by {note.get('partitioning')}")
+        return {int(folder.rpartition("=")[2]): folder for folder in note.get("folders", ())}
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).withColumn(_PART, F.expr(self.partitioning.expression))
+
+    def _measure(self, rows: DataFrame, key: list[str]) -> tuple[dict[int | None, int], DataFrame]:
+        """The rows per partition, or under None if they do not tell, and their keys for a join."""
+        is_located = self.partitioning.column in rows.columns
+        part = F.expr(self.partitioning.expression if is_located else "bigint(NULL)").alias(_PART)
+        parts = rows.groupBy(part).agg(F.count("*"), F.sum(joins.row_bytes(rows))).collect()
+        is_small = joins.fits_broadcast(sum(n_bytes for _, _, n_bytes in parts))
+        keys = F.broadcast(rows.select(key)) if is_small else rows.select(key).distinct()
+        return {number: n_rows for number, n_rows, _ in parts}, keys
+
+    def _in_files(self, rows: DataFrame, sizes: dict[int | None, int]) -> DataFrame:
+        """Deal rows to writing tasks so that files are few and a large partition is still split."""
+        side_by_side = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+        tasks = max(side_by_side, math.ceil(sum(sizes.values()) / _ROWS_PER_FILE))
+        return rows.repartitionByRange(tasks, _PART, *self.key) if tasks > 1 else rows.coalesce(1)
+
+    def _switch(self, rows: DataFrame, replaced: Collection[int] | None, token: str | None) -> None:
+        """Publish `rows` in place of the `replaced` partitions, or of all if that is None."""
+        commits = self._commits()
+        earlier = {} if replaced is None else self._folders(commits)
+        folders = [folder for part, folder in earlier.items() if part not in replaced]
+        written = self._write(rows, _PART)
+        folders += [f"{_next_commit(commits)}/{n}" for n in _partition_names(self.spark, written)]
+        expression = self.partitioning.expression
+        self._publish(written, commits, token, folders=folders, partitioning=expression)
+
+
+def _next_commit(commits: Sequence[str]) -> str:
+    number = int(commits[-1].removeprefix(_COMMIT)) + 1 if commits else 0
+    return f"{_COMMIT}{number:09d}"
+
+
+def _read_note(spark: SparkSession, path: str, commit: str) -> dict:
+    return json.loads(Location(spark, f"{path}/{commit}/{_NOTE}").read())
+
+
+def _partition_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in Location(spark, folder).children() if name.startswith(f"{_PART}=")]

@@ -5,18 +5,18 @@ recognised, and `tagtide.streaming.relay` forwards a folder to Kafka. The Kafka
 `spark-sql-kafka` connector on the class path.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.functions import utc
 from tagtide.operators.ordering import Order, with_rank
 from tagtide.sources.filesystem import Location
-from tagtide.sources.readers import stream_files
-from tagtide.sources.tables import AppendTable, Commit
+from tagtide.sources.tables import AppendTable
 from tagtide.workspace import together
 
 # Messages that come in during one such interval are counted as one batch.
@@ -25,6 +25,8 @@ BATCH_INTERVAL = timedelta(seconds=5)
 KAFKA_SCHEME = "kafka://"
 # Kafka counts offsets per partition. Interleaving them in this many lanes makes them unique.
 KAFKA_LANES = 1 << 16
+# What a published count carries beside its value, so that a correction can be told from news.
+COUNT_HEADERS = ("batch_id", "rank")
 
 
 class Topic(AppendTable):
@@ -42,23 +44,26 @@ class Topic(AppendTable):
         numbered, last = together(
             self.spark, lambda: with_rank(messages, order_by, name="msg_offset"), self._last_offset
         )
-        if not numbered.isEmpty():
-            self.append(numbered.withColumn("msg_offset", F.col("msg_offset") + last), token)
-
-    def compact(self) -> None:
-        """Refuse, because consumers would take rewritten files for new messages."""
-        raise TypeError("a topic cannot be compacted")
+        super().append(numbered.withColumn("msg_offset", F.col("msg_offset") + last), token)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add messages that have their offsets already."""
+        super().append(rows.orderBy("msg_offset"), token)
+
+    def _add(self, rows: DataFrame, token: str | None) -> None:
+        """Date the files of sorted rows in their order, since a stream takes the oldest first."""
+        commits, written = self._commits(), self._write(rows)
+        date = max(self._note(commits).get("dated_until", 0), time.time_ns() // 1_000_000)
+        names = [name for name in Location(self.spark, written).children() if name[0] not in "._"]
+        for name in sorted(names, key=lambda name: (len(name), name)):
+            date += 1
+            Location(self.spark, f"{written}/{name}").date(date)
+        self._publish(written, commits, token, dated_until=date)
 
     def _last_offset(self) -> int:
-        """The highest offset so far, which is in the newest commit that has rows; else -1."""
-        for commit in reversed(self._live()):
-            highest = self._files([commit]).agg(F.max("msg_offset")).first()[0]
-            if highest is not None:
-                return highest
-        return -1
-
-    def _foldable(self, commits: Sequence[Commit]) -> list[Commit]:
-        return []
+        """The highest offset so far, which is in the newest commit; else -1."""
+        newest = self._commits()[-1:]
+        return self._scan(newest).agg(F.max("msg_offset")).first()[0] if newest else -1
 
 
 def is_kafka(address: str) -> bool:
@@ -75,38 +80,53 @@ def split_kafka_address(address: str) -> tuple[str, str]:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into messages. Offsets keep their order within each partition.
+    """Turn Kafka records into messages. Offsets keep their order within each partition only.
 
     A message's batch is the trigger that takes it in. In a stream `current_timestamp` is the
-    trigger's recorded time, so a repeated micro-batch gets the same `batch_id`.
+    trigger's recorded time, so a repeated micro-batch gets the same `batch_id`. Records that are
+    read with their headers take `batch_id` and `rank` from those instead.
     """
+    carried = {"batch_id": utc.slot(F.current_timestamp(), BATCH_INTERVAL)}
+    if "headers" in records.columns:
+        carried = {name: _header(name) for name in COUNT_HEADERS}
     return records.select(
         (F.col("offset") * KAFKA_LANES + F.col("partition")).alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        utc.slot(F.current_timestamp(), BATCH_INTERVAL).alias("batch_id"),
         F.col("timestamp").alias("sent_at"),
+        *[value.alias(name) for name, value in carried.items()],
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Turn messages into Kafka records, with each key's records in one task and in order."""
+    """Turn messages into Kafka records, with each key's records in one task and in order.
+
+    Those of `COUNT_HEADERS` that a message has become record headers, in decimal digits.
+    """
     lane = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
     ordered = messages.repartition(lane).sortWithinPartitions("msg_offset")
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    carried = [name for name in COUNT_HEADERS if name in messages.columns]
+    pairs = F.array([F.struct(F.lit(name), F.col(name).cast("string")) for name in carried])
+    headers = pairs.cast("array<struct<key: string, value: binary>>")
+    return ordered.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.filter(headers, lambda header: header["value"].isNotNull()).alias("headers"),
+    )
 
 
-def subscribe(
-    spark: SparkSession,
-    address: str,
-    schema: str,
-    files_per_trigger: int | None = None,
-    kafka_start: str = "earliest",
+def subscribe_kafka(
+    spark: SparkSession, address: str, schema: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """Follow a folder or Kafka topic as a stream with the columns of `schema`."""
-    if not is_kafka(address):
-        return stream_files(spark, address, schema, files_per_trigger, ["msg_offset"])
+    """Follow a Kafka topic as a stream with the columns of `schema`, given connector `options`."""
     servers, name = split_kafka_address(address)
-    options = {"kafka.bootstrap.servers": servers, "subscribe": name}
-    records = spark.readStream.format("kafka").options(**options, startingOffsets=kafka_start)
-    return from_kafka(records.load()).to(StructType.fromDDL(schema))
+    columns = StructType.fromDDL(schema)
+    settings = {**options, "kafka.bootstrap.servers": servers, "subscribe": name}
+    if set(COUNT_HEADERS) <= set(columns.names):
+        settings["includeHeaders"] = "true"
+    return from_kafka(spark.readStream.format("kafka").options(**settings).load()).to(columns)
+
+
+def _header(name: str) -> Column:
+    matching = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(matching, F.lit(-1))["value"].cast("string").try_cast("bigint")

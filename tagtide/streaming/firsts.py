@@ -1,7 +1,8 @@
 """Jobs that react only to the first appearance of an article or a tag.
 
 `dropDuplicates` would keep an arbitrary row of each micro-batch. These jobs keep the one with the
-lowest offset, so they need the topic to arrive in offset order, as topics do.
+lowest offset, so they need the topic to arrive in offset order. A folder written by `Topic` does,
+and so does a Kafka topic with one partition. Across partitions, whatever arrives first is first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtide.functions import tags
 from tagtide.operators import messages
 from tagtide.sources import readers, schemas
-from tagtide.sources.tables import AppendTable, Table
+from tagtide.sources.tables import AppendTable, KeyedTable, Table, by_id
 from tagtide.sources.topics import Topic
 from tagtide.streaming.job import Schedule, TopicJob
 from tagtide.workspace import pin, together
@@ -25,7 +26,7 @@ class FirstSeenJob(TopicJob):
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
         self.passed = Topic(spark, f"{output}/passed", schemas.ARTICLE_MESSAGES)
-        self.seen = AppendTable(spark, f"{output}/seen", "id bigint")
+        self.seen = KeyedTable(spark, f"{output}/seen", "id bigint", ["id"], by_id())
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
         self.passed.create()
@@ -40,12 +41,15 @@ class FirstSeenJob(TopicJob):
         together(
             self.spark,
             lambda: self.passed.append(fresh, token),
-            lambda: self.seen.append(fresh, token),
+            lambda: self.seen.upsert(fresh, token),
         )
 
 
 class NewTagAlertsJob(TopicJob):
-    """Adds a row to `alerts` when a tag appears that the store did not have at the job's start."""
+    """Adds a row to `alerts` when a tag appears that the store lacked at the very first start.
+
+    The store is not read again on a restart, for by then it has the tags that came in meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, topic: str, store: str, output: str):
         super().__init__(spark, topic)
@@ -56,7 +60,7 @@ class NewTagAlertsJob(TopicJob):
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
         both = F.concat(tags.normalized(F.col("tags")), tags.normalize_all(F.col("tag_list")))
         articles = readers.read_articles(self.spark, self.store)
-        self.known.replace(articles.select(F.explode(both).alias("tag")).distinct())
+        self.known.replace(articles.select(F.explode(both).alias("tag")).distinct(), "first-start")
         return super().start(schedule)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

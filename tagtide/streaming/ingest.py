@@ -24,7 +24,8 @@ class FeedIngestJob(StreamJob):
         pages = readers.stream_files(
             self.ingest.spark, self.pages, schemas.FEED_PAGES, schedule.files_per_trigger
         )
-        return [self.launch(for_each_arrival(pages, self._apply), schedule)]
+        writer = for_each_arrival(readers.spread(pages, self.pages), self._apply)
+        return [self.launch(writer, schedule)]
 
     def _apply(self, pages: DataFrame, _token: str) -> None:
         self.ingest.ingest(pages, self.limit)

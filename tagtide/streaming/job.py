@@ -1,17 +1,17 @@
 """What all stream jobs have in common: when they run, and how a restart is made harmless."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtide.sources import schemas, topics
+from tagtide.sources import readers, schemas, topics
 from tagtide.sources.filesystem import Location
 from tagtide.sources.tables import KeyedTable, Table, empty_frame
-from tagtide.workspace import pin
+from tagtide.workspace import pin, scratch_scope
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -23,6 +23,8 @@ class Schedule:
     With `drain` the job works off what has landed and stops. Otherwise it looks for input every
     `interval`, by default the job's own. `files_per_trigger` limits how many files of a folder
     make up one arrival. With `from_latest`, the very first start skips what a topic already holds.
+    `kafka_options` go to the Kafka connector as they are: `maxOffsetsPerTrigger`, `kafka.group.id`,
+    security settings and so on.
     """
 
     progress: str
@@ -30,6 +32,7 @@ class Schedule:
     interval: str | None = None
     files_per_trigger: int | None = None
     from_latest: bool = False
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def within(self, name: str) -> "Schedule":
         """The same schedule for one part of a job, with a progress folder of its own."""
@@ -68,6 +71,8 @@ class TopicJob(StreamJob):
 
     schema = schemas.ARTICLE_MESSAGES
     output_mode = "append"
+    # Whether messages cost enough to parse that a few files of them are worth sharing out.
+    parses_documents = True
 
     def __init__(self, spark: SparkSession, topic: str):
         """`topic` is a folder of Parquet files or a `kafka://` address."""
@@ -76,7 +81,10 @@ class TopicJob(StreamJob):
 
     def subscribe(self, schedule: Schedule) -> DataFrame:
         """The topic's raw messages as a stream."""
-        return follow(self.spark, self.topic, self.schema, schedule)
+        stream = follow(self.spark, self.topic, self.schema, schedule)
+        if self.parses_documents and not topics.is_kafka(self.topic):
+            return readers.spread(stream, self.topic, "msg_offset")
+        return stream
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming query."""
@@ -93,10 +101,10 @@ class TopicJob(StreamJob):
 
 def follow(spark: SparkSession, topic: str, schema: str, schedule: Schedule) -> DataFrame:
     """Subscribe to a topic from where the schedule says that the job begins."""
-    kafka_start = "latest" if schedule.from_latest else "earliest"
-    stream = topics.subscribe(spark, topic, schema, schedule.files_per_trigger, kafka_start)
     if topics.is_kafka(topic):
-        return stream
+        start = {"startingOffsets": "latest" if schedule.from_latest else "earliest"}
+        return topics.subscribe_kafka(spark, topic, schema, {**start, **schedule.kafka_options})
+    stream = readers.stream_files(spark, topic, schema, schedule.files_per_trigger)
 
     # Where a folder ended at the first start is recorded, so that a restart skips nothing more.
     start = Table(spark, f"{schedule.progress}/start", "msg_offset bigint")
@@ -113,12 +121,14 @@ def for_each_arrival(
     """Hand each micro-batch to `apply` with a token that is the same if it is ever repeated.
 
     The token includes the query's id. A query with a new progress folder counts its micro-batches
-    from 0 again, and those must not be mistaken for ones that were already written.
+    from 0 again, and those must not be mistaken for ones that were already written. Tables that
+    `apply` stages are freed when it returns.
     """
 
     def handle(arrival: DataFrame, epoch: int) -> None:
         query_id = arrival.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        apply(arrival, f"{query_id}-{epoch}")
+        with scratch_scope(stream.sparkSession):
+            apply(arrival, f"{query_id}-{epoch}")
 
     return stream.writeStream.foreachBatch(handle)
 

@@ -1,75 +1,158 @@
-"""Live leaderboards over the count topic."""
+"""Live leaderboards over the count topic.
 
+A trigger sorts only the tags that are new and rewrites only the partitions that it changes.
+Everything that concerns a whole board is put together from short summaries when it is read.
+"""
+
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from tagtide.functions import utc
 from tagtide.operators import leaderboard, trending
+from tagtide.operators.ordering import most_first, with_rank
 from tagtide.sources import schemas
-from tagtide.sources.tables import AppendTable, KeyedTable, Table, empty_frame
-from tagtide.streaming.job import Schedule, TopicJob, for_each_arrival, pin_state
-from tagtide.streaming.trending import BATCH_LEADERS
+from tagtide.sources.tables import AppendTable, KeyedTable, Table, by_range, by_time
+from tagtide.streaming.job import TopicJob
+from tagtide.streaming.trending import BATCH_LEADERS, BY_DAY_OF_BATCH
 from tagtide.workspace import pin, together
 
 PAYLOAD = (
     "first_position bigint, labels array<string>, values array<bigint>, "
     "top_tags array<struct<tag: string, count: bigint>>, total_tags bigint, "
-    "total_occurrences bigint, timestamp double"
+    "total_occurrences decimal(38, 0), timestamp double"
 )
-_STANDING = "position bigint, top_rank bigint, total_tags bigint, total_occurrences bigint"
+SIGHTINGS = "tag string, count bigint, sent_at timestamp, msg_offset bigint"
 
 
-def payload_table(spark: SparkSession, view: str) -> Table:
+def read_payload(spark: SparkSession, view: str) -> DataFrame:
     """What a live view's chart shows. Before the first arrival that is empty lists and zeros."""
-    no_tags = empty_frame(spark, f"tag string, count bigint, {_STANDING}")
-    return Table(spark, f"{view}/payload", PAYLOAD, seed=leaderboard.payload(no_tags))
+    return leaderboard.whole_payload(Table(spark, f"{view}/payload", PAYLOAD).read())
 
 
 class _LiveView(TopicJob):
-    """Keeps a leaderboard as one row per tag in `board`, and shaped for a chart in `payload`.
+    """Keeps a leaderboard as one row per tag in `entries`, and shaped for a chart in `payload`.
 
-    Messages that do not decode go to `invalid`.
+    Both are partitioned into stretches of `entries_per_row` positions, and the payload has one row
+    per stretch. Messages that do not decode go to `invalid`.
     """
 
     default_interval = "2 seconds"
+    parses_documents = False
     state_schema: str
+    first_seen: list[str]
+    last_seen: str
 
-    def __init__(self, spark: SparkSession, topic: str, output: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: str,
+        output: str,
+        entries_per_row: int = leaderboard.ENTRIES_PER_ROW,
+    ):
         super().__init__(spark, topic)
-        self.board = Table(spark, f"{output}/board", f"{self.state_schema}, {_STANDING}")
-        self.payload = payload_table(spark, output)
+        self.entries_per_row = entries_per_row
+        self.entries = KeyedTable(
+            spark,
+            f"{output}/entries",
+            f"{self.state_schema}, position bigint",
+            ["tag"],
+            by_range("position", entries_per_row, first=1),
+        )
+        stretches = by_range("first_position", entries_per_row, first=1)
+        self.payload = KeyedTable(spark, f"{output}/payload", PAYLOAD, ["first_position"], stretches)
         self.invalid = AppendTable(spark, f"{output}/invalid", schemas.COUNT_MESSAGES)
 
-    def start(self, schedule: Schedule) -> list[StreamingQuery]:
-        aside = schedule.within("invalid")
-        invalid = trending.invalid_counts(self.subscribe(aside))
-        return [
-            *super().start(schedule.within("board")),
-            self.launch(for_each_arrival(invalid, self.invalid.append), aside),
-        ]
+    def board(self) -> DataFrame:
+        """Every tag with its `position`, its `top_rank` if it leads, and the board's totals."""
+        return leaderboard.board(self.entries.read(), self.payload.read())
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return trending.decode_counts(stream)
+
+    def apply(self, arrival: DataFrame, token: str) -> None:
+        decoded = pin(arrival)
+        together(
+            self.spark,
+            lambda: self.invalid.append(decoded.where("NOT is_valid"), token),
+            lambda: self._take_in(decoded.where("is_valid"), token),
+        )
 
-    def _show(self, board: DataFrame, token: str) -> None:
-        self.board.replace(board, token)
-        self.payload.replace(leaderboard.payload(self.board.read()), token)
+    @abstractmethod
+    def _take_in(self, counts: DataFrame, token: str) -> None:
+        """Bring the board up to date with an arrival's valid messages."""
+
+    def _update(self, arrived: DataFrame, token: str) -> None:
+        """Merge rows of the state schema in. Known tags keep their positions; new ones follow."""
+        stored, first = self.entries.read(before=token), F.array(self.first_seen)
+        changed, (n_stored, latest_first) = together(
+            self.spark,
+            lambda: self._changed(arrived, token),
+            lambda: stored.agg(F.count("*"), F.max(first)).first(),
+        )
+        is_new = F.col("position").isNull()
+        touched, n_new, earliest_new = changed.agg(
+            F.collect_set(F.expr(self.entries.partitioning.expression)),
+            F.count_if(is_new),
+            F.min(F.when(is_new, first)),
+        ).first()
+        if n_new and n_stored and earliest_new < latest_first:
+            # Messages out of order can put a tag ahead of known ones, which all move up.
+            self._rebuild(changed.unionByName(stored.join(changed, "tag", "left_anti")), token)
+        elif touched or n_new:
+            size = self.entries_per_row
+            grown = range(n_stored // size, (n_stored + n_new - 1) // size + 1) if n_new else ()
+            placed = changed.where(~is_new)
+            if n_new:
+                numbered = self._numbered(changed.where(is_new))
+                after_known = numbered.withColumn("position", F.col("position") + n_stored)
+                placed = placed.unionByName(after_known)
+            self._rewrite(placed, {*touched, *grown}, token)
+
+    def _changed(self, arrived: DataFrame, token: str) -> DataFrame:
+        known = self.entries.lookup(arrived.select("tag"), before=token)
+        both = arrived.unionByName(known, allowMissingColumns=True)
+        return pin(leaderboard.merge_entries(both, self.first_seen, self.last_seen))
+
+    def _numbered(self, state: DataFrame) -> DataFrame:
+        return with_rank(state.drop("position"), self.first_seen, name="position")
+
+    def _rewrite(self, changed: DataFrame, partitions: set[int], token: str) -> None:
+        others = self.entries.read_partitions(partitions, before=token)
+        rows = changed.unionByName(others.join(changed, "position", "left_anti"))
+        payload = leaderboard.payload(rows, self.entries_per_row)
+        together(
+            self.spark,
+            lambda: self.entries.overwrite(rows, partitions, token),
+            lambda: self.payload.overwrite(payload, partitions, token),
+        )
+
+    def _rebuild(self, state: DataFrame, token: str) -> None:
+        rows = self._numbered(state)
+        together(
+            self.spark,
+            lambda: self.entries.replace(rows, token),
+            lambda: self.payload.replace(leaderboard.payload(rows, self.entries_per_row), token),
+        )
 
 
 class LeaderboardJob(_LiveView):
-    """The last count of each tag by offset, kept in Spark's state store."""
+    """Keeps the last count of each tag by offset, whatever order the messages arrive in."""
 
     schema = schemas.COUNT_MESSAGES
     state_schema = "tag string, count bigint, first_offset bigint, last_offset bigint"
-    output_mode = "complete"
+    first_seen = ["first_offset"]
+    last_seen = "last_offset"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return leaderboard.last_counts(trending.valid_counts(stream))
-
-    def apply(self, arrival: DataFrame, token: str) -> None:
-        self._show(leaderboard.board(pin_state(self.spark, arrival), "first_offset"), token)
+    def _take_in(self, counts: DataFrame, token: str) -> None:
+        seen = "msg_offset AS first_offset", "msg_offset AS last_offset"
+        self._update(counts.selectExpr("tag", "count", *seen), token)
 
 
 class BatchLeaderboardJob(_LiveView):
-    """The last count of each tag by batch, for the folder topic that `TrendingJob` writes.
+    """The last count of each tag by batch, for the topic that `TrendingJob` writes.
 
     It uses the `batch_id` and `rank` headers, so a corrected rank withdraws the tag that held it.
     `slots` has the standing message of every rank, and is only read in full after a correction.
@@ -79,50 +162,78 @@ class BatchLeaderboardJob(_LiveView):
     state_schema = (
         "tag string, count bigint, first_batch_id bigint, first_rank bigint, last_batch_id bigint"
     )
+    first_seen = ["first_batch_id", "first_rank"]
+    last_seen = "last_batch_id"
 
-    def __init__(self, spark: SparkSession, topic: str, output: str):
-        super().__init__(spark, topic, output)
-        self.slots = KeyedTable(
-            spark, f"{output}/slots", f"{BATCH_LEADERS}, msg_offset bigint", ["batch_id", "rank"]
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return trending.valid_counts(stream).select(*self.slots.columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: str,
+        output: str,
+        entries_per_row: int = leaderboard.ENTRIES_PER_ROW,
+    ):
+        super().__init__(spark, topic, output, entries_per_row)
+        slot = f"{BATCH_LEADERS}, msg_offset bigint"
+        self.slots = KeyedTable(spark, f"{output}/slots", slot, ["batch_id", "rank"], BY_DAY_OF_BATCH)
+
+    def _take_in(self, counts: DataFrame, token: str) -> None:
+        def as_state(slots: DataFrame) -> DataFrame:
+            seen = "batch_id AS first_batch_id", "rank AS first_rank", "batch_id AS last_batch_id"
+            return slots.selectExpr("tag", "count", *seen)
+
+        def show() -> None:
+            if corrected.isEmpty():
+                self._update(as_state(standing), token)
+                return
+            others = self.slots.read(before=token).join(standing, self.slots.key, "left_anti")
+            state = as_state(standing.unionByName(others))
+            state = state.withColumn("position", F.lit(None).cast("bigint"))
+            self._rebuild(leaderboard.merge_entries(state, self.first_seen, self.last_seen), token)
 
-    def apply(self, arrival: DataFrame, token: str) -> None:
+        arrival = counts.select(*self.slots.columns)
         corrected = self.slots.lookup(arrival.select(*self.slots.key), before=token)
         standing = pin(trending.standing_messages(arrival.unionByName(corrected)))
-        if corrected.isEmpty():
-            state = leaderboard.last_publications(standing, self.board.read(before=token))
-        else:
-            others = self.slots.read(before=token).join(standing, self.slots.key, "left_anti")
-            state = leaderboard.last_publications(standing.unionByName(others))
-        together(
-            self.spark,
-            lambda: self.slots.upsert(standing, token),
-            lambda: self._show(leaderboard.board(state, "first_batch_id", "first_rank"), token),
-        )
+        together(self.spark, lambda: self.slots.upsert(standing, token), show)
 
 
 class ExpiringLeaderboardJob(TopicJob):
-    """Keeps in `board` only the tags published within `lifetime` of the latest message."""
+    """Keeps in `entries` only the tags published within `lifetime` of the latest message.
+
+    An expired tag is deleted and leaves no trace, so the topic must arrive in offset order.
+    """
 
     default_interval = "2 seconds"
+    parses_documents = False
     schema = schemas.COUNT_MESSAGES
-    output_mode = "complete"
 
     def __init__(
         self, spark: SparkSession, topic: str, output: str, lifetime: timedelta = timedelta(days=1)
     ):
         super().__init__(spark, topic)
         self.lifetime = lifetime
-        self.board = Table(
-            spark, f"{output}/board", "rank bigint, tag string, count bigint, sent_at timestamp"
-        )
+        hourly = by_time("sent_at", utc.HOUR)
+        self.entries = KeyedTable(spark, f"{output}/entries", SIGHTINGS, ["tag"], hourly)
+        self.clock = Table(spark, f"{output}/clock", "clock timestamp")
+
+    def board(self) -> DataFrame:
+        """The tags that have not expired, with their `rank`."""
+        ranked = with_rank(self.entries.read(), most_first())
+        return ranked.select("rank", "tag", "count", "sent_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return leaderboard.last_sightings(trending.valid_counts(stream))
+        return trending.valid_counts(stream)
 
     def apply(self, arrival: DataFrame, token: str) -> None:
-        sightings = pin_state(self.spark, arrival)
-        self.board.replace(leaderboard.unexpired(sightings, self.lifetime), token)
+        arrived = pin(leaderboard.last_sightings(arrival))
+        clocks = arrived.select("clock").union(self.clock.read(before=token))
+        now = F.timestamp_micros(F.lit(clocks.agg(F.unix_micros(F.max("clock"))).first()[0]))
+        is_alive = F.col("sent_at") >= utc.shift(now, -self.lifetime)
+
+        known = self.entries.lookup(arrived.select("tag"), before=token)
+        newest = leaderboard.last_sightings(arrived.drop("clock").unionByName(known))
+        outdated = known.union(self.entries.read(before=token).where(~is_alive))
+        together(
+            self.spark,
+            lambda: self.entries.upsert(newest.where(is_alive), token, clear=outdated),
+            lambda: self.clock.replace(self.spark.range(1).select(now.alias("clock")), token),
+        )

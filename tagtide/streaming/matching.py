@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tagtide.functions import article, utc
 from tagtide.operators import details, messages
 from tagtide.sources import readers, schemas
-from tagtide.sources.tables import AppendTable, KeyedTable
+from tagtide.sources.tables import KeyedTable, by_range
 from tagtide.streaming.job import Schedule, TopicJob
 from tagtide.workspace import pin, together
 
 RESPONSES = "slot bigint, id bigint, request_id bigint, fetched_at timestamp"
 MATCHES = f"msg_offset bigint, sent_at timestamp, {RESPONSES}"
+_BY_SLOT = by_range("slot", 6)
 
 
 class DetailMatchJob(TopicJob):
@@ -21,7 +22,7 @@ class DetailMatchJob(TopicJob):
 
     A stream-stream join would hold back unmatched messages until a watermark passes, drop late
     rows and emit every match instead of the first. Here a message is written at once, and is
-    corrected if a better response arrives. Both tables are keyed by time slot, so that an arrival
+    corrected if a better response arrives. Both tables are split by time slot, so that an arrival
     only reads back the slots next to its own.
     """
 
@@ -36,8 +37,8 @@ class DetailMatchJob(TopicJob):
         super().__init__(spark, topic)
         self.response_source = responses
         self.within = within
-        self.responses = AppendTable(spark, f"{output}/responses", RESPONSES)
-        self.matches = KeyedTable(spark, f"{output}/matches", MATCHES, ["slot", "id", "msg_offset"])
+        self.responses = KeyedTable(spark, f"{output}/responses", RESPONSES, ["request_id"], _BY_SLOT)
+        self.matches = KeyedTable(spark, f"{output}/matches", MATCHES, ["msg_offset"], _BY_SLOT)
 
     def subscribe(self, schedule: Schedule) -> DataFrame:
         """Both inputs as one stream of narrow rows; only responses have a `request_id`."""
@@ -66,7 +67,7 @@ class DetailMatchJob(TopicJob):
         together(
             self.spark,
             lambda: self.matches.upsert(matched.withColumn("slot", slot), token),
-            lambda: self.responses.append(fetched, token),
+            lambda: self.responses.upsert(fetched, token),
         )
 
 

@@ -1,9 +1,10 @@
 """Forwarding a folder topic to Kafka."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.sources import schemas, topics
-from tagtide.streaming.job import TopicJob
+from tagtide.streaming.job import Schedule, TopicJob
 
 
 class KafkaRelayJob(TopicJob):
@@ -12,12 +13,17 @@ class KafkaRelayJob(TopicJob):
     Spark's Kafka sink has no transactions, so an arrival that was cut short is sent again.
     """
 
-    schema = schemas.COUNT_MESSAGES
+    schema = schemas.RANKED_COUNT_MESSAGES
+    parses_documents = False
 
     def __init__(self, spark: SparkSession, topic: str, destination: str):
         super().__init__(spark, topic)
         servers, name = topics.split_kafka_address(destination)
         self.options = {"kafka.bootstrap.servers": servers, "topic": name}
 
+    def start(self, schedule: Schedule) -> list[StreamingQuery]:
+        self.options = {**schedule.kafka_options, **self.options}
+        return super().start(schedule)
+
     def apply(self, arrival: DataFrame, token: str) -> None:
         topics.to_kafka(arrival).write.format("kafka").options(**self.options).save()

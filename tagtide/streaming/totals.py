@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import jsontext
 from tagtide.operators import activity, messages
-from tagtide.sources.tables import KeyedTable
+from tagtide.sources.tables import KeyedTable, by_hash, by_id
 from tagtide.streaming.job import TopicJob, add_up, pin_state
 from tagtide.workspace import pin, together
 
@@ -26,7 +26,7 @@ class RunningTotalsJob(TopicJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
-        self.totals = KeyedTable(spark, f"{output}/totals", RUNNING_TOTALS, ["tag"])
+        self.totals = KeyedTable(spark, f"{output}/totals", RUNNING_TOTALS, ["tag"], by_hash("tag"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -52,8 +52,8 @@ class CurrentCountsJob(TopicJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
-        self.counts = KeyedTable(spark, f"{output}/counts", CURRENT_COUNTS, ["tag"])
-        self.versions = KeyedTable(spark, f"{output}/versions", VERSIONS, ["id"])
+        self.counts = KeyedTable(spark, f"{output}/counts", CURRENT_COUNTS, ["tag"], by_hash("tag"))
+        self.versions = KeyedTable(spark, f"{output}/versions", VERSIONS, ["id"], by_id())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         doc = F.col(messages.DOC)
@@ -110,7 +110,7 @@ class DecayedScoresJob(TopicJob):
     ):
         super().__init__(spark, topic)
         self.half_life = half_life
-        self.scores = KeyedTable(spark, f"{output}/scores", SCORES, ["tag"])
+        self.scores = KeyedTable(spark, f"{output}/scores", SCORES, ["tag"], by_hash("tag"))
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         arrived = pin(activity.partial_scores(messages.with_tags(arrival), self.half_life))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.functions import utc
 from tagtide.operators import messages, trending
 from tagtide.sources import schemas
-from tagtide.sources.tables import AppendTable, KeyedTable
-from tagtide.sources.topics import Topic
+from tagtide.sources.tables import AppendTable, KeyedTable, by_range
+from tagtide.sources.topics import BATCH_INTERVAL, Topic
 from tagtide.streaming.job import Schedule, TopicJob, accumulate, add_up
 from tagtide.workspace import pin, together
 
@@ -25,6 +26,9 @@ BATCH_SUMMARIES = (
 )
 BATCH_LEADERS = "batch_id bigint, rank bigint, tag string, count bigint"
 REJECTED = "msg_offset bigint, batch_id bigint, reject_reason string, msg_value string"
+# The table with a row per batch and tag is cut finer than those with a few rows per batch.
+BY_HOUR_OF_BATCH = by_range("batch_id", utc.HOUR // BATCH_INTERVAL)
+BY_DAY_OF_BATCH = by_range("batch_id", utc.DAY // BATCH_INTERVAL)
 
 
 class BatchCountsJob(TopicJob):
@@ -34,7 +38,9 @@ class BatchCountsJob(TopicJob):
         """With `dedupe`, a tag counts once per message even if it stands in both tag fields."""
         super().__init__(spark, topic)
         self.dedupe = dedupe
-        self.counts = KeyedTable(spark, f"{output}/counts", BATCH_COUNTS, ["batch_id", "tag"])
+        self.counts = KeyedTable(
+            spark, f"{output}/counts", BATCH_COUNTS, ["batch_id", "tag"], BY_HOUR_OF_BATCH
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rejected_value = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value"))
@@ -51,7 +57,9 @@ class BatchMonitorJob(BatchCountsJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str, dedupe: bool = False):
         super().__init__(spark, topic, output, dedupe)
-        self.summaries = KeyedTable(spark, f"{output}/summaries", BATCH_SUMMARIES, ["batch_id"])
+        self.summaries = KeyedTable(
+            spark, f"{output}/summaries", BATCH_SUMMARIES, ["batch_id"], BY_DAY_OF_BATCH
+        )
         self.rejected = AppendTable(spark, f"{output}/rejected", REJECTED)
 
     def apply(self, arrival: DataFrame, token: str) -> None:
@@ -106,7 +114,9 @@ class TrendingJob(BatchMonitorJob):
         super().__init__(spark, topic, output, dedupe)
         self.top = top
         self.count_topic = Topic(spark, count_topic, schemas.RANKED_COUNT_MESSAGES)
-        self.published = KeyedTable(spark, f"{output}/published", BATCH_LEADERS, ["batch_id"])
+        self.published = KeyedTable(
+            spark, f"{output}/published", BATCH_LEADERS, ["batch_id"], BY_DAY_OF_BATCH
+        )
 
     def start(self, schedule: Schedule) -> list[StreamingQuery]:
         self.count_topic.create()

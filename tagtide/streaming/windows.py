@@ -14,7 +14,7 @@ from tagtide.functions import utc
 from tagtide.operators import activity, messages
 from tagtide.operators.trending import TRENDING_SIZE
 from tagtide.sources import schemas
-from tagtide.sources.tables import AppendTable, KeyedTable, Table
+from tagtide.sources.tables import AppendTable, KeyedTable, Table, by_time
 from tagtide.streaming.job import TopicJob, accumulate
 from tagtide.workspace import pin, stage, together
 
@@ -26,6 +26,8 @@ SESSIONS = (
     "tag string, first_sent_at timestamp, last_sent_at timestamp, n_messages bigint, count bigint"
 )
 _HOUR_AND_TAG = ["hour_start", "tag"]
+# Tables with a row per hour and tag are cut finer than those with a few rows per hour.
+_BY_QUARTER_DAY = by_time("hour_start", 6 * utc.HOUR)
 
 
 class HourlyCountsJob(TopicJob):
@@ -44,11 +46,14 @@ class HourlyCountsJob(TopicJob):
     ):
         super().__init__(spark, topic)
         self.allowed_lateness = allowed_lateness
-        self.counts = KeyedTable(spark, f"{output}/counts", HOURLY_COUNTS, _HOUR_AND_TAG)
+        self.counts = KeyedTable(
+            spark, f"{output}/counts", HOURLY_COUNTS, _HOUR_AND_TAG, _BY_QUARTER_DAY
+        )
         self.late = AppendTable(spark, f"{output}/late", schemas.ARTICLE_MESSAGES)
         self.clock = Table(spark, f"{output}/clock", "batch_id bigint, latest timestamp")
 
     def apply(self, arrival: DataFrame, token: str) -> None:
+        arrival = pin(arrival)
         times = arrival.select("batch_id", F.col("sent_at").alias("latest"))
         latest = F.max("latest").alias("latest")
         per_batch = times.unionByName(self.clock.read(before=token)).groupBy("batch_id").agg(latest)
@@ -76,7 +81,9 @@ class _HourlyUseJob(TopicJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic)
-        self.hours = KeyedTable(spark, f"{output}/hours", HOURLY_USE, _HOUR_AND_TAG)
+        self.hours = KeyedTable(
+            spark, f"{output}/hours", HOURLY_USE, _HOUR_AND_TAG, _BY_QUARTER_DAY
+        )
 
     def _record(self, arrival: DataFrame, token: str) -> DataFrame:
         """Add an arrival to `hours` and return the hours and tags that it touched."""
@@ -99,7 +106,7 @@ class SlidingTrendingJob(_HourlyUseJob):
         super().__init__(spark, topic, output)
         self.window_hours = window_hours
         self.top = top
-        self.leaders = KeyedTable(spark, f"{output}/leaders", WINDOW_LEADERS, ["window_start"])
+        self.leaders = _daily_table(spark, f"{output}/leaders", WINDOW_LEADERS, "window_start")
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         reach = self.window_hours - 1
@@ -119,7 +126,7 @@ class BurstAlertsJob(_HourlyUseJob):
 
     def __init__(self, spark: SparkSession, topic: str, output: str):
         super().__init__(spark, topic, output)
-        self.alerts = KeyedTable(spark, f"{output}/alerts", BURSTS, _HOUR_AND_TAG)
+        self.alerts = _daily_table(spark, f"{output}/alerts", BURSTS, *_HOUR_AND_TAG)
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         reach = activity.BURST_BASELINE_HOURS
@@ -139,7 +146,7 @@ class SessionsJob(TopicJob):
     ):
         super().__init__(spark, topic)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{output}/sessions", SESSIONS, ["last_sent_at", "tag"])
+        self.sessions = _daily_table(spark, f"{output}/sessions", SESSIONS, "last_sent_at", "tag")
 
     def apply(self, arrival: DataFrame, token: str) -> None:
         spans = pin(activity.activity_spans(messages.with_tags(arrival), self.gap))
@@ -156,6 +163,10 @@ class SessionsJob(TopicJob):
         self.sessions.upsert(merged, token, clear=reachable)
 
 
+def _daily_table(spark: SparkSession, path: str, schema: str, time: str, *key: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, [time, *key], by_time(time, utc.DAY))
+
+
 def _hours_near(rows: DataFrame, first: int, last: int) -> DataFrame:
     """Every `hour_start` that lies `first` to `last` hours after that of some row."""
     near = activity.hours_from("hour_start", first, last).alias("hour_start")

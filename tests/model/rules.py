@@ -113,7 +113,8 @@ def raw_tags(text: str | None) -> dict[str, list[str]]:
     """A message's uncleaned tags by the field that they come from."""
     doc = {} if reject_reason(text) else document(text)
     scalar = scalar_text(doc.get("tags"))
-    from_tags = strings(doc.get("tags")) if scalar is None else scalar.split(",")
+    pieces = re.split(r"\s*,\s*", scalar, flags=re.ASCII) if scalar else []
+    from_tags = strings(doc.get("tags")) if scalar is None else pieces
     return {"tag_list": doc.get("tag_list", []), "tags": from_tags or []}
 
 

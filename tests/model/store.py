@@ -112,8 +112,16 @@ def tag_concentration(corpus):
 
 
 def tag_popularity_snapshot(corpus):
-    entries = [{"tag": tag, "count": count} for _, tag, count in tag_ranking(corpus)]
-    return [("tag_popularity", _AS_OF, len(entries), 1, rules.compact_json(entries))]
+    ranking = tag_ranking(corpus)
+    return [("tag_popularity", _AS_OF, len(ranking), *entry) for entry in ranking]
+
+
+def article_store_migration(corpus):
+    for key, tags, tag_list, *unchanged in corpus.articles:
+        kept = rules.written(tags)
+        listed = None if tag_list is None else "|".join(t for t in tag_list if t is not None)
+        yield "json", key, tags, len(kept), listed, *unchanged
+        yield "orc", key, None if tags is None else ",".join(kept), len(kept), listed, *unchanged
 
 
 def snapshot_upsert(corpus):

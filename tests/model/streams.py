@@ -186,10 +186,7 @@ def live_top_tags(corpus):
 
 
 def live_payload(corpus):
-    state = live_tag_state(corpus)
-    top = [{"tag": tag, "count": count} for _, tag, count in live_top_tags(corpus)]
-    lists = ([row[0] for row in state], [row[1] for row in state], top)
-    return [(1, *map(rules.compact_json, lists), *live_totals(corpus)[0])]
+    return [(row[4], *row[:2], *row[5:]) for row in live_leaderboard_stream(corpus)]
 
 
 def live_totals_history(corpus):

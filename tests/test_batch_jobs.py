@@ -12,17 +12,23 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from tagtide.operators import popularity, snapshots
-from tagtide.plans import exchange, store
+from tagtide.operators import feed, popularity, snapshots
+from tagtide.plans import exchange, migration, store
 from tagtide.plans.incremental import IncrementalTagCounts
 from tagtide.plans.ingest import FeedIngest
-from tagtide.plans.popularity import analyse_popularity, backfill_history, read_dashboard
+from tagtide.plans.popularity import (
+    analyse_popularity,
+    backfill_history,
+    keep_newest_snapshots,
+    read_dashboard,
+)
+from tagtide.queries import REPORTS
 from tagtide.sources import ranking_csv, readers, schemas
 from tagtide.sources.tables import Table
 from tagtide.sources.topics import Topic
 from tests.compare import assert_same_rows, rows_of
 from tests.corpus import START, Article, CsvLine, Detail, Message, Page, Snapshot
-from tests.model import rules
+from tests.model import MODELS, rules
 from tests.support import frame
 
 
@@ -85,6 +91,68 @@ def test_a_replayed_older_log_changes_no_document(spark, land, out):
     assert_same_rows(readers.read_messages(spark, out("rejected")).select("msg_offset"), [(2,)])
 
 
+def test_a_replayed_log_does_not_undo_a_later_enrichment(spark, land, out):
+    log = land("article_messages", message(1, id=1, tags="old"))
+    responses = land("article_details", Detail(1, 1, 200, START, '{"tags":"new"}'))
+    store.merge_message_log(spark, log, out("store"), out("rejected"))
+    store.enrich_with_details(spark, responses, out("store"), out("missing"))
+    store.merge_message_log(spark, log, out("store"), out("rejected"))
+    assert documents(spark, out("store")) == {1: {"id": 1, "tags": "new"}}
+
+    land("article_messages", message(2, id=1, tags="newest"))
+    store.merge_message_log(spark, log, out("store"), out("rejected"))
+    store.enrich_with_details(spark, responses, out("store"), out("missing"))
+    assert documents(spark, out("store")) == {1: {"id": 1, "tags": "newest"}}
+
+
+def test_rare_values_survive_scan_publish_and_merge(spark, land, out):
+    rare = f'"a":"cut \\ud83d","b":9007199254740993.0,"c":[1e400],"d":{{"e":{"7" * 45}}},"id":1'
+    pages = land("feed_pages", Page(1, 1, 200, START, f"[{{{rare}}}]"))
+    assert feed.page_records(readers.read_pages(spark, pages)).first().doc == f"{{{rare}}}"
+    ingest = FeedIngest(spark, out("store"), out("topic"), out("rejected"))
+    ingest.run(pages)
+    assert ingest.topic.read().first().msg_value == f"{{{rare}}}"
+    log = land("article_messages", message(1, id=1, tags="x"))
+    store.merge_message_log(spark, log, out("store"), out("bad"))
+    assert ingest.store.read().first().doc == f'{{{rare},"tags":"x"}}'
+
+
+def test_the_later_line_of_an_export_wins(spark, tmp_path, out):
+    export = tmp_path / "articles.jsonl"
+    export.write_text("".join(f'{{"id":{n % 5},"line":{n}}}\n' for n in range(50)))
+    store.import_documents(spark, str(export), out("store"), out("rejected"))
+    assert documents(spark, out("store")) == {n: {"id": n, "line": 45 + n} for n in range(5)}
+
+
+def test_an_array_of_tags_is_counted_unsplit_and_a_lossy_copy_fails(spark, out):
+    articles = [(1, ["a, b", "", None, "c"], '{"tags":[]}'), (2, None, "{}")]
+    frame(spark, "id bigint, tags array<string>, doc string", articles).write.orc(out("orc"))
+    source = readers.ExternalStore(out("orc"), "orc", tags_as_array=True)
+    report = analyse_popularity(spark, source, out("snapshots"), START)
+    assert (report.n_articles, report.top_tags) == (2, [(1, "a, b", 1), (2, "c", 1)])
+    with pytest.raises(migration.CopyDiffers):
+        migration.migrate_store(spark, source, readers.ExternalStore(out("text"), "json"))
+
+
+def test_an_older_snapshot_does_not_replace_a_stored_one(spark, land, out):
+    source = land("tag_snapshots", Snapshot(1, "t", START, 0, []))
+    land("tag_snapshots", Snapshot(2, "t", START - timedelta(days=1), 0, []))
+    for part in range(2):
+        kept = keep_newest_snapshots(spark, f"{source}/{part}.parquet", out("newest"))
+        assert_same_rows(kept.select("snapshot_id"), [(1,)])
+
+
+@pytest.mark.parametrize("name", ["tag_popularity_snapshot", "live_payload"])
+def test_the_size_of_stored_rows_changes_no_result(spark, corpus, corpus_dir, name):
+    assert_same_rows(REPORTS[name](spark, corpus_dir, entries_per_row=7), MODELS[name](corpus))
+
+
+def test_the_analysis_counts_the_rows_of_the_snapshot_table(spark, corpus, corpus_dir):
+    expected = list(MODELS["tag_popularity_job"](corpus))
+    in_two_rows = REPORTS["tag_popularity_job"](spark, corpus_dir, entries_per_row=len(expected) - 1)
+    assert_same_rows(in_two_rows, [(*row, n_snapshots + 1) for *row, n_snapshots in expected])
+
+
 def test_an_export_of_json_lines_can_be_imported_twice(spark, tmp_path, out):
     exported = {"_id": {"$oid": "00ff"}, "id": 1, "tags": ["a", "b"]}
     export = tmp_path / "articles.jsonl"

@@ -2,6 +2,7 @@
 
 import json
 from inspect import signature
+from pathlib import Path
 
 import pytest
 
@@ -38,10 +39,16 @@ def test_pages_reach_the_dashboard_and_the_leaderboard(spark, land, out, run):
     assert shown == ["2 tags, 3 occurrences", "   1. 'spark': 2", "   2. 'sql': 1"]
 
     # The state just before the newest commit is kept for a writer that has to repeat a step.
-    run("compact", store="store")
-    assert run("superseded", table="store") == ""
-    run("compact", store="store")
-    assert "commit-000000000" in run("superseded", table="store")
+    options = Path(out("options.txt"))
+    options.write_text("# for the copy\ncompression = gzip\n")
+    as_json = "--target-format=json", "--target-tag-arrays", f"--target-options={options}"
+    run("migrate", *as_json, store="store", target="copy")
+    assert list(Path(out("copy")).glob("*.json.gz"))
+    for outdated in ("", f"{out('snapshots')}/commit-000000000\n"):
+        from_json = "--store-format=json", "--store-tag-arrays"
+        assert run("analyse", *from_json, store="copy", snapshots="snapshots") == printed
+        assert run("superseded", table="snapshots") == outdated
+
     run("export-csv", store="store", output="csv")
     assert_same_rows(read_ranking(spark, out("csv")), [("spark", 2), ("sql", 1)])
 

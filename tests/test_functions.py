@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from tagtide.functions import jsontext, tags, utc
+from tagtide.functions import article, jsontext, tags, utc
 from tagtide.operators import messages
 from tests.support import frame
 
@@ -51,6 +51,26 @@ def test_whole_decimals_stay_decimals_when_written_again(spark):
     assert_maps(spark, lambda text: F.to_json(jsontext.parse(text)), cases)
 
 
+def test_verbatim_values_keep_their_text_and_broken_json_stays_broken(spark):
+    unchanged = [
+        *("[1.50,-0.0,1E+2,1e400,9007199254740993.0,-7]", "9" * 39, '"1.5 \\" 2.5"'),
+        *('{"\\uDC00":"\\ud83d x\\ude00"}', '"\\\\ud83d"', '"\\ue000n1"'),
+        '["' + 'x \\" 1.0 \\ud800' * 50_000 + '",' + "1.50," * 50_000 + "2]",
+    ]
+    cases = {text: text for text in unchanged}
+    cases |= {'"\\ud83d\\ude00"': '"😀"', '"\ue000u0041"': '"\\ue000u0041"', "[1] 2.5": "[1]"}
+    cases |= dict.fromkeys(["[1.0.0]", "[01.5]", "[1.]", "[-]", "{1.5:2}", "[1e]", '"\\\ue000"'])
+    assert_maps(spark, lambda text: jsontext.verbatim_text(jsontext.parse_verbatim(text)), cases)
+
+
+def test_a_stream_splits_tags_at_commas_with_the_space_around_them(spark):
+    cases = {
+        **{'{"tags":"a, b"}': ["a", "b"], '{"tags":" a \\t,\\nb ,,"}': [" a", "b", "", ""]},
+        **{'{"tags":""}': [], '{"tags":null}': [], "{}": [], '{"tags":["a, b"]}': ["a, b"]},
+    }
+    assert_maps(spark, lambda text: article.tags_pieces(jsontext.parse(text)), cases)
+
+
 def test_a_long_document_is_parsed_whole(spark):
     text = '{"a":"' + 'x \\" 1.0 ' * 100_000 + '","b":[' + "1.5," * 100_000 + "2.0]}"
     assert_maps(spark, lambda column: F.to_json(jsontext.parse(column)), {text: text})

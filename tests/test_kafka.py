@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tagtide.sources import topics
+from tagtide.sources import schemas, topics
 from tagtide.streaming.job import Schedule
 from tagtide.streaming.relay import KafkaRelayJob
 from tagtide.streaming.trending import TrendingJob
@@ -37,13 +37,14 @@ def test_trending_from_kafka_to_kafka(spark, out, connector):
     frame(spark, RECORDS, records).write.parquet(out("in"))
 
     job = TrendingJob(spark, "kafka://broker:9092/articles", out("counts"), out("tables"))
-    job.run(Schedule(out("progress"), drain=True, from_latest=True))
+    reading = {"kafka.group.id": "trends", "maxOffsetsPerTrigger": "500"}
+    job.run(Schedule(out("progress"), drain=True, from_latest=True, kafka_options=reading))
     relay = KafkaRelayJob(spark, out("counts"), "kafka://broker:9092/trends")
-    relay.run(Schedule(out("relay"), drain=True))
+    relay.run(Schedule(out("relay"), drain=True, kafka_options={"kafka.security.protocol": "SSL"}))
 
     expected = {"a": 2, "b": 1, "é": 1}.items()
     assert_same_rows(
-        spark.read.parquet(out("sent")),
+        spark.read.parquet(out("sent")).drop("headers"),
         [(tag, f'{{"tag":"{tag}","count":{count}}}') for tag, count in expected],
     )
     assert connector == {
@@ -51,15 +52,27 @@ def test_trending_from_kafka_to_kafka(spark, out, connector):
         "subscribe": "articles",
         "startingOffsets": "latest",
         "topic": "trends",
+        "kafka.security.protocol": "SSL",
+        **reading,
     }
 
 
+def test_batch_and_rank_travel_as_headers(spark):
+    messages = [(1, "a", "{}", START, 70, 2), (2, "b", "{}", START, None, None)]
+    records = topics.to_kafka(frame(spark, schemas.RANKED_COUNT_MESSAGES, messages))
+    headers = {row.key: row.headers for row in records.collect()}
+    assert headers == {"a": [("batch_id", b"70"), ("rank", b"2")], "b": []}
+    delivered = records.selectExpr("*", "0 AS partition", "0 AS offset", "now() AS timestamp")
+    received = topics.from_kafka(delivered).select("msg_key", "batch_id", "rank")
+    assert_same_rows(received, [("a", 70, 2), ("b", None, None)])
+
+
 def test_offsets_become_unique_and_each_key_keeps_its_order(spark):
     records = [(b"k", b"second", 1, 8), (b"k", b"first", 1, 7), (None, b"other", 0, 7)]
     received = topics.from_kafka(frame(spark, RECORDS, [(*record, START) for record in records]))
     assert received.select("msg_offset").distinct().count() == 3
     sent = topics.to_kafka(received).collect()
-    assert [value for key, value in sent if key == "k"] == ["first", "second"]
+    assert [value for key, value, _ in sent if key == "k"] == ["first", "second"]
 
 
 def test_kafka_addresses():

@@ -1,20 +1,28 @@
 """What the stream jobs show between arrivals. Broken messages here are made up for the tests."""
 
 import json
+import os
+import time
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from tagtide.operators import leaderboard
+from tagtide.sources import schemas
+from tagtide.sources.topics import Topic
 from tagtide.streaming.archive import ArticleArchiveJob, CountArchiveJob
 from tagtide.streaming.chains import MessagesToLeaderboard
+from tagtide.streaming.firsts import FirstSeenJob, NewTagAlertsJob
 from tagtide.streaming.job import Schedule
-from tagtide.streaming.live import LeaderboardJob
+from tagtide.streaming.live import ExpiringLeaderboardJob, LeaderboardJob, read_payload
 from tagtide.streaming.matching import DetailMatchJob
 from tagtide.streaming.trending import TrendingJob
 from tagtide.streaming.windows import BurstAlertsJob, HourlyCountsJob, SessionsJob
+from tagtide.workspace import new_folder
 from tests.compare import assert_same_rows
-from tests.corpus import START, CountMessage, Detail, Message
+from tests.corpus import START, Article, CountMessage, Detail, Message
 from tests.support import frame
 
 
@@ -31,8 +39,8 @@ def message(offset, tags, batch_id=0, hours=0):
     return Message(offset, None, json.dumps({"id": 1, "tags": tags}), batch_id, at(hours))
 
 
-def count_message(offset, tag, count):
-    return CountMessage(offset, tag, json.dumps({"tag": tag, "count": count}), START)
+def count_message(offset, tag, count, hours=0):
+    return CountMessage(offset, tag, json.dumps({"tag": tag, "count": count}), at(hours))
 
 
 def test_trending_publishes_in_rank_order_and_repeats_only_what_changed(spark, land, out, drain):
@@ -62,7 +70,7 @@ def test_live_view_starts_blank_and_keeps_its_state(spark, land, out, drain):
     broken = CountMessage(9, "a", '{"tag":"a"', START)
     topic = land("tag_count_messages", count_message(1, "b", 5), count_message(2, "a", 3), broken)
     job = LeaderboardJob(spark, topic, out("live"))
-    assert job.payload.read().drop("timestamp").collect() == [(1, [], [], [], 0, 0)]
+    assert read_payload(spark, out("live")).drop("timestamp").collect() == [(1, [], [], [], 0, 0)]
 
     job.run(drain)
     land("tag_count_messages", count_message(10, "b", 2))
@@ -72,19 +80,87 @@ def test_live_view_starts_blank_and_keeps_its_state(spark, land, out, drain):
     assert_same_rows(job.invalid.read(), [broken])
 
 
-def test_a_long_payload_goes_on_in_further_rows(spark):
-    state = frame(spark, "tag string, count bigint, seen int", zip("cab", (1, 3, 2), range(3)))
-    board = leaderboard.board(state, "seen", k=1)
-    payload = leaderboard.payload(board, entries_per_row=2).drop("timestamp")
-    assert sorted(payload.collect()) == [
-        (1, ["c", "a"], [1, 3], [("a", 3)], 3, 6),
-        (3, ["b"], [2], [("a", 3)], 3, 6),
+def test_a_trigger_rewrites_only_the_stretches_that_it_changes(spark, land, out, drain):
+    counts = zip("cabde", (1, 3, 2, 3, 1))
+    topic = land("tag_count_messages", *[count_message(n, *c) for n, c in enumerate(counts, 5)])
+    job = LeaderboardJob(spark, topic, out("live"), entries_per_row=2)
+    job.run(drain)
+    land("tag_count_messages", *[count_message(n, tag, n) for n, tag in enumerate("fbg", 10)])
+    job.run(drain)
+
+    for table in ("entries", "payload"):
+        rewritten = Path(out("live"), table, "commit-000000001").glob("_part=*")
+        assert sorted(folder.name[-1] for folder in rewritten) == ["1", "2", "3"]
+    top = [("g", 12), ("b", 11), ("f", 10), ("a", 3), ("d", 3), ("c", 1), ("e", 1)]
+    assert sorted(read_payload(spark, out("live")).drop("timestamp").collect()) == [
+        (1, ["c", "a"], [1, 3], top, 7, 41),
+        (3, ["b", "d"], [11, 3], top, 7, 41),
+        (5, ["e", "f"], [1, 10], top, 7, 41),
+        (7, ["g"], [12], top, 7, 41),
     ]
 
+    land("tag_count_messages", count_message(0, "e", 99))
+    job.run(drain)
+    assert_same_rows(job.board().select("position", "tag"), enumerate("ecabdfg", 1))
+
+
+def test_absurd_counts_do_not_stop_the_live_view_and_are_not_hidden(spark, land, out, drain):
+    topic = land("tag_count_messages", count_message(1, "a", 2**63 - 1), count_message(2, "b", 1))
+    job = LeaderboardJob(spark, topic, out("live"))
+    job.run(drain)
+    assert read_payload(spark, out("live")).first().total_occurrences == 2**63
+    with pytest.raises(Exception, match="does not fit into 64 bits"):
+        leaderboard.totals(job.entries.read()).collect()
+
+
+def test_expired_tags_leave_the_state_and_can_come_back(spark, land, out, drain):
+    topic = land("tag_count_messages", count_message(1, "a", 5), count_message(2, "b", 1, hours=1))
+    job = ExpiringLeaderboardJob(spark, topic, out("live"))
+    job.run(drain)
+    land("tag_count_messages", count_message(3, "c", 2, hours=25))
+    job.run(drain)
+    assert_same_rows(job.entries.read().select("tag"), ["b", "c"])
+    land("tag_count_messages", count_message(4, "a", 3, hours=2), count_message(5, "c", 9))
+    job.run(drain)
+    assert_same_rows(job.board(), [(1, "a", 3, at(2)), (2, "b", 1, at(1))])
+
+
+def test_a_file_dated_a_month_back_is_archived(spark, land, out, drain):
+    job = ArticleArchiveJob(spark, land("article_messages", message(1, "a")), out("archive"))
+    job.run(drain)
+    month_back = time.time() - timedelta(days=30).total_seconds()
+    os.utime(f"{land('article_messages', message(2, 'b'))}/1.parquet", (month_back, month_back))
+    job.run(drain)
+    assert_same_rows(job.read().select("msg_offset"), [(1,), (2,)])
+
+
+def test_the_files_of_one_commit_arrive_in_offset_order(spark, awkward_spark, out, drain):
+    sent = [Message(0, None, f'{{"id":{n // 150}}}', n, START) for n in range(400)]
+    topic = Topic(awkward_spark, out("topic"), schemas.ARTICLE_MESSAGES)
+    topic.publish(frame(awkward_spark, topic.schema, sent).drop("msg_offset"), ["batch_id"])
+    dates = [file.stat().st_mtime for file in sorted(Path(out("topic")).rglob("*.parquet"))]
+    assert len(dates) == 4 and dates == sorted(set(dates))
+
+    job = FirstSeenJob(spark, out("topic"), out("first"))
+    job.run(replace(drain, files_per_trigger=1))
+    assert_same_rows(job.passed.read().select("msg_offset"), [(0,), (150,), (300,)])
+
+
+def test_a_tag_that_was_stored_during_downtime_still_alerts(spark, land, out, drain):
+    topic, store = land("article_messages", message(1, "old")), land("articles", Article(1, "old"))
+    NewTagAlertsJob(spark, topic, store, out("alerts")).run(drain)
+    land("articles", Article(2, "new"))
+    land("article_messages", message(2, "new, old"))
+    job = NewTagAlertsJob(spark, topic, store, out("alerts"))
+    job.run(drain)
+    assert_same_rows(job.alerts.read().select("tag", "msg_offset"), [("new", 2)])
+
 
-def test_absurd_counts_do_not_stop_the_live_view(spark):
-    state = frame(spark, "tag string, count bigint", [("a", 2**63 - 1), ("b", 1)])
-    assert_same_rows(leaderboard.totals(state), [(2, None)])
+def test_triggers_leave_no_scratch_tables_behind(spark, land, out, drain):
+    scratch = Path(new_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    HourlyCountsJob(spark, land("article_messages", message(1, "a")), out("hours")).run(drain)
+    assert scratch.exists() and set(scratch.glob("*")) == before
 
 
 def test_a_chain_also_runs_continuously(spark, land, out):
@@ -97,7 +173,7 @@ def test_a_chain_also_runs_continuously(spark, land, out):
     finally:
         for query in queries:
             query.stop()
-    assert_same_rows(chain.leaderboard.board.read().select("tag", "count"), [("a", 1), ("b\\", 1)])
+    assert_same_rows(chain.leaderboard.board().select("tag", "count"), [("a", 1), ("b\\", 1)])
 
 
 def test_only_the_first_start_skips_to_the_latest_offset(spark, land, out):

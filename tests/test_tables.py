@@ -1,13 +1,13 @@
-"""Committed tables and topics: atomic writes, repeated writes, folding and retention."""
+"""Tables and topics: atomic writes, repeated writes and partitions."""
 
 import random
-from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.sources import pruning, tables
-from tagtide.sources.tables import AppendTable, KeyedTable, Table, list_commits, live_commits
+from tagtide.sources import tables
+from tagtide.sources.tables import AppendTable, KeyedTable, Table, by_hash, by_range
 from tagtide.sources.topics import Topic
 from tests.compare import assert_same_rows
 from tests.support import frame
@@ -25,11 +25,6 @@ def rows(spark):
     return lambda *pairs: frame(spark, SCHEMA, pairs)
 
 
-@pytest.fixture
-def early_folding(monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
-
-
 def test_a_failed_write_leaves_the_table_as_it_was(spark, path, rows):
     table = Table(spark, path, SCHEMA)
     table.replace(rows(("a", 1)))
@@ -58,73 +53,60 @@ def test_a_repeated_token_is_written_once_and_can_be_looked_behind(spark, path,
 
 def test_an_upsert_replaces_all_rows_of_a_key_and_takes_over_the_seed(spark, path, rows):
     seed = rows(("a", 1), ("a", 2), ("A", 3), ("gone", 4))
-    table = KeyedTable(spark, path, SCHEMA, ["key"], seed)
+    table = KeyedTable(spark, path, SCHEMA, ["key"], by_hash("key"), seed)
     table.upsert(rows(("a", 5)), clear=rows(("gone", 0)))
-    assert_same_rows(KeyedTable(spark, path, SCHEMA, ["key"]).read(), [("a", 5), ("A", 3)])
+    assert_same_rows(Table(spark, path, SCHEMA).read(), [("a", 5), ("A", 3)])
 
 
-def test_a_keyed_table_behaves_like_a_dict_across_folds(spark, path, rows, early_folding):
-    rng, table, expected = random.Random(3), KeyedTable(spark, path, SCHEMA, ["key"]), {}
-    for step in range(11):
+def test_a_keyed_table_behaves_like_a_dict(spark, path, rows, no_broadcast):
+    rng, expected = random.Random(3), {}
+    writers = [KeyedTable(spark, path, SCHEMA, ["key"], by_hash("key", 4)) for _ in range(2)]
+    for step in range(6):
+        table = rng.choice(writers)
         changed, cleared = dict.fromkeys(rng.sample("abcdefgh", 3), step), rng.sample("abcdefgh", 2)
         table.upsert(rows(*changed.items()), f"step{step}", rows(*[(key, 0) for key in cleared]))
         previous, expected = expected, {k: v for k, v in expected.items() if k not in cleared}
         expected |= changed
-        if step in (4, 7, 8, 10):
-            assert_same_rows(table.read(), expected.items())
-            assert_same_rows(table.read(before=f"step{step}"), previous.items())
-
-    assert [commit.number for commit in live_commits(list_commits(spark, path))] == [0, 8, 10]
+        assert_same_rows(table.read(), expected.items())
+        assert_same_rows(table.read(before=f"step{step}"), previous.items())
     wanted = rows(*[(key, 0) for key in "bdfx"]).select("key")
     assert_same_rows(table.lookup(wanted), [item for item in expected.items() if item[0] in "bdf"])
-    table.compact()
-    assert len(live_commits(list_commits(spark, path))) == 1
-    assert_same_rows(table.read(), expected.items())
 
 
-def test_folding_an_append_table_keeps_every_row(spark, path, rows, early_folding):
-    table = AppendTable(spark, path, SCHEMA)
-    for _ in range(6):
-        table.append(rows(("same", 1)))
-    assert_same_rows(table.read(), [("same", 1)] * 6)
-
-
-def test_a_writer_discards_only_its_own_superseded_commits(spark, path, rows):
-    Table(spark, path, SCHEMA).replace(rows(("earlier run", 0)))
-    table = Table(spark, path, SCHEMA)
-    table.grace = timedelta(0)
-    for step in range(1, 5):
-        table.replace(rows(("a", step)), f"step{step}")
-    history = list_commits(spark, path)
-    assert [commit.number for commit in history] == [0, 3, 4]
-    assert tables.superseded_commits(history) == history[:1]
-    assert_same_rows(table.read(before="step4"), [("a", 3)])
+def test_writes_and_lookups_touch_only_their_partitions(spark, path, capsys):
+    def folders(rows):
+        return sorted({"/".join(Path(file).parts[-3:-1]) for file in rows.inputFiles()})
 
+    table = KeyedTable(spark, path, "id bigint, step int", ["id"], by_range("id", 100))
+    for step, ids in enumerate([(0, 300), (150, 160), (250, 310), (299, 301)]):
+        table.upsert(spark.range(*ids).withColumn("step", F.lit(step)))
+    first, second, last = "commit-000000000", "commit-000000001", "commit-000000003"
+    in_force = [f"{first}/_part=0", f"{second}/_part=1", f"{last}/_part=2", f"{last}/_part=3"]
+    assert folders(table.read()) == in_force and table.read().count() == 310
 
-def test_key_ranges_are_few_and_leave_out_the_widest_gaps(spark):
-    def ranges(keys):
-        return pruning.covering_ranges(frame(spark, "id bigint", zip(keys)), "id")
+    found = table.lookup(spark.range(149, 151))
+    assert folders(found) == in_force[1:2]
+    assert_same_rows(found, [(149, 0), (150, 1)])
+    assert tables.superseded_folders(spark, path) == [f"{path}/{first}/_part={n}" for n in (1, 2)]
 
-    assert ranges([]) == []
-    assert ranges([-5, *range(10**9, 10**9 + 50)]) == [(-5, -5), (10**9, 10**9 + 49)]
-    scattered = [-(2**63), 2**63 - 1, *(n**3 * 10**11 for n in range(-300, 300))]
-    found = ranges(scattered)
-    assert len(found) == pruning.MAX_RANGES
-    assert all(any(low <= key <= high for low, high in found) for key in scattered)
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
 
 
-def test_a_lookup_pushes_its_key_ranges_into_the_scan(spark, path, capsys):
-    table = KeyedTable(spark, path, "id bigint", ["id"])
-    table.upsert(spark.range(100_000))
-    found = table.lookup(frame(spark, "id bigint", [(7,), (99_990,), (99_992,)]))
-    assert_same_rows(found, [(7,), (99_990,), (99_992,)])
-    found.explain("formatted")
-    assert "LessThanOrEqual(id,7)),And(GreaterThanOrEqual(id,99990)" in capsys.readouterr().out
+def test_another_partitioning_is_refused_until_the_table_is_replaced(spark, path, rows):
+    KeyedTable(spark, path, SCHEMA, ["key"], by_hash("key", 2)).upsert(rows(("a", 1)))
+    table = KeyedTable(spark, path, SCHEMA, ["key"], by_hash("key", 3))
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.upsert(rows(("a", 2)))
+    table.replace(table.read())
+    table.upsert(rows(("a", 2)))
+    assert_same_rows(table.read(), [("a", 2)])
 
 
-def test_topic_offsets_go_on_without_gaps_and_files_never_move(spark, path, rows, early_folding):
+def test_topic_offsets_go_on_without_gaps_and_files_never_move(spark, path, rows):
     topic = Topic(spark, path, f"msg_offset bigint, {SCHEMA}")
     for arrival in ([], [("b", 2), ("a", 1)], [], [("c", 0)], [("d", 0)]):
         topic.publish(rows(*arrival), ["value"])
     assert_same_rows(topic.read().drop("value"), enumerate("abcd"))
-    assert not tables.superseded_commits(list_commits(spark, path))
+    assert not tables.superseded_folders(spark, path)

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from tagtide import workspace
+from tagtide.sources.filesystem import Location
 
 
 def session(master, setting=None):
@@ -36,3 +37,15 @@ def test_all_actions_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_only_the_result_of_a_computation_stays_staged(spark):
+    steps = []
+
+    def compute():
+        steps.extend(workspace.together(spark, lambda: workspace.stage(spark.range(3))))
+        return steps[0]
+
+    result = workspace.stage_result(spark, compute)
+    assert result.count() == 3
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
