@@ -1,110 +1,132 @@
 """Tag vectors learned from co-use, and the synonyms that they suggest.
 
-A tag is described by how much more often than chance it appears with other tags (positive
-pointwise mutual information). Those descriptions are projected onto their main directions, as in
-Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization" (2014). Synonyms keep
-the same company but, since an author picks one of them, rarely each other's.
+A tag is described by how much more often than chance it appears with each other tag. That whole
+sparse table is factorised by randomised subspace iteration (Halko, Martinsson and Tropp, 2011), in
+which every step is a join and an aggregate. Synonyms keep the same company but, since an author
+picks one of them, rarely each other's.
 
-Each leading tag has a column of its own in a description, and all other tags share as many more
-by hash. So every co-use counts, while no row or matrix grows with the vocabulary.
+Neighbours are sought among all tags: hashing by random hyperplanes sorts similar vectors next to
+each other, and the nearest of each block are then compared on their full descriptions.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators import catalog, cooccurrence
-from tagtide.operators.ordering import most_first, top_k
-from tagtide.sources.tables import empty_frame
-from tagtide.workspace import pin
+from tagtide.operators.joins import lookup
+from tagtide.operators.ordering import most_first, top_k, with_rank
+from tagtide.workspace import ship_library, stage, stage_result
 
 # Two tags are rarely used together if under this share of the first one's articles have both.
 RARELY = 0.05
-# The company that a tag keeps on fewer articles than this is too accidental to name a synonym.
-MIN_EVIDENCE = 5
 
-_SCHEMA = "tag string, n_articles bigint, vector array<double>, synonym string, similarity double"
-# Flattening the columns' frequencies keeps the rarest of them from dominating.
+# Flattening the frequencies of the company keeps the rarest of it from dominating.
 _CONTEXT_SMOOTHING = 0.75
+_HASH_TABLES = 4
+_HASH_BITS = 24
+_BLOCK = 1024
+_NEIGHBOURS_PER_BLOCK = 8
 
 
-def embed_tags(articles: DataFrame, dimensions: int = 32, n_leading: int = 500) -> DataFrame:
-    """A unit vector for every tag that is ever used with another.
+def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -> DataFrame:
+    """A unit vector for every tag that is ever used with another; equal company gives equal ones.
 
-    `synonym` is the most similar of the `n_leading` most used tags that is more popular than the
-    tag and rarely used with it, and `similarity` their cosine; both are null if there is none.
+    `synonym` is the neighbour with the most similar company that is more popular than the tag and
+    rarely used with it, and null if none shares any. `similarity` is the cosine of the two
+    descriptions. Judge it by the evidence: `n_articles` of the tag, and `n_shared` companions.
     """
-    rows, width = pin(_company(articles, n_leading)), 2 * n_leading
-    anchors = rows.dropna(subset="column").toArrow().to_pandas().sort_values("column")
-    if anchors.empty:
-        return empty_frame(articles.sparkSession, _SCHEMA)
-    chance = _column_shares(rows, width)
-
-    # These helpers are nested so that tasks get them by value and need not import the package.
-    def co_use(batch: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((len(batch), width))
-        lines = np.repeat(np.arange(len(batch)), batch["context"].map(len))
-        counts[lines, np.concatenate([*batch["context"]])] = np.concatenate([*batch["weight"]])
-        return counts
-
-    def association(counts: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(counts / counts.sum(axis=1, keepdims=True) / chance, 1.0))
-
-    def unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
-    described = association(co_use(anchors))
-    basis = np.linalg.svd(described)[2][:dimensions].T
-    # A faint fixed jitter gives a direction even to tags whose company no leading tag shares.
-    basis = basis + np.random.default_rng(0).normal(scale=1e-4, size=basis.shape)
-    anchor_vectors = unit(described @ basis)
-    anchor_tags, anchor_sizes, anchor_columns = (
-        anchors[name].to_numpy() for name in ("tag", "n_articles", "column")
-    )
 
-    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts, own_sizes = co_use(batch), batch[["n_articles"]].to_numpy()
-            vectors = unit(association(counts) @ basis)
-            eligible = (anchor_sizes > own_sizes) & (counts[:, anchor_columns] < RARELY * own_sizes)
-            eligible &= own_sizes >= MIN_EVIDENCE
-            cosines = np.where(eligible, vectors @ anchor_vectors.T, 0.0)
-            best = pd.Series(np.minimum(cosines.max(axis=1), 1.0))
-            yield batch[["tag", "n_articles"]].assign(
-                vector=list(vectors),
-                synonym=pd.Series(anchor_tags[cosines.argmax(axis=1)]).where(best > 0),
-                similarity=best.where(best > 0),
-            )
-
-    return rows.mapInPandas(project, _SCHEMA)
-
-
-def _company(articles: DataFrame, n_leading: int) -> DataFrame:
-    """Per tag, its co-use `weight` by `context` column, and its own `column` if it is leading."""
-    sizes = pin(catalog.tag_sizes(articles))
-    leading = top_k(sizes, n_leading, most_first("n_articles"))
-    columns = pin(leading.select("tag", (F.col("rank") - 1).alias("column")))
-    shared_column = n_leading + F.pmod(F.xxhash64("target"), F.lit(n_leading))
-    return (
-        cooccurrence.links(articles)
-        .join(F.broadcast(columns.toDF("target", "column")), "target", "left")
-        .groupBy("tag", F.coalesce("column", shared_column).alias("context"))
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("tag")
-        .agg(F.collect_list(F.struct("context", "weight")).alias("company"))
-        .join(sizes, "tag")
-        .join(F.broadcast(columns), "tag", "left")
-        .select("tag", "n_articles", "column", "company.context", "company.weight")
+    def learn() -> DataFrame:
+        links = stage(cooccurrence.links(articles))
+        cells = stage(_descriptions(links))
+        vectors = stage(_factorise(cells, dimensions).join(catalog.tag_sizes(articles), "tag"))
+        together = links.selectExpr("tag", "target AS synonym", "weight")
+        offered = _neighbours(vectors, dimensions, block).join(together, ["tag", "synonym"], "left")
+        apart = offered.where(F.zeroifnull("weight") < RARELY * F.col("n_articles"))
+        best = _most_similar(stage(apart.select("tag", "synonym").distinct()), cells)
+        return vectors.select("tag", "n_articles", "vector").join(best, "tag", "left")
+
+    ship_library(articles.sparkSession)
+    return stage_result(articles.sparkSession, learn)
+
+
+def _descriptions(links: DataFrame) -> DataFrame:
+    """A positive `value` for each `tag` and `target` in its company, with rows of length 1."""
+    strengths = stage(links.groupBy("tag").agg(F.sum("weight").alias("strength")))
+    total = strengths.agg(F.sum(F.pow("strength", _CONTEXT_SMOOTHING))).first()[0] or 1.0
+    measured = lookup(links, strengths, ["tag"])
+    measured = lookup(measured, strengths.toDF("target", "target_strength"), ["target"])
+    chance = F.pow("target_strength", _CONTEXT_SMOOTHING) / total
+    value = F.log1p("weight") * F.log1p(F.col("weight") / F.col("strength") / chance)
+    cells = stage(measured.select("tag", "target", value.alias("value")))
+    lengths = cells.groupBy("tag").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("length"))
+    scaled = lookup(cells, stage(lengths), ["tag"])
+    return scaled.selectExpr("tag", "target", "value / length AS value")
+
+
+def _factorise(cells: DataFrame, dimensions: int) -> DataFrame:
+    """Each tag's description in an orthonormal basis of the table's main directions."""
+
+    def weighted_sum(weight: Column, parts: list[Column]) -> Column:
+        return F.array([F.sum(weight * part) for part in parts]).alias("vector")
+
+    value, own = F.col("value"), [F.col("vector")[index] for index in range(dimensions)]
+    probes = [F.xxhash64("target", F.lit(index)) / 2.0**63 for index in range(dimensions)]
+    sketch = stage(cells.groupBy("tag").agg(weighted_sum(value, probes)))
+    basis = stage(lookup(cells, sketch, ["tag"]).groupBy("target").agg(weighted_sum(value, own)))
+    columns = basis.select("vector", F.posexplode("vector")).groupBy("pos")
+    gram = np.zeros((dimensions, dimensions))
+    for index, row in columns.agg(weighted_sum(F.col("col"), own)).collect():
+        gram[index] = row
+    spread, axes = np.linalg.eigh(gram)
+    is_real = spread > 1e-10 * spread.max()
+    to_orthonormal = axes * is_real / np.sqrt(np.where(is_real, spread, 1))
+
+    @F.pandas_udf("array<double>")
+    def unit_coordinates(raw: pd.Series) -> pd.Series:
+        vectors = np.stack(raw) @ to_orthonormal
+        return pd.Series(list(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+
+    projected = lookup(cells, basis, ["target"]).groupBy("tag").agg(weighted_sum(value, own))
+    return projected.withColumn("vector", unit_coordinates("vector"))
+
+
+def _neighbours(vectors: DataFrame, dimensions: int, block: int) -> DataFrame:
+    """For each `tag`, the nearest more popular tags that hash close to it, as `synonym`."""
+    planes = np.random.default_rng(0).normal(size=(dimensions, _HASH_TABLES, _HASH_BITS))
+
+    @F.pandas_udf("array<bigint>")
+    def hashes(column: pd.Series) -> pd.Series:
+        sides = np.tensordot(np.stack(column), planes, 1) > 0
+        return pd.Series(list(sides @ (1 << np.arange(_HASH_BITS))))
+
+    hashed = stage(vectors.select("*", F.posexplode(hashes("vector")).alias("table", "hash")))
+    in_order = with_rank(hashed, ["table", "hash", F.xxhash64("tag", "table"), "tag"])
+    blocks = in_order.groupBy("table", F.floor(F.col("rank") / block))
+    schema = "tag string, n_articles bigint, synonym string"
+    return blocks.applyInPandas(_nearest, schema)
+
+
+def _nearest(block: pd.DataFrame) -> pd.DataFrame:
+    vectors, sizes = np.stack(block["vector"]), block["n_articles"].to_numpy()
+    cosines = np.where(sizes > sizes[:, None], vectors @ vectors.T, 0)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :_NEIGHBOURS_PER_BLOCK]
+    own, place = np.nonzero(np.take_along_axis(cosines, nearest, axis=1) > 0)
+    synonyms = block["tag"].to_numpy()[nearest[own, place]]
+    return block[["tag", "n_articles"]].iloc[own].assign(synonym=synonyms)
+
+
+def _most_similar(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    theirs = cells.toDF("synonym", "target", "their_value")
+    compared = (
+        pairs.join(cells, "tag")
+        .join(theirs, ["synonym", "target"])
+        .groupBy("tag", "synonym")
+        .agg(
+            F.round(F.sum(F.col("value") * F.col("their_value")), 9).alias("similarity"),
+            F.count("*").alias("n_shared"),
+        )
     )
-
-
-def _column_shares(rows: DataFrame, width: int) -> np.ndarray:
-    """How likely each column is to be a tag's company by chance."""
-    entries = rows.select(F.inline(F.arrays_zip("context", "weight")))
-    frequencies = np.zeros(width)
-    for column, total in entries.groupBy("context").sum("weight").collect():
-        frequencies[column] = total**_CONTEXT_SMOOTHING
-    return np.maximum(frequencies / frequencies.sum(), np.finfo(float).tiny)
+    return top_k(compared, 1, most_first("similarity", "synonym"), ["tag"]).drop("rank")

@@ -4,6 +4,7 @@ A single tag's daily counts are too sparse to show a weekly rhythm or a trend. S
 contributes its recent level, and rhythm and growth are estimated once from all tags together.
 """
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from tagtide.operators import catalog, timeline
 from tagtide.workspace import pin
 
-# Whole weeks, so that every weekday is seen equally often.
-HISTORY_DAYS = 364
+# All history counts; a day's weight halves with every so many days of age.
 HALF_LIFE_DAYS = 70
-# A straight line through a short or erratic history must not be followed too far.
-_GROWTH_LIMITS = (0.5, 2.0)
+# Growth is the change from the level under this slower decay to the level under the faster one.
+_SLOW_HALF_LIFE_DAYS = 105
+# Each day ahead adds only this share of the growth that the day before it added.
+_TREND_DAMPING = 0.95
 
 
 def forecast_volume(
@@ -28,17 +30,16 @@ def forecast_volume(
     history = pin(
         catalog.article_tags(articles, age).where(F.col("age") > 0).groupBy("tag", "age").count()
     )
-    is_recent = F.col("age") <= HISTORY_DAYS
-    daily_totals = dict(history.where(is_recent).groupBy("age").agg(F.sum("count")).collect())
+    daily_totals = dict(history.groupBy("age").agg(F.sum("count")).collect())
     factors = F.map_from_arrays(
         F.lit([origin + timedelta(days=day) for day in range(days)]),
         F.lit(_day_factors(daily_totals, days)),
     )
 
-    weighted = F.when(is_recent, F.col("count") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    weighted = F.col("count") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
     return (
         history.groupBy("tag")
-        .agg(F.sum("count").alias("n_articles"), F.zeroifnull(F.sum(weighted)).alias("level"))
+        .agg(F.sum("count").alias("n_articles"), F.sum(weighted).alias("level"))
         .where(F.col("n_articles") >= min_articles)
         .select("tag", "level", F.explode(factors).alias("forecast_date", "factor"))
         .select("tag", "forecast_date", (F.col("level") * F.col("factor")).alias("forecast"))
@@ -47,14 +48,18 @@ def forecast_volume(
 
 def _day_factors(totals_by_age: dict[int, int], days: int) -> list[float]:
     """For each day ahead, the number that turns a tag's weighted count into its forecast."""
-    past, ahead = np.arange(-HISTORY_DAYS, 0), np.arange(days)
-    totals = np.array([totals_by_age.get(-day, 0) for day in past.tolist()], dtype=float)
-    weights = 0.5 ** (-past / HALF_LIFE_DAYS)
+    # Whole weeks, so that every weekday has been seen.
+    ages = np.arange(1, 7 * math.ceil(max(totals_by_age, default=1) / 7) + 1)
+    totals, ahead = np.array([totals_by_age.get(age, 0) for age in ages.tolist()]), np.arange(days)
+    fast, slow = 0.5 ** (ages / HALF_LIFE_DAYS), 0.5 ** (ages / _SLOW_HALF_LIFE_DAYS)
 
-    weekdays = totals.reshape(-1, 7).sum(axis=0) + 1
+    weekday = -ages % 7
+    weekdays = (np.bincount(weekday, totals * slow) + 1) / np.bincount(weekday, slow)
     rhythm = (weekdays / weekdays.mean())[ahead % 7]
 
-    trend = np.polynomial.Polynomial.fit(past, totals, deg=1)
-    level = np.average(trend(past), weights=weights)
-    growth = np.clip(trend(ahead) / level, *_GROWTH_LIMITS) if level > 0 else 1.0
-    return (rhythm * growth / weights.sum()).tolist()
+    # An extra article a day and an extra week between the levels calm a thin or short history.
+    level, earlier_level = (np.average(totals, weights=decay) + 1 for decay in (fast, slow))
+    age, earlier_age = (np.average(ages, weights=decay) for decay in (fast, slow))
+    rate = math.log(level / earlier_level) / (earlier_age - age + 7)
+    growth = np.exp(rate * (age + np.cumsum(_TREND_DAMPING**ahead)))
+    return (rhythm * growth / fast.sum()).tolist()

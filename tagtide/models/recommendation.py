@@ -1,24 +1,23 @@
 """Recommend specialist tags to authors, by item-to-item collaborative filtering.
 
 Two tags are close if the same authors use them. An author is offered the unused candidates that
-are closest to the tags they do use. Profiles span only the leading tags, which bounds both an
-author's row and the model, however prolific the author or large the corpus.
+are closest to the tags they do use, however rare those are. The model is a sparse table from any
+tag to the leading ones, so it grows with the vocabulary while each of its rows stays short.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.ordering import most_first
+from tagtide.operators.joins import lookup
+from tagtide.operators.ordering import most_first, top_k
 from tagtide.sources.tables import empty_frame
-from tagtide.workspace import pin
+from tagtide.workspace import stage
 
 _SCHEMA = "user_id bigint, rank bigint, tag string, score double"
-# A little of plain popularity in every score breaks ties and serves authors with only rare tags.
+# A little of plain popularity in every score breaks ties and serves authors with unshared tags.
 _POPULARITY_WEIGHT = 0.01
+# Co-use that a tag is assumed to have had with nothing, so that thin evidence counts for little.
+_SHRINKAGE = 0.5
 
 
 def recommend_tags(
@@ -26,56 +25,54 @@ def recommend_tags(
 ) -> DataFrame:
     """From `user_id, tags` rows, each author's `k` best unused tags of the given ranks."""
     uses = training.select("user_id", F.explode("tags").alias("tag"))
-    uses = pin(uses.groupBy("user_id", "tag").count())
+    uses = stage(uses.groupBy("user_id", "tag").count())
     sizes = uses.groupBy("tag").agg(F.sum("count").alias("size"))
     leading = dict(sizes.orderBy(*most_first("size")).limit(last_rank).collect())
     if len(leading) < first_rank:
         return empty_frame(training.sparkSession, _SCHEMA)
-    names, width = np.array(list(leading), dtype=object), len(leading)
-    profiles = pin(_profiles(uses, list(leading)))
-
-    def dense(batch: pd.DataFrame) -> np.ndarray:
-        counts = np.zeros((len(batch), width))
-        rows = np.repeat(np.arange(len(batch)), batch["column"].map(len))
-        counts[rows, np.concatenate([*batch["column"]])] = np.concatenate([*batch["uses"]])
-        return counts
-
-    def partial_co_use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((width, width))
-        for counts in map(dense, batches):
-            # Scaled to length 1, an author who writes about everything decides little.
-            unit = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
-            total += unit.T @ unit
-        np.fill_diagonal(total, 0)
-        yield pd.DataFrame({"cell": np.flatnonzero(total), "co_use": total[total != 0]})
+    # A tag's `place` is its rank among the leading ones, and 0 for all others.
+    names = F.lit(list(leading))
+    uses = uses.dropna(subset="user_id").withColumn("place", F.array_position(names, F.col("tag")))
 
-    co_use = np.zeros((width, width))
-    partials = profiles.mapInPandas(partial_co_use, "cell bigint, co_use double")
-    for cell, total in partials.groupBy("cell").sum("co_use").collect():
-        co_use.flat[cell] = total
-    closeness = co_use / np.maximum(co_use.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-    popularity = _POPULARITY_WEIGHT * np.array(list(leading.values())) / sum(leading.values())
+    pulls = lookup(uses, stage(_closeness(uses)), ["tag"]).select(
+        "user_id", "count", F.inline("close_to")
+    )
+    popularity = [_POPULARITY_WEIGHT * size / sum(leading.values()) for size in leading.values()]
+    defaults = uses.select("user_id").distinct().select("*", F.posexplode(F.lit(popularity)))
+    terms = (
+        pulls.selectExpr("user_id", "place", "count * share AS term")
+        .union(defaults.selectExpr("user_id", "pos + 1", "col"))
+        .where(F.col("place") >= first_rank)
+    )
+    # Rounding makes the order of the additions, which varies from run to run, immaterial.
+    scores = terms.groupBy("user_id", "place").agg(F.round(F.sum("term"), 9).alias("score"))
+    unused = scores.join(uses, ["user_id", "place"], "left_anti")
+    best = top_k(unused, k, most_first("score", "place"), ["user_id"])
+    tag = F.element_at(names, F.col("place").cast("int")).alias("tag")
+    return best.select("user_id", "rank", tag, "score")
 
-    def recommend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = dense(batch)
-            is_open = (counts == 0) & (np.arange(width) >= first_rank - 1)
-            scores = np.where(is_open, counts @ closeness + popularity, -np.inf)
-            for rank, columns in enumerate(np.argsort(-scores, kind="stable")[:, :k].T, 1):
-                score = scores[np.arange(len(batch)), columns]
-                ranked = batch[["user_id"]].assign(rank=rank, tag=names[columns], score=score)
-                yield ranked[np.isfinite(score)]
 
-    return profiles.mapInPandas(recommend, _SCHEMA)
+def _closeness(uses: DataFrame) -> DataFrame:
+    """For every tag, the `place` of each leading tag that it is `close_to`, and by what `share`."""
+    leading_use = F.when(F.col("place") > 0, F.struct("place", "count"))
+    profiles = uses.groupBy("user_id").agg(
+        F.sum(F.pow("count", 2)).alias("squared_length"),
+        F.collect_list(leading_use).alias("profile"),
+    )
+    # Scaled to length 1, an author who writes about everything decides little.
+    co_use = F.sum(F.col("count") * F.col("other.count") / F.col("squared_length"))
+    cells = (
+        lookup(uses, stage(profiles), ["user_id"])
+        .withColumn("other", F.explode("profile"))
+        .where(F.col("other.place") != F.col("place"))
+        .groupBy("tag", F.col("other.place").alias("place"))
+        .agg(co_use.alias("share"))
+    )
+    rows = cells.groupBy("tag").agg(
+        F.collect_list(F.struct("place", "share")).alias("cells"), F.sum("share").alias("total")
+    )
 
+    def scaled(cell: Column) -> Column:
+        return cell.withField("share", cell["share"] / (F.col("total") + _SHRINKAGE))
 
-def _profiles(uses: DataFrame, leading: list[str]) -> DataFrame:
-    """One row per author: the `column` of each leading tag that they used, and their `uses`."""
-    column = (F.array_position(F.lit(leading), F.col("tag")) - 1).alias("column")
-    entry = F.when(column >= 0, F.struct(column, F.col("count").alias("uses")))
-    return (
-        uses.dropna(subset="user_id")
-        .groupBy("user_id")
-        .agg(F.collect_list(entry).alias("profile"))
-        .select("user_id", "profile.column", "profile.uses")
-    )
+    return rows.select("tag", F.transform("cells", scaled).alias("close_to"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import tags
 from tagtide.models.split import leading_tags
+from tagtide.operators.joins import lookup
 from tagtide.sources.tables import Table, empty_frame
 
-# Every title contains the empty word. Its row holds the prior log odds and names the candidates.
+# Every title is learned with the empty word. Its row holds the prior log odds and the candidates.
 _BIAS = ""
 _SCHEMA = "word string, log_odds array<double>, candidates array<string>"
 _SUGGESTIONS = "id bigint, rank bigint, tag string, score double"
@@ -42,7 +43,7 @@ class TagSuggester:
         slots = F.transform("tags", lambda tag: F.array_position(candidates, tag))
         words = (
             tagged.select("title", F.array_union(slots, F.lit([0])).alias("slots"))
-            .select(F.explode(_words("title")).alias("word"), "slots")
+            .select(F.explode(F.array_append(_words("title"), _BIAS)).alias("word"), "slots")
             .select("word", F.explode("slots").alias("slot"))
             .groupBy("word", "slot")
             .count()
@@ -75,16 +76,19 @@ class TagSuggester:
 
     def suggest(self, targets: DataFrame, k: int = 3) -> DataFrame:
         """The `k` likeliest tags for each `id, title` row, with their log odds as `score`."""
-        bias = self.weights.where(F.col("word") == _BIAS).select("candidates").first()
+        bias = self.weights.where(F.col("word") == _BIAS).first()
         if bias is None:
             return empty_frame(targets.sparkSession, _SUGGESTIONS)
         scored = [
-            F.struct((-F.sum(F.col("log_odds")[index])).alias("cost"), F.lit(tag).alias("tag"))
-            for index, tag in enumerate(bias.candidates)
+            F.struct(
+                (-prior - F.zeroifnull(F.sum(F.col("log_odds")[index]))).alias("cost"),
+                F.lit(tag).alias("tag"),
+            )
+            for index, (tag, prior) in enumerate(zip(bias.candidates, bias.log_odds))
         ]
+        words = targets.select("id", F.explode_outer(_words("title")).alias("word"))
         return (
-            targets.select("id", F.explode(_words("title")).alias("word"))
-            .join(self.weights, "word")
+            lookup(words, self.weights.drop("candidates"), ["word"], "left")
             .groupBy("id")
             .agg(F.slice(F.sort_array(F.array(*scored)), 1, k).alias("best"))
             .select("id", F.posexplode("best").alias("index", "choice"))
@@ -99,7 +103,7 @@ class TagSuggester:
 
 def _words(title: str) -> Column:
     found = F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_union(tags.or_empty(found), F.lit([_BIAS]))
+    return F.array_distinct(tags.or_empty(found))
 
 
 def _logit(probability: Column) -> Column:

@@ -1,16 +1,16 @@
 """Topics of the articles' full texts, and how well the tags cover each of them."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions import article, jsontext
-from tagtide.operators import catalog, details, store
+from tagtide.functions import article, jsontext, tags
+from tagtide.operators import details, store
 from tagtide.operators.ordering import most_first, top_k
 from tagtide.sources.tables import empty_frame
-from tagtide.workspace import pin
+from tagtide.workspace import pin, stage
 
 # A topic is uncovered if even its best tag has a lower F1 score as a label for its articles.
 MIN_COVERAGE = 0.2
@@ -22,83 +22,82 @@ _SCHEMA = (
 )
 _TERMS_SHOWN = 10
 _TAGS_SHOWN = 5
-# Each step of online LDA learns from a fresh draw of about this many texts, or 5% if that is more.
-_TEXTS_PER_STEP = 1000
 
 
 def discover_topics(
     responses: DataFrame,
     articles: DataFrame,
     n_topics: int = 30,
-    vocabulary_size: int = 20_000,
+    width: int = 1 << 13,
     max_share: float = 0.4,
     steps: int = 20,
 ) -> DataFrame:
     """One row per topic with its articles, its typical words and the tags that stand for it.
 
     Topics are learned by latent Dirichlet allocation from the newest whole text of every fetched
-    article, leaving out words that occur in a single text or in over `max_share` of them. Each
-    article belongs to its strongest topic and has its stored tags, or else those of its response.
-    `n_topics` is an upper bound: a topic that is no article's strongest gives no row.
+    article. Each step takes the full corpus, with all words hashed into `width` slots; only those
+    in over `max_share` of the texts are left out, as stop words. Each article belongs to its
+    strongest topic and has its stored tags, or else those of its response. `n_topics` is an upper
+    bound: a topic that is no article's strongest gives no row.
     """
     texts = pin(_texts(responses, articles))
-    n_texts = texts.count()
-    words = texts.select(F.explode(F.array_distinct("words")).alias("word"))
-    telling = words.groupBy("word").count().where(F.col("count").between(2, max_share * n_texts))
-    chosen = telling.orderBy(*most_first(tag="word")).limit(vocabulary_size)
-    vocabulary = [row.word for row in chosen.collect()]
-    if not vocabulary:
+    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    # There are at most `1 / max_share` times as many of these as an average text has words.
+    too_common = uses.where(F.col("count") > max_share * texts.count())
+    stop_words = [row.word for row in too_common.collect()]
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="telling", stopWords=stop_words, caseSensitive=True
+    )
+    told = remover.transform(texts).select("id", "tags", "telling")
+    if told.where(F.size("telling") > 0).isEmpty():
         return empty_frame(articles.sparkSession, _SCHEMA)
 
     # Counting each word once per text keeps a few book-length texts from deciding the topics.
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    hasher = HashingTF(numFeatures=width, binary=True, inputCol="telling", outputCol="features")
     # Inference is slow per row, so even few texts go to all cores. Sorting makes it repeatable.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
-    bags = counter.transform(texts).select("id", "tags", "features")
-    bags = pin(bags.repartition(tasks, "id").sortWithinPartitions("id"))
-    draw = min(1.0, max(0.05, _TEXTS_PER_STEP / n_texts))
-    lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=1)
-    model = lda.fit(bags)
+    bags = pin(hasher.transform(told).repartition(tasks, "id").sortWithinPartitions("id"))
+    lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=1)
 
     mixture = vector_to_array("topicDistribution")
-    strongest = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int")
-    assigned = pin(model.transform(bags).select(strongest.alias("topic"), "tags"))
-    top_words = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    ]
-    return tag_coverage(assigned).select(
-        "topic",
-        "n_articles",
-        F.get(F.lit(top_words), F.col("topic")).alias("top_words"),
-        "top_tags",
-        "coverage",
-        (F.col("coverage") < MIN_COVERAGE).alias("is_uncovered"),
+    strongest = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int").alias("topic")
+    assigned = pin(lda.fit(bags).transform(bags).select(strongest, "tags", "telling"))
+    topics = pin(assigned.groupBy("topic").agg(F.count("*").alias("n_articles")))
+    words = _best_labels(assigned, F.col("telling"), topics, _TERMS_SHOWN)
+    labels = _best_labels(assigned, tags.tag_set(F.col("tags")), topics, _TAGS_SHOWN)
+    coverage = F.zeroifnull("best_f1")
+    return (
+        topics.join(words.select("topic", F.col("labels").alias("words")), "topic", "left")
+        .join(labels, "topic", "left")
+        .select(
+            "topic",
+            "n_articles",
+            F.concat_ws(" ", "words").alias("top_words"),
+            F.concat_ws(",", "labels").alias("top_tags"),
+            coverage.alias("coverage"),
+            (coverage < MIN_COVERAGE).alias("is_uncovered"),
+        )
     )
 
 
-def tag_coverage(assigned: DataFrame) -> DataFrame:
-    """From one `topic, tags` row per article: each topic's best tags, and the F1 of the first."""
-    topics = assigned.groupBy("topic").agg(F.count("*").alias("n_articles"))
-    shared = catalog.article_tags(assigned, "topic").groupBy("topic", "tag").count()
-    sizes = shared.groupBy("tag").agg(F.sum("count").alias("tag_size"))
+def _best_labels(assigned: DataFrame, labels: Column, topics: DataFrame, k: int) -> DataFrame:
+    """Each topic's `k` best `labels` by their F1 score for its articles, and the `best_f1`."""
+    uses = assigned.select("topic", F.explode(labels).alias("label"))
+    shared = stage(uses.groupBy("topic", "label").count())
+    sizes = shared.groupBy("label").agg(F.sum("count").alias("label_size"))
     scored = (
-        shared.join(sizes, "tag")
+        shared.join(sizes, "label")
         .join(F.broadcast(topics), "topic")
-        .withColumn("f1", 2 * F.col("count") / (F.col("tag_size") + F.col("n_articles")))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "tag")))
-    labels = (
-        top_k(scored, _TAGS_SHOWN, most_first("f1"), ["topic"])
-        .groupBy("topic")
-        .agg(F.array_join(in_order["tag"], ",").alias("top_tags"), F.max("f1").alias("coverage"))
+        .withColumn("f1", 2 * F.col("count") / (F.col("label_size") + F.col("n_articles")))
     )
-    return topics.join(labels, "topic", "left").fillna({"top_tags": "", "coverage": 0.0})
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "label")))
+    best = top_k(scored, k, most_first("f1", "label"), ["topic"]).groupBy("topic")
+    return best.agg(in_order["label"].alias("labels"), F.max("f1").alias("best_f1"))
 
 
 def _texts(responses: DataFrame, articles: DataFrame) -> DataFrame:
     doc = F.col(store.DOC)
-    words = F.regexp_extract_all(F.lower(article.body_text(doc)), F.lit(_WORD), 0)
+    words = F.array_distinct(F.regexp_extract_all(F.lower(article.body_text(doc)), F.lit(_WORD), 0))
     fetched = store.parse(details.newest(responses)).select(
         "id", jsontext.once(words).alias("words"), article.tags_text(doc).alias("fetched_tags")
     )

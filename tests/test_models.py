@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.models import embeddings, topics
+from tagtide.models import embeddings, forecast, recommendation, topics
 from tagtide.models.reactions import PREDICTION, ReactionModel
 from tagtide.operators import catalog
 from tagtide.plans import training
@@ -130,7 +130,7 @@ def test_reaction_predictions_beat_the_mean(spark, full):
 def test_forecast_beats_the_yearly_mean(spark, full):
     rows, counts = checked_forecast(spark, *full)
     year = Counter(t for t, day in counts.elements() if 0 < (FORECAST_ORIGIN - day).days <= 364)
-    error = sum((forecast - counts[tag, day]) ** 2 for tag, day, forecast in rows)
+    error = sum((expected - counts[tag, day]) ** 2 for tag, day, expected in rows)
     assert error <= 0.85 * sum((year[tag] / 364 - counts[tag, day]) ** 2 for tag, day, _ in rows)
 
 
@@ -173,13 +173,41 @@ def test_embeddings_find_tags_that_stand_in_for_each_other(spark):
         company = [f"{short}-tool{number}" for number in rng.sample(range(4), 2)]
         tag_lists.append(", ".join([short if rng.random() < 0.2 else names[short], *company]))
     articles = frame(spark, "id bigint, tags string", enumerate(tag_lists))
-    embedded = embeddings.embed_tags(articles, dimensions=8, n_leading=18)
+    embedded = embeddings.embed_tags(articles, dimensions=8)
     rows = {row.tag: row for row in embedded.collect()}
     assert {short: rows[short].synonym for short in names} == names
     assert all(rows[short].similarity > 0.9 for short in names) and "alone" not in rows
     assert math.hypot(*rows["island"].vector) == pytest.approx(1)
 
 
+def test_a_synonym_far_down_the_ranking_is_found(spark):
+    rng = random.Random(3)
+    themes = [[f"t{theme}_{number}" for number in range(6)] for theme in range(120)]
+    tag_lists = [", ".join(rng.sample(theme, 3)) for theme in themes for _ in range(40)]
+    tag_lists += ["k8s, helm, pods"] * 2 + ["kubernetes, helm, pods"] * 3
+    articles = frame(spark, "id bigint, tags string", enumerate(tag_lists))
+    rows = {row.tag: row for row in embeddings.embed_tags(articles, block=64).collect()}
+    assert (rows["k8s"].synonym, rows["k8s"].n_shared) == ("kubernetes", 2)
+    assert rows["k8s"].vector == pytest.approx(rows["kubernetes"].vector)
+
+
+def test_a_niche_tag_moves_a_recommendation(spark):
+    rows = [(user, ["common"]) for user in range(20)] + [(user, ["rust"]) for user in range(20, 26)]
+    rows += [(20, ["niche"]), (21, ["niche"]), (98, ["niche"]), (99, ["unshared"])]
+    training = frame(spark, "user_id bigint, tags array<string>", rows)
+    best = recommendation.recommend_tags(training, k=1, first_rank=1, last_rank=2)
+    newcomers = best.where("user_id > 90").select("user_id", "tag")
+    assert_same_rows(newcomers, [(98, "rust"), (99, "common")])
+
+
+def test_history_beyond_a_year_still_counts_in_a_forecast(spark):
+    rows = [("old", "2023-01-01T00:00:00Z")] * 10 + [("older", "2022-01-01T00:00:00Z")] * 10
+    articles = frame(spark, "tags string, published_at string", rows)
+    expected = forecast.forecast_volume(articles, FORECAST_ORIGIN, days=1)
+    (_, _, old), (_, _, older) = rows_of(expected)
+    assert old > older > 0
+
+
 def test_embeddings_of_odd_rows_are_unit_vectors(spark, corpus, corpus_dir):
     rows = learning.tag_embeddings(spark, corpus_dir).collect()
     sets = [rules.tag_set(article.tags) for article in corpus.articles]
