@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size, for when exact answers cost too large a shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,20 +50,33 @@ def distinct_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def tag_reach(log: DataFrame) -> DataFrame:
-    """Each tag's occurrences, and estimates of the distinct articles and authors behind them."""
-    author = article.author_id(F.col(messages.DOC)).alias("user_id")
+    """Each tag's occurrences, and estimates of the distinct articles and authors behind them.
 
-    def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, PRECISION_BITS))
+    The estimates are HyperLogLog's, from register maxima alone. Unlike those of `hll_sketch_agg`
+    they depend only on the set of values, so neither order nor repeats can change them.
+    """
+    author = article.author_id(F.col(messages.DOC)).alias("user_id")
+    uses = messages.occurrences(messages.with_tags(log), "id", author)
+    values = uses.select("tag", F.posexplode(F.array("id", "user_id")).alias("kind", "value"))
+    size, hashed = 1 << PRECISION_BITS, F.when(F.isnotnull("value"), F.xxhash64("value"))
+    zeros = 64 - PRECISION_BITS - F.length(F.bin(F.shiftrightunsigned(hashed, PRECISION_BITS)))
+    registers = values.groupBy("tag", "kind", F.pmod(hashed, size).alias("register")).agg(
+        F.count("*").alias("uses"), F.max(zeros + 1).alias("height")
+    )
 
-    return (
-        messages.occurrences(messages.with_tags(log), "id", author)
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("count"),
-            distinct("id").alias("approx_articles"),
-            distinct("user_id").alias("approx_authors"),
-        )
+    def distinct(kind: int) -> Column:
+        height = F.when(F.col("kind") == kind, F.col("height"))
+        unused = size - F.count(height)
+        harmonic = size / (unused + F.zeroifnull(F.sum(F.pow(0.5, height))))
+        raw = size * harmonic / (2 * math.log(2))
+        by_unused = size * F.log(F.try_divide(F.lit(size), unused))
+        estimate = F.when((raw <= 2.5 * size) & (unused > 0), by_unused).otherwise(raw)
+        return F.round(estimate).cast("bigint")
+
+    return registers.groupBy("tag").agg(
+        F.sum(F.when(F.col("kind") == 0, F.col("uses"))).alias("count"),
+        distinct(0).alias("approx_articles"),
+        distinct(1).alias("approx_authors"),
     )
 
 

@@ -7,8 +7,11 @@ from itertools import combinations
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagtide.operators import sketches
 from tagtide.queries import estimates
+from tagtide.queries.inputs import Inputs
 from tests.compare import rows_of
 from tests.corpus import Corpus
 from tests.model import rules
@@ -55,6 +58,19 @@ def test_tag_reach(spark, data):
     assert_close([(row[3], distinct(by_tag[row[0]], "user_id")) for row in rows], slack=1)
 
 
+def test_resent_messages_change_no_estimate_of_reach(spark, data):
+    log = Inputs(spark, data.folder).messages()
+    resent = log.where("msg_offset % 10 = 0").union(log).repartition(3)
+    once, again = (sketches.tag_reach(rows).drop("count") for rows in (log, resent))
+    assert rows_of(once) == rows_of(again)
+
+
+def test_reach_far_beyond_the_number_of_registers(spark):
+    value = F.format_string('{"id":%d,"tags":"a"}', "id").alias("msg_value")
+    [(_, count, articles, authors)] = rows_of(sketches.tag_reach(spark.range(150_000).select(value)))
+    assert (count, authors) == (150_000, 0) and articles == pytest.approx(count, rel=0.03)
+
+
 def test_heavy_tags(awkward_spark, data):
     totals = Counter(use.sent_at.date() for use in data.uses)
     counts = Counter((use.sent_at.date(), use.tag) for use in data.uses)
