@@ -6,18 +6,23 @@ cost one pass at most, and gives the optimizer true sizes for choosing and split
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.workspace import stage
+from tagtide.operators.ordering import Rows, Running, with_running
+from tagtide.workspace import stage, stage_result
 
 # A hub's links are dealt out to lanes of about this many, so that no task has to hold them all.
 LINKS_PER_LANE = 200_000
 _STEPS_PER_PASS = 6
 _HOPS_PER_PASS = 4
-_NEARLY_BEST = 0.8
+# A move is admitted if the moves ahead of it leave it this share of its gain.
+_GAIN_LEFT = 0.5
+# Gains below this share of a tag's strength are rounding errors.
+_NO_GAIN = 1e-9
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -60,32 +65,30 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _groups(nodes, merges)
 
 
-def communities(links: DataFrame, min_improvement: float = 0.05) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """Each linked `tag` with its `group` in a division of high modularity, and `group_size`.
 
-    All groups merge at once into the stronger neighbour that suits them best, provided that this
-    neighbour stays where it is. Passes end when one adds under `min_improvement` to the gain.
+    Whole groups merge until no merge gains, then single tags change groups until no move gains,
+    and so on until neither helps. Every pass is proven to raise modularity before it is applied.
     """
-    links = stage(links)
-    nodes = links.select("tag").distinct()
-    total_weight = links.agg(F.sum("weight")).first()[0]
-    merges, gained = [], 0.0
-    for salt in count() if total_weight else ():
-        wishes = stage(_best_merges(links, total_weight, salt))
-        # In a chain of wishes only the last could be granted; dropping half of the others at
-        # random frees places along the whole chain.
-        wishing = wishes.select(F.col("tag").alias("target"), F.lit(True).alias("is_chained"))
-        lucky = F.xxhash64("tag", "target", F.lit(salt)) > 0
-        kept = wishes.join(wishing, "target", "left").where(F.col("is_chained").isNull() | lucky)
-        granted = stage(kept.join(kept.select(F.col("tag").alias("target")), "target", "left_anti"))
-
-        merges.append(granted.select("tag", "target"))
-        gain = granted.agg(F.zeroifnull(F.sum("gain"))).first()[0]
-        gained += gain
-        if gain <= min_improvement * gained:
-            break
-        links = stage(_contract(links, merges[-1]))
-    return _groups(nodes, merges)
+    spark, links = links.sparkSession, stage(links)
+    total_weight = links.agg(F.sum("weight")).first()[0] or 1
+    homes, coarse = stage(_alone(links)), links
+
+    def moves(graph: DataFrame, units: DataFrame, merging: bool) -> DataFrame | None:
+        wishes = stage_result(spark, partial(_wishes, graph, units, total_weight, merging))
+        return None if wishes.isEmpty() else stage(_admitted(wishes, total_weight))
+
+    while True:
+        while merges := moves(coarse, _alone(coarse), merging=True):
+            homes, coarse = stage(_redirect(homes, "home", merges)), stage(_contract(coarse, merges))
+        merged = homes
+        while moved := moves(links, homes, merging=False):
+            homes = homes.join(moved, "tag", "left").withColumn("home", F.coalesce("goal", "home"))
+            homes = stage(homes.drop("goal"))
+        if homes is merged:
+            return _groups(homes, [homes.select("tag", "home")])
+        coarse = stage(_contract(links, homes.select("tag", "home")))
 
 
 def pagerank(
@@ -166,26 +169,67 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield math.ceil(weight * 100) / 100
 
 
-def _best_merges(links: DataFrame, total_weight: int, salt: int) -> DataFrame:
-    """Each group's best stronger partner, unless a weaker one would suit it clearly better."""
-    strengths = stage(links.groupBy("tag").agg(F.sum("weight").cast("double").alias("strength")))
-    own, other = F.col("strength"), F.col("target_strength")
-    own_lot, other_lot = F.xxhash64("tag", F.lit(salt)), F.xxhash64("target", F.lit(salt))
-    is_weaker = (own < other) | ((own == other) & (own_lot < other_lot))
-    gain = F.col("weight") - own * other / total_weight
+def _alone(links: DataFrame) -> DataFrame:
+    """Every `tag` with its `strength`, as the only member of its `home` group."""
+    strengths = links.groupBy("tag").agg(F.sum("weight").cast("double").alias("strength"))
+    return strengths.withColumn("home", F.col("tag"))
+
+
+def _wishes(links: DataFrame, homes: DataFrame, total_weight: int, merging: bool) -> DataFrame:
+    """The best `goal` of each tag that would gain by moving there, if nothing else moved.
+
+    When `merging`, a tag stands for a whole group, and the weaker of two groups is the one to move.
+    """
+    if merging:
+        placed = stage(homes.withColumn("mass", F.col("strength")))
+    else:
+        masses = homes.groupBy("home").agg(F.sum("strength").alias("mass"))
+        placed = stage(homes.join(stage(masses), "home"))
+    ties = (
+        links.where(F.col("tag") != F.col("target"))
+        .join(placed.selectExpr("tag AS target", "home AS goal", "mass AS goal_mass"), "target")
+        .groupBy("tag", "goal", "goal_mass")
+        .agg(F.sum("weight").alias("weight"))
+        .join(placed, "tag")
+    )
+    own, other, is_home = F.col("strength"), F.col("goal_mass"), F.col("goal") == F.col("home")
+    pull = F.col("weight") - own * other / total_weight
     # Gain is measured against the strengths, so that hubs do not attract everything.
-    merit = gain / F.sqrt(own * other)
-    choice = F.struct(merit.alias("merit"), other_lot.alias("lot"), "target", gain.alias("gain"))
+    scale, lot = F.sqrt(own * other), F.xxhash64("goal")
+    is_open = F.struct(own, F.xxhash64("home")) < F.struct(other, lot) if merging else ~is_home
+    merit = pull / scale if merging else pull
+    choice = F.struct(merit, lot, "goal", pull.alias("pull"), scale.alias("scale"))
+    bond = F.zeroifnull(F.sum(F.when(is_home, F.col("weight"))))
+    stay = bond - own * (F.col("mass") - own) / total_weight
     return (
-        links.where(F.col("tag") != F.col("target"))
-        .join(strengths, "tag")
-        .join(strengths.toDF("target", "target_strength"), "target")
-        .where(gain > 0)
-        .groupBy("tag")
-        .agg(F.max(F.when(is_weaker, choice)).alias("best"), F.max(merit).alias("top_merit"))
-        .where(F.col("best.merit") >= _NEARLY_BEST * F.col("top_merit"))
-        .select("tag", "best.target", "best.gain")
+        ties.groupBy("tag", "strength", "home", "mass")
+        .agg(F.max(F.when(is_open, choice)).alias("best"), stay.alias("stay"))
+        .selectExpr("tag", "strength", "home", "best.goal", "best.scale", "best.pull - stay AS gain")
+        .where(F.col("gain") > _NO_GAIN * own)
+    )
+
+
+def _admitted(wishes: DataFrame, total_weight: int) -> DataFrame:
+    """The `tag, goal` wishes that are sure to gain when granted together; the best always is.
+
+    A group's best wish decides whether it takes tags in or lets them go, so nobody moves towards
+    a tag that is leaving. Tags that join or leave one group cost each other the product of their
+    strengths, so each wish is charged for the running strength of the better ones ahead of it.
+    """
+    rank = F.struct(F.col("gain") / F.col("scale"), F.xxhash64("tag"), "tag").alias("rank")
+    ends = F.posexplode(F.array("home", "goal")).alias("joins", "group")
+    sides = with_running(
+        wishes.select("*", rank, ends),
+        order_by=[F.desc("rank")],
+        group_by=["group"],
+        best=Running(F.max, F.struct("rank", "joins")),
+        ahead=Running(F.sum, F.col("strength"), Rows.BEFORE),
     )
+    charge = F.col("strength") * F.zeroifnull(F.sum("ahead")) / total_weight
+    is_welcome = F.bool_and(F.col("joins") == F.col("best.joins"))
+    verdict = (is_welcome & (charge <= (1 - _GAIN_LEFT) * F.col("gain"))).alias("is_admitted")
+    judged = sides.groupBy("tag", "goal", "strength", "gain").agg(verdict)
+    return judged.where("is_admitted").select("tag", "goal")
 
 
 def _redirect(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
