@@ -7,26 +7,34 @@ that without giving up exactness:
 * A best partner that shares the tags S is among the newest few articles that have all of S. So
   it is enough to keep those few per subset, and short tag lists have few subsets.
 * A long list has too many subsets, but what it shares with a short list is a subset of that one.
-  Only two long lists are compared directly, and only if they share a tag rare enough to matter.
+  Among long lists, shared subsets grow level by level, and only while they have many holders.
 
 A *candidate* row says that the articles `ids` share at least `n_shared` tags with a `group` of
 articles with equal tags. Every best partner turns up in one with its true number.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import after, tag_sets
+from tagtide.operators.joins import lookup
 from tagtide.operators.ordering import top_k, with_rank
-from tagtide.workspace import pin, together
+from tagtide.workspace import pin, ship_library, together
 
 MIN_SHARED = 2
 # The longest tag list whose subsets are enumerated. It affects the cost, never the result.
 SHORT_LIST = 8
-_SALTS = 16
+# A subset with at most this many different holders is settled in one task and grows no further.
+FEW_HOLDERS = 2048
+_TAGS_AT_ONCE = 2048
+_SETTLED = "subset array<bigint>, tail array<bigint>, partners array<bigint>, shared array<int>"
 
 
-def related_articles(articles: DataFrame, k: int = 3, short_list: int = SHORT_LIST) -> DataFrame:
+def related_articles(
+    articles: DataFrame, k: int = 3, short_list: int = SHORT_LIST, few_holders: int = FEW_HOLDERS
+) -> DataFrame:
     """Each article's `k` partners with most shared tags, at least two; ties to the higher id."""
     # An article may find itself among the best, so one spare is kept throughout.
     keep = k + 1
@@ -39,13 +47,13 @@ def related_articles(articles: DataFrame, k: int = 3, short_list: int = SHORT_LI
     with_short, among_long = together(
         articles.sparkSession,
         lambda: _through_subsets(short, long, keep),
-        lambda: _among_long(long, keep),
+        lambda: _among_long(long, keep, few_holders),
     )
     best = _best(with_short.unionByName(among_long), keep)
     lists = pin(best.join(groups, "group").select("tags", "best"))
     others = F.filter("best", lambda partner: partner["id"] != F.col("id"))
     return (
-        sets.join(lists, "tags")
+        lookup(sets, lists, ["tags"])
         .select("id", F.posexplode(F.slice(others, 1, k)).alias("index", "partner"))
         .select(
             "id",
@@ -89,7 +97,7 @@ def _encode(groups: DataFrame) -> DataFrame:
     holders = uses.groupBy("tag").agg(F.sum(F.size("ids")).alias("n_holders"))
     codes = with_rank(holders.where(F.col("n_holders") > 1), ["n_holders", "tag"], name="code")
     return (
-        uses.join(codes, "tag")
+        lookup(uses, codes, ["tag"])
         .groupBy("group", "ids")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .where(F.size("codes") >= MIN_SHARED)
@@ -121,44 +129,102 @@ def _through_subsets(short: DataFrame, long: DataFrame, keep: int) -> DataFrame:
         .select("group", "ids", "subset")
     )
 
-    holders = pin(of_short.unionByName(of_long))
-    newest = _newest(_each_id(holders), "subset", keep)
-    return (
-        holders.drop("ids")
-        .join(pin(newest.where(F.size("ids") > 1)), "subset")
-        .select("group", "ids", F.size("subset").alias("n_shared"))
-    )
+    return _newest_holders(pin(of_short.unionByName(of_long)), keep)
+
 
+def _newest_holders(holders: DataFrame, keep: int) -> DataFrame:
+    """Candidates that offer each holder of a `subset` the newest articles that have all of it."""
+    newest = pin(_newest(_each_id(holders), "subset", keep).where(F.size("ids") > 1))
+    offered = lookup(holders.select("group", "subset"), newest, ["subset"])
+    return offered.select("group", "ids", F.size("subset").alias("n_shared"))
 
-def _among_long(long: DataFrame, keep: int) -> DataFrame:
+
+def _among_long(long: DataFrame, keep: int, few_holders: int) -> DataFrame:
     """Candidates for partners that both have long lists.
 
-    All that two lists share lies in their tails from the rarest common tag on. A first look at a
-    few lists per tag shows how much a group's last partner shares at least. Shorter tails cannot
-    beat that, which rules out those that start with the popular tags; the rest are tried in full.
+    A holder of a `subset` can share no more with another than the subset and its `tail`, the tags
+    after the subset's last. The holders are cut into blocks, and each block settles its own best
+    partners. A subset with one block is then done; the others grow by each tag of the tails, but
+    only as far as someone's list can still improve.
     """
-    tails = (
-        long.select("*", F.posexplode("codes").alias("index", "code"))
-        .select("group", "ids", after("codes", F.col("index") - 1).alias("tail"))
-        .where(F.size("tail") >= MIN_SHARED)
-    )
-    offers = pin(_newest(_each_id(tails), "tail", keep).withColumn("head", F.col("tail")[0]))
-    longest = top_k(offers, keep, [F.size("tail").desc(), "tail"], ["head"])
-    first_look = _best(_compare(tails, longest, keep), keep)
-    floors = first_look.select("group", F.get("best.n_shared", keep - 1).alias("floor"))
-    promising = tails.join(floors, "group", "left").where(F.size("tail") >= F.zeroifnull("floor"))
-    return _compare(pin(promising), offers, keep)
-
-
-def _compare(tails: DataFrame, offers: DataFrame, keep: int) -> DataFrame:
-    """Candidates from offered tails that start with the same tag; equal tails share the work."""
-    salt = F.pmod(F.hash("tail"), F.lit(_SALTS))
-    probes = tails.select("tail").distinct().withColumns({"head": F.col("tail")[0], "salt": salt})
-    every_salt = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-    salted = offers.select(F.col("tail").alias("offer"), "ids", "head", every_salt)
-    compared = probes.join(salted, ["head", "salt"]).select(
-        "tail", "ids", F.size(F.array_intersect("tail", "offer")).alias("n_shared")
+    holders = long.select("group", "ids", F.slice("codes", 1, 0).alias("subset"), "codes")
+    holders = pin(_grown(holders.withColumnRenamed("codes", "tail")).where(_reach() >= MIN_SHARED))
+    found = None
+    while True:
+        offers = _newest(_each_id(holders).withColumn("key", F.struct("subset", "tail")), "key", keep)
+        offers = pin(offers.select("key.*", "ids"))
+        blocks = offers.groupBy("subset").agg(
+            F.ceil(F.count("*") / few_holders).alias("blocks"), F.sum(F.size("ids")).alias("size")
+        )
+        blocks = pin(blocks.where("size > 1").drop("size"))
+        settled = _settled(holders, lookup(offers, blocks, ["subset"]), keep)
+        found = settled if found is None else found.unionByName(settled)
+        crowded = blocks.where("blocks > 1")
+        if crowded.isEmpty():
+            return found
+        holders = lookup(holders, crowded, ["subset"], "semi")
+        newest = _newest_holders(holders.where(F.size("subset") >= MIN_SHARED), keep)
+        best = pin(_best(found.unionByName(newest), keep))
+        found = best.select("group", F.inline("best")).selectExpr(
+            "group", "array(id) AS ids", "n_shared"
+        )
+        floors = best.select("group", F.get("best.n_shared", keep - 1).alias("floor"))
+        holders = pin(_still_wanted(pin(_grown(lookup(holders, floors, ["group"], "left")))))
+
+
+def _reach() -> Column:
+    return F.size("subset") + F.size("tail")
+
+
+def _grown(holders: DataFrame) -> DataFrame:
+    """Move each tag of `tail` in turn to `subset`, leaving the later ones in `tail`."""
+    steps = holders.select("*", F.posexplode("tail").alias("index", "code"))
+    grown = {"subset": F.array_append("subset", F.col("code")), "tail": after("tail", F.col("index"))}
+    return steps.withColumns(grown).drop("index", "code")
+
+
+def _still_wanted(holders: DataFrame) -> DataFrame:
+    """The holders that reach far enough for some holder of their subset that can still improve."""
+    floor = F.coalesce("floor", F.lit(MIN_SHARED))
+    needs = holders.where(_reach() >= floor).groupBy("subset").agg(F.min(floor).alias("need"))
+    wanted = lookup(holders, pin(needs), ["subset"]).where(_reach() >= F.col("need"))
+    return wanted.drop("floor", "need")
+
+
+def _settled(holders: DataFrame, offers: DataFrame, keep: int) -> DataFrame:
+    """Candidates from within each block of a subset's holders; equal tails share the work."""
+    ship_library(holders.sparkSession)
+    blocks = offers.groupBy("subset", F.pmod(F.xxhash64("subset", "tail"), F.col("blocks")))
+    lists = pin(blocks.applyInArrow(lambda block: _best_in_block(block, keep), _SETTLED))
+    return (
+        lookup(holders.drop("ids"), lists, ["subset", "tail"])
+        .select("group", F.inline(F.arrays_zip("partners", "shared")))
+        .where(F.col("shared") >= MIN_SHARED)
+        .selectExpr("group", "array(partners) AS ids", "shared AS n_shared")
     )
-    best = _top(_each_id(compared), "tail", keep, F.desc("n_shared"), F.desc("id"))
-    found = pin(best.where(F.col("n_shared") >= MIN_SHARED))
-    return tails.join(found, "tail").select("group", F.array("id").alias("ids"), "n_shared")
+
+
+def _best_in_block(block: pa.Table, keep: int) -> pa.Table:
+    """Each tail's `keep` best `partners` in its block, by one matrix product."""
+    tails, ids = block["tail"].combine_chunks(), block["ids"].combine_chunks()
+    owner = tails.value_parent_indices().to_numpy()
+    codes, column = np.unique(tails.flatten().to_numpy(), return_inverse=True)
+    overlap = np.full((len(block), len(block)), len(block["subset"][0]), np.float32)
+    for start in range(0, len(codes), _TAGS_AT_ONCE):
+        has_tag = np.zeros((len(block), min(_TAGS_AT_ONCE, len(codes) - start)), np.float32)
+        here = (column >= start) & (column < start + _TAGS_AT_ONCE)
+        has_tag[owner[here], column[here] - start] = 1
+        overlap += has_tag @ has_tag.T
+
+    articles = ids.flatten().to_numpy()
+    newest_first = np.argsort(articles)[::-1]
+    overlap = overlap.take(ids.value_parent_indices().to_numpy()[newest_first], axis=1)
+    rows, partners, shared = np.arange(len(block)), [], []
+    for _ in range(min(keep, len(articles))):
+        best = overlap.argmax(axis=1)
+        partners.append(articles[newest_first[best]])
+        shared.append(overlap[rows, best].astype(np.int32))
+        overlap[rows, best] = -1
+    lists = {"partners": list(np.transpose(partners)), "shared": list(np.transpose(shared))}
+    keys = {name: block[name].cast(pa.list_(pa.int64())) for name in ("subset", "tail")}
+    return pa.table(keys | lists)
