@@ -121,7 +121,8 @@ def frequent_sets(
     growing = _extend(baskets.withColumn("items", F.array().cast("array<string>")))
     found = None
     for _ in range(2, max_size + 1):
-        growing = _extend(growing)
+        # Dealing the sets out anew spreads what one long basket grew into over all tasks.
+        growing = _extend(stage(growing.where(F.size("rest") > 0).hint("rebalance")))
         level = stage(
             growing.groupBy("items").agg(F.sum("count").alias("n_articles")).where(is_frequent)
         )

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions import tags
+from tagtide.functions import jsontext, tags
 from tagtide.operators import catalog, graph
 from tagtide.operators.ordering import most_first, with_rank
 from tagtide.workspace import pin
 
 # Shorter tags are too often one keystroke away from an unrelated one.
 MIN_TYPO_LENGTH = 4
-# Longer edit patterns are shuffled as their SHA-256 digest.
-_MAX_PLAIN_PATTERN = 60
+# An edit pattern is spelled out only within the block of this many characters around its wildcard.
+_PATTERN_BLOCK = 128
 
 
 def field_conflicts(articles: DataFrame) -> DataFrame:
@@ -59,12 +59,9 @@ def typo_suggestions(sizes: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Dat
     more tags than there are characters.
     """
     ranked = with_rank(sizes.where(F.length("tag") >= min_length), most_first("n_articles"))
-    variant = F.explode(F.sequence(F.lit(0), 2 * F.length("tag"))).alias("variant")
-    patterns = ranked.select("rank", "tag", variant).select(
-        "rank", _edit_pattern(F.col("tag"), F.col("variant")).alias("pattern")
-    )
     best = (
-        patterns.withColumn("best", F.min("rank").over(Window.partitionBy("pattern")))
+        _edit_patterns(ranked)
+        .withColumn("best", F.min("rank").over(Window.partitionBy("pattern")))
         .where(F.col("best") < F.col("rank"))
         .groupBy("rank")
         .agg(F.min("best").alias("best"))
@@ -105,12 +102,23 @@ def canonical_counts(articles: DataFrame, mapping: DataFrame) -> DataFrame:
     return folded.join(reach, "canonical").withColumnRenamed("canonical", "tag")
 
 
-def _edit_pattern(tag: Column, variant: Column) -> Column:
-    """Variant 2i inserts the wildcard after i characters; 2i + 1 replaces the next one by it.
+def _edit_patterns(ranked: DataFrame) -> DataFrame:
+    """Each tag's `rank` with every `pattern` that inserts a wildcard or replaces a character by it.
 
-    The wildcard is a comma, which no tag contains.
+    The wildcard is a comma, which no tag contains. What lies outside its block is stated as one
+    SHA-256 digest for all patterns of the block, so a very long tag is not copied for each.
     """
-    head = F.left(tag, F.shiftright(variant, 1))
-    tail = F.substr(tag, F.shiftright(variant + 1, 1) + 1)
-    pattern = F.concat(head, F.lit(","), tail)
-    return F.when(F.length(pattern) <= _MAX_PLAIN_PATTERN, pattern).otherwise(F.sha2(pattern, 256))
+    start, inserts = F.col("start"), F.col("inserts")
+    blocks = ranked.withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.length("tag"), F.lit(_PATTERN_BLOCK)))
+    ).withColumn("inserts", F.explode(F.lit([0, 1])))
+    width = _PATTERN_BLOCK - inserts
+    outside = F.concat(F.left("tag", start), F.lit(","), F.substr("tag", start + width + 1))
+    context = F.when((start == 0) & (F.length("tag") <= width), "").otherwise(F.sha2(outside, 256))
+    inside = F.substr("tag", start + 1, width).alias("inside")
+    cut = blocks.select("rank", "inserts", inside, jsontext.once(context).alias("context"))
+
+    at, n_places = F.col("at"), F.length("inside") + inserts
+    places = cut.where(n_places > 0).withColumn("at", F.explode(F.sequence(F.lit(0), n_places - 1)))
+    parts = F.left("inside", at), F.substr("inside", at + 2 - inserts), "context"
+    return places.select("rank", F.concat_ws(",", *parts).alias("pattern"))

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tagtide.operators import catalog, cooccurrence, graph, related
+from tagtide.operators import catalog, cooccurrence, graph, hygiene, related
 from tagtide.queries import network
 from tests.compare import assert_same_rows, rows_of
 from tests.corpus import Article, Corpus
@@ -83,6 +83,42 @@ def test_communities_along_a_path_of_rising_weights_keep_islands_apart(spark):
     assert ["x", "y"] in assert_good_communities(result, corpus)
 
 
+def triangles_around_a_hub():
+    triangles = [[f"{name}{corner}" for corner in range(3)] for name in "abcd"]
+    spokes = [("hub", corner) for triangle in triangles for corner in triangle]
+    return 2 * triangles + 12 * spokes
+
+
+def random_hub_graph(seed):
+    rng, tag_lists = random.Random(seed), []
+    for name in "abcdef":
+        members = [f"{name}{number}" for number in range(rng.randint(2, 5))]
+        tag_lists += [members] * rng.randint(2, 5)
+        for tag in members:
+            tag_lists += [(rng.choice(["hub", "hub", "other"]), tag)] * rng.randint(2, 20)
+    return tag_lists
+
+
+@pytest.mark.parametrize("tag_lists", [triangles_around_a_hub(), *map(random_hub_graph, (1, 2))])
+def test_communities_around_hubs(spark, tag_lists):
+    articles, corpus = store_of(spark, tag_lists)
+    assert_good_communities(graph.communities(cooccurrence.links(articles, min_both=2)), corpus)
+
+
+def test_typos_are_found_anywhere_in_very_long_tags(spark):
+    tag = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyzé", k=30_000))
+    originals, typos = [tag, tag[:127], tag[200:328], tag[400:656]], {}
+    for original in originals:
+        for at in (0, 126, 127, 128, 129, len(original) - 1, len(original)):
+            head, tail = original[:at], original[at:]
+            edits = {head + "#" + tail, head + "#" + tail[1:], head + tail[1:]} - {original}
+            typos |= dict.fromkeys(edits, original)
+    two_edits = "#" + tag[1:-1] + "#"
+    sizes = [*((text, 2) for text in originals), *((text, 1) for text in [*typos, two_edits])]
+    found = hygiene.typo_suggestions(frame(spark, "tag string, n_articles bigint", sizes))
+    assert_same_rows(found.select("tag", "suggestion"), typos.items())
+
+
 def test_components_of_long_paths(spark):
     articles, corpus = store_of(spark, 2 * [*pairwise(range(300)), *pairwise(range(400, 450)), "z"])
     found = graph.components(catalog.tag_sizes(articles), cooccurrence.links(articles))
@@ -106,13 +142,13 @@ def test_an_article_with_hundreds_of_tags_counts_in_full(spark):
     assert_same_rows(cooccurrence.lift(articles), model.tag_cooccurrence(corpus))
 
 
-@pytest.mark.parametrize("short_list", [2, related.SHORT_LIST])
-def test_related_articles_with_copies_templates_and_long_lists(awkward_spark, short_list):
+@pytest.mark.parametrize("limits", [(2, 12), (related.SHORT_LIST, related.FEW_HOLDERS)])
+def test_related_articles_with_copies_templates_and_long_lists(awkward_spark, limits):
     rng = random.Random(5)
     tag_lists = [rng.sample(range(40), rng.choice([2, 3, 4, 7, 9, 25])) for _ in range(120)]
     tag_lists += [[0, 1, 2]] * 30 + [range(100, 140)] * 2
     tag_lists += [[*range(200, 230), rng.randrange(20), f"own{index}"] for index in range(30)]
     rng.shuffle(tag_lists)
     articles, corpus = store_of(awkward_spark, tag_lists)
-    found = related.related_articles(articles, short_list=short_list)
+    found = related.related_articles(articles, 3, *limits)
     assert_same_rows(found, model.related_articles(corpus))
