@@ -10,7 +10,9 @@ from tagtide.workspace import stage
 
 # The largest table that is broadcast, in bytes of its uncompressed rows.
 BROADCAST_BYTES = 16 << 20
-# A key that is not among this many commonest ones has at most a ten-thousandth of the rows.
+# A key is hot if it has more than so many rows and is among so many commonest ones. Any other key
+# has few rows, or at most a ten-thousandth of them all.
+HOT_ROWS = 10_000
 HOT_KEYS = 10_000
 
 
@@ -34,18 +36,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows` to a staged or pinned `table` that has one row per key.
 
-    A small table is broadcast. Otherwise only the entries of the commonest keys are, so the rows
-    of those keys stay where they are, and the other rows meet their entries in a shuffle.
+    A small table is broadcast. Otherwise only the entries of hot keys are, so the rows of those
+    keys stay where they are, and the other rows meet their entries in a shuffle. The keys are then
+    counted first: in `census`, if there is a table with the same keys that is cheaper to read.
     """
     on = list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
-    uses = rows.groupBy(on).agg(F.count("*").alias("uses"))
-    commonest = uses.where("uses > 1").orderBy(F.desc("uses")).limit(HOT_KEYS)
-    hot = broadcast_if_small(stage(commonest.select(on)))
+    uses = (rows if census is None else census).groupBy(on).agg(F.count("*").alias("uses"))
+    commonest = uses.where(F.col("uses") > HOT_ROWS).orderBy(F.desc("uses")).limit(HOT_KEYS)
+    hot = stage(commonest.select(on))
+    if hot.isEmpty():
+        return rows.join(table, on, how)
+    hot = broadcast_if_small(hot)
     hot_entries = broadcast_if_small(stage(table.join(hot, on, "semi")))
     in_place = rows.join(hot, on, "semi").join(hot_entries, on, how)
     return in_place.unionByName(rows.join(hot, on, "anti").join(table, on, how))

@@ -44,6 +44,7 @@ def no_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every table with rows too large to broadcast, as on a large corpus."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
 
 
 @pytest.fixture(scope="module")
