@@ -42,13 +42,17 @@ _UNSHOWN = _names("iframe noscript script select style svg template textarea tit
 _SELF_ENDING = _names("dd dt li option p td th tr")
 _FRAME = _names("aside button dialog fieldset footer form header label menu nav")
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
-# Words in class names, ids and roles, by the region that they announce.
+# Words in class names, ids and roles, by the region that they announce. Foreign parts of the frame
+# hold other people's articles.
 _ADVERT_HINTS = _names("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored")
-_FRAME_HINTS = _ADVERT_HINTS | _names(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies copyright dialog foot footer header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup related replies reply search share side "
-    "sidebar signup social subscribe toolbar widget"
+_FOREIGN_HINTS = _ADVERT_HINTS | _names(
+    "comment comments complementary discussion recommended related replies reply responses teaser"
+)
+_FRAME_HINTS = _FOREIGN_HINTS | _names(
+    "alert banner breadcrumb breadcrumbs consent contentinfo cookie cookies copyright dialog "
+    "disclaimer foot footer header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup search share side sidebar signup social subscribe toolbar "
+    "topbar widget"
 )
 _ARTICLE_HINTS = _names("article entry post story")
 _MAIN_HINTS = _names("content main")
@@ -72,6 +76,9 @@ class _Element(NamedTuple):
     heading: int
     # The region of a headline in here: an article's own header holds its title.
     title_region: Region
+    is_foreign: bool = False
+    # Where on the stack the nearest `article` element lies, or 0.
+    article_at: int = 0
 
 
 def text_blocks(html: str) -> Iterator[Block]:
@@ -89,9 +96,8 @@ def text_blocks(html: str) -> Iterator[Block]:
             parts.append(" ")
         elif name and (name not in _INLINE or elements.interrupts(name, attributes)):
             if words := "".join(parts).split():
-                _, region, heading, _ = elements.innermost
-                linked = min(link_words, len(words))
-                yield Block(" ".join(words), len(words), linked, heading, region)
+                around, linked = elements.innermost, min(link_words, len(words))
+                yield Block(" ".join(words), len(words), linked, around.heading, around.region)
             parts, link_words = [], 0
             if is_end:
                 in_link = in_link and name in _HEADINGS
@@ -135,12 +141,17 @@ class _OpenElements:
             self.close("p")
         if self.innermost.name == name and name in _SELF_ENDING:
             self.close(name)
+        if name == "h1":
+            self._unframe_article()
         outer, hints = self.innermost, _hints(attributes)
         region = _region(name, hints, outer.title_region if name in _HEADINGS else outer.region)
         is_header = name == "header" or "header" in hints
         in_title = outer.title_region > Region.UNMARKED and (is_header or region == outer.region)
         title_region = outer.title_region if in_title else region
-        self._stack.append(_Element(name, region, _HEADINGS.get(name, 0), title_region))
+        is_foreign = outer.is_foreign or name == "aside" or bool(hints & _FOREIGN_HINTS)
+        article_at = len(self._stack) if name == "article" else outer.article_at
+        heading = _HEADINGS.get(name, 0)
+        self._stack.append(_Element(name, region, heading, title_region, is_foreign, article_at))
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -150,6 +161,15 @@ class _OpenElements:
             if closed == name:
                 return
 
+    def _unframe_article(self) -> None:
+        """An article with a headline is content even inside a page-wide form or layout wrapper."""
+        at = self.innermost.article_at
+        if self._stack[at].region == Region.FRAME and not self.innermost.is_foreign:
+            self._stack[-1] = self.innermost._replace(title_region=Region.ARTICLE)
+            self._stack[at] = self._stack[at]._replace(
+                region=Region.ARTICLE, title_region=Region.ARTICLE
+            )
+
 
 def _region(name: str, hints: frozenset[str], outer: Region) -> Region:
     if name in ("html", "body"):

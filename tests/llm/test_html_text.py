@@ -71,6 +71,8 @@ def test_markup_references_and_white_space(spark, tree):
         "<article>a <span class=ad>B <span>U</span> Y</span> b<p hidden>no</p>c": "a b c",
         "<article><header><h1>Title</h1><p>by someone</header>body<footer>tags": "Title body",
         "<main></div></p>stray ends<a href='x": "stray ends",
+        "<form><div class=sidebar-wrap>ad<article><h1>Title</h1><p>body</article>x": "Title body",
+        "<main><p>body<div class=related><article><h1>Other</h1><p>teaser": "body",
     }
     assert extracted(spark, tree, cases) == list(cases.values())
 
