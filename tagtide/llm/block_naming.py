@@ -128,6 +128,7 @@ def _named(items: DataFrame, *value: str) -> DataFrame:
     is_hot = F.col("lane").isin(hot)
     named = items.where(~is_hot).withColumn("name", name)
     if hot:
-        names = stage(items.where(is_hot).select("lane", *value).distinct().withColumn("name", name))
+        distinct = items.where(is_hot).select("lane", *value).distinct()
+        names = stage(distinct.withColumn("name", name))
         named = named.unionByName(lookup(items.where(is_hot), names, ["lane", *value]))
     return stage(named.select("row", "position", "width", "name"))

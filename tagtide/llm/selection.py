@@ -17,10 +17,10 @@ def keep_rows(rows: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     )
     thinned = stage(verdicts.where("NOT all_kept").select("record_key", "one_kept"))
     keyed = rows.select(F.struct("*").alias("record"), key.alias("record_key"))
-    kept = lookup(keyed, thinned, ["record_key"], "anti")
+    kept = lookup(keyed, thinned, ["record_key"], "anti", census=decisions)
     repeated = thinned.where("one_kept")
     if not repeated.isEmpty():
-        twins = lookup(keyed, repeated, ["record_key"], "semi")
+        twins = lookup(keyed, repeated, ["record_key"], "semi", census=decisions)
         one = F.min_by("record", F.xxhash64(F.col("record").cast("string")))
         kept = kept.unionByName(twins.groupBy("record_key").agg(one.alias("record")))
     return kept.select("record.*")

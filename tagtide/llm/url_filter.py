@@ -87,7 +87,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumns({"rule": winner[0], "rule_verdict": winner[1]})
 
 
-def learn_templates(urls: DataFrame, is_bad: Column, settings: Settings = Settings()) -> TemplateTree:
+def learn_templates(
+    urls: DataFrame, is_bad: Column, settings: Settings = Settings()
+) -> TemplateTree:
     """Grow the tree from all `urls` (`host`, `path`); `is_bad` is null for those without a label.
 
     Repeated rows count as often as they occur.

@@ -109,5 +109,6 @@ def test_the_report_on_a_full_dataset(spark, small_data, tokenizer):
     for doc in pq.read_table(f"{small_data}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         outputs = np.array(ids, "<u4").tobytes(), library.decode(ids, False).encode()
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(x).hexdigest() for x in outputs)))
+        digests = [hashlib.sha256(output).hexdigest() for output in outputs]
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert bag(queries.token_digests(spark, small_data).collect()) == bag(expected)

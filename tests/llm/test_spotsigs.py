@@ -14,8 +14,10 @@ from tests.llm.support import documents, edited, invented_words
 def spots(text: str | None) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     content = [word for word in words if word not in spotsigs.COMMON_WORDS]
+    if not words:
+        return {(text,)} if text else set()
     if len(content) == len(words):
-        return {tuple(words[at : at + 3]) for at in range(len(words))} or {(text,)} - {("",), (None,)}
+        return {tuple(words[at : at + 3]) for at in range(len(words))}
     chains = {
         (word, *[later for later in words[at:] if later not in spotsigs.COMMON_WORDS][:2])
         for at, word in enumerate(words)

@@ -9,7 +9,8 @@ from tests.llm.support import bag, pages
 
 
 def parsed(spark, urls, rules=()):
-    return url_filter.apply_rules(pages(spark, [(n, url, None) for n, url in enumerate(urls)]), rules)
+    rows = [(n, url, None) for n, url in enumerate(urls)]
+    return url_filter.apply_rules(pages(spark, rows), rules)
 
 
 def test_hosts_paths_and_rules(spark):

@@ -69,7 +69,8 @@ def test_odd_pages_come_back(spark, tmp_path, gzip_level):
 def test_archives_are_plain_gzip_and_small_payloads_can_stay(spark, tmp_path, no_broadcast):
     rows = [(n, "u", "tiny" if n < 3 else "large enough") for n in range(6)]
     warc.write_archives(pages(spark, rows), str(tmp_path / "out"), min_revisit_bytes=5)
-    content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz"))
+    files = tmp_path.glob("out/*.warc.gz")
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in files)
     assert (content.count(b"Type: response"), content.count(b"Type: revisit")) == (4, 2)
 
 
