@@ -57,7 +57,7 @@ def parse_verbatim(text: Column) -> Column:
 
 
 def verbatim_text(value: Column) -> Column:
-    """JSON text for a value from `parse_verbatim`, with numbers and escapes as they were written."""
+    """JSON text for a value from `parse_verbatim`, with numbers and escapes as first written."""
     numbers_back = F.regexp_replace(F.to_json(value), f'"{_MARK}n([^"]*+)"', "$1")
     return F.replace(numbers_back, F.lit(f"{_MARK}u"), F.lit("\\u"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.ordering import Rows, Running, with_running
-from tagtide.workspace import stage, stage_result
+from tagtide.workspace import stage, stage_result, together
 
 # A hub's links are dealt out to lanes of about this many, so that no task has to hold them all.
 LINKS_PER_LANE = 200_000
@@ -81,7 +81,8 @@ def communities(links: DataFrame) -> DataFrame:
 
     while True:
         while merges := moves(coarse, _alone(coarse), merging=True):
-            homes, coarse = stage(_redirect(homes, "home", merges)), stage(_contract(coarse, merges))
+            regrouped = _redirect(homes, "home", merges), _contract(coarse, merges)
+            homes, coarse = together(spark, *[partial(stage, rows) for rows in regrouped])
         merged = homes
         while moved := moves(links, homes, merging=False):
             homes = homes.join(moved, "tag", "left").withColumn("home", F.coalesce("goal", "home"))
@@ -204,7 +205,8 @@ def _wishes(links: DataFrame, homes: DataFrame, total_weight: int, merging: bool
     return (
         ties.groupBy("tag", "strength", "home", "mass")
         .agg(F.max(F.when(is_open, choice)).alias("best"), stay.alias("stay"))
-        .selectExpr("tag", "strength", "home", "best.goal", "best.scale", "best.pull - stay AS gain")
+        .withColumn("gain", F.col("best.pull") - F.col("stay"))
+        .select("tag", "strength", "home", "best.goal", "best.scale", "gain")
         .where(F.col("gain") > _NO_GAIN * own)
     )
 

@@ -151,8 +151,8 @@ def _among_long(long: DataFrame, keep: int, few_holders: int) -> DataFrame:
     holders = pin(_grown(holders.withColumnRenamed("codes", "tail")).where(_reach() >= MIN_SHARED))
     found = None
     while True:
-        offers = _newest(_each_id(holders).withColumn("key", F.struct("subset", "tail")), "key", keep)
-        offers = pin(offers.select("key.*", "ids"))
+        keyed = _each_id(holders).withColumn("key", F.struct("subset", "tail"))
+        offers = pin(_newest(keyed, "key", keep).select("key.*", "ids"))
         blocks = offers.groupBy("subset").agg(
             F.ceil(F.count("*") / few_holders).alias("blocks"), F.sum(F.size("ids")).alias("size")
         )
@@ -179,8 +179,8 @@ def _reach() -> Column:
 def _grown(holders: DataFrame) -> DataFrame:
     """Move each tag of `tail` in turn to `subset`, leaving the later ones in `tail`."""
     steps = holders.select("*", F.posexplode("tail").alias("index", "code"))
-    grown = {"subset": F.array_append("subset", F.col("code")), "tail": after("tail", F.col("index"))}
-    return steps.withColumns(grown).drop("index", "code")
+    subset, tail = F.array_append("subset", F.col("code")), after("tail", F.col("index"))
+    return steps.withColumns({"subset": subset, "tail": tail}).drop("index", "code")
 
 
 def _still_wanted(holders: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def article_store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARTICLE_STORE_MIGRATION_SQL = """
 WITH cut AS (
-    SELECT *, [piece FOR piece IN regexp_split_to_array(tags, ',[[:space:]]*') IF piece <> ''] AS kept
+    SELECT *, [tag FOR tag IN regexp_split_to_array(tags, ',[[:space:]]*') IF tag <> ''] AS kept
     FROM articles)
 SELECT format, id,
        CASE WHEN format = 'json' OR tags IS NULL THEN tags

@@ -61,8 +61,8 @@ class _LiveView(TopicJob):
             ["tag"],
             by_range("position", entries_per_row, first=1),
         )
-        stretches = by_range("first_position", entries_per_row, first=1)
-        self.payload = KeyedTable(spark, f"{output}/payload", PAYLOAD, ["first_position"], stretches)
+        rows = by_range("first_position", entries_per_row, first=1)
+        self.payload = KeyedTable(spark, f"{output}/payload", PAYLOAD, ["first_position"], rows)
         self.invalid = AppendTable(spark, f"{output}/invalid", schemas.COUNT_MESSAGES)
 
     def board(self) -> DataFrame:
@@ -173,8 +173,8 @@ class BatchLeaderboardJob(_LiveView):
         entries_per_row: int = leaderboard.ENTRIES_PER_ROW,
     ):
         super().__init__(spark, topic, output, entries_per_row)
-        slot = f"{BATCH_LEADERS}, msg_offset bigint"
-        self.slots = KeyedTable(spark, f"{output}/slots", slot, ["batch_id", "rank"], BY_DAY_OF_BATCH)
+        slot, key = f"{BATCH_LEADERS}, msg_offset bigint", ["batch_id", "rank"]
+        self.slots = KeyedTable(spark, f"{output}/slots", slot, key, BY_DAY_OF_BATCH)
 
     def _take_in(self, counts: DataFrame, token: str) -> None:
         def as_state(slots: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ class DetailMatchJob(TopicJob):
         super().__init__(spark, topic)
         self.response_source = responses
         self.within = within
-        self.responses = KeyedTable(spark, f"{output}/responses", RESPONSES, ["request_id"], _BY_SLOT)
+        self.responses = KeyedTable(
+            spark, f"{output}/responses", RESPONSES, ["request_id"], _BY_SLOT
+        )
         self.matches = KeyedTable(spark, f"{output}/matches", MATCHES, ["msg_offset"], _BY_SLOT)
 
     def subscribe(self, schedule: Schedule) -> DataFrame:

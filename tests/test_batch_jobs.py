@@ -149,8 +149,8 @@ def test_the_size_of_stored_rows_changes_no_result(spark, corpus, corpus_dir, na
 
 def test_the_analysis_counts_the_rows_of_the_snapshot_table(spark, corpus, corpus_dir):
     expected = list(MODELS["tag_popularity_job"](corpus))
-    in_two_rows = REPORTS["tag_popularity_job"](spark, corpus_dir, entries_per_row=len(expected) - 1)
-    assert_same_rows(in_two_rows, [(*row, n_snapshots + 1) for *row, n_snapshots in expected])
+    split = REPORTS["tag_popularity_job"](spark, corpus_dir, entries_per_row=len(expected) - 1)
+    assert_same_rows(split, [(*row, n_snapshots + 1) for *row, n_snapshots in expected])
 
 
 def test_an_export_of_json_lines_can_be_imported_twice(spark, tmp_path, out):

@@ -67,7 +67,7 @@ def test_resent_messages_change_no_estimate_of_reach(spark, data):
 
 def test_reach_far_beyond_the_number_of_registers(spark):
     value = F.format_string('{"id":%d,"tags":"a"}', "id").alias("msg_value")
-    [(_, count, articles, authors)] = rows_of(sketches.tag_reach(spark.range(150_000).select(value)))
+    _, count, articles, authors = sketches.tag_reach(spark.range(150_000).select(value)).first()
     assert (count, authors) == (150_000, 0) and articles == pytest.approx(count, rel=0.03)
 
 
