@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A leaf needs this many examples, so that no split exists only to explain a single one.
+_MIN_LEAF = 2
+
 
 @dataclass(frozen=True)
 class Split:
@@ -53,5 +56,6 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     below, true_below = np.bincount(level).cumsum()[:-1], np.bincount(level, labels).cumsum()[:-1]
     above, true_above = len(labels) - below, labels.sum() - true_below
     impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
+    impurity[np.minimum(below, above) < _MIN_LEAF] = np.inf
     best = impurity.argmin()
     return round(float(impurity[best]), 9), float(levels[best : best + 2].mean())

@@ -21,7 +21,7 @@ from tagtide.llm.columns import well_formed
 from tagtide.llm.html_blocks import Block, Region, text_blocks
 
 # The columns of `block_features`. A block is outranked by the share of the page's prose that lies
-# in regions with a better claim to be the main text.
+# in regions with a better claim to be the main text; the frame always is, wholly.
 FEATURES = (
     *("region", "outranked", "heading", "words", "link_density"),
     *("previous_link_density", "next_link_density", "previous_words", "next_words"),
@@ -112,7 +112,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
     prose = {kind: prose_in(kind) for kind in Region if kind != Region.FRAME}
     above = sum(amount * (kind > region) for kind, amount in prose.items())
-    outranked = above / np.maximum(sum(prose.values()), 1)
+    outranked = np.where(region == Region.FRAME, 1, above / np.maximum(sum(prose.values()), 1))
     has_previous, has_next = np.diff(page, prepend=-1) == 0, np.diff(page, append=-1) == 0
     neighbours = [
         np.roll(values, shift) * exists

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagtide.llm import decision_tree, html_text, queries
-from tagtide.llm.html_blocks import text_blocks
+from tagtide.llm.html_blocks import Block, Region, text_blocks
 from tests.llm.support import bag, invented_words, pages
 
 
@@ -59,6 +59,23 @@ def test_held_out_pages(spark, tree, style):
     assert np.mean(np.array(extracted(spark, tree, sources)) == expected) >= 0.95
 
 
+def test_plain_marked_blocks_are_judged_right_whatever_their_neighbours(tree):
+    chance = random.Random(1)
+
+    def any_block() -> Block:
+        words = chance.choice([1, 2, 3, 4, 6, 9, 15, 30, 70, 200, 5000])
+        linked = chance.choice([0, 0, words // 2, words])
+        return Block("", words, linked, chance.randrange(3), chance.choice(list(Region)))
+
+    flat = [[any_block() for _ in range(chance.randint(1, 6))] for _ in range(5000)]
+    verdicts = decision_tree.predict(tree, html_text.block_features(flat))
+    for block, is_content in zip((block for page in flat for block in page), verdicts):
+        if block.region == Region.FRAME:
+            assert not is_content
+        elif block.region == Region.ARTICLE and block.link_words == 0:
+            assert is_content
+
+
 def test_markup_references_and_white_space(spark, tree):
     cases = {
         None: "",
@@ -98,7 +115,8 @@ def test_training_on_own_labels(spark):
 
 
 def test_the_tree_learns_an_interaction_and_keeps_text_on_a_tie():
-    features, labels = np.array([[0, 0], [0, 1], [1, 0], [1, 1]]), np.array([0, 1, 1, 0], bool)
+    features = np.array(2 * [[0, 0], [0, 1], [1, 0], [1, 1]])
+    labels = features[:, 0] != features[:, 1]
     assert (decision_tree.predict(decision_tree.fit(features, labels, 2), features) == labels).all()
     assert decision_tree.fit(features, labels, 0) is True
 
