@@ -53,9 +53,11 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder: a Parquet file per shard, by slot."""
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` to a new folder, with a folder for each shard.
+
+    A large shard is written by several tasks; its files, taken by name, hold the slots in order.
+    """
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _layout(sizes: DataFrame, n_shards: int) -> DataFrame:

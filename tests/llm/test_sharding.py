@@ -46,13 +46,13 @@ def test_an_empty_table(spark):
     assert sharding.assign_shards(documents(spark, []), 4, sharding.record_size()).collect() == []
 
 
-def test_written_shards_hold_the_rows_in_order(spark, tmp_path):
-    docs = documents(spark, [(n, "x" * n) for n in range(60, 0, -1)])
+def test_written_shards_hold_the_rows_in_order(awkward_spark, tmp_path):
+    docs = documents(awkward_spark, [(n, "x" * n) for n in range(60, 0, -1)])
     assigned = sharding.assign_shards(docs, 3, sharding.record_size())
     sharding.write_shards(assigned, str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
     ids = [n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()]
-    assert len(files) == 3 and ids == list(range(1, 61))
+    assert len({file.parent for file in files}) == 3 and ids == list(range(1, 61))
 
 
 def test_the_report_against_sql(spark, small_data):
