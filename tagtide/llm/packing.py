@@ -17,9 +17,11 @@ from tagtide.operators.joins import lookup
 from tagtide.operators.ordering import Rows, Running, with_running
 from tagtide.workspace import stage
 
+MAX_LENGTH = 2048
+
 
 def decompose(
-    encoded: DataFrame, end_id: int, max_length: int = 2048, batch_tokens: int = 65_536
+    encoded: DataFrame, end_id: int, max_length: int = MAX_LENGTH, batch_tokens: int = 65_536
 ) -> DataFrame:
     """Cut the `ids` of each row, followed by `end_id`, into sequences; one row per sequence.
 

@@ -118,6 +118,18 @@ def records(entries: DataFrame) -> DataFrame:
     return entries.where("damage IS NULL").drop("damage")
 
 
+def as_pages(entries: DataFrame) -> DataFrame:
+    """The responses as `page_id`, `url` and `html`, read as UTF-8.
+
+    A record that this library did not write gets a hash of its place as its id.
+    """
+    return entries.where(F.col("record_type") == RESPONSE).select(
+        F.coalesce("page_id", F.xxhash64("archive", "offset", "url")).alias("page_id"),
+        "url",
+        F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+    )
+
+
 def quarantine(entries: DataFrame) -> DataFrame:
     """The log of the byte ranges that `read_archives` had to skip."""
     return entries.where("damage IS NOT NULL").select("archive", "offset", "length", "damage")
