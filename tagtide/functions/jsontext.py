@@ -15,6 +15,7 @@ _CONTAINER_OR_LONE_SCALAR = rf"\A{_SPACE}(?:[\[{{]|(?:{_STRING}|[\w.+-]++){_SPAC
 
 # A private-use character that marks what `parse_verbatim` hides from the parser.
 _MARK = "\ue000"
+_MAYBE_FRAGILE = rf"[\\{_MARK}](?:u[dDeE]|(?<={_MARK}))"
 _SAFE_ESCAPE = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]|u[eE]000)."
 _UP_TO_FRAGILE_ESCAPE = rf"\G((?:[^\\]++|{_SAFE_ESCAPE})*+)\\u(\p{{XDigit}}{{4}})"
 _UP_TO_MARK = rf"\G((?:[^\\{_MARK}]++|\\.)*+){_MARK}"
@@ -51,15 +52,17 @@ def parse_verbatim(text: Column) -> Column:
     structure of the result may be read as they are.
     """
     without_marks = F.regexp_replace(text, _UP_TO_MARK, r"$1\\ue000")
-    text = F.when(text.contains(_MARK), without_marks).otherwise(text)
-    text = F.regexp_replace(text, _UP_TO_FRAGILE_ESCAPE, f"$1{_MARK}u$2")
+    shielded = F.regexp_replace(without_marks, _UP_TO_FRAGILE_ESCAPE, f"$1{_MARK}u$2")
+    text = F.when(text.rlike(_MAYBE_FRAGILE), shielded).otherwise(text)
     return F.try_parse_json(F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}n$2"'))
 
 
 def verbatim_text(value: Column) -> Column:
     """JSON text for a value from `parse_verbatim`, with numbers and escapes as first written."""
-    numbers_back = F.regexp_replace(F.to_json(value), f'"{_MARK}n([^"]*+)"', "$1")
-    return F.replace(numbers_back, F.lit(f"{_MARK}u"), F.lit("\\u"))
+    text = F.to_json(value)
+    numbers_back = F.regexp_replace(text, f'"{_MARK}n([^"]*+)"', "$1")
+    restored = F.replace(numbers_back, F.lit(f"{_MARK}u"), F.lit("\\u"))
+    return F.when(text.contains(_MARK), restored).otherwise(text)
 
 
 def is_well_formed(text: Column, value: Column) -> Column:

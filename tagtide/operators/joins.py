@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql import types as T
 
 from tagtide.workspace import stage
 
@@ -63,16 +63,18 @@ def lookup(
     return in_place.unionByName(rows.join(hot, on, "anti").join(table, on, how))
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
+def _bytes(value: Column, kind: T.DataType) -> Column:
     match kind:
-        case StringType() | BinaryType():
+        case T.StringType() | T.BinaryType():
             content = F.octet_length(value)
-        case ArrayType(elementType=inner):
+        case T.ArrayType(elementType=T.NumericType()):
+            content = 8 * F.array_size(value).cast("bigint")
+        case T.ArrayType(elementType=inner):
             zero = F.lit(0).cast("bigint")
             content = F.aggregate(value, zero, lambda total, item: total + _bytes(item, inner))
-        case StructType():
+        case T.StructType():
             content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-        case MapType():
+        case T.MapType():
             content = F.octet_length(F.to_json(value))
         case _:
             return F.lit(8)
