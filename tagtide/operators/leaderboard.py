@@ -32,7 +32,8 @@ def last_counts(counts: DataFrame) -> DataFrame:
 
 def merge_entries(entries: DataFrame, first_seen: Sequence[str], last_seen: str) -> DataFrame:
     """One row per tag with its last `count`, and the `position` and origin of its first entry."""
-    first = F.min_by(F.struct(*first_seen, "position"), F.struct(*first_seen)).alias("first")
+    seniority = F.struct(*first_seen, F.isnull("position"))
+    first = F.min_by(F.struct(*first_seen, "position"), seniority).alias("first")
     last = F.max_by("count", last_seen).alias("count"), F.max(last_seen).alias(last_seen)
     return entries.groupBy("tag").agg(first, *last).select("tag", "count", "first.*", last_seen)
 

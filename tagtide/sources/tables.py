@@ -116,9 +116,12 @@ class Table:
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, leaving out the newest commit if its token is `before`."""
         commits = self._commits(before)
-        if not commits and self._seed is not None:
-            return self._seed.select(*self.columns)
-        return self._scan(self._note(commits).get("folders", commits))
+        if not commits:
+            return self._scan([]) if self._seed is None else self._seed.select(*self.columns)
+        folders = self._note(commits).get("folders")
+        if folders is None:
+            folders = [name for name in list_commits(self.spark, self.path) if name <= commits[-1]]
+        return self._scan(folders)
 
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that agree with some row of `keys` on all columns of `keys`.
@@ -144,6 +147,7 @@ class Table:
             self._publish(written, commits, token, folders=[_next_commit(commits)])
 
     def _commits(self, before: str | None = None) -> list[str]:
+        """The newest commits, oldest first, without the last if its token is `before`."""
         # A writer need not list a long history again as long as nobody has written after it.
         commits = self._own_commits
         if not commits or Location(self.spark, f"{self.path}/{_next_commit(commits)}").exists():
@@ -174,7 +178,7 @@ class Table:
         note["token"] = token or uuid.uuid4().hex
         Location(self.spark, f"{written}/{_NOTE}").write(json.dumps(note).encode())
         Location(self.spark, written).rename_to(f"{self.path}/{_next_commit(commits)}")
-        self._own_commits = [*commits, _next_commit(commits)]
+        self._own_commits = [*commits[-1:], _next_commit(commits)]
 
 
 class AppendTable(Table):

@@ -176,6 +176,10 @@ class BatchLeaderboardJob(_LiveView):
         slot, key = f"{BATCH_LEADERS}, msg_offset bigint", ["batch_id", "rank"]
         self.slots = KeyedTable(spark, f"{output}/slots", slot, key, BY_DAY_OF_BATCH)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        has_headers = F.col("batch_id").isNotNull() & F.col("rank").isNotNull()
+        return super().prepare(stream).withColumn("is_valid", F.col("is_valid") & has_headers)
+
     def _take_in(self, counts: DataFrame, token: str) -> None:
         def as_state(slots: DataFrame) -> DataFrame:
             seen = "batch_id AS first_batch_id", "rank AS first_rank", "batch_id AS last_batch_id"

@@ -104,6 +104,13 @@ def test_a_trigger_rewrites_only_the_stretches_that_it_changes(spark, land, out,
     assert_same_rows(job.board().select("position", "tag"), enumerate("ecabdfg", 1))
 
 
+def test_reading_the_topic_again_from_the_start_doubles_no_tag(spark, land, out):
+    job = LeaderboardJob(spark, land("tag_count_messages", count_message(1, "a", 5)), out("live"))
+    for progress in ("first", "second"):
+        job.run(Schedule(out(progress), drain=True))
+    assert_same_rows(job.board(), [("a", 5, 1, 1, 1, 1, 1, 5)])
+
+
 def test_absurd_counts_do_not_stop_the_live_view_and_are_not_hidden(spark, land, out, drain):
     topic = land("tag_count_messages", count_message(1, "a", 2**63 - 1), count_message(2, "b", 1))
     job = LeaderboardJob(spark, topic, out("live"))

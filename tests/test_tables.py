@@ -1,6 +1,7 @@
 """Tables and topics: atomic writes, repeated writes and partitions."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -110,3 +111,11 @@ def test_topic_offsets_go_on_without_gaps_and_files_never_move(spark, path, rows
         topic.publish(rows(*arrival), ["value"])
     assert_same_rows(topic.read().drop("value"), enumerate("abcd"))
     assert not tables.superseded_folders(spark, path)
+
+
+def test_a_running_writer_copes_with_expired_commits(spark, path, rows):
+    table = AppendTable(spark, path, SCHEMA)
+    for key in "abc":
+        table.append(rows((key, 1)))
+    shutil.rmtree(Path(path, "commit-000000000"))
+    assert_same_rows(table.read(), [("b", 1), ("c", 1)])

@@ -49,3 +49,10 @@ def test_only_the_result_of_a_computation_stays_staged(spark):
     result = workspace.stage_result(spark, compute)
     assert result.count() == 3
     assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
+
+def test_held_rows_are_let_go_with_their_scope(spark):
+    with workspace.scratch_scope(spark):
+        held = workspace.hold(spark.range(17, 20))
+        assert held.count() == 3 and held.storageLevel.useMemory
+    assert not held.storageLevel.useMemory
