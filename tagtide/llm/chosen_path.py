@@ -36,6 +36,7 @@ from tagtide.workspace import stage, stage_result
 
 # A set counts once more for every so many shingles, which bounds the bytes of a small node.
 _SHINGLES_PER_WEIGHT = 16_384
+_DENSITY_BITS = 48
 _SKETCH = (
     "doc_id bigint, record_key binary, n_shingles bigint, digest binary, "
     "signature array<int>, bitmap binary"
@@ -126,26 +127,27 @@ class _Search:
     def _leaves(self) -> DataFrame:
         """The `vertex` and `node`, with its `size`, of every set in a node that is not split.
 
-        A node that kept most of its parent is not split either: its sets are so alike that its
-        children together would hold more pairs than it does.
+        A large node stays whole if its sets are so alike on average that its children together
+        would hold more pairs than it does.
         """
-        is_large = F.col("size") > self.settings.small_node
-        has_shrunk = F.col("size") * math.sqrt(self.settings.branches) < F.col("parent_size")
+        is_large, shown = F.col("size") > self.settings.small_node, ["vertex", "node", "size"]
         leaves, frontier = [], self._top_levels()
         while True:
             nodes = frontier.groupBy("node").agg(
                 F.sum("weight").alias("size"), F.count("*").alias("sets")
             )
             members = stage(lookup(frontier, stage(nodes.where("sets > 1").drop("sets")), ["node"]))
-            leaves.append(members.where(~(is_large & has_shrunk)).select("vertex", "node", "size"))
-            splitting = members.where(is_large & has_shrunk)
-            if splitting.isEmpty():
+            leaves.append(members.where(~is_large).select(shown))
+            if members.where(is_large).isEmpty():
                 return reduce(DataFrame.union, leaves)
-            frontier = self.sets.join(broadcast_if_small(splitting), "vertex").select(
-                "vertex",
-                "weight",
-                F.col("size").alias("parent_size"),
-                F.explode(F.array(self._children(F.col("node")))).alias("node"),
+            signed = self.sets.join(broadcast_if_small(members.where(is_large)), "vertex")
+            children = F.array(self._children(F.col("node"))).alias("children")
+            crowded = stage(signed.select(*shown, "weight", children, _low_bits().alias("bits")))
+            is_dense = (_mean_similarity() * self.settings.branches >= 1).alias("is_dense")
+            crowded = lookup(crowded, stage(crowded.groupBy("node").agg(is_dense)), ["node"])
+            leaves.append(crowded.where("is_dense").select(shown))
+            frontier = crowded.where("NOT is_dense").select(
+                "vertex", "weight", F.explode("children").alias("node")
             )
 
     def _top_levels(self) -> DataFrame:
@@ -158,10 +160,7 @@ class _Search:
         walked = self.sets.select("vertex", "digest", weight.alias("weight"), nodes.alias("nodes"))
         distinct = lookup(walked, self.equal_sets, ["digest"], "left")
         return distinct.where("first IS NULL OR first = vertex").select(
-            "vertex",
-            "weight",
-            F.lit(math.inf).alias("parent_size"),
-            F.explode_outer("nodes").alias("node"),
+            "vertex", "weight", F.explode_outer("nodes").alias("node")
         )
 
     def _children(self, node: Column) -> list[Column]:
@@ -210,10 +209,11 @@ class _Search:
         in_core, lot = F.col("component") == F.col("core"), F.xxhash64("vertex")
         outer, core = F.col("outer_blocks"), F.col("core_blocks")
         own = F.when(in_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer))
-        partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+        blocks = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+        partners = F.array_remove(blocks, F.col("own"))
         met = members.withColumn("own", own).withColumn("partner", F.explode(partners))
         cell = F.xxhash64("node", F.least("own", "partner"), F.greatest("own", "partner"))
-        return met.where("own != partner").select(cell.alias("cell"), "vertex", "component")
+        return met.select(cell.alias("cell"), "vertex", "component")
 
     def _tried(self, cells: DataFrame, select: Selection) -> DataFrame:
         """The pairs that `select` picks in the cells, and whether their full sets are `similar`."""
@@ -253,6 +253,23 @@ class _Search:
         )
 
 
+def _low_bits() -> Column:
+    """The lowest bit of each of the first signature entries, as one integer."""
+    bits = F.transform(F.slice("signature", 1, _DENSITY_BITS), lambda token: F.pmod(token, 2))
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda packed, bit: 2 * packed + bit)
+
+
+def _mean_similarity() -> Column:
+    """An aggregate that estimates the mean similarity of all pairs from counts of their `bits`.
+
+    Two sets differ in a bit half as often as in the token, so no pair has to be formed.
+    """
+    sets = F.count("*").cast("double")
+    ones = F.array([F.sum(F.getbit("bits", F.lit(at))) for at in range(_DENSITY_BITS)])
+    differing = F.aggregate(ones, F.lit(0.0), lambda total, n: total + n * (sets - n))
+    return 1 - 4 * differing / (_DENSITY_BITS * sets * (sets - 1))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     placed = lookup(rows, components, ["vertex"], "left")
     return placed.withColumn("component", F.coalesce("component", "vertex"))
