@@ -32,7 +32,7 @@ from tagtide.llm.node_comparison import (
 )
 from tagtide.llm.selection import keep_rows
 from tagtide.operators.joins import broadcast_if_small, lookup
-from tagtide.workspace import stage, stage_result
+from tagtide.workspace import hold, stage, stage_result
 
 # A set counts once more for every so many shingles, which bounds the bytes of a small node.
 _SHINGLES_PER_WEIGHT = 16_384
@@ -112,7 +112,7 @@ class _Search:
         equal = self.sets.groupBy("digest").agg(
             F.min("vertex").alias("first"), F.count("*").alias("copies")
         )
-        self.equal_sets = stage(equal.where("copies > 1").drop("copies"))
+        self.equal_sets = hold(equal.where("copies > 1").drop("copies"))
 
     def result(self) -> DataFrame:
         """Walk the trees, link what is similar, and name the components."""
@@ -136,7 +136,7 @@ class _Search:
             nodes = frontier.groupBy("node").agg(
                 F.sum("weight").alias("size"), F.count("*").alias("sets")
             )
-            members = stage(lookup(frontier, stage(nodes.where("sets > 1").drop("sets")), ["node"]))
+            members = stage(lookup(frontier, hold(nodes.where("sets > 1").drop("sets")), ["node"]))
             leaves.append(members.where(~is_large).select(shown))
             if members.where(is_large).isEmpty():
                 return reduce(DataFrame.union, leaves)
@@ -144,7 +144,7 @@ class _Search:
             children = F.array(self._children(F.col("node"))).alias("children")
             crowded = stage(signed.select(*shown, "weight", children, _low_bits().alias("bits")))
             is_dense = (_mean_similarity() * self.settings.branches >= 1).alias("is_dense")
-            crowded = lookup(crowded, stage(crowded.groupBy("node").agg(is_dense)), ["node"])
+            crowded = lookup(crowded, hold(crowded.groupBy("node").agg(is_dense)), ["node"])
             leaves.append(crowded.where("is_dense").select(shown))
             frontier = crowded.where("NOT is_dense").select(
                 "vertex", "weight", F.explode("children").alias("node")
@@ -191,9 +191,9 @@ class _Search:
         largest component of a node is its core, whose blocks need not meet each other.
         """
         small = self.settings.small_node
-        failed = tried.where("NOT similar").select(F.col("left").alias("vertex"))
+        failed = broadcast_if_small(tried.where("NOT similar").selectExpr("left AS vertex"))
         doubted = leaves.join(failed, "vertex", "semi").union(leaves.where(F.col("size") > small))
-        members = lookup(leaves, stage(doubted.select("node").distinct()), ["node"], "semi")
+        members = lookup(leaves, hold(doubted.select("node").distinct()), ["node"], "semi")
         members = stage(_with_component(members, components))
 
         parts = members.groupBy("node", "size", "component").count()
@@ -204,7 +204,7 @@ class _Search:
             F.ceil((sets - largest) * blocks_per_set).alias("outer_blocks"),
             F.ceil(largest * blocks_per_set).alias("core_blocks"),
         )
-        members = lookup(members, stage(nodes.where("outer_blocks > 0").drop("size")), ["node"])
+        members = lookup(members, hold(nodes.where("outer_blocks > 0").drop("size")), ["node"])
 
         in_core, lot = F.col("component") == F.col("core"), F.xxhash64("vertex")
         outer, core = F.col("outer_blocks"), F.col("core_blocks")
@@ -220,13 +220,13 @@ class _Search:
 
         def confirm() -> DataFrame:
             loaded = self.sets.join(broadcast_if_small(stage(cells)), "vertex")
-            pairs = stage(candidate_pairs(loaded, self.settings.fraction, select))
+            pairs = hold(candidate_pairs(loaded, self.settings.fraction, select))
             if pairs.isEmpty():
                 return pairs.withColumn("similar", F.lit(False))
-            ends = pairs.select(F.explode(F.array("left", "right")).alias("vertex")).distinct()
-            wanted = stage(self.sets.select("vertex", "record_key").join(ends, "vertex", "semi"))
+            ends = broadcast_if_small(pairs.selectExpr("explode(array(left, right)) AS vertex"))
+            wanted = hold(self.sets.select("vertex", "record_key").join(ends, "vertex", "semi"))
             texts = lookup(self.texts, wanted, ["record_key"]).select("vertex", "text")
-            texts = stage(texts.dropDuplicates(["vertex"]))
+            texts = hold(texts.dropDuplicates(["vertex"]))
             pairs = pairs.join(texts.toDF("left", "left_text"), "left")
             return _confirmed(pairs.join(texts.toDF("right", "right_text"), "right"), self.settings)
 
@@ -244,7 +244,7 @@ class _Search:
         keepers = groups.where("size > 1").selectExpr(
             "component", "keeper.doc_id AS keep_id", "keeper.row AS keep_row"
         )
-        return lookup(rows, stage(keepers), ["component"], "left").selectExpr(
+        return lookup(rows, hold(keepers), ["component"], "left").selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(keep_id, doc_id) AS component_id",
