@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.workspace import ship_library
 
@@ -15,6 +15,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working memory is a multiple of the text in hand, so tasks take this much text at a time.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -25,9 +26,19 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and have texts sent a slice at a time unless the session says otherwise.
+
+    Spark's default batch is tens of megabytes of text, held outside the heap on both sides.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -38,11 +49,13 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts, len(values)])]
 
 
-def sliced(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches that hold about `limit` bytes of `column`."""
+def sliced(batches: Batches, column: str) -> Batches:
+    """The same rows in batches that hold about `SLICE_BYTES` of `column`."""
     for batch in batches:
-        for part in slices(batch[column], limit):
+        for part in slices(batch[column]):
             yield batch[part]
+    # Workers outlive their tasks, and Arrow would keep its peak memory while they are idle.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import batches
 from tagtide.llm.columns import well_formed
-from tagtide.workspace import ship_library
 
 UNDETERMINED = "und"
 # The model has one number per language and n-gram bucket, so at most 128 MiB are broadcast.
@@ -133,7 +132,7 @@ def _maximise(
 
 
 def _judgement(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
+    batches.prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     # Memory grows with words times languages.
     limit = batches.SLICE_BYTES * 4 // max(4, len(model.languages))
