@@ -13,6 +13,7 @@ from tagtide.operators.joins import lookup
 from tagtide.workspace import stage, stage_result
 
 LINKS_PER_TASK = 500_000
+_PIECES = "vertex bigint, component bigint, lot bigint"
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -20,20 +21,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Every task takes the neighbourhoods of a range of vertices and shrinks each connected piece of
     them to its member with the lowest random lot. A vertex that several tasks see links their
-    pieces in the next, smaller graph. Passes grow with the logarithm of a component's size at
-    worst, and the neighbourhood of a hub is split over tasks like any other range.
+    pieces in the next, smaller graph, until that has at most `links_per_task` links. Passes grow
+    with the logarithm of a component's size at worst, and the neighbourhood of a hub is split over
+    tasks like any other range.
     """
 
     def contract(edges: DataFrame, seed: int) -> DataFrame:
         tasks = math.ceil(edges.count() / links_per_task)
         arcs = edges.select("left", "right").union(edges.select("right", "left"))
-        arcs = arcs.repartitionByRange(max(tasks, 1), "left", "right")
-        lots = {f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
-        schema = "vertex bigint, component bigint, lot bigint"
-        pieces = batches.map_batches(arcs.withColumns(lots), _local_pieces, schema)
+        lots = {f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in arcs.columns}
+        arcs = arcs.withColumns(lots)
         if tasks <= 1:
-            return pieces.drop("lot")
-        pieces = stage(pieces)
+            return batches.map_batches(arcs.coalesce(1), _local_pieces, _PIECES).drop("lot")
+        ranges = arcs.repartitionByRange(tasks, "left", "right")
+        pieces = stage(batches.map_batches(ranges, _local_pieces, _PIECES))
         parents = stage(pieces.groupBy("vertex").agg(F.min_by("component", "lot").alias("parent")))
         bridges = pieces.join(parents, "vertex").where("component != parent")
         bridges = stage(bridges.selectExpr("component AS left", "parent AS right").distinct())
