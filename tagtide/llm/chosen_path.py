@@ -225,8 +225,8 @@ class _Search:
                 return pairs.withColumn("similar", F.lit(False))
             ends = broadcast_if_small(pairs.selectExpr("explode(array(left, right)) AS vertex"))
             wanted = hold(self.sets.select("vertex", "record_key").join(ends, "vertex", "semi"))
-            texts = lookup(self.texts, wanted, ["record_key"]).select("vertex", "text")
-            texts = hold(texts.dropDuplicates(["vertex"]))
+            texts = lookup(self.texts, wanted, ["record_key"], census=self.sketches)
+            texts = hold(texts.select("vertex", "text").dropDuplicates(["vertex"]))
             pairs = pairs.join(texts.toDF("left", "left_text"), "left")
             return _confirmed(pairs.join(texts.toDF("right", "right_text"), "right"), self.settings)
 
