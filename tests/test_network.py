@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, pairwise
 
 import pytest
@@ -66,21 +67,9 @@ def assert_good_communities(result, corpus):
     return members.values()
 
 
-def test_communities_on_odd_rows(spark, corpus, corpus_dir):
-    assert_good_communities(network.tag_communities(spark, corpus_dir), corpus)
-
-
-def test_communities_on_a_full_dataset(spark, data_root):
-    folder = data_root / "sf0.01"
-    result = network.tag_communities(spark, str(folder))
-    assert_good_communities(result, Corpus.read(folder, "articles"))
-
-
-def test_communities_along_a_path_of_rising_weights_keep_islands_apart(spark):
+def path_of_rising_weights():
     path = [pair for step, pair in enumerate(pairwise(range(60))) for _ in range(20 + step)]
-    articles, corpus = store_of(spark, [*path, "xy", "xy"])
-    result = graph.communities(cooccurrence.links(articles, min_both=2))
-    assert ["x", "y"] in assert_good_communities(result, corpus)
+    return [*path, "xy", "xy"]
 
 
 def triangles_around_a_hub():
@@ -99,10 +88,43 @@ def random_hub_graph(seed):
     return tag_lists
 
 
-@pytest.mark.parametrize("tag_lists", [triangles_around_a_hub(), *map(random_hub_graph, (1, 2))])
-def test_communities_around_hubs(spark, tag_lists):
-    articles, corpus = store_of(spark, tag_lists)
-    assert_good_communities(graph.communities(cooccurrence.links(articles, min_both=2)), corpus)
+GRAPHS = {
+    "a path and an island": path_of_rising_weights(),
+    "triangles around a hub": triangles_around_a_hub(),
+    "random hubs": random_hub_graph(1),
+    "other random hubs": random_hub_graph(2),
+}
+
+
+@pytest.fixture(scope="module")
+def divisions(spark, corpus, corpus_dir, data_root):
+    """Each graph's communities and articles. Passes are mostly planning, so all run at once."""
+    full = data_root / "sf0.01"
+    folders = {
+        "odd rows": (corpus_dir, corpus),
+        "a full dataset": (str(full), Corpus.read(full, "articles")),
+    }
+    with ThreadPoolExecutor(len(folders) + len(GRAPHS)) as pool:
+        started = {
+            name: (pool.submit(network.tag_communities, spark, folder), tables)
+            for name, (folder, tables) in folders.items()
+        }
+        for name, tag_lists in GRAPHS.items():
+            articles, tables = store_of(spark, tag_lists)
+            links = cooccurrence.links(articles, min_both=2)
+            started[name] = pool.submit(graph.communities, links), tables
+    return started
+
+
+@pytest.mark.parametrize("name", ["odd rows", "a full dataset", *GRAPHS])
+def test_communities_come_close_to_greedy_merging(divisions, name):
+    division, tables = divisions[name]
+    assert_good_communities(division.result(), tables)
+
+
+def test_communities_keep_islands_apart(divisions):
+    division, tables = divisions["a path and an island"]
+    assert ["x", "y"] in assert_good_communities(division.result(), tables)
 
 
 def test_typos_are_found_anywhere_in_very_long_tags(spark):
