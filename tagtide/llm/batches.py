@@ -1,6 +1,7 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from tagtide.workspace import ship_library
 Batches = Iterator[pa.RecordBatch]
 
 # Working memory is a multiple of the text in hand, so tasks take this much text at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,10 +37,32 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator during a task, and give freed memory back at its end.
+
+    With an allocator each, neither reuses what the other has freed. Workers outlive their tasks,
+    so they would hold both peaks through all later stages of a job.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
+
+    def task(incoming: Batches) -> Batches:
+        with task_memory():
+            yield from work(incoming)
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
@@ -54,8 +77,6 @@ def sliced(batches: Batches, column: str) -> Batches:
     for batch in batches:
         for part in slices(batch[column]):
             yield batch[part]
-    # Workers outlive their tasks, and Arrow would keep its peak memory while they are idle.
-    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

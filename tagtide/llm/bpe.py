@@ -21,7 +21,7 @@ from tagtide.llm.columns import quotient, well_formed
 
 ID_TYPE = np.dtype("<u4")
 # Each worker remembers the encodings of the chunks that it meets first, up to this many bytes.
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 16 << 20
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_SPECIALS = ("single_word", "lstrip", "rstrip", "normalized")
 

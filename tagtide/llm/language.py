@@ -138,9 +138,11 @@ def _judgement(spark: SparkSession, model: LanguageModel) -> Column:
     limit = batches.SLICE_BYTES * 4 // max(4, len(model.languages))
 
     @F.arrow_udf(_RESULT)
-    def language_mixture(texts: pa.Array) -> pa.Array:
-        parts = batches.slices(texts, limit)
-        return pa.concat_arrays([_judge(texts[part], shared.value) for part in parts])
+    def language_mixture(incoming: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with batches.task_memory():
+            for texts in incoming:
+                parts = batches.slices(texts, limit)
+                yield pa.concat_arrays([_judge(texts[part], shared.value) for part in parts])
 
     return language_mixture(well_formed("text"))
 
