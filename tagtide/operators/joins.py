@@ -63,6 +63,29 @@ def lookup(
     return in_place.unionByName(rows.join(hot, on, "anti").join(table, on, how))
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], block_rows: int = HOT_ROWS
+) -> DataFrame:
+    """An inner join for keys that repeat on both sides, and may be hot in `rows`.
+
+    The `rows` of a key are dealt into blocks of about `block_rows` by a hash of their content, and
+    each block meets its own copy of that key's `others`. Keys with one block copy nothing.
+    """
+    on = list(on)
+    needed = rows.groupBy(on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded = stage(needed.where("_blocks > 1"))
+    if crowded.isEmpty():
+        return rows.join(others, on)
+    blocks = F.coalesce("_blocks", F.lit(1))
+
+    def in_blocks(side: DataFrame, block: Column) -> DataFrame:
+        return lookup(side, crowded, on, "left").withColumn("_block", block).drop("_blocks")
+
+    dealt = in_blocks(rows, F.pmod(F.xxhash64(*rows.columns), blocks))
+    copied = in_blocks(others, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.join(copied, [*on, "_block"]).drop("_block")
+
+
 def _bytes(value: Column, kind: T.DataType) -> Column:
     match kind:
         case T.StringType() | T.BinaryType():

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.cooccurrence import after, tag_sets
-from tagtide.operators.joins import lookup
+from tagtide.operators.joins import lookup, salted_join
 from tagtide.operators.ordering import top_k, with_rank
 from tagtide.workspace import pin, ship_library, together
 
@@ -46,7 +46,7 @@ def related_articles(
 
     with_short, among_long = together(
         articles.sparkSession,
-        lambda: _through_subsets(short, long, keep),
+        lambda: _through_subsets(short, long, keep, few_holders),
         lambda: _among_long(long, keep, few_holders),
     )
     best = _best(with_short.unionByName(among_long), keep)
@@ -104,7 +104,7 @@ def _encode(groups: DataFrame) -> DataFrame:
     )
 
 
-def _through_subsets(short: DataFrame, long: DataFrame, keep: int) -> DataFrame:
+def _through_subsets(short: DataFrame, long: DataFrame, keep: int, few_holders: int) -> DataFrame:
     """Candidates for all partners of which at least one has a short list."""
     mask = F.col("mask")
     last_mask = F.call_function("shiftleft", F.lit(1), F.size("codes")) - 1
@@ -119,11 +119,10 @@ def _through_subsets(short: DataFrame, long: DataFrame, keep: int) -> DataFrame:
     lookups = long.select("*", F.posexplode("codes").alias("index", "first")).select(
         "group", "first", F.explode(after("codes", F.col("index"))).alias("second")
     )
+    rarest = {"first": F.col("subset")[0], "second": F.col("subset")[1]}
+    subsets = of_short.select("subset").distinct().withColumns(rarest)
     of_long = (
-        of_short.select("subset")
-        .distinct()
-        .withColumns({"first": F.col("subset")[0], "second": F.col("subset")[1]})
-        .join(lookups, ["first", "second"])
+        salted_join(lookups, subsets, list(rarest), few_holders)
         .join(long, "group")
         .where(F.forall("subset", lambda code: F.array_contains("codes", code)))
         .select("group", "ids", "subset")

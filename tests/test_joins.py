@@ -1,4 +1,4 @@
-"""A lookup gives the same rows by broadcast and by shuffle."""
+"""The balanced joins give the rows of a plain one, by broadcast and by shuffle."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,19 @@ def test_a_lookup_beyond_the_broadcast_limit_equals_a_plain_join(spark, no_broad
     assert_same_rows(found, rows_of(rows.join(entries, "key", how)))
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 != 0, F.col("id") % 40)
+    rows = shuffling.range(300).withColumn("key", key)
+    others = shuffling.range(60).selectExpr("nullif(id % 30, 29) AS key", "-id AS value")
+    found = joins.salted_join(rows, others, ["key"], block_rows=5)
+    assert_same_rows(found, rows_of(rows.join(others, "key")))
+    placed = found.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
 def test_the_broadcast_limit_counts_the_bytes_of_texts_and_arrays(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.is_small(spark.range(10))
