@@ -1,18 +1,21 @@
 """Write pages as web archives, and read archives back in spite of damage.
 
-Both directions go through Spark's own file sources, so they work on every file system that Spark
-reaches, and a task that is lost while writing leaves no half archive behind.
+Both directions work on every file system that Spark reaches. Writing goes through Spark's own file
+sink, so a task that is lost leaves no half archive behind. Reading holds one record at a time.
 """
 
 import hashlib
+import io
 import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -89,7 +92,9 @@ def write_archives(
             Location(spark, f"{stem}.txt").rename_to(stem + extension)
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 1 << 30, streamed: bool | None = None
+) -> DataFrame:
     """One row for each sound record in the archives under `path`, and one for each damaged gap.
 
     Every row has `archive`, `offset` and `length`; all that lies in one gzip member has that
@@ -97,19 +102,24 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 3
     tell the two kinds apart. A revisit has no `payload` of its own, but the `payload_bytes` and
     `payload_digest` of the full one. Empty files and an empty folder give no rows.
 
-    Archives are dealt out to tasks whole, so each must fit into a task's memory and into 2 GiB. A
-    member that inflates beyond `max_member_bytes` is quarantined as a decompression bomb.
+    A record above `max_record_bytes`, or a member that inflates beyond it, is quarantined. Tasks
+    read `streamed` archives of any size through Arrow's file systems, which is the default wherever
+    Arrow can open them. Otherwise Spark loads each archive whole, so it must fit into a task's
+    memory and into 2 GiB. The rows are the same either way.
     """
 
     def scan(incoming: batches.Batches) -> batches.Batches:
-        for batch in incoming:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                found = warc_format.salvage(content.as_py(), max_member_bytes)
-                for entries in _bundles(_entry(name, item) for item in found):
+        for file in (file for batch in incoming for file in batch.to_pylist()):
+            with _open(file["path"]) if streamed else io.BytesIO(file["content"]) as archive:
+                found = warc_format.salvage(archive, max_record_bytes)
+                for entries in _bundles(_entry(file["path"], item) for item in found):
                     yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    files = reader.format("binaryFile").load(path).select("path", "content")
+    files = reader.format("binaryFile").load(path)
+    if streamed is None:
+        streamed = all(_can_open(file.path) for file in files.select("path").take(1))
+    files = files.select("path") if streamed else files.select("path", "content")
     return batches.map_batches(files, scan, from_arrow_schema(_ENTRIES).toDDL())
 
 
@@ -200,6 +210,21 @@ def _target(url: str | None) -> str:
     return _NO_URL if url is None else _UNSAFE_IN_URL.sub(lambda sign: quote(sign[0]), url)
 
 
+def _open(path: str) -> BinaryIO:
+    """Open a file by the name that Spark lists it under, which is an unescaped Hadoop URI."""
+    system, place = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return io.BufferedReader(system.open_input_file(place), batches.SLICE_BYTES)
+
+
+def _can_open(path: str) -> bool:
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException) as error:
+        _log.warning("archives are loaded whole, because Arrow cannot open %s: %s", path, error)
+        return False
+    return True
+
+
 def _entry(archive: str, item: warc_format.Record | warc_format.Gap) -> dict:
     place = {"archive": archive, "offset": item.start, "length": item.stop - item.start}
     if isinstance(item, warc_format.Gap):

@@ -3,10 +3,11 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 # The last byte of every gzip member that `member` returns.
@@ -15,10 +16,11 @@ MEMBER_END = b"\x00"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
 _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
-_FOLD = re.compile(r"\r\n[ \t]+")
+_FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*)\r\n")
+_CONTINUATION = re.compile(rb"[ \t]++([^\r\n]*)\r\n")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_INFLATE_STEP = 1 << 14
+_LONGEST_START = len(b"WARC/0.18\r\n")
+_STEP = 1 << 14
 
 
 class Record(NamedTuple):
@@ -62,25 +64,30 @@ def member(content: bytes, level: int) -> bytes:
     return packed if packed.endswith(MEMBER_END) else packed + gzip.compress(b"", mtime=0)
 
 
-def salvage(content: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Every sound record of a plain or gzipped archive, and the gaps between them, in order.
 
     After a failed check the search goes on at the next gzip header or version line. False starts
-    belong to the same gap, which ends only where a sound record or member begins.
+    belong to the same gap, which ends only where a sound record or member begins. The archive must
+    be seekable; only one record or member of at most `max_record_bytes` is held at a time.
     """
-    at, gap = 0, None
-    while at < len(content):
+    return _salvage(archive, max_record_bytes, in_member=False)
+
+
+def _salvage(archive: BinaryIO, limit: int, in_member: bool) -> Iterator[Record | Gap]:
+    at, size, gap = 0, archive.seek(0, io.SEEK_END), None
+    while at < size:
         try:
-            if content.startswith(_GZIP_MAGIC, at):
-                inflated, stop = _inflate(content, at, max_member_bytes)
-                found = [item._replace(start=at, stop=stop) for item in salvage(inflated, -1)]
+            if not in_member and _read(archive, at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                inflated, stop = _inflate(archive, at, limit)
+                inner = _salvage(inflated, limit, in_member=True)
+                found = (item._replace(start=at, stop=stop) for item in inner)
             else:
-                found = [_parse(content, at)]
+                found = [_parse(archive, at, size, limit)]
                 stop = found[0].stop
         except _Damaged as damage:
-            gap = gap or Gap(at, len(content), str(damage))
-            following = _NEXT_START.search(content, at + 1)
-            at = following.start() if following else len(content)
+            gap = gap or Gap(at, size, str(damage))
+            at = _next_start(archive, at + 1, size)
             continue
         if gap:
             yield gap._replace(stop=at)
@@ -90,39 +97,62 @@ def salvage(content: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _inflate(content: bytes, start: int, limit: int) -> tuple[bytes, int]:
+def _read(archive: BinaryIO, start: int, length: int) -> bytes:
+    archive.seek(start)
+    return archive.read(length)
+
+
+def _next_start(archive: BinaryIO, start: int, size: int) -> int:
+    """Where the next gzip header or version line begins, or `size` if none does."""
+    for at in range(start, size, _STEP):
+        if found := _NEXT_START.search(_read(archive, at, _STEP + _LONGEST_START)):
+            return at + found.start()
+    return size
+
+
+def _inflate(archive: BinaryIO, start: int, limit: int) -> tuple[BinaryIO, int]:
     """The content of the gzip member at `start`, and where the member ends."""
-    inflater, parts, size, at = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0, start
+    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
+    archive.seek(start)
     while not inflater.eof:
-        if at >= len(content):
+        if not (step := archive.read(_STEP)):
             raise _Damaged("gzip member is cut off")
-        step = content[at : at + _INFLATE_STEP]
         try:
-            parts.append(inflater.decompress(step))
+            content.write(inflater.decompress(step))
         except zlib.error as error:
             raise _Damaged("gzip member is corrupt") from error
-        size, at = size + len(parts[-1]), at + len(step)
-        if size > limit:
+        if content.tell() > limit:
             raise _Damaged("gzip member is too large")
-    return b"".join(parts), at - len(inflater.unused_data)
+    return content, archive.tell() - len(inflater.unused_data)
 
 
-def _parse(content: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(content, start)
-    if not version:
+def _header(archive: BinaryIO, start: int, limit: int) -> dict[str, str]:
+    """The fields of the record at `start`; the archive is left at the start of its block."""
+    archive.seek(start)
+    if not _VERSION_LINE.fullmatch(archive.readline(_LONGEST_START)):
         raise _Damaged("no version line")
-    fields, at = {}, version.end()
-    while field := _FIELD.match(content, at):
-        value = _FOLD.sub(" ", field[2].decode(errors="replace"))
-        fields[field[1].decode().lower()], at = value.strip(" \t"), field.end()
-    if not content.startswith(b"\r\n", at) or not all(name in fields for name in _MANDATORY):
+    fields, line = {}, archive.readline(limit)
+    while field := _FIELD.fullmatch(line):
+        parts = [field[2]]
+        while folded := _CONTINUATION.fullmatch(line := archive.readline(limit)):
+            parts.append(folded[1])
+        fields[field[1].decode().lower()] = b" ".join(parts).decode(errors="replace").strip(" \t")
+    if line != b"\r\n" or not all(name in fields for name in _MANDATORY):
         raise _Damaged("header is incomplete")
+    return fields
+
+
+def _parse(archive: BinaryIO, start: int, size: int, limit: int) -> Record:
+    fields = _header(archive, start, limit)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("length is no number")
-    end = at + 2 + int(fields["content-length"])
-    if not content.startswith(RECORD_END, end):
+    length = int(fields["content-length"])
+    end = archive.tell() + length
+    if end > size or _read(archive, end, len(RECORD_END)) != RECORD_END:
         raise _Damaged("record does not end at its length")
-    block = content[at + 2 : end]
+    if length > limit:
+        raise _Damaged("record is too large")
+    block = _read(archive, end - length, length)
     if not _digest_holds(fields.get("warc-block-digest", ""), block):
         raise _Damaged("block digest differs")
     http_head, payload = b"", block

@@ -6,7 +6,9 @@ All damage in here is made on purpose for the tests.
 import base64
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -29,8 +31,12 @@ def resource(payload: bytes, zipped: bool = False) -> bytes:
     return warc_format.member(record, 6) if zipped else record
 
 
+def salvaged(content: bytes) -> list[Record | Gap]:
+    return list(warc_format.salvage(io.BytesIO(content), LIMIT))
+
+
 def payloads(content: bytes) -> list[bytes]:
-    return [item.payload for item in warc_format.salvage(content, LIMIT) if type(item) is Record]
+    return [item.payload for item in salvaged(content) if type(item) is Record]
 
 
 @pytest.mark.parametrize("gzip_level", [1, None])
@@ -79,10 +85,11 @@ def test_an_empty_table(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "out")).collect() == []
 
 
-def test_gaps_are_logged_with_their_place(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [True, False])
+def test_gaps_are_logged_with_their_place(spark, tmp_path, streamed):
     first, cut, last = resource(b"one"), resource(b"two", True)[:-9], resource(b"three", True)
-    (tmp_path / "a.warc").write_bytes(b"junk" + first + cut + last + b"WARC/1.1\r\n")
-    entries = warc.read_archives(spark, str(tmp_path))
+    (tmp_path / "é 100%41#.warc").write_bytes(b"junk" + first + cut + last + b"WARC/1.1\r\n")
+    entries = warc.read_archives(spark, str(tmp_path), streamed=streamed)
     assert [bytes(row.payload) for row in warc.records(entries).collect()] == [b"one", b"three"]
     assert [row[1:] for row in warc.quarantine(entries).collect()] == [
         (0, 4, "no version line"),
@@ -103,7 +110,7 @@ def test_gaps_are_logged_with_their_place(spark, tmp_path):
 )
 def test_each_check(old, new, reason):
     good, bad = resource(b"one"), resource(b"two").replace(old, new)
-    _, gap, later = warc_format.salvage(good + bad + good, LIMIT)
+    _, gap, later = salvaged(good + bad + good)
     assert gap == Gap(len(good), len(good + bad), reason) and later.payload == b"one"
 
 
@@ -121,7 +128,7 @@ def test_random_damage_spares_all_other_records(zipped):
         content = b"".join(parts)
         spared = {body for index, body in enumerate(bodies) if index not in hit}
         assert spared <= set(payloads(content)) <= set(bodies)
-        items = list(warc_format.salvage(content, LIMIT))
+        items = salvaged(content)
         assert (items[0].start, items[-1].stop) == (0, len(content))
         assert all(one.stop == other.start for one, other in pairwise(items))
 
@@ -131,6 +138,56 @@ def test_one_member_for_a_whole_file_and_a_bomb():
     assert payloads(resource(bytes(2 * LIMIT), True) + resource(b"after", True)) == [b"after"]
 
 
+def test_a_plain_record_above_the_limit_is_one_gap():
+    large = resource(bytes(LIMIT + 1))
+    gap, later = salvaged(large + resource(b"after"))
+    assert gap == Gap(0, len(large), "record is too large") and later.payload == b"after"
+
+
+def test_a_folded_field_is_one_value():
+    (record,) = salvaged(resource(b"one").replace(b"Date: 2020", b"Date: 2020\r\n \t01\r\n\t02"))
+    assert record.fields["warc-date"] == "2020 01 02"
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_a_start_is_found_across_the_edge_of_a_read(zipped):
+    for length in range((1 << 15) - 16, (1 << 15) + 16):
+        gap, record = salvaged(bytes(length) + resource(b"one", zipped))
+        assert (gap.stop, record.payload) == (length, b"one")
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_memory_follows_the_record_and_not_the_archive(tmp_path, zipped):
+    run = resource(random.Random(2).randbytes(20_000), zipped) * 500
+    (tmp_path / "a.warc").write_bytes(run + bytes(10_000_000) + run)
+    tracemalloc.start()
+    try:
+        with (tmp_path / "a.warc").open("rb") as archive:
+            kinds = [type(item) for item in warc_format.salvage(archive, LIMIT)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == [Record] * 500 + [Gap] + [Record] * 500 and peak < 1_000_000
+
+
+def test_an_archive_that_rots_after_writing_loses_one_record(spark, tmp_path):
+    path = tmp_path / "out"
+    rows = [(n, "u", f"page {n}") for n in range(9)]
+    warc.write_archives(pages(spark, rows).coalesce(1), str(path), gzip_level=None)
+    (file,) = path.glob("*.warc")
+    file.write_bytes(file.read_bytes().replace(b"page 4", b"page ?"))
+    entries = warc.read_archives(spark, str(path)).collect()
+    assert [row.page_id for row in entries] == [0, 1, 2, 3, None, 5, 6, 7, 8]
+    assert entries[4].damage == "block digest differs"
+
+
+def test_a_file_system_that_only_spark_reaches(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(resource(b"one", True))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./in", tmp_path.as_uri())
+    (record,) = warc.read_archives(spark, "viewfs://crawl/in").collect()
+    assert record.payload == b"one"
+
+
 def test_the_report_on_a_full_dataset(spark, small_data):
     stored = pq.read_table(f"{small_data}/pages.parquet").sort_by("page_id").to_pylist()
     firsts, expected = {}, []
