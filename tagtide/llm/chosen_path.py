@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -28,6 +27,7 @@ from tagtide.llm.node_comparison import (
     Selection,
     across_components,
     candidate_pairs,
+    confirmed_pairs,
     spanning_forest,
 )
 from tagtide.llm.selection import keep_rows
@@ -217,18 +217,18 @@ class _Search:
 
     def _tried(self, cells: DataFrame, select: Selection) -> DataFrame:
         """The pairs that `select` picks in the cells, and whether their full sets are `similar`."""
+        threshold = self.settings.fraction
 
         def confirm() -> DataFrame:
             loaded = self.sets.join(broadcast_if_small(stage(cells)), "vertex")
-            pairs = hold(candidate_pairs(loaded, self.settings.fraction, select))
+            pairs = hold(candidate_pairs(loaded, threshold, select))
             if pairs.isEmpty():
-                return pairs.withColumn("similar", F.lit(False))
+                return pairs.select("left", "right", F.lit(False).alias("similar"))
             ends = broadcast_if_small(pairs.selectExpr("explode(array(left, right)) AS vertex"))
             wanted = hold(self.sets.select("vertex", "record_key").join(ends, "vertex", "semi"))
             texts = lookup(self.texts, wanted, ["record_key"], census=self.sketches)
-            texts = hold(texts.select("vertex", "text").dropDuplicates(["vertex"]))
-            pairs = pairs.join(texts.toDF("left", "left_text"), "left")
-            return _confirmed(pairs.join(texts.toDF("right", "right_text"), "right"), self.settings)
+            texts = texts.select("vertex", "text").dropDuplicates(["vertex"])
+            return confirmed_pairs(pairs, texts, self.settings.shingle_words, threshold)
 
         return stage_result(self.spark, confirm)
 
@@ -291,17 +291,3 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
             )
 
     return batches.map_batches(texts, sketch, _SKETCH)
-
-
-def _confirmed(pairs: DataFrame, settings: Settings) -> DataFrame:
-    def confirm(incoming: batches.Batches) -> batches.Batches:
-        for batch in batches.sliced(incoming, "left_text"):
-            texts = pa.concat_arrays([batch["left_text"], batch["right_text"]]).dictionary_encode()
-            sets = list(shingles.shingle_sets(texts.dictionary, settings.shingle_words))
-            ends = [(sets[a], sets[b]) for a, b in texts.indices.to_numpy().reshape(2, -1).T]
-            total = np.array([len(one) + len(other) for one, other in ends])
-            shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in ends])
-            similar = shingles.reaches(total, total - 2 * shared, settings.fraction)
-            yield batch.select(["left", "right"]).append_column("similar", pa.array(similar))
-
-    return batches.map_batches(pairs, confirm, "left bigint, right bigint, similar boolean")

@@ -1,4 +1,4 @@
-"""Exhaustive comparison of the sets in one cell of a tree node, on their bitmaps.
+"""Exhaustive comparison of the sets in one cell of a tree node: on bitmaps, then in full.
 
 A cell is a small node, or one or two blocks of a large one, so it always fits into a task.
 """
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagtide.llm import batches, shingles
 
@@ -34,16 +35,16 @@ Selection = Callable[[Sequence[Member], np.ndarray], Iterator[tuple[int, int]]]
 
 
 def candidate_pairs(cells: DataFrame, threshold: Fraction, select: Selection) -> DataFrame:
-    """The distinct pairs (`left`, `right`) that `select` picks in any of the `cells`."""
+    """The distinct pairs (`left` < `right`) that `select` picks, each with one of its `cell`s."""
 
     def compare(incoming: batches.Batches) -> batches.Batches:
         rows = (Member(*row) for batch in incoming for row in zip(*batch.to_pydict().values()))
-        pairs: set[tuple[int, int]] = set()
-        for _, cell in groupby(rows, attrgetter("cell")):
-            members = list(cell)
+        pairs: dict[tuple[int, int], int] = {}
+        for cell, inside in groupby(rows, attrgetter("cell")):
+            members = list(inside)
             for one, other in select(members, _likenesses(members, threshold)):
                 ends = members[one].vertex, members[other].vertex
-                pairs.add((min(ends), max(ends)))
+                pairs.setdefault((min(ends), max(ends)), cell)
                 if len(pairs) >= _PAIRS_PER_BATCH:
                     yield _drained(pairs)
         if pairs:
@@ -51,7 +52,40 @@ def candidate_pairs(cells: DataFrame, threshold: Fraction, select: Selection) ->
 
     dealt = cells.select(*Member._fields).repartition("cell")
     ordered = dealt.sortWithinPartitions("cell", "n_shingles", "vertex")
-    return batches.map_batches(ordered, compare, "left bigint, right bigint").distinct()
+    picked = batches.map_batches(ordered, compare, "left bigint, right bigint, cell bigint")
+    return picked.groupBy("left", "right").agg(F.min("cell").alias("cell"))
+
+
+def confirmed_pairs(
+    pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """Whether the full sets of `candidate_pairs` are `similar`, given the `text` of each `vertex`.
+
+    A text is sent and shingled once for each cell in which it has partners, however many they are.
+    """
+
+    def confirm(incoming: batches.Batches) -> batches.Batches:
+        current, sets = None, {}
+        for batch in batches.sliced(incoming, "text"):
+            rows = zip(*batch.select(["cell", "vertex", "partners"]).to_pydict().values())
+            shingled, measured = shingles.shingle_sets(batch["text"], width), []
+            for (cell, vertex, partners), own in zip(rows, shingled):
+                if cell != current:
+                    current, sets = cell, {}
+                sets[vertex] = own
+                for partner in partners:
+                    common = np.intersect1d(own, sets[partner], assume_unique=True)
+                    measured.append((partner, vertex, len(own) + len(sets[partner]), len(common)))
+            left, right, total, shared = np.array(measured, np.int64).reshape(-1, 4).T
+            similar = shingles.reaches(total, total - 2 * shared, threshold)
+            yield pa.record_batch({"left": left, "right": right, "similar": similar})
+
+    # A pair is listed at its higher end, which comes after the lower one in its cell.
+    ends = pairs.selectExpr("cell", "stack(2, right, left, left, NULL) AS (vertex, partner)")
+    visits = ends.groupBy("cell", "vertex").agg(F.collect_list("partner").alias("partners"))
+    dealt = visits.join(texts, "vertex").repartition("cell")
+    ordered = dealt.sortWithinPartitions("cell", "vertex")
+    return batches.map_batches(ordered, confirm, "left bigint, right bigint, similar boolean")
 
 
 def spanning_forest(members: Sequence[Member], likeness: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -101,7 +135,7 @@ def _likenesses(members: Sequence[Member], threshold: Fraction) -> np.ndarray:
     return np.maximum(likeness, likeness.T)
 
 
-def _drained(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-    left, right = zip(*pairs)
+def _drained(pairs: dict[tuple[int, int], int]) -> pa.RecordBatch:
+    (left, right), cells = zip(*pairs), list(pairs.values())
     pairs.clear()
-    return pa.record_batch({"left": pa.array(left), "right": pa.array(right)})
+    return pa.record_batch({"left": pa.array(left), "right": pa.array(right), "cell": cells})

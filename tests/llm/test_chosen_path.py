@@ -48,6 +48,17 @@ def test_a_cloud_of_copies_and_a_shared_passage_in_tiny_nodes(awkward_spark, no_
     assert found(awkward_spark, rows, Settings(small_node=16)) == bag(near_groups(rows))
 
 
+def test_true_links_are_found_in_a_cloud_that_just_misses_the_threshold(spark):
+    chance = random.Random(4)
+    passage = invented_words(chance, 184)
+    # With 31 words of their own two texts miss the threshold, and with 30 they lie on it.
+    texts = [passage + invented_words(chance, 31 if n % 40 else 30) for n in range(200)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    groups = found(spark, rows, Settings(small_node=64))
+    assert groups == bag(near_groups(rows))
+    assert {doc_id for doc_id, *_, kept in groups if not kept} == {40, 80, 120, 160}
+
+
 def test_recall_right_at_the_threshold(spark):
     chance = random.Random(3)
     originals = [invented_words(chance, 44) for _ in range(2000)]
