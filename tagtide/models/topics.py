@@ -24,8 +24,17 @@ _TERMS_SHOWN = 10
 _TAGS_SHOWN = 5
 
 
+def fetched_texts(responses: DataFrame, articles: DataFrame) -> DataFrame:
+    """The newest `body_text` of every fetched article, with its stored `tags` or else its own."""
+    doc = F.col(store.DOC)
+    fetched = store.parse(details.newest(responses)).select(
+        "id", article.body_text(doc).alias("body_text"), article.tags_text(doc).alias("own_tags")
+    )
+    tagged = fetched.join(articles.select("id", "tags"), "id", "left")
+    return tagged.select("id", F.coalesce("tags", "own_tags").alias("tags"), "body_text")
+
+
 def discover_topics(
-    responses: DataFrame,
     articles: DataFrame,
     n_topics: int = 30,
     width: int = 1 << 13,
@@ -34,13 +43,13 @@ def discover_topics(
 ) -> DataFrame:
     """One row per topic with its articles, its typical words and the tags that stand for it.
 
-    Topics are learned by latent Dirichlet allocation from the newest whole text of every fetched
-    article. Each step takes the full corpus, with all words hashed into `width` slots; only those
-    in over `max_share` of the texts are left out, as stop words. Each article belongs to its
-    strongest topic and has its stored tags, or else those of its response. `n_topics` is an upper
-    bound: a topic that is no article's strongest gives no row.
+    Topics are learned by latent Dirichlet allocation from the whole texts of `articles` (`id`,
+    `tags`, `body_text`), such as the archive or `fetched_texts`. Each step takes the full corpus,
+    with all words hashed into `width` slots; only those in over `max_share` of the texts are left
+    out, as stop words. Each article with a word belongs to its strongest topic. `n_topics` is an
+    upper bound: a topic that is no article's strongest gives no row.
     """
-    texts = pin(_texts(responses, articles))
+    texts = pin(_word_sets(articles))
     uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     # There are at most `1 / max_share` times as many of these as an average text has words.
     too_common = uses.where(F.col("count") > max_share * texts.count())
@@ -95,14 +104,7 @@ def _best_labels(assigned: DataFrame, labels: Column, topics: DataFrame, k: int)
     return best.agg(in_order["label"].alias("labels"), F.max("f1").alias("best_f1"))
 
 
-def _texts(responses: DataFrame, articles: DataFrame) -> DataFrame:
-    doc = F.col(store.DOC)
-    words = F.array_distinct(F.regexp_extract_all(F.lower(article.body_text(doc)), F.lit(_WORD), 0))
-    fetched = store.parse(details.newest(responses)).select(
-        "id", jsontext.once(words).alias("words"), article.tags_text(doc).alias("fetched_tags")
-    )
-    return (
-        fetched.where(F.size("words") > 0)
-        .join(articles.select("id", "tags"), "id", "left")
-        .select("id", "words", F.coalesce("tags", "fetched_tags").alias("tags"))
-    )
+def _word_sets(articles: DataFrame) -> DataFrame:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("body_text"), F.lit(_WORD), 0))
+    texts = articles.select("id", "tags", jsontext.once(words).alias("words"))
+    return texts.where(F.size("words") > 0)

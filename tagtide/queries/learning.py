@@ -55,4 +55,4 @@ def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the full texts, their tags, and which of them no tag covers."""
     inputs = Inputs(spark, data_dir)
-    return topics.discover_topics(inputs.details(), inputs.articles())
+    return topics.discover_topics(topics.fetched_texts(inputs.details(), inputs.articles()))

@@ -63,6 +63,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_articles(spark, path), path, "id")
 
 
+def read_archived_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Full articles from before the store began, to learn topics and tag vectors from."""
+    return spread(_read(Table(spark, path, schemas.ARCHIVED_ARTICLES)), path, "id")
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Stored rankings."""
     return _read(Table(spark, path, schemas.SNAPSHOTS))

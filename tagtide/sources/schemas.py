@@ -15,6 +15,9 @@ ARTICLES = (
 )
 ARTICLES_WITH_TAG_ARRAYS = ARTICLES.replace("tags string", "tags array<string>")
 
+# Full articles from before the store began.
+ARCHIVED_ARTICLES = "id bigint, tags string, body_text string"
+
 # The article topic. batch_id numbers the five-second interval in which a message came in.
 ARTICLE_MESSAGES = (
     "msg_offset bigint, msg_key string, msg_value string, batch_id bigint, sent_at timestamp"

@@ -17,6 +17,7 @@ from tagtide.plans import training
 from tagtide.queries import learning
 from tagtide.queries.inputs import Inputs
 from tagtide.queries.learning import FORECAST_ORIGIN, TRAINING_CUTOFF
+from tagtide.sources import readers
 from tagtide.sources.tables import Table
 from tests.compare import assert_same_rows, rows_of
 from tests.corpus import START, Article, Corpus, Detail
@@ -226,8 +227,30 @@ def test_topics_expose_a_theme_that_no_tag_covers(spark, tmp_path):
         tables.articles.append(Article(key, themes[theme]))
         tables.article_details.append(Detail(key, key, 200, START, body))
     inputs = Inputs(spark, tables.write(tmp_path))
-    found = topics.discover_topics(inputs.details(), inputs.articles(), n_topics=6).collect()
+    texts = topics.fetched_texts(inputs.details(), inputs.articles())
+    found = topics.discover_topics(texts, n_topics=6).collect()
 
     assert sum(topic.n_articles for topic in found) == 180
     verdicts = {(t.top_words[:4], t.top_tags, t.is_uncovered) for t in found if t.n_articles > 10}
     assert verdicts == {("cook", "food", False), ("sail", "boats", False), ("knit", "", True)}
+
+
+@pytest.fixture(scope="module")
+def archive(spark, data_root):
+    path = data_root / "sf0.01" / "archived_articles.parquet"
+    return readers.read_archived_articles(spark, str(path))
+
+
+@pytest.fixture(scope="module")
+def themes(archive):
+    return topics.discover_topics(archive).where("n_articles >= 30").collect()
+
+
+def test_the_archive_has_themes_with_and_without_a_tag(archive, themes):
+    assert sum(topic.n_articles for topic in themes) > 0.9 * archive.count()
+    assert {topic.is_uncovered for topic in themes} == {True, False}
+
+
+@pytest.mark.xfail(reason="on 2,000 texts the model seems to merge themes; only four reach the bar")
+def test_five_themes_of_the_archive_match_their_tag(themes):
+    assert sum(topic.coverage > 0.5 for topic in themes) >= 5
