@@ -5,18 +5,18 @@ sparse table is factorised by randomised subspace iteration (Halko, Martinsson a
 which every step is a join and an aggregate. Synonyms keep the same company but, since an author
 picks one of them, rarely each other's.
 
-Neighbours are sought among all tags: hashing by random hyperplanes sorts similar vectors next to
-each other, and the nearest of each block are then compared on their full descriptions.
+The search for synonyms is exact and uses the full descriptions. A first guess gives each tag a
+cosine to beat, and only pairs that provably fall short of it are left uncompared.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators import catalog, cooccurrence
-from tagtide.operators.joins import lookup
-from tagtide.operators.ordering import most_first, top_k, with_rank
+from tagtide.operators.joins import lookup, salted_join
+from tagtide.operators.ordering import Rows, Running, most_first, top_k, with_running
 from tagtide.workspace import ship_library, stage, stage_result
 
 # Two tags are rarely used together if under this share of the first one's articles have both.
@@ -24,29 +24,30 @@ RARELY = 0.05
 
 # Flattening the frequencies of the company keeps the rarest of it from dominating.
 _CONTEXT_SMOOTHING = 0.75
-_HASH_TABLES = 4
-_HASH_BITS = 24
 _BLOCK = 1024
-_NEIGHBOURS_PER_BLOCK = 8
+# Cosines are rounded to nine places; a bound must not rule out a pair that ties after rounding.
+_SLACK = 1e-8
 
 
 def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -> DataFrame:
     """A unit vector for every tag that is ever used with another; equal company gives equal ones.
 
-    `synonym` is the neighbour with the most similar company that is more popular than the tag and
-    rarely used with it, and null if none shares any. `similarity` is the cosine of the two
-    descriptions. Judge it by the evidence: `n_articles` of the tag, and `n_shared` companions.
+    Of all tags that are more popular than the tag and rarely used with it, `synonym` is the one
+    with the most similar company, ties by code point, and null if none shares any. `similarity` is
+    the cosine of the two descriptions. Judge it by the evidence: `n_articles` of the tag, and
+    `n_shared` companions. Tags with a companion in common are joined in blocks of about `block`,
+    which spreads the work and does not change the result.
     """
 
     def learn() -> DataFrame:
         links = stage(cooccurrence.links(articles))
         cells = stage(_descriptions(links))
-        vectors = stage(_factorise(cells, dimensions).join(catalog.tag_sizes(articles), "tag"))
-        together = links.selectExpr("tag", "target AS synonym", "weight")
-        offered = _neighbours(vectors, dimensions, block).join(together, ["tag", "synonym"], "left")
-        apart = offered.where(F.zeroifnull("weight") < RARELY * F.col("n_articles"))
-        best = _most_similar(stage(apart.select("tag", "synonym").distinct()), cells)
-        return vectors.select("tag", "n_articles", "vector").join(best, "tag", "left")
+        tags = stage(_with_twins(catalog.tag_sizes(articles), links))
+        distinct = stage(tags.where("tag = twin").drop("twin"))
+        best = stage(_synonyms(distinct, links, cells, block).withColumnRenamed("tag", "twin"))
+        vectors = _factorise(cells, dimensions).join(tags, "tag")
+        found = lookup(vectors, best, ["twin"], "left", census=tags)
+        return found.select("tag", "n_articles", "vector", "synonym", "similarity", "n_shared")
 
     ship_library(articles.sparkSession)
     return stage_result(articles.sparkSession, learn)
@@ -93,29 +94,62 @@ def _factorise(cells: DataFrame, dimensions: int) -> DataFrame:
     return projected.withColumn("vector", unit_coordinates("vector"))
 
 
-def _neighbours(vectors: DataFrame, dimensions: int, block: int) -> DataFrame:
-    """For each `tag`, the nearest more popular tags that hash close to it, as `synonym`."""
-    planes = np.random.default_rng(0).normal(size=(dimensions, _HASH_TABLES, _HASH_BITS))
+def _with_twins(sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each linked `tag` and its `twin`, the first tag with the same `n_articles` and links.
 
-    @F.pandas_udf("array<bigint>")
-    def hashes(column: pd.Series) -> pd.Series:
-        sides = np.tensordot(np.stack(column), planes, 1) > 0
-        return pd.Series(list(sides @ (1 << np.arange(_HASH_BITS))))
+    Such tags have the same synonym and tie as synonyms of others, so the first stands for them all.
+    The many rare tags that are only seen beside one popular tag are thus never paired up.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "target", "weight")) for seed in range(2)]
+    marked = stage(links.groupBy("tag").agg(F.array(hashes).alias("company")).join(sizes, "tag"))
+    alike = ["company", "n_articles"]
+    firsts = stage(marked.groupBy(alike).agg(F.min("tag").alias("twin")))
+    return lookup(marked, firsts, alike).select("tag", "n_articles", "twin")
+
+
+def _synonyms(sizes: DataFrame, links: DataFrame, cells: DataFrame, block: int) -> DataFrame:
+    """The best `synonym` among the tags of `sizes`, for each of them that has one."""
+    together = lookup(links, sizes, ["tag"]).where(F.col("weight") >= RARELY * F.col("n_articles"))
+    together = together.selectExpr("tag", "target AS synonym")
+    uses = stage(cells.groupBy("target").agg(F.count("*").alias("uses")))
+    postings = stage(lookup(lookup(cells, sizes, ["tag"]), uses, ["target"]))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        apart = pairs.distinct().join(together, ["tag", "synonym"], "anti")
+        return _most_similar(stage(apart), cells)
 
-    hashed = stage(vectors.select("*", F.posexplode(hashes("vector")).alias("table", "hash")))
-    in_order = with_rank(hashed, ["table", "hash", F.xxhash64("tag", "table"), "tag"])
-    blocks = in_order.groupBy("table", F.floor(F.col("rank") / block))
-    schema = "tag string, n_articles bigint, synonym string"
-    return blocks.applyInPandas(_nearest, schema)
+    guessed = stage(best_of(_guesses(postings)).select("tag", "similarity"))
+    return best_of(_contenders(postings, guessed, block))
 
 
-def _nearest(block: pd.DataFrame) -> pd.DataFrame:
-    vectors, sizes = np.stack(block["vector"]), block["n_articles"].to_numpy()
-    cosines = np.where(sizes > sizes[:, None], vectors @ vectors.T, 0)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :_NEIGHBOURS_PER_BLOCK]
-    own, place = np.nonzero(np.take_along_axis(cosines, nearest, axis=1) > 0)
-    synonyms = block["tag"].to_numpy()[nearest[own, place]]
-    return block[["tag", "n_articles"]].iloc[own].assign(synonym=synonyms)
+def _guesses(postings: DataFrame) -> DataFrame:
+    """For each companion of a `tag`, the more popular tag that values it most, as `synonym`."""
+    level = ["target", "n_articles"]
+    peaks = postings.groupBy(level).agg(F.max(F.struct("value", "tag")).alias("peak"))
+    by_popularity = Window.partitionBy("target").orderBy(F.desc("n_articles"))
+    leader = F.max("peak").over(by_popularity.rowsBetween(Window.unboundedPreceding, -1))
+    leaders = stage(peaks.select(*level, leader["tag"].alias("synonym")).dropna())
+    return lookup(postings, leaders, level).select("tag", "synonym")
+
+
+def _contenders(postings: DataFrame, guessed: DataFrame, block: int) -> DataFrame:
+    """Every more popular `synonym` whose cosine with a `tag` may reach the `guessed` one, or 0.
+
+    All descriptions are read from the commonest companion to the rarest, and `before` is the length
+    of the part read so far. At the rarest companion that two tags share, their cosine is at most
+    the product of their values plus that of their `before`. So most tags need not look up their
+    commonest companions, whose lists are the longest.
+    """
+    squares = Running(F.sum, F.pow("value", 2), Rows.BEFORE)
+    read = with_running(postings, most_first("uses", "target"), ["tag"], squares=squares)
+    before = F.sqrt(F.zeroifnull("squares")).alias("before")
+    index = stage(read.select("target", "tag", "n_articles", "value", before))
+    to_beat = F.zeroifnull("similarity") - _SLACK
+    own = lookup(index, guessed, ["tag"], "left").where(F.hypot("value", "before") >= to_beat)
+    theirs = index.toDF("target", "synonym", "their_articles", "their_value", "their_before")
+    at_most = F.col("value") * F.col("their_value") + F.col("before") * F.col("their_before")
+    met = salted_join(own, theirs, ["target"], block).where("their_articles > n_articles")
+    return met.where(at_most >= to_beat).select("tag", "synonym")
 
 
 def _most_similar(pairs: DataFrame, cells: DataFrame) -> DataFrame:

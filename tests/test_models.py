@@ -3,8 +3,9 @@
 import json
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -192,6 +193,51 @@ def test_a_synonym_far_down_the_ranking_is_found(spark):
     assert rows["k8s"].vector == pytest.approx(rows["kubernetes"].vector)
 
 
+def test_frequent_companions_do_not_crowd_out_a_synonym(spark):
+    clique = ", ".join(f"tool{number}" for number in range(12))
+    tag_lists = [f"k8s, {clique}"] * 5 + [clique] * 5 + ["kubernetes, tool0, cloud"] * 6
+    tag_lists += ["k8s, cloud", "kubernetes"]
+    articles = frame(spark, "id bigint, tags string", enumerate(tag_lists))
+    rows = {row.tag: row for row in embeddings.embed_tags(articles).collect()}
+    assert (rows["k8s"].synonym, rows["k8s"].n_shared) == ("kubernetes", 2)
+
+
+def synonyms_by_brute_force(tag_lists: list[str | None]) -> dict[str, tuple]:
+    sets = [rules.tag_set(tags) for tags in tag_lists]
+    sizes = Counter(tag for tags in sets for tag in tags)
+    links = defaultdict(Counter)
+    for tag, target in (pair for tags in sets for pair in permutations(tags, 2)):
+        links[tag][target] += 1
+    strengths = {tag: company.total() for tag, company in links.items()}
+    total = sum(strength**0.75 for strength in strengths.values())
+    described = {}
+    for tag, company in links.items():
+        values = [
+            math.log1p(n) * math.log1p(n / strengths[tag] * total / strengths[target] ** 0.75)
+            for target, n in company.items()
+        ]
+        described[tag] = dict(zip(company, np.divide(values, math.hypot(*values)).tolist()))
+    best = {}
+    for tag, own in described.items():
+        products = defaultdict(list)
+        for target, value in own.items():
+            for other in links[target]:
+                if sizes[other] > sizes[tag] and links[tag][other] < embeddings.RARELY * sizes[tag]:
+                    products[other].append(value * described[other][target])
+        scored = [(other, round(sum(terms), 9), len(terms)) for other, terms in products.items()]
+        best[tag] = min(scored, key=lambda row: (-row[1], row[0]), default=(None, None, None))
+    return best
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_synonyms_equal_those_of_a_brute_force_search(spark, data_root, scale):
+    articles = Inputs(spark, str(data_root / scale)).articles()
+    expected = synonyms_by_brute_force([row.tags for row in articles.select("tags").collect()])
+    rows = embeddings.embed_tags(articles, block=16).collect()
+    assert sorted(row.tag for row in rows) == sorted(expected)
+    assert {row.tag: (row.synonym, row.similarity, row.n_shared) for row in rows} == expected
+
+
 def test_a_niche_tag_moves_a_recommendation(spark):
     rows = [(user, ["common"]) for user in range(20)] + [(user, ["rust"]) for user in range(20, 26)]
     rows += [(20, ["niche"]), (21, ["niche"]), (98, ["niche"]), (99, ["unshared"])]
