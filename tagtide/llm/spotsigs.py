@@ -2,7 +2,8 @@
 
 Common words occur in running text and hardly in menus or adverts. A spot signature is such an
 anchor with the chain of content words after it, so the set of signatures describes a page's prose
-and ignores its frame. Sets are compared by Jaccard similarity, which their lengths bound: sets in
+and ignores a short frame. Long stretches without such words, as in lists and other languages, are
+signed word by word. Sets are compared by Jaccard similarity, which their lengths bound: sets in
 distant length partitions are never intersected.
 """
 
@@ -27,6 +28,8 @@ COMMON_WORDS = tuple(
     """.split()
 )
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# So many content words with at most one anchor among them are more than anchors can describe.
+_BARE_STRETCH = 12
 # A posting list is joined in blocks of about this many sets, each in a task of its own.
 _POSTINGS_PER_BLOCK = 1000
 # Keeps a product such as 0.7 * 10 on the safe side of an integer.
@@ -49,35 +52,48 @@ def signatures(
     """The sorted set of 64-bit spot signatures of a whole text, in time linear in its length.
 
     A chain takes every `distance`-th content word after its anchor, ignoring case and punctuation.
-    Both ends of the text count as anchors, too. In a text without any common word every word is
-    an anchor, a text without words is its own signature, and a null or empty one has none.
+    Both ends of the text count as anchors, too. So does every word of a text without common words,
+    and of any stretch of 12 or more content words with at most one common word among them. A text
+    without words is its own signature, and a null or empty one has none.
     """
     steps = [link * distance - 1 for link in range(1, chain_length + 1)]
 
     def chain(anchor: Column, content: Column, start: Column) -> Column:
         return F.xxhash64(anchor, *[F.get(content, start + step) for step in steps])
 
-    def spots(words: Column, content: Column) -> Column:
-        marked = F.transform(words, lambda word, at: F.when(word.isin(*anchors), at))
-        # The n-th anchor, at position `at`, has `at - n` content words before it.
-        anchored = F.transform(
-            F.array_compact(marked), lambda at, n: chain(F.get(words, at), content, at - n)
-        )
+    def bare_places(content: Column, cuts: Column) -> Column:
+        """The places in `content` of its bare stretches; `cuts` has the place after each anchor."""
+
+        def around(n: Column) -> Column:
+            start = F.coalesce(F.get(cuts, n - 1), F.lit(0))
+            end = F.coalesce(F.get(cuts, n + 1), F.size(content))
+            return F.when(end - start >= _BARE_STRETCH, F.sequence(start, end - 1))
+
+        stretches = F.array_compact(F.transform(cuts, lambda _, n: around(n)))
+        everywhere = F.sequence(F.lit(0), F.size(content) - 1)
+        return F.when(F.size(cuts) > 0, F.flatten(stretches)).otherwise(everywhere)
+
+    def spots(words: Column, content: Column, cuts: Column) -> Column:
+        anchored = F.transform(cuts, lambda cut, n: chain(F.get(words, cut + n), content, cut))
         ends = F.array(
             chain(F.lit("^"), content, F.lit(0)),
             chain(F.lit("$"), content, F.size(content) - chain_length * distance),
         )
-        everywhere = F.transform(words, lambda word, at: chain(word, words, at + 1))
+        bare = F.transform(
+            bare_places(content, cuts), lambda at: chain(F.get(content, at), content, at + 1)
+        )
         return (
-            F.when(F.size(content) < F.size(words), F.concat(anchored, ends))
-            .when(F.size(words) > 0, everywhere)
+            F.when(F.size(words) > 0, F.concat(anchored, ends, bare))
             .when(or_empty(text) != "", F.array(F.xxhash64(text)))
             .otherwise(F.array().cast("array<bigint>"))
         )
 
     def of_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~word.isin(*anchors))
-        return let(content, lambda bound: spots(words, bound))
+        marked = F.transform(words, lambda word, at: F.when(word.isin(*anchors), at))
+        # The n-th anchor, at position `at`, has `at - n` content words before it.
+        cuts = F.transform(F.array_compact(marked), lambda at, n: at - n)
+        return let(content, lambda bound: let(cuts, lambda places: spots(words, bound, places)))
 
     all_words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(let(all_words, of_words)))

@@ -16,13 +16,15 @@ def spots(text: str | None) -> set[tuple]:
     content = [word for word in words if word not in spotsigs.COMMON_WORDS]
     if not words:
         return {(text,)} if text else set()
-    if len(content) == len(words):
-        return {tuple(words[at : at + 3]) for at in range(len(words))}
+    places = [at for at, word in enumerate(words) if word not in spotsigs.COMMON_WORDS]
+    starts = [n for n in range(len(content) - 11) if places[n + 11] - places[n] <= 12]
+    bare = range(len(words)) if content == words else {n + k for n in starts for k in range(12)}
     chains = {
         (word, *[later for later in words[at:] if later not in spotsigs.COMMON_WORDS][:2])
         for at, word in enumerate(words)
         if word in spotsigs.COMMON_WORDS
     }
+    chains |= {tuple(content[at : at + 3]) for at in bare}
     return chains | {("^", *content[:2]), ("$", *content[-2:])}
 
 
@@ -59,6 +61,24 @@ def test_a_menu_without_common_words_hardly_changes_the_set(spark):
     assert jaccard(bare, framed) > 0.9
 
 
+@pytest.mark.parametrize("length", [5, 11, 12, 200])
+def test_a_stray_common_word_does_not_part_a_list_from_its_copy(spark, length):
+    words = [f"item{number}" for number in range(length)]
+    copies = [[*words[:at], "the", *words[at:]] for at in (0, 1, length // 2, length)]
+    plain, *strayed = signature_sets(spark, map(" ".join, [words, *copies]))
+    assert all(plain & other for other in strayed)
+    if length >= 12:
+        assert all(plain < other and len(other - plain) == 1 for other in strayed)
+
+
+def test_a_long_list_within_prose_is_signed(spark):
+    article = " ".join(prose(random.Random(1), 100))
+    lists = [" ".join(f"{stem}{number}" for number in range(100)) for stem in ("item", "part")]
+    texts = [lists[0], *(f"{article} {items} {article}" for items in lists)]
+    alone, within, with_another = signature_sets(spark, texts)
+    assert len(alone & within) == 98 and jaccard(within, with_another) < 0.5
+
+
 def test_distance_and_chain_length(spark):
     texts = ["v w x the a1 a2 a3 a4 p q", "v w x the b1 a2 b3 a4 p q", "v w x the a1 b2 a3 a4 p q"]
     first, same, other = signature_sets(spark, texts, distance=2, chain_length=1)
@@ -70,6 +90,11 @@ def test_a_very_long_text_is_signed_whole(spark):
     assert len(signature_sets(spark, [text])[0]) == 200_002
 
 
+def test_a_very_long_list_is_signed_whole(spark):
+    text = "the " + " ".join(f"w{n}" for n in range(200_000))
+    assert len(signature_sets(spark, [text])[0]) == 200_003
+
+
 def test_likeness_is_exact_unless_lengths_rule_a_match_out(spark):
     sizes = [(0, 0), (0, 3), (8, 4), (9, 4), (4, 3)]
     pairs = [(list(range(one)), list(range(other))) for one, other in sizes]
