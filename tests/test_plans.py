@@ -41,3 +41,8 @@ def test_top_lists_are_cut_before_the_shuffle(plan, name):
 
 def test_the_dashboard_filters_snapshots_in_the_scan(plan):
     assert "EqualTo(analysis_type,tag_popularity)" in plan("dashboard_top_tags")
+
+
+@pytest.mark.parametrize("name", ["ingest_feed", "ingest_feed_stream"])
+def test_the_outcome_of_an_ingest_broadcasts_neither_store_nor_topic(plan, name):
+    assert steps(plan(name), "BroadcastExchange") == 0

@@ -119,3 +119,16 @@ def test_a_running_writer_copes_with_expired_commits(spark, path, rows):
         table.append(rows((key, 1)))
     shutil.rmtree(Path(path, "commit-000000000"))
     assert_same_rows(table.read(), [("b", 1), ("c", 1)])
+
+
+@pytest.mark.parametrize("is_written", [False, True])
+def test_keys_that_measure_too_large_are_never_broadcast(
+    spark, path, rows, no_broadcast, capsys, is_written
+):
+    table = KeyedTable(spark, path, SCHEMA, ["key"], by_hash("key"), rows(("a", 1), ("b", 2)))
+    if is_written:
+        table.upsert(rows(("c", 3)))
+    found = table.lookup(rows(("a", 0), ("a", 0), ("z", 0)).select("key"))
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert_same_rows(found, [("a", 1)])
