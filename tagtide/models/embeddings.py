@@ -5,18 +5,23 @@ sparse table is factorised by randomised subspace iteration (Halko, Martinsson a
 which every step is a join and an aggregate. Synonyms keep the same company but, since an author
 picks one of them, rarely each other's.
 
-The search for synonyms is exact and uses the full descriptions. A first guess gives each tag a
-cosine to beat, and only pairs that provably fall short of it are left uncompared.
+The search for synonyms is exact and uses the full descriptions. It multiplies the table with its
+transpose, tile by tile. Only each tag's best match leaves a tile, so no pairs are ever stored.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators import catalog, cooccurrence
-from tagtide.operators.joins import lookup, salted_join
-from tagtide.operators.ordering import Rows, Running, most_first, top_k, with_running
+from tagtide.operators.joins import lookup, shuffled
+from tagtide.operators.ordering import most_first, top_k
 from tagtide.workspace import ship_library, stage, stage_result
 
 # Two tags are rarely used together if under this share of the first one's articles have both.
@@ -24,9 +29,12 @@ RARELY = 0.05
 
 # Flattening the frequencies of the company keeps the rarest of it from dominating.
 _CONTEXT_SMOOTHING = 0.75
-_BLOCK = 1024
-# Cosines are rounded to nine places; a bound must not rule out a pair that ties after rounding.
-_SLACK = 1e-8
+# About the most tags, and the most cells of their descriptions, on either side of a tile.
+_BLOCK = 1 << 16
+_BLOCK_CELLS = 1 << 21
+# So many of the commonest companions are multiplied as dense matrices, for so many tags at a time.
+_DENSE = 64
+_PLACES = 9
 
 
 def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -> DataFrame:
@@ -35,8 +43,8 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -
     Of all tags that are more popular than the tag and rarely used with it, `synonym` is the one
     with the most similar company, ties by code point, and null if none shares any. `similarity` is
     the cosine of the two descriptions. Judge it by the evidence: `n_articles` of the tag, and
-    `n_shared` companions. Tags with a companion in common are joined in blocks of about `block`,
-    which spreads the work and does not change the result.
+    `n_shared` companions. Tags are compared in blocks of up to about `block`, which spreads the
+    work and does not change the result.
     """
 
     def learn() -> DataFrame:
@@ -44,7 +52,7 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -
         cells = stage(_descriptions(links))
         tags = stage(_with_twins(catalog.tag_sizes(articles), links))
         distinct = stage(tags.where("tag = twin").drop("twin"))
-        best = stage(_synonyms(distinct, links, cells, block).withColumnRenamed("tag", "twin"))
+        best = stage(_synonyms(distinct, cells, block).withColumnRenamed("tag", "twin"))
         vectors = _factorise(cells, dimensions).join(tags, "tag")
         found = lookup(vectors, best, ["twin"], "left", census=tags)
         return found.select("tag", "n_articles", "vector", "synonym", "similarity", "n_shared")
@@ -54,17 +62,17 @@ def embed_tags(articles: DataFrame, dimensions: int = 32, block: int = _BLOCK) -
 
 
 def _descriptions(links: DataFrame) -> DataFrame:
-    """A positive `value` for each `tag` and `target` in its company, with rows of length 1."""
+    """The `links` from each `tag` to its company with a positive `value`, in rows of length 1."""
     strengths = stage(links.groupBy("tag").agg(F.sum("weight").alias("strength")))
     total = strengths.agg(F.sum(F.pow("strength", _CONTEXT_SMOOTHING))).first()[0] or 1.0
     measured = lookup(links, strengths, ["tag"])
     measured = lookup(measured, strengths.toDF("target", "target_strength"), ["target"])
     chance = F.pow("target_strength", _CONTEXT_SMOOTHING) / total
     value = F.log1p("weight") * F.log1p(F.col("weight") / F.col("strength") / chance)
-    cells = stage(measured.select("tag", "target", value.alias("value")))
+    cells = stage(measured.select("tag", "target", "weight", value.alias("value")))
     lengths = cells.groupBy("tag").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("length"))
     scaled = lookup(cells, stage(lengths), ["tag"])
-    return scaled.selectExpr("tag", "target", "value / length AS value")
+    return scaled.selectExpr("tag", "target", "weight", "value / length AS value")
 
 
 def _factorise(cells: DataFrame, dimensions: int) -> DataFrame:
@@ -107,60 +115,99 @@ def _with_twins(sizes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(marked, firsts, alike).select("tag", "n_articles", "twin")
 
 
-def _synonyms(sizes: DataFrame, links: DataFrame, cells: DataFrame, block: int) -> DataFrame:
+def _synonyms(sizes: DataFrame, cells: DataFrame, block: int) -> DataFrame:
     """The best `synonym` among the tags of `sizes`, for each of them that has one."""
-    together = lookup(links, sizes, ["tag"]).where(F.col("weight") >= RARELY * F.col("n_articles"))
-    together = together.selectExpr("tag", "target AS synonym")
-    uses = stage(cells.groupBy("target").agg(F.count("*").alias("uses")))
-    postings = stage(lookup(lookup(cells, sizes, ["tag"]), uses, ["target"]))
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        apart = pairs.distinct().join(together, ["tag", "synonym"], "anti")
-        return _most_similar(stage(apart), cells)
-
-    guessed = stage(best_of(_guesses(postings)).select("tag", "similarity"))
-    return best_of(_contenders(postings, guessed, block))
-
-
-def _guesses(postings: DataFrame) -> DataFrame:
-    """For each companion of a `tag`, the more popular tag that values it most, as `synonym`."""
-    level = ["target", "n_articles"]
-    peaks = postings.groupBy(level).agg(F.max(F.struct("value", "tag")).alias("peak"))
-    by_popularity = Window.partitionBy("target").orderBy(F.desc("n_articles"))
-    leader = F.max("peak").over(by_popularity.rowsBetween(Window.unboundedPreceding, -1))
-    leaders = stage(peaks.select(*level, leader["tag"].alias("synonym")).dropna())
-    return lookup(postings, leaders, level).select("tag", "synonym")
-
-
-def _contenders(postings: DataFrame, guessed: DataFrame, block: int) -> DataFrame:
-    """Every more popular `synonym` whose cosine with a `tag` may reach the `guessed` one, or 0.
-
-    All descriptions are read from the commonest companion to the rarest, and `before` is the length
-    of the part read so far. At the rarest companion that two tags share, their cosine is at most
-    the product of their values plus that of their `before`. So most tags need not look up their
-    commonest companions, whose lists are the longest.
+    is_together = F.col("weight") >= RARELY * F.col("n_articles")
+    by_tag = lookup(cells, sizes, ["tag"]).groupBy("tag", "n_articles")
+    described = stage(
+        by_tag.agg(
+            F.collect_list(F.struct("target", "value")).alias("company"),
+            F.collect_list(F.when(is_together, F.col("target"))).alias("together"),
+        ).select("tag", "n_articles", "company.target", "company.value", "together")
+    )
+    n_tags, n_cells = described.agg(F.count("*"), F.zeroifnull(F.sum(F.size("value")))).first()
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(n_tags / block, n_cells / _BLOCK_CELLS, math.sqrt(2 * cores)))
+    home = F.pmod(F.xxhash64("tag"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    own = described.select("*", home.alias("row"), every.alias("column"))
+    theirs = described.drop("together").select("*", every.alias("row"), home.alias("column"))
+    tiles = own.groupBy("row", "column").cogroup(theirs.groupBy("row", "column"))
+    matches = tiles.applyInArrow(_best_in_tile, "tag string, synonym string, similarity double")
+    best = top_k(matches, 1, most_first("similarity", "synonym"), ["tag"])
+    return _compared(stage(best.select("tag", "synonym")), cells)
+
+
+def _best_in_tile(own: pa.Table, theirs: pa.Table) -> pa.Table:
+    """Each `own` tag's most similar one of `theirs` that is more popular and rarely beside it."""
+    schema = pa.schema({"tag": pa.string(), "synonym": pa.string(), "similarity": pa.float64()})
+    if not (len(own) and len(theirs)):
+        return schema.empty_table()
+    own, theirs = (side.sort_by([("n_articles", "descending")]) for side in (own, theirs))
+    names = theirs["tag"].to_pylist()
+    places = {name: place for place, name in enumerate(names)}
+    spelling = pc.rank(theirs["tag"]).to_numpy()
+    tags, together = own["tag"].to_pylist(), own["together"].to_pylist()
+    found = []
+    for row, cosines in enumerate(_cosines(own, theirs)):
+        beside = (places.get(name, len(names)) for name in together[row])
+        cosines[[place for place in beside if place < len(cosines)]] = 0
+        if highest := cosines.max(initial=0):
+            near = np.flatnonzero(cosines > max(highest - 2 * 10.0**-_PLACES, 0))
+            similarity = highest.round(_PLACES)
+            tied = near[cosines[near].round(_PLACES) == similarity]
+            synonym = names[tied[spelling[tied].argmin()]]
+            found.append({"tag": tags[row], "synonym": synonym, "similarity": similarity})
+    return pa.Table.from_pylist(found, schema)
+
+
+def _cosines(own: pa.Table, theirs: pa.Table) -> Iterator[np.ndarray]:
+    """For each `own` tag, its cosines with the more popular of `theirs`; both fall in popularity.
+
+    The commonest companions link nearly all pairs, and a dense product is fastest for those. Every
+    other companion adds to just the tags that have it.
     """
-    squares = Running(F.sum, F.pow("value", 2), Rows.BEFORE)
-    read = with_running(postings, most_first("uses", "target"), ["tag"], squares=squares)
-    before = F.sqrt(F.zeroifnull("squares")).alias("before")
-    index = stage(read.select("target", "tag", "n_articles", "value", before))
-    to_beat = F.zeroifnull("similarity") - _SLACK
-    own = lookup(index, guessed, ["tag"], "left").where(F.hypot("value", "before") >= to_beat)
-    theirs = index.toDF("target", "synonym", "their_articles", "their_value", "their_before")
-    at_most = F.col("value") * F.col("their_value") + F.col("before") * F.col("their_before")
-    met = salted_join(own, theirs, ["target"], block).where("their_articles > n_articles")
-    return met.where(at_most >= to_beat).select("tag", "synonym")
-
-
-def _most_similar(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    theirs = cells.toDF("synonym", "target", "their_value")
-    compared = (
-        pairs.join(cells, "tag")
-        .join(theirs, ["synonym", "target"])
+    uses = pc.value_counts(pc.list_flatten(theirs["target"]))
+    companions = uses.field("values").take(np.argsort(-uses.field("counts").to_numpy()))
+    own_dense, own_rows, own_columns, own_values = _as_matrix(own, companions)
+    dense, rows, columns, values = _as_matrix(theirs, companions)
+    by_column = np.argsort(columns, kind="stable")
+    rows, values = rows[by_column], values[by_column]
+    keys = columns[by_column] * len(dense) + rows
+    widths = np.searchsorted(-theirs["n_articles"].to_numpy(), -own["n_articles"].to_numpy())
+    starts = np.searchsorted(keys, own_columns * len(dense))
+    stops = np.searchsorted(keys, own_columns * len(dense) + widths[own_rows])
+    bounds = np.searchsorted(own_rows, np.arange(len(own) + 1))
+    for first in range(0, len(own), _DENSE):
+        batch = slice(first, first + _DENSE)
+        for row, cosines in enumerate(own_dense[batch] @ dense[: widths[batch].max()].T, first):
+            for cell in range(bounds[row], bounds[row + 1]):
+                sharing = slice(starts[cell], stops[cell])
+                cosines[rows[sharing]] += own_values[cell] * values[sharing]
+            yield cosines[: widths[row]]
+
+
+def _as_matrix(described: pa.Table, companions: pa.Array) -> tuple[np.ndarray, ...]:
+    """The values for the first `companions` as a matrix, then row, column and value of the rest."""
+    rows = pc.list_parent_indices(described["target"]).to_numpy()
+    columns = pc.index_in(pc.list_flatten(described["target"]), companions)
+    columns = columns.fill_null(-1).to_numpy().astype(np.int64)
+    values = pc.list_flatten(described["value"]).to_numpy()
+    is_rare = columns >= _DENSE
+    is_common = (columns >= 0) & ~is_rare
+    dense = np.zeros((len(described), _DENSE))
+    dense[rows[is_common], columns[is_common]] = values[is_common]
+    return dense, rows[is_rare], columns[is_rare], values[is_rare]
+
+
+def _compared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    theirs = cells.selectExpr("tag AS synonym", "target", "value AS their_value")
+    return (
+        pairs.join(shuffled(cells), "tag")
+        .join(shuffled(theirs), ["synonym", "target"])
         .groupBy("tag", "synonym")
         .agg(
-            F.round(F.sum(F.col("value") * F.col("their_value")), 9).alias("similarity"),
+            F.round(F.sum(F.col("value") * F.col("their_value")), _PLACES).alias("similarity"),
             F.count("*").alias("n_shared"),
         )
     )
-    return top_k(compared, 1, most_first("similarity", "synonym"), ["tag"]).drop("rank")

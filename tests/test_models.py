@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tagtide.models import embeddings, forecast, recommendation, topics
 from tagtide.models.reactions import PREDICTION, ReactionModel
-from tagtide.operators import catalog
+from tagtide.operators import catalog, cooccurrence
 from tagtide.plans import training
 from tagtide.queries import learning
 from tagtide.queries.inputs import Inputs
 from tagtide.queries.learning import FORECAST_ORIGIN, TRAINING_CUTOFF
 from tagtide.sources import readers
 from tagtide.sources.tables import Table
+from tagtide.workspace import stage
 from tests.compare import assert_same_rows, rows_of
 from tests.corpus import START, Article, Corpus, Detail
 from tests.model import rules
@@ -238,6 +239,25 @@ def test_synonyms_equal_those_of_a_brute_force_search(spark, data_root, scale):
     assert {row.tag: (row.synonym, row.similarity, row.n_shared) for row in rows} == expected
 
 
+def test_tags_with_the_same_companions_are_not_stored_as_pairs(spark, monkeypatch):
+    tag_lists = []
+    for left, right in permutations(range(1, 15), 2):
+        tag_lists += [f"t{left}_{right}, web"] * left + [f"t{left}_{right}, cloud"] * right
+    stored_rows = []
+
+    def counted(rows):
+        staged = stage(rows)
+        stored_rows.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(embeddings, "stage", counted)
+    articles = frame(spark, "id bigint, tags string", enumerate(tag_lists))
+    rows = embeddings.embed_tags(articles).collect()
+    expected = synonyms_by_brute_force(tag_lists)
+    assert {row.tag: (row.synonym, row.similarity, row.n_shared) for row in rows} == expected
+    assert max(stored_rows) <= cooccurrence.links(articles).count()
+
+
 def test_a_niche_tag_moves_a_recommendation(spark):
     rows = [(user, ["common"]) for user in range(20)] + [(user, ["rust"]) for user in range(20, 26)]
     rows += [(20, ["niche"]), (21, ["niche"]), (98, ["niche"]), (99, ["unshared"])]
