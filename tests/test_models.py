@@ -267,6 +267,42 @@ def test_a_niche_tag_moves_a_recommendation(spark):
     assert_same_rows(newcomers, [(98, "rust"), (99, "common")])
 
 
+def recommendations_by_brute_force(rows: list[tuple], first_rank: int, last_rank: int) -> list:
+    sizes = Counter(tag for _, tags in rows for tag in tags)
+    leading = [tag for _, tag, _ in rules.ranked(sizes)][:last_rank]
+    profiles, co_use = defaultdict(Counter), defaultdict(Counter)
+    for user, tags in rows:
+        profiles[user].update(tags)
+    profiles.pop(None, None)
+    for own in profiles.values():
+        for tag, other in permutations(own, 2):
+            if other in leading:
+                co_use[tag][other] += own[tag] * own[other] / sum(n * n for n in own.values())
+
+    def score(own, other):
+        pull = sum(n * co_use[tag][other] / (co_use[tag].total() + 0.5) for tag, n in own.items())
+        return round(pull + 0.01 * sizes[other] / sum(sizes[tag] for tag in leading), 9)
+
+    best = []
+    for user, own in profiles.items():
+        scored = [(tag, score(own, tag)) for tag in leading[first_rank - 1 :] if tag not in own]
+        scored.sort(key=lambda entry: -entry[1])
+        best += [(user, rank, *entry) for rank, entry in enumerate(scored[:5], 1)]
+    return best
+
+
+def test_authors_are_scored_without_a_row_per_candidate(spark, monkeypatch, capsys):
+    monkeypatch.setattr(recommendation, "_BLOCK_AUTHORS", 1, raising=False)
+    rng, tags = random.Random(5), [f"tag{number}" for number in range(20)]
+    rows = [(rng.randrange(40), rng.sample(tags, 3)) for _ in range(150)]
+    rows += [(None, tags[:4]), (50, tags), *((user, [f"only{user}"]) for user in range(60, 70))]
+    training = frame(spark, "user_id bigint, tags array<string>", rows)
+    best = recommendation.recommend_tags(training, first_rank=3, last_rank=12)
+    assert_same_rows(best, recommendations_by_brute_force(rows, 3, 12))
+    best.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_history_beyond_a_year_still_counts_in_a_forecast(spark):
     rows = [("old", "2023-01-01T00:00:00Z")] * 10 + [("older", "2022-01-01T00:00:00Z")] * 10
     articles = frame(spark, "tags string, published_at string", rows)
