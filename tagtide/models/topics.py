@@ -64,7 +64,7 @@ def discover_topics(
     # Counting each word once per text keeps a few book-length texts from deciding the topics.
     hasher = HashingTF(numFeatures=width, binary=True, inputCol="telling", outputCol="features")
     # Inference is slow per row, so even few texts go to all cores. Sorting makes it repeatable.
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
+    tasks = _task_count(texts)
     bags = pin(hasher.transform(told).repartition(tasks, "id").sortWithinPartitions("id"))
     lda = LDA(k=n_topics, maxIter=steps, subsamplingRate=1.0, learningOffset=1.0, seed=1)
 
@@ -89,6 +89,15 @@ def discover_topics(
     )
 
 
+def _task_count(texts: DataFrame) -> int:
+    """About as many tasks as `texts` has partitions, but the same number for every core.
+
+    A step waits for its last task, so a single task left over keeps all other cores idle.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, round(texts.rdd.getNumPartitions() / cores))
+
+
 def _best_labels(assigned: DataFrame, labels: Column, topics: DataFrame, k: int) -> DataFrame:
     """Each topic's `k` best `labels` by their F1 score for its articles, and the `best_f1`."""
     uses = assigned.select("topic", F.explode(labels).alias("label"))

@@ -337,6 +337,21 @@ def test_topics_expose_a_theme_that_no_tag_covers(spark, tmp_path):
     assert verdicts == {("cook", "food", False), ("sail", "boats", False), ("knit", "", True)}
 
 
+def test_topics_are_learned_in_equally_many_tasks_per_core(spark, monkeypatch):
+    cores, fit, tasks = spark.sparkContext.defaultParallelism, topics.LDA.fit, []
+
+    def watched(lda, bags):
+        tasks.append(bags.rdd.getNumPartitions())
+        return fit(lda, bags)
+
+    monkeypatch.setattr(topics.LDA, "fit", watched)
+    texts = spark.range(60, numPartitions=cores + 1).selectExpr(
+        "id", "'hobby' AS tags", "array('cook pan', 'sail boat', 'knit wool')[id % 3] AS body_text"
+    )
+    found = topics.discover_topics(texts, n_topics=3).collect()
+    assert tasks == [cores] and sum(topic.n_articles for topic in found) == 60
+
+
 @pytest.fixture(scope="module")
 def archive(spark, data_root):
     path = data_root / "sf0.01" / "archived_articles.parquet"
