ingest_feed_stream: shuffle whole updates, not a row per field

Symptom: ingest_feed_stream wrote and read 340 MB of shuffle for 0.047 GB of input.
Evidence: The store merge split documents into fields before its shuffles: 92 MB to reduce the updates (1.85 million rows), 7 MB to list their ids and 88 MB to meet the stored articles (2.22 million rows).
Fix: Keep one whole update per article and set of field names, still combined before the shuffle, and split into fields only afterwards. A merge task takes about 10,000 updates, so tasks grow in number and not in size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1388 -> 1216 s, shuffle 4.44 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 503 -> 222 MB; at 6 GB of input CPU 5700 -> 4753 s, shuffle 27.15 -> 14.47 GB, spill 5.37 -> 0.56 GB, read 7.18 -> 7.23 GB, longest task 53 -> 56 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1151 -> 1053 s, shuffle 4.44 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 222 MB.

@@ -1,5 +1,7 @@
 """Merging updates into the article store, and questions about the store as a whole."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tagtide.workspace import stage
 
 # The parsed `doc`, which `parse` adds.
 DOC = "parsed"
+# About the most updates that one task merges. Spark would size these tasks by their shuffled bytes,
+# but a document takes several times as much room once it is split into fields.
+UPDATES_PER_TASK = 10_000
 
 
 def parse(rows: DataFrame) -> DataFrame:
@@ -17,18 +22,22 @@ def parse(rows: DataFrame) -> DataFrame:
 
 
 def latest_fields(updates: DataFrame, *carried: str) -> DataFrame:
-    """Reduce updates to the last `value` of each field `name` of each article.
+    """Reduce the updates of each article to the last one for each set of top-level field names.
+
+    An update overwrites all of an earlier one with the same names, so those left hold the last
+    value of every field. They stay whole, since a row per field takes far more room in a shuffle.
 
     Updates have an `id`, a `position` and, as `DOC`, their result of `parse_verbatim`. The result
-    also has that `position`, and `n_updates` with the field. The aggregate combines before the
+    has those too, and the `n_updates` that each row stands for. The aggregate combines before the
     shuffle, so an article with a million updates is not a hot spot.
     """
-    fields = _fields(updates).groupBy("id", "name", *carried)
-    return fields.agg(
-        F.max_by("value", "position").alias("value"),
+    names = F.to_json(F.map_keys(jsontext.members(F.col(DOC)))).alias("names")
+    latest = updates.groupBy("id", names, *carried).agg(
+        F.max_by(DOC, "position").alias(DOC),
         F.max("position").alias("position"),
         F.count("*").alias("n_updates"),
     )
+    return latest.drop("names")
 
 
 def parse_verbatim(rows: DataFrame, text: str = "doc") -> DataFrame:
@@ -37,7 +46,7 @@ def parse_verbatim(rows: DataFrame, text: str = "doc") -> DataFrame:
 
 
 def merge_updates(stored: DataFrame, latest: DataFrame, source: str) -> DataFrame:
-    """Apply the result of `latest_fields` to the `stored` articles that it touches.
+    """Apply the pinned result of `latest_fields` to the `stored` articles that it touches.
 
     The merge is shallow: a field that an update has overwrites, even with null, an absent field
     stays, and a nested value is replaced whole.
@@ -47,10 +56,10 @@ def merge_updates(stored: DataFrame, latest: DataFrame, source: str) -> DataFram
     undo what another one wrote since.
     """
     stamps, own = F.col("stamps"), F.lit(source)
-    old = _fields(parse_verbatim(stored)).select(
-        "id", "name", "value", F.try_element_at("field_stamps", "name").alias("stamps")
-    )
-    candidates = old.unionByName(latest, allowMissingColumns=True).repartition("id")
+    old = parse_verbatim(stored).select("id", DOC, "field_stamps")
+    tasks = max(1, latest.rdd.getNumPartitions(), math.ceil(latest.count() / UPDATES_PER_TASK))
+    documents = old.unionByName(latest, allowMissingColumns=True).repartition(tasks, "id")
+    candidates = _fields(documents).withColumn("stamps", F.try_element_at("field_stamps", "name"))
     position, applied = F.col("position"), F.try_element_at(stamps, own)
     precedence = F.struct(F.coalesce(position, applied), position.isNull())
     winners = candidates.groupBy("id", "name").agg(

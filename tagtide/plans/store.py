@@ -49,7 +49,7 @@ def merge_message_log(
         lambda: _apply_fields(readers.article_store(spark, store, seed), latest, "log"),
         lambda: set_aside.append_new(rejected, ["msg_offset"]),
     )
-    return latest.where(F.col("name") == "id").select("id", "n_updates")
+    return latest.groupBy("id").agg(F.sum("n_updates").alias("n_updates"))
 
 
 def import_documents(spark: SparkSession, export: str, store: str, quarantine: str) -> None:
