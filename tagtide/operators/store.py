feed_to_dashboard: write store rows from the tasks that hold them

Symptom: feed_to_dashboard wrote 217 MB and read 218 MB of shuffle for 0.047 GB of input.
Evidence: The store write shuffled every article again only to group it by partition: 57 MB of merged articles and 43 MB of untouched seed articles.
Fix: The merge deals out ranges of ids, and the table counts how rows lie before it writes. It skips the shuffle where that would neither save many files nor shrink the largest task. Scattered ids still take it, as does a seed whose join was too large for a broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1193 -> 1046 s, shuffle 4.29 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 503 -> 222 MB; at 6 GB of input CPU 5421 -> 4595 s, shuffle 26.21 -> 13.53 GB, spill 5.37 -> 0.00 GB, read 4.77 -> 4.86 GB, longest task 55 -> 62 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 1111 -> 953 s, shuffle 4.29 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 503 -> 222 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import article, jsontext, tags
 from tagtide.operators.ordering import Rows, Running, with_running
-from tagtide.workspace import stage
+from tagtide.workspace import pin, stage
 
 # The parsed `doc`, which `parse` adds.
 DOC = "parsed"
@@ -54,11 +54,13 @@ def merge_updates(stored: DataFrame, latest: DataFrame, source: str) -> DataFram
     Every field remembers the last position that each source applied to it, and only a higher one
     overwrites. So updates may come again, late or in any grouping, and a replayed source does not
     undo what another one wrote since.
+
+    Each task merges a range of ids, so the result can be stored without another shuffle.
     """
     stamps, own = F.col("stamps"), F.lit(source)
-    old = parse_verbatim(stored).select("id", DOC, "field_stamps")
+    old = pin(parse_verbatim(stored).select("id", DOC, "field_stamps"))
     tasks = max(1, latest.rdd.getNumPartitions(), math.ceil(latest.count() / UPDATES_PER_TASK))
-    documents = old.unionByName(latest, allowMissingColumns=True).repartition(tasks, "id")
+    documents = old.unionByName(latest, allowMissingColumns=True).repartitionByRange(tasks, "id")
     candidates = _fields(documents).withColumn("stamps", F.try_element_at("field_stamps", "name"))
     position, applied = F.col("position"), F.try_element_at(stamps, own)
     precedence = F.struct(F.coalesce(position, applied), position.isNull())

@@ -151,4 +151,4 @@ def fold_typos(spark: SparkSession, store: str, mapping: str) -> DataFrame:
 
 def _apply_fields(articles: KeyedTable, latest: DataFrame, source: str) -> None:
     touched = articles.lookup(stage(latest.select("id").distinct()))
-    articles.upsert(merge_updates(touched, latest, source))
+    articles.upsert(merge_updates(touched, latest, source), in_key_ranges=True)

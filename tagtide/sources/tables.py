@@ -19,7 +19,7 @@ from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,8 @@ _COMMIT = "commit-"
 _NOTE = "_commit.json"
 _PART = "_part"
 _ROWS_PER_FILE = 1_000_000
+# The share of a task's rows that may stray into other partitions before a shuffle is worth it.
+_STRAY_SHARE = 0.05
 
 
 class Partitioning(NamedTuple):
@@ -41,6 +43,21 @@ class Partitioning(NamedTuple):
     expression: str
 
 
+class _Layout(NamedTuple):
+    """How rows lie in their tasks, and in the files that those tasks would write."""
+
+    n_tasks: int
+    n_partitions: int
+    n_files: int
+    largest_task: int
+    largest_file: int
+
+    @property
+    def has_few_files(self) -> bool:
+        """Whether the files are at most twice as many as rows in perfect order can make."""
+        return self.n_files <= 2 * (self.n_tasks + self.n_partitions - 1)
+
+
 def by_range(column: str, width: int, first: int = 0) -> Partitioning:
     """One partition for every `width` consecutive integers."""
     return Partitioning(column, f"({column} - {first}) div {width}")
@@ -237,7 +254,7 @@ class KeyedTable(Table):
         """
         if not self._commits(before):
             return super().lookup(keys, before)
-        sizes, wanted = self._measure(keys, keys.columns)
+        sizes, wanted, _ = self._measure(keys, keys.columns)
         stored = self.read(before) if None in sizes else self.read_partitions(sizes, before)
         return stored.join(wanted, keys.columns, "left_semi").select(*self.columns)
 
@@ -247,12 +264,17 @@ class KeyedTable(Table):
         return self._scan([folders[part] for part in partitions if part in folders])
 
     def upsert(
-        self, rows: DataFrame, token: str | None = None, clear: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        clear: DataFrame | None = None,
+        in_key_ranges: bool = False,
     ) -> None:
         """Replace the keys of `rows`, and delete those keys of `clear` that `rows` lacks.
 
         A key is looked for in the partitions that `rows` and `clear` name, so a row that moves to
-        another partition must be in `clear` with its old value.
+        another partition must be in `clear` with its old value. `in_key_ranges` says that each task
+        of `rows` holds a range of keys, which may spare them a shuffle.
         """
         if self.has_written(token):
             return
@@ -261,15 +283,16 @@ class KeyedTable(Table):
         if clear is not None:
             changes = changes.unionByName(clear.select(locating), allowMissingColumns=True)
         changes = pin(changes)
-        sizes, keys = self._measure(changes.select(locating), self.key)
+        sizes, keys, is_broadcast = self._measure(changes.select(locating), self.key)
         is_seeded = self._seed is not None and not self._commits()
         if not sizes and not is_seeded:
             return
         old = self.read() if is_seeded else self.read_partitions(sizes)
         kept = self._with_partition(old.join(keys, self.key, "left_anti"))
-        new = self._in_files(self._with_partition(changes.where("_stays")), sizes)
-        both = new.unionByName(kept.hint("rebalance", _PART) if is_seeded else kept)
-        self._switch(both, sizes, token)
+        if is_seeded and not (is_broadcast and self._follows_partitions(old)):
+            kept = kept.hint("rebalance", _PART)
+        new = self._in_files(self._with_partition(changes.where("_stays")), sizes, in_key_ranges)
+        self._switch(new.unionByName(kept), sizes, token)
 
     def overwrite(
         self, rows: DataFrame, partitions: Collection[int], token: str | None = None
@@ -294,20 +317,41 @@ class KeyedTable(Table):
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return self._conform(rows).withColumn(_PART, F.expr(self.partitioning.expression))
 
-    def _measure(self, rows: DataFrame, key: list[str]) -> tuple[dict[int | None, int], DataFrame]:
-        """The rows per partition, or under None if they do not tell, and their keys for a join."""
+    def _measure(
+        self, rows: DataFrame, key: list[str]
+    ) -> tuple[dict[int | None, int], DataFrame, bool]:
+        """The rows per partition, or under None if they do not tell, and their keys for a join.
+
+        The third value says whether those keys are broadcast, which leaves the other side in place.
+        """
         is_located = self.partitioning.column in rows.columns
         part = F.expr(self.partitioning.expression if is_located else "bigint(NULL)").alias(_PART)
         parts = rows.groupBy(part).agg(F.count("*"), F.sum(joins.row_bytes(rows))).collect()
         is_small = joins.fits_broadcast(sum(n_bytes for _, _, n_bytes in parts))
         keys = rows.select(key)
         keys = F.broadcast(keys) if is_small else joins.shuffled(keys.distinct())
-        return {number: n_rows for number, n_rows, _ in parts}, keys
+        return {number: n_rows for number, n_rows, _ in parts}, keys, is_small
+
+    def _follows_partitions(self, rows: DataFrame) -> bool:
+        """Whether rebalancing `rows` would neither save many files nor shrink the largest task.
+
+        A rebalance never splits the rows that one task holds of one partition.
+        """
+        layout = _layout(self._with_partition(rows))
+        strays = layout.largest_task - layout.largest_file
+        return layout.has_few_files and strays <= _STRAY_SHARE * layout.largest_task
 
-    def _in_files(self, rows: DataFrame, sizes: dict[int | None, int]) -> DataFrame:
+    def _in_files(
+        self, rows: DataFrame, sizes: dict[int | None, int], in_key_ranges: bool
+    ) -> DataFrame:
         """Deal rows to writing tasks so that files are few and a large partition is still split."""
         side_by_side = min(len(sizes), self.spark.sparkContext.defaultParallelism)
         tasks = max(side_by_side, math.ceil(sum(sizes.values()) / _ROWS_PER_FILE))
+        if in_key_ranges and tasks > 1:
+            layout, share = _layout(rows), sum(sizes.values()) // tasks
+            if layout.has_few_files and 0 < layout.largest_task <= share:
+                # Tasks are joined only as far as none gets more rows than from the shuffle.
+                return rows.coalesce(math.ceil(layout.n_tasks / (share // layout.largest_task)))
         return rows.repartitionByRange(tasks, _PART, *self.key) if tasks > 1 else rows.coalesce(1)
 
     def _switch(self, rows: DataFrame, replaced: Collection[int] | None, token: str | None) -> None:
@@ -321,6 +365,15 @@ class KeyedTable(Table):
         self._publish(written, commits, token, folders=folders, partitioning=expression)
 
 
+def _layout(rows: DataFrame) -> _Layout:
+    """Measure rows that have their partition. Only the column that it follows from is read."""
+    files = rows.groupBy(F.spark_partition_id().alias("task"), _PART).count()
+    files = files.withColumn("in_task", F.sum("count").over(Window.partitionBy("task")))
+    counts = F.count_distinct("task"), F.count_distinct(_PART), F.count("*")
+    largest = [F.zeroifnull(F.max(size)) for size in ("in_task", "count")]
+    return _Layout(*files.agg(*counts, *largest).first())
+
+
 def _next_commit(commits: Sequence[str]) -> str:
     number = int(commits[-1].removeprefix(_COMMIT)) + 1 if commits else 0
     return f"{_COMMIT}{number:09d}"

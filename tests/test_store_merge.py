@@ -6,12 +6,13 @@ Broken JSON in this file is made up for the tests.
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtide.operators import store
 from tagtide.plans.store import apply_updates
 from tagtide.sources import readers, schemas
-from tagtide.sources.tables import empty_frame
+from tagtide.sources.tables import KeyedTable, by_id, empty_frame
 from tagtide.workspace import pin
 from tests.compare import assert_same_rows
 from tests.corpus import Article
@@ -29,6 +30,32 @@ def merged(spark, updates):
     return store.merge_updates(empty_frame(spark, schemas.ARTICLES), latest, "feed")
 
 
+@pytest.fixture
+def write_plan(monkeypatch, capsys):
+    """A function that merges updates into a table in small tasks, and returns the write's plan."""
+    write = KeyedTable._write
+
+    def explained(table, rows, *partition_by):
+        rows.explain()
+        return write(table, rows, *partition_by)
+
+    def apply(articles, updates):
+        apply_updates(articles, updates, "feed")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(KeyedTable, "_write", explained)
+    monkeypatch.setattr(store, "UPDATES_PER_TASK", 25)
+    return apply
+
+
+def small_store(spark, path, seed_ids=None):
+    """A store with 100 ids to a partition, which wraps around after four partitions."""
+    seed = None
+    if seed_ids is not None:
+        seed = empty_frame(spark, schemas.ARTICLES).unionByName(seed_ids, allowMissingColumns=True)
+    return KeyedTable(spark, path, schemas.ARTICLES, ["id"], by_id(100, 4), seed)
+
+
 def test_a_hot_article_is_reduced_to_one_update_per_set_of_fields(spark):
     docs = ['{"id":1,"a":1,"b":2,"c":3}', '{"c":null,"b":0,"a":0,"id":1}', '{"id":1,"a":5}']
     updates = frame(spark, UPDATES, [(1, docs[n % 3], [n]) for n in range(300)])
@@ -75,3 +102,39 @@ def test_odd_stored_documents_are_merged_only_if_they_are_updated(spark, land, o
     apply_updates(articles, frame(spark, UPDATES, updates), "feed")
     changed = enumerate(['{"b":2}'] * 3 + ['{"a":1.50,"b":2}', "{}", "{}"], start=1)
     assert_same_rows(articles.read().select("id", "doc"), [*changed, *untouched])
+
+
+def test_merged_articles_and_an_ordered_seed_are_written_without_a_shuffle(spark, out, write_plan):
+    articles = small_store(spark, out("store"), spark.range(0, 200, 1, 4))
+    assert "Exchange" not in write_plan(articles, updates_of(spark.range(150, 400))).split()
+    assert_same_rows(articles.read().select("id"), zip(range(400)))
+
+
+def test_updates_to_scattered_ids_are_shuffled_into_few_files(spark, out, write_plan):
+    articles = small_store(spark, out("store"))
+    assert "rangepartitioning(_part" in write_plan(articles, updates_of(spark.range(0, 30000, 100)))
+    assert_same_rows(articles.read().select("id"), zip(range(0, 30000, 100)))
+    assert len(articles.read().inputFiles()) < 8
+
+
+@pytest.mark.parametrize(("step", "n_tasks"), [(100, 8), (1, 1)], ids=["scattered", "in one task"])
+def test_a_seed_that_does_not_follow_the_partitions_is_rebalanced(
+    spark, out, write_plan, step, n_tasks
+):
+    articles = small_store(spark, out("store"), spark.range(0, 400 * step, step, n_tasks))
+    assert "REBALANCE" in write_plan(articles, updates_of(spark.range(1)))
+    assert_same_rows(articles.read().select("id"), zip(range(0, 400 * step, step)))
+
+
+def test_a_seed_that_a_join_has_shuffled_is_rebalanced(spark, out, write_plan, no_broadcast):
+    articles = small_store(spark, out("store"), spark.range(0, 200, 1, 4))
+    plan = write_plan(articles, updates_of(spark.range(150, 400)))
+    assert "REBALANCE" in plan and "rangepartitioning" not in plan
+    assert_same_rows(articles.read().select("id"), zip(range(400)))
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, 7, 7]])
+def test_an_empty_seed_and_null_or_repeated_ids_are_taken_over(spark, out, ids):
+    articles = small_store(spark, out("store"), frame(spark, "id bigint", zip(ids)))
+    apply_updates(articles, updates_of(spark.range(99, 101)), "feed")
+    assert_same_rows(articles.read().select("id"), zip([*ids, 99, 100]))
