@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.operators import store
+from tagtide.operators import joins, store
 from tagtide.plans.store import apply_updates
 from tagtide.sources import readers, schemas
 from tagtide.sources.tables import KeyedTable, by_id, empty_frame
@@ -25,9 +25,9 @@ def updates_of(ids):
     return ids.select("id", F.to_json(F.struct("id")).alias("doc"), F.array("id").alias("position"))
 
 
-def merged(spark, updates):
+def merged(spark, updates, stored=None):
     latest = pin(store.latest_fields(store.parse_verbatim(updates)))
-    return store.merge_updates(empty_frame(spark, schemas.ARTICLES), latest, "feed")
+    return store.merge_updates(stored or empty_frame(spark, schemas.ARTICLES), latest, "feed")
 
 
 @pytest.fixture
@@ -63,6 +63,34 @@ def test_a_hot_article_is_reduced_to_one_update_per_set_of_fields(spark):
     assert_same_rows(latest.select("position", "n_updates"), [([298], 200), ([299], 100)])
 
 
+@pytest.mark.parametrize(
+    ("counts", "reduced"),
+    [
+        ({1: 1, 2: 2, None: 1}, []),
+        ({1: 50, 2: 4, 3: 3, 4: 1, 5: 1}, [1, 2]),
+        ({1: 50, 2: 4, 3: 3, 4: 3}, [1, 2, 3, 4]),
+        ({1: 9, 2: 9, 3: 5, 4: 1, 5: 1, 6: 1}, [1, 2, 3, 4, 5, 6]),
+        ({None: 5, 4: 1, 5: 1, 6: 1}, [None, 4, 5, 6]),
+    ],
+    ids=["few repeats", "two hot", "many repeats", "too many hot", "hot null"],
+)
+def test_updates_are_reduced_first_only_where_that_pays(spark, out, monkeypatch, counts, reduced):
+    def watched(updates):
+        seen.extend(updates.select("id").distinct().collect())
+        return store.latest_fields(updates)
+
+    seen = []
+    monkeypatch.setattr("tagtide.plans.store.latest_fields", watched)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(store, "UPDATES_PER_TASK", 4)
+    log = [(key, f'{{"n":{n + 1}}}', [n]) for key, count in counts.items() for n in range(count)]
+    articles = readers.article_store(spark, out("store"))
+    apply_updates(articles, frame(spark, UPDATES, log), "feed")
+    assert_same_rows(seen, zip(reduced))
+    last = [(key, f'{{"n":{count}}}') for key, count in counts.items()]
+    assert_same_rows(articles.read().select("id", "doc"), last)
+
+
 def test_documents_are_split_into_fields_after_the_only_shuffle(spark, capsys):
     merged(spark, updates_of(spark.range(9))).explain()
     after, before = capsys.readouterr().out.split("Exchange")
@@ -76,10 +104,21 @@ def test_more_updates_are_merged_in_more_tasks(spark, monkeypatch):
         assert merged(spark, updates).rdd.getNumPartitions() == n_tasks
 
 
-def test_each_field_takes_its_last_value_in_any_grouping_of_sparse_updates(spark, out):
+def test_long_documents_are_merged_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(store, "BYTES_PER_TASK", 2500)
+    short = updates_of(spark.range(9, numPartitions=1))
+    long = short.withColumn("doc", F.lit(json.dumps({"body_text": "x" * 1000})))
+    stored = empty_frame(spark, schemas.ARTICLES).unionByName(long, allowMissingColumns=True)
+    assert merged(spark, long).rdd.getNumPartitions() == 4
+    assert merged(spark, short, stored).rdd.getNumPartitions() == 4
+
+
+@pytest.mark.parametrize("n_ids", [8, 120])
+def test_each_field_takes_its_last_value_in_any_grouping_of_sparse_updates(spark, out, n_ids):
     rng, log, fields, stamps = random.Random(5), [], {}, {}
     for position in range(200):
-        article_id, names = rng.randrange(8), rng.sample(["a", "A", "b", "a,b", ""], position % 4)
+        article_id = rng.randrange(n_ids)
+        names = rng.sample(["a", "A", "b", "a,b", ""], position % 4)
         update = {name: rng.choice([position, None, {"x": position}]) for name in names}
         log.append((article_id, json.dumps(update), [position]))
         fields.setdefault(article_id, {}).update(update)
